@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = "_"
-MAX_ANCHOR_LENGTH = 3
+MAX_ANCHOR_BYTES = 4
 
 
 def contains_term(text: Column, term: Column) -> Column:
@@ -14,17 +14,8 @@ def contains_term(text: Column, term: Column) -> Column:
 
 
 def term_anchor(term: Column) -> Column:
-    """A few characters that every text matching the term must contain: the start of its longest literal."""
+    """A few bytes that every text matching the term must contain: the start of its longest literal."""
     literals = F.transform(
         F.split(term, WILDCARD), lambda part: F.struct(F.length(part).alias("length"), part.alias("text"))
     )
-    return F.substring(F.array_max(literals)["text"], 1, MAX_ANCHOR_LENGTH)
-
-
-def text_anchors(text: Column) -> Column:
-    """Every distinct piece of the text that could be a term's anchor, the empty one included."""
-    pieces = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."))
-        for length in range(1, MAX_ANCHOR_LENGTH + 1)
-    ]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
+    return F.substring(F.array_max(literals)["text"].cast("binary"), 1, MAX_ANCHOR_BYTES)

@@ -4,8 +4,8 @@ The number of such paths explodes, so none is listed. Ranks already order the gr
 once from its successors' answers, a whole rank at a time.
 """
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from instar.functions.display import chain_caption
 from instar.operators.ordering import union_all
 from instar.operators.skew import hot_keys, join_lookup
-from instar.runtime.scratch import materialize, save
+from instar.runtime.scratch import checkpoint, save
 
 MAX_TOP_CHAINS = 50
 
@@ -33,8 +33,7 @@ def advancing_edges(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 def chain_roots(advancing: DataFrame) -> DataFrame:
     """Ids with an advancing edge out and none in, with their rank and number of distinct successors."""
     return (
-        advancing.select("src_id", "src_rank", "dst_id")
-        .distinct()
+        distinct_steps(advancing)
         .selectExpr("stack(2, src_id, src_rank, dst_id, NULL) AS (root_id, own_rank)")
         .groupBy("root_id")
         .agg(
@@ -47,22 +46,19 @@ def chain_roots(advancing: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class RankedGraph:
-    """Distinct advancing edges, stored in one partition per source rank."""
+def distinct_steps(advancing: DataFrame) -> DataFrame:
+    return advancing.select("src_id", "src_rank", "dst_id").distinct()
+
 
-    edges: DataFrame
-    source_ranks: list[int]
+class RankedGraph:
+    """Advancing edges, stored in one partition per source rank. There are as few ranks as stages."""
 
-    @classmethod
-    def build(cls, edges: DataFrame, ranks: DataFrame) -> "RankedGraph":
-        distinct = (
-            advancing_edges(edges, ranks)
-            .groupBy("src_id", "dst_id", "src_rank")
-            .agg(F.expr("min(edge_pos) AS edge_pos"))
+    def __init__(self, advancing: DataFrame):
+        stored = save(
+            advancing.drop("dst_rank"), partition_by=("src_rank",), ranks="to_json(collect_set(src_rank))"
         )
-        stored = save(distinct, partition_by=("src_rank",), ranks="array_join(collect_set(src_rank), ' ')")
-        return cls(stored.rows, [int(rank) for rank in stored.measures["ranks"].split()])
+        self.edges = stored.rows
+        self.source_ranks: list[int] = json.loads(stored.measures["ranks"])
 
     def solve_backwards(self, answer_type: str, solve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give every source an `answer` computed from the answers of its targets.
@@ -80,12 +76,14 @@ class RankedGraph:
                 edges = join_lookup(edges, solved, ["dst_id"], "left", hubs)
             else:
                 edges = edges.selectExpr("*", f"CAST(NULL AS {answer_type}) AS onward")
-            layers.append(materialize(solve(edges)))
+            layers.append(checkpoint(solve(edges)))
         return union_all(layers)
 
     def at_roots(self, answers: DataFrame) -> DataFrame:
-        targets = self.edges.selectExpr("dst_id AS src_id").distinct()
-        return answers.join(targets, "src_id", "left_anti").withColumnRenamed("src_id", "root_id")
+        # Spark would repeat an anti join for every rank in the union of answers; an outer join runs once.
+        targets = self.edges.selectExpr("dst_id AS src_id", "true AS is_target").distinct()
+        roots = answers.join(targets, "src_id", "left").where("is_target IS NULL")
+        return roots.selectExpr("src_id AS root_id", "answer")
 
 
 def _longest_paths(graph: RankedGraph) -> DataFrame:
@@ -101,15 +99,17 @@ def _longest_paths(graph: RankedGraph) -> DataFrame:
     return graph.solve_backwards("array<bigint>", extend)
 
 
-def longest_chains(graph: RankedGraph) -> DataFrame:
+def longest_chains(advancing: DataFrame) -> DataFrame:
     """The longest chain from every root. `depth` counts ids, not hops."""
+    graph = RankedGraph(advancing)
     return graph.at_roots(_longest_paths(graph)).selectExpr(
         "root_id", "element_at(answer, -1) AS leaf_id", "answer AS path", "bigint(size(answer)) AS depth"
     )
 
 
-def longest_continuations(graph: RankedGraph) -> DataFrame:
+def longest_continuations(advancing: DataFrame) -> DataFrame:
     """For every id on an advancing edge: the most hops possible from it, and the first of them."""
+    graph = RankedGraph(advancing)
     sources = _longest_paths(graph).withColumnRenamed("src_id", "entity_id")
     targets = graph.edges.selectExpr("dst_id AS entity_id").distinct()
     return sources.join(targets, "entity_id", "full").selectExpr(
@@ -117,8 +117,9 @@ def longest_continuations(graph: RankedGraph) -> DataFrame:
     )
 
 
-def chain_counts(graph: RankedGraph) -> DataFrame:
+def chain_counts(advancing: DataFrame) -> DataFrame:
     """How many complete chains start at each root, and the fewest and most ids in one."""
+    graph = RankedGraph(distinct_steps(advancing))
     totals = """struct(
         sum(coalesce(onward.chain_count, 1)) AS chain_count,
         min(coalesce(onward.min_depth, 1)) + 1 AS min_depth,

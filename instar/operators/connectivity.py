@@ -4,8 +4,6 @@ Every loop runs to its fixed point and stores its state after each pass, so a lo
 part of one pass. Only counts and single ids are brought back to steer the loops.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,15 @@ from instar.operators.ordering import union_all
 from instar.operators.skew import hot_keys, join_lookup
 from instar.operators.stages import with_chain_rank
 from instar.runtime.parallel import map_concurrently
-from instar.runtime.scratch import materialize, save
+from instar.runtime.scratch import Saved, materialize, read_saved, save
 
 # A shortcut along a ring doubles in every pass; it is dropped long before its length could overflow.
 _LONGEST_SHORTCUT = 2**40
 _LOWEST_LONG = -(2**63)
 
+# Links are rewritten without those of settled ids whenever the unsettled ids have fallen by this factor.
+_SHRINK_FACTOR = 4
+
 
 def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """The connected components of the catalog, ignoring direction, each named by its lowest id.
@@ -47,7 +48,7 @@ def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
         final = merges.pop()
         for earlier in reversed(merges):
             final = _follow(earlier, final)
-        members = _follow(members, final)
+        members = materialize(_follow(members, final))
     return _named_groups(members).toDF("entity_id", "family_id", "family_size")
 
 
@@ -59,39 +60,24 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     pairs cannot share a cycle, so the links between them go, and the search repeats on what is left.
     """
     spark = edges.sparkSession
-    links = materialize(_links(edges).distinct())
+    links = save(_links(edges).distinct())
     found = [spark.range(0).selectExpr("id AS entity_id", "array(id) AS leader")]
-    for seed in count():
+    while links.row_count > 1:
         passable = save(
-            edge_ends(links)
+            edge_ends(links.rows)
             .groupBy("entity_id")
-            .agg(F.expr("double(count_if(direction = 'next')) * count_if(direction = 'prior') AS traffic"))
+            .agg(F.expr("least(count_if(direction = 'next'), count_if(direction = 'prior')) AS traffic"))
             .where("traffic > 0"),
             busiest="max_by(entity_id, traffic)",
         )
         if passable.row_count < 2:
             break
-        inner = materialize(known_edges(links, passable.rows))
-        # Hashing a 64-bit id is one-to-one, so priorities never tie. The busiest id gets the lowest of all,
-        # which settles the largest group in the fewest passes.
-        busiest = passable.measures["busiest"]
-        priority = f"xxhash64({seed}, entity_id) ^ xxhash64({seed}, {busiest}L) ^ {_LOWEST_LONG}L"
-        priorities = passable.rows.selectExpr("entity_id", f"{priority} AS value")
-        ahead, behind = map_concurrently(
-            spark,
-            lambda arcs: _lowest_ahead(arcs, priorities, "{value}"),
-            [inner, inner.selectExpr("dst_id AS src_id", "src_id AS dst_id")],
-        )
-        learned = (
-            ahead.where("shortcut IS NOT NULL")
-            .selectExpr("entity_id", "value AS ahead")
-            .join(behind.where("shortcut IS NOT NULL").selectExpr("entity_id", "value AS behind"), "entity_id")
-        )
-        found.append(learned.where("ahead = behind").selectExpr("entity_id", f"array({seed}, ahead) AS leader"))
+        inner = materialize(known_edges(links.rows, passable.rows))
+        search = len(found)
+        learned = _lowest_both_ways(inner, _priorities(passable.rows, passable.measures["busiest"], search))
+        found.append(learned.where("ahead = behind").selectExpr("entity_id", f"array({search}, ahead) AS leader"))
         open_ids = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
-        links = materialize(
-            _with_both_ends(inner, open_ids, "pair").where("src_pair = dst_pair").select("src_id", "dst_id")
-        )
+        links = save(_with_both_ends(inner, open_ids, "pair").where("src_pair = dst_pair").select(*inner.columns))
     return _named_groups(union_all(found)).where("group_size > 1")
 
 
@@ -102,7 +88,8 @@ def routes_to_rank(entities: DataFrame, edges: DataFrame, ranks: DataFrame, rank
         with_chain_rank(entities.select("entity_id"), ranks).select("entity_id", arrived.alias("value"))
     )
     with save(known_edges(_links(edges), entities)) as links:
-        routes = _lowest_ahead(links.rows, starts, "struct({value}.hops + {hops} AS hops, {value}.target_id)")
+        longer = "struct(far_value.hops + {hops} AS hops, far_value.target_id)"
+        routes = _lowest_ahead(links.rows, starts, longer, "value.hops <= {passes}")
     return routes.selectExpr("entity_id", "int(value.hops) AS hops", "value.target_id")
 
 
@@ -138,61 +125,102 @@ def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _named_groups(members: DataFrame) -> DataFrame:
     """Turn (entity_id, leader) into each member's group_id and group_size. One group may hold most ids."""
-    members = materialize(members)
     groups = members.groupBy("leader").agg(F.expr("min(entity_id) AS group_id"), F.expr("count(1) AS group_size"))
     return join_lookup(members, groups, ["leader"]).select("entity_id", "group_id", "group_size")
 
 
-def _lowest_ahead(links: DataFrame, starts: DataFrame, carried: str) -> DataFrame:
+def _priorities(ids: DataFrame, busiest: int, seed: int) -> DataFrame:
+    """A shuffled `value` per id. Hashing a 64-bit id is one-to-one, so values never tie.
+
+    The busiest id gets the lowest value there is, which lets the largest group settle as soon as it is seen.
+    """
+    value = f"xxhash64({seed}, entity_id) ^ xxhash64({seed}, {busiest}L) ^ {_LOWEST_LONG}L"
+    return ids.selectExpr("entity_id", f"{value} AS value")
+
+
+def _lowest_both_ways(links: DataFrame, priorities: DataFrame) -> DataFrame:
+    """The lowest priority `ahead` of and `behind` each id, leaving out ids known to lie on a dead end."""
+
+    def search(arcs: DataFrame) -> DataFrame:
+        lowest = _lowest_ahead(arcs, priorities, "far_value", f"value = {_LOWEST_LONG}L")
+        return lowest.where("shortcut IS NOT NULL").select("entity_id", "value")
+
+    reversed_links = links.selectExpr("dst_id AS src_id", "src_id AS dst_id")
+    ahead, behind = map_concurrently(links.sparkSession, search, [links, reversed_links])
+    return materialize(ahead.toDF("entity_id", "ahead").join(behind.toDF("entity_id", "behind"), "entity_id"))
+
+
+def _lowest_ahead(links: DataFrame, starts: DataFrame, carried: str, is_final: str) -> DataFrame:
     """Give each id of `starts` the lowest `value` among itself and all the ids it can reach.
 
-    `carried` is SQL for what a {value} becomes after travelling back {hops} links. A pass offers the values
-    that have just changed to their predecessors. An id with a single successor also keeps a `shortcut` along
-    its only way forward, which doubles in length every pass, so a line of n ids takes log n passes. The
-    shortcut of an id with several successors is the id itself; it is null where the way is a dead end.
+    `carried` is SQL for what `far_value` becomes after travelling back {hops} links, and `is_final` for
+    whether `value` can no longer fall after {passes} passes. Settled ids leave the state, and their links
+    soon follow, so late passes cost little.
+
+    An id with a single successor also keeps a `shortcut` along its only way forward, which doubles in
+    length every pass, so a line of n ids takes log n passes. The shortcut of an id with several successors
+    is the id itself; it is null once the way is known to be a dead end.
     """
+
+    def store(ids: DataFrame, passes: int) -> Saved:
+        settled = F.expr(f"(settled OR shortcut IS NULL OR {is_final.format(passes=passes)}) IS TRUE")
+        return save(
+            ids.withColumn("settled", settled), changes="count_if(changed)", unsettled="count_if(NOT settled)"
+        )
+
     hubs = hot_keys(links, ["dst_id"])
     ways = links.groupBy(F.expr("src_id AS entity_id")).agg(
         F.expr("IF(min(dst_id) = max(dst_id), min(dst_id), src_id) AS shortcut")
     )
-    state = save(
-        starts.join(ways, "entity_id", "left").selectExpr(
-            "*", "IF(shortcut = entity_id, 0L, 1L) AS length", "value IS NOT NULL AS changed"
-        ),
-        changes="count_if(changed)",
+    first = starts.join(ways, "entity_id", "left").selectExpr(
+        "*", "IF(shortcut = entity_id, 0L, 1L) AS length", "value IS NOT NULL AS changed", "false AS settled"
     )
-    while state.measures["changes"]:
-        ids = state.rows
+    states = [store(first, 0)]
+    linked_ids = states[0].row_count
+    while states[-1].measures["changes"] and (unsettled := states[-1].measures["unsettled"]):
+        ids = states[-1].rows
+        if unsettled * _SHRINK_FACTOR < linked_ids:
+            sources = ids.where("NOT settled").selectExpr("entity_id AS src_id")
+            links, linked_ids = materialize(join_lookup(links, sources, ["src_id"], "left_semi")), unsettled
         news = ids.where("changed").selectExpr("entity_id AS dst_id", "value AS far_value")
         offers = join_lookup(links, news, ["dst_id"], hot=hubs).selectExpr(
-            "src_id AS entity_id", f"{carried.format(value='far_value', hops=1)} AS value"
-        )
-        far_ends = ids.selectExpr(
-            "entity_id AS shortcut", "value AS far_value", "shortcut AS far_shortcut", "length AS far_length"
+            "src_id AS entity_id", f"{carried.format(hops=1)} AS value"
         )
-        jumps = f"shortcut != entity_id AND length < {_LONGEST_SHORTCUT}"
-        fetched = f"IF(far_value IS NULL, NULL, {carried.format(value='far_value', hops='length')})"
-        jumping = join_lookup(ids.where(jumps), far_ends, ["shortcut"]).selectExpr(
-            "entity_id",
-            f"least(value, {fetched}) AS value",
-            "value AS before",
-            "far_shortcut AS shortcut",
-            "length + far_length AS length",
-        )
-        staying = ids.where(f"({jumps}) IS NOT TRUE").selectExpr(
-            "entity_id", "value", "value AS before", "shortcut", "length"
-        )
-        with state:
-            state = save(
-                jumping.union(staying)
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("entity_id")
-                .agg(
-                    F.expr("min(value) AS value"),
-                    F.expr("max(shortcut) AS shortcut"),
-                    F.expr("max(length) AS length"),
-                    F.expr("min(value) IS DISTINCT FROM min(before) AS changed"),
-                ),
-                changes="count_if(changed)",
+        improved = (
+            _after_shortcuts(ids.where("NOT settled"), _all_ids(states), carried)
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("entity_id")
+            .agg(
+                F.expr("min(value) AS value"),
+                F.expr("max(shortcut) AS shortcut"),
+                F.expr("max(length) AS length"),
+                F.expr("min(value) IS DISTINCT FROM min(before) AS changed"),
+                F.expr("bool_or(settled) AS settled"),
             )
-    return state.rows
+        )
+        states.append(store(improved.where("length IS NOT NULL"), len(states)))
+    return _all_ids(states)
+
+
+def _all_ids(states: list[Saved]) -> DataFrame:
+    """The last state together with the ids that left earlier ones."""
+    *earlier, last = states
+    return last.rows.union(read_saved(earlier).where("settled")) if earlier else last.rows
+
+
+def _after_shortcuts(ids: DataFrame, everyone: DataFrame, carried: str) -> DataFrame:
+    """Let the ids that have a shortcut take the value at its end, and extend it by the shortcut found there."""
+    far_ends = everyone.selectExpr(
+        "entity_id AS shortcut", *[f"{column} AS far_{column}" for column in ("value", "shortcut", "length", "settled")]
+    )
+    jumps = f"shortcut != entity_id AND length < {_LONGEST_SHORTCUT}"
+    jumping = join_lookup(ids.where(jumps), far_ends, ["shortcut"]).selectExpr(
+        "entity_id",
+        "value AS before",
+        f"least(value, IF(far_value IS NULL, NULL, {carried.format(hops='length')})) AS value",
+        "far_shortcut AS shortcut",
+        "length + far_length AS length",
+        "far_settled AS settled",
+    )
+    staying = ids.where(f"NOT ({jumps})").selectExpr("entity_id", "value", "value", "shortcut", "length", "settled")
+    return jumping.union(staying)

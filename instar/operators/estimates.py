@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.chains import RankedGraph
+from instar.operators.chains import RankedGraph, distinct_steps
 
-# log2 of the number of HyperLogLog registers. The standard errors are 0.8% and 2.3%.
-LABEL_SKETCH_BITS = 14
+LABEL_STANDARD_ERROR = 0.015
+
+# log2 of the number of HyperLogLog registers; the standard error is 2.3%.
 DESCENDANT_SKETCH_BITS = 11
 
 DEGREE_PERMILLES = (500, 900, 990, 999, 1000)
@@ -22,7 +23,7 @@ def label_estimates(labels: DataFrame) -> DataFrame:
         labels.where("label IS NOT NULL")
         .groupBy("facet", "label")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", LABEL_SKETCH_BITS)).alias("entity_estimate"),
+            F.approx_count_distinct("entity_id", LABEL_STANDARD_ERROR).alias("entity_estimate"),
             F.expr("count(1) AS match_count"),
         )
     )
@@ -56,22 +57,21 @@ def hub_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     than 3.5 / m of all edges; m is chosen to make that a quarter of the share, and the cut lies midway.
     """
     counters = int(14 / share)
-    merged = (
+    return (
         edges.where("dst_id IS NOT NULL")
         .selectExpr("dst_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(dst_id, {counters}) AS sketch"), F.expr("count(1) AS edges"))
+        # Without a grouping key Spark would also combine in partitions that hold no sketch, and fail there.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(edges) AS edges"))
-    )
-    return (
-        merged.where("edges > 0")
         .selectExpr("edges", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
         .where(f"count >= edges * {0.75 * share}D")
         .selectExpr("item AS dst_id", "count AS edge_estimate")
     )
 
 
-def descendant_estimates(graph: RankedGraph) -> DataFrame:
+def descendant_estimates(advancing: DataFrame) -> DataFrame:
     """Per source, its exact number of successors and an estimate of all the ids it can reach.
 
     Each id hands a fixed-size sketch of its descendants to its predecessors. Sketches ignore repeats, so an
@@ -79,7 +79,7 @@ def descendant_estimates(graph: RankedGraph) -> DataFrame:
     """
     reached = f"""
         hll_union(hll_sketch_agg(dst_id, {DESCENDANT_SKETCH_BITS}), hll_union_agg(onward.sketch), true)"""
-    answers = graph.solve_backwards(
+    answers = RankedGraph(distinct_steps(advancing)).solve_backwards(
         "struct<direct_count: bigint, sketch: binary>",
         lambda edges: edges.groupBy("src_id").agg(
             F.expr(f"struct(count(1) AS direct_count, {reached} AS sketch) AS answer")

@@ -8,7 +8,8 @@ set of filters however often it was asked for.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.functions.text import contains_term, term_anchor, text_anchors
+from instar.functions.json import once
+from instar.functions.text import MAX_ANCHOR_BYTES, contains_term, term_anchor
 from instar.operators import trees
 from instar.operators.browse import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, neighbor_order
 from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, with_related
@@ -22,14 +23,19 @@ _PLACE = ["search_id", "place"]
 
 
 def name_matches(entities: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, entity_id) for every name that contains one of the distinct, lower-case terms.
+    """(term, entity_id), at least once for every name that contains one of the distinct, lower-case terms.
 
-    Names meet only the terms whose anchor they contain, so the work follows the matches and not the number
-    of terms.
+    A name is cut into all its short pieces and meets only the terms anchored on one of them, so the work
+    follows the matches and not the number of terms.
     """
-    anchored = materialize(terms.select("term", term_anchor(F.col("term")).alias("anchor")))
-    pieces = entities.selectExpr("entity_id", "lower(name) AS text").withColumn(
-        "anchor", F.explode(text_anchors(F.col("text")))
+    anchored = terms.select("term", term_anchor(F.col("term")).alias("anchor"))
+    pieces = (
+        entities.where("name != ''")
+        .select("entity_id", once(F.lower("name").cast("binary")).alias("bytes"))
+        .selectExpr("*", "explode(sequence(1, length(bytes))) AS start")
+        .selectExpr("*", f"explode(sequence(0, {MAX_ANCHOR_BYTES})) AS width")
+        .where("start + width - 1 <= length(bytes) AND (width > 0 OR start = 1)")
+        .selectExpr("entity_id", "string(bytes) AS text", "substring(bytes, start, width) AS anchor")
     )
     return (
         join_lookup(pieces, anchored, ["anchor"])
@@ -40,8 +46,9 @@ def name_matches(entities: DataFrame, terms: DataFrame) -> DataFrame:
 
 def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Per searched term, how many names contain it, ignoring case, and the first page of their ids."""
-    asked = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term").distinct()
-    matches = materialize(name_matches(entities, asked.select("term").distinct()))
+    searched = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term")
+    asked = materialize(searched.distinct())
+    matches = materialize(name_matches(entities, asked.select("term").distinct()).distinct())
     place = F.row_number().over(Window.partitionBy("term").orderBy("entity_id"))
     first_pages = (
         matches.withColumn("place", place)
@@ -90,7 +97,7 @@ class ListRequests:
     def pages(self, summary: DataFrame) -> DataFrame:
         """Each valid request's page: request_id, position and the columns of `summary`."""
         catalog = slice_in_order(self._with_terms(summary), ["entity_id"])
-        listed = self._listed(catalog).join(catalog.select(*summary.columns), "entity_id")
+        listed = materialize(self._listed(catalog).join(catalog.select(*summary.columns), "entity_id"))
         return self._per_request(listed).select("request_id", "position", *summary.columns)
 
     def pages_with_trees(self, summary: DataFrame, staged: DataFrame, edges: DataFrame) -> DataFrame:
@@ -108,7 +115,7 @@ class ListRequests:
     def _with_terms(self, summary: DataFrame) -> DataFrame:
         """Add `terms`: the searched terms that each name contains, or null."""
         terms = self.searches.where("term_filter != ''").selectExpr("term_filter AS term").distinct()
-        found = name_matches(summary, terms).groupBy("entity_id").agg(F.expr("collect_list(term) AS terms"))
+        found = name_matches(summary, terms).groupBy("entity_id").agg(F.expr("collect_set(term) AS terms"))
         return summary.join(found, "entity_id", "left")
 
     def _matches(self, catalog: DataFrame) -> DataFrame:

@@ -45,16 +45,17 @@ def hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join rows whose keys may be skewed to a lookup that has few rows per key.
+    """Join rows whose keys may be skewed to a lookup with few rows per key, no larger than its inputs.
 
     `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the broadcast threshold needs no
     shuffle. Otherwise the rows of each hot key are spread over several salts and only that key's lookup
     rows are copied to each. Salts come from the rows' contents, so a retried task repeats them exactly.
     Pass `hot` where the keys are known from a table that is cheaper to sample than `rows`.
     """
-    if hot is None:
-        hot = {} if has_small_inputs(rows) or fits_broadcast(lookup) else hot_keys(rows, on)
-    if not hot or fits_broadcast(lookup):
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
         return rows.join(lookup, on, how)
     pieces = _pieces(on, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))

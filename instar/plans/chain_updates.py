@@ -30,8 +30,8 @@ class ChainStore:
         entries = normalize.facet_entries(outlines, ("level",))
         labels = resolve_labels(entries, entries.select("facet", "facet_id", "label").distinct())
         edges = outlines.selectExpr("entity_id AS src_id", "posexplode(next_ids) AS (edge_pos, dst_id)")
-        graph = chains.RankedGraph.build(edges, chain_ranks(labels, level_ranks))
-        rebuilt = self.chains.stage(chains.longest_chains(graph))
+        advancing = chains.advancing_edges(edges, chain_ranks(labels, level_ranks))
+        rebuilt = self.chains.stage(chains.longest_chains(advancing))
 
         before = self.chains.read() if self.chains.exists() else rebuilt.rows.where("false")
         self.chains.swap_in(rebuilt)

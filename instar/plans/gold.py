@@ -28,8 +28,8 @@ def run_gold(spark: SparkSession, silver_location: str, gold_location: str, leve
     gold = Layer(spark, gold_location)
 
     def stage_chains() -> dict[str, Saved]:
-        graph = chains.RankedGraph.build(catalog.edges, chain_ranks(labels, level_ranks))
-        staged = gold.stage({"chains": chains.longest_chains(graph)})
+        advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks))
+        staged = gold.stage({"chains": chains.longest_chains(advancing)})
         return staged | gold.stage({"named_chains": chains.named_chains(staged["chains"].rows, catalog.entities)})
 
     def stage_entities() -> dict[str, Saved]:

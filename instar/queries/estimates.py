@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import estimates, inference
-from instar.operators.chains import RankedGraph
+from instar.operators.chains import advancing_edges
 from instar.queries.inputs import Inputs
 
 
@@ -25,7 +25,7 @@ def approx_hub_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different later forms each id can reach."""
     tables = Inputs(spark, data_dir)
-    return estimates.descendant_estimates(RankedGraph.build(tables.edges, tables.ranks))
+    return estimates.descendant_estimates(advancing_edges(tables.edges, tables.ranks))
 
 
 def infer_missing_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,11 @@ def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.with_chain_rank(tables.entities.select("entity_id"), tables.ranks)
 
 
-def advancing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def advancing_edges(spark: SparkSession, data_dir: str, rank_column: str = "stage_rank") -> DataFrame:
     """The edges that lead to a strictly later stage."""
     tables = Inputs(spark, data_dir)
-    return chains.advancing_edges(tables.edges, tables.ranks)
+    ranks = stages.chain_ranks(tables.labels, tables.level_ranks, rank_column)
+    return chains.advancing_edges(tables.edges, ranks)
 
 
 def graph_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,12 @@ def graph_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_path_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most advancing hops possible from every id, and the successor that achieves them."""
-    return chains.longest_continuations(ranked_graph(spark, data_dir))
+    return chains.longest_continuations(advancing_edges(spark, data_dir))
 
 
 def longest_chains(spark: SparkSession, data_dir: str, rank_column: str = "stage_rank") -> DataFrame:
     """The longest stage-increasing chain from every root."""
-    return chains.longest_chains(ranked_graph(spark, data_dir, rank_column))
+    return chains.longest_chains(advancing_edges(spark, data_dir, rank_column))
 
 
 def named_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def top_chains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def chain_counts_per_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of complete chains from each root: what listing them all would cost."""
-    return chains.chain_counts(ranked_graph(spark, data_dir))
+    return chains.chain_counts(advancing_edges(spark, data_dir))
 
 
 def chain_rank_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +114,3 @@ def hops_to_top_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     (top_rank,) = tables.level_ranks.agg(F.max("stage_rank")).first()
     return connectivity.routes_to_rank(tables.entities, tables.edges, tables.ranks, top_rank)
-
-
-def ranked_graph(spark: SparkSession, data_dir: str, rank_column: str = "stage_rank") -> chains.RankedGraph:
-    tables = Inputs(spark, data_dir)
-    return chains.RankedGraph.build(tables.edges, stages.chain_ranks(tables.labels, tables.level_ranks, rank_column))

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from instar.runtime.files import OwnFolder
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
 
@@ -81,8 +83,9 @@ def save(
     folder = OwnFolder(spark, parent or _root(spark), "rows")
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"row_count": "count(1)", **measures}.items()]
+    writer = frame.observe(observation, *aggregates).write.option(_SUCCESS_MARKER, False)
     try:
-        frame.observe(observation, *aggregates).write.parquet(folder.path, partitionBy=partition_by or None)
+        writer.parquet(folder.path, partitionBy=partition_by or None)
     except Exception:
         folder.delete()
         raise
@@ -90,6 +93,19 @@ def save(
     return Saved(spark, folder, frame.schema, measured.pop("row_count"), measured)
 
 
+def read_saved(parts: list[Saved]) -> DataFrame:
+    """The rows of several results with one schema, in a single scan."""
+    return parts[0].spark.read.schema(parts[0].schema).parquet(*[part.folder.path for part in parts])
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     return save(frame).rows
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but quicker to write. For rows that are always read whole and joined adaptively."""
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_root(spark))
+    return frame.checkpoint()

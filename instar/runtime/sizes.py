@@ -1,22 +1,25 @@
-"""Size checks from file statistics. They start no Spark job."""
+"""Size checks against spark.sql.autoBroadcastJoinThreshold. They use file statistics and start no job."""
 
 from pyspark.sql import DataFrame
 
 
-def _bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def has_small_inputs(frame: DataFrame) -> bool:
+    """Whether everything these rows are read from is, taken together, within the threshold."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size())) <= _threshold(frame)
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether rows that are no larger than their inputs are small enough to hand to every task.
 
+    Spark sizes a join as the product of its sides, so the inputs often give the tighter bound.
+    """
+    return has_small_inputs(frame) or _bytes(frame._jdf.queryExecution().optimizedPlan()) <= _threshold(frame)
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of these rows is within spark.sql.autoBroadcastJoinThreshold."""
-    return _bytes(frame._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(frame)
 
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
-def has_small_inputs(frame: DataFrame) -> bool:
-    """Whether everything these rows are read from is, taken together, within that threshold."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size())) <= _broadcast_limit(frame)
+
+def _threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()

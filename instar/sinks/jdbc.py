@@ -2,10 +2,12 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from instar.operators.constraints import ServingTable, with_serving_types
 MAX_CONNECTIONS = 16
 ROWS_PER_INSERT = 10_000
 MAX_LOADS = 3
+MAX_TRANSACTION_TRIES = 10
+
+Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
 
@@ -108,45 +113,64 @@ class JdbcStore:
     def discard_backups(self, table: ServingTable) -> None:
         """There are none: until a swap commits, the database itself keeps the old table."""
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
+    def _in_transaction(self, work: Callable[[JavaObject], Result]) -> Result:
+        """Run `work` on a connection and commit. It runs again if the database gave it up in a deadlock."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             connection.setAutoCommit(False)
-            try:
-                yield connection
-            except BaseException:
-                connection.rollback()
-                raise
-            connection.commit()
+            for tries_left in reversed(range(MAX_TRANSACTION_TRIES)):
+                try:
+                    result = work(connection)
+                    connection.commit()
+                    return result
+                except BaseException as error:
+                    connection.rollback()
+                    if not (tries_left and _was_rolled_back(self._spark, error)):
+                        raise
 
     def _run(self, *statements: str) -> None:
-        with self._transaction() as connection, closing(connection.createStatement()) as runner:
-            for statement in statements:
-                runner.execute(statement)
+        def run(connection: JavaObject) -> None:
+            with closing(connection.createStatement()) as runner:
+                for statement in statements:
+                    runner.execute(statement)
+
+        self._in_transaction(run)
 
     def _count(self, name: str) -> int:
-        with self._transaction() as connection, closing(connection.createStatement()) as runner:
-            result = runner.executeQuery(f'SELECT COUNT(*) FROM "{name}"')
-            result.next()
-            return result.getLong(1)
+        def count(connection: JavaObject) -> int:
+            with closing(connection.createStatement()) as runner:
+                result = runner.executeQuery(f'SELECT COUNT(*) FROM "{name}"')
+                result.next()
+                return result.getLong(1)
+
+        return self._in_transaction(count)
 
     def _exists(self, name: str) -> bool:
-        with self._transaction() as connection:
+        def exists(connection: JavaObject) -> bool:
             with closing(connection.getMetaData().getTables(None, connection.getSchema(), name, None)) as found:
                 return found.next()
 
+        return self._in_transaction(exists)
+
     def _drop_if_present(self, name: str) -> list[str]:
         return [f'DROP TABLE "{name}"'] if self._exists(name) else []
 
 
+def _was_rolled_back(spark: SparkSession, error: BaseException) -> bool:
+    """Whether this is an SQL error of class 40, which the standard reserves for deadlocks and conflicts."""
+    cause = getattr(error, "java_exception", None)
+    is_sql_error = spark._jvm.java.lang.Class.forName("java.sql.SQLException").isInstance(cause)
+    return is_sql_error and (cause.getSQLState() or "").startswith("40")
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a throwaway Derby database in this JVM's memory. It opens no port, so only local mode sees it."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty("derby.locks.deadlockTimeout", "1")
     url = f"jdbc:derby:memory:instar_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

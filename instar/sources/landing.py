@@ -1,12 +1,11 @@
 """The landing folder: UTF-8 JSON-lines files in one `batch_no=N` folder per batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def land(staged: DataFrame, landing: str) -> None:
     """Add batches to the landing folder. A line break inside a text becomes a space."""
-    lines = staged.select(F.translate("raw_json", "\r\n", "  ").alias("value"), "batch_no")
+    lines = staged.selectExpr("replace(replace(raw_json, chr(13), ' '), chr(10), ' ') AS value", "batch_no")
     lines.write.mode("append").partitionBy("batch_no").text(landing)
 
 
