@@ -18,6 +18,7 @@ from instar.plans.silver import run_silver
 from instar.plans.tasks import GateFailure
 from instar.runtime.session import build_session
 from instar.sinks.serving import ServingStore, open_store
+from instar.sinks.tables import unused_folders
 from instar.sources.crawler import crawl
 from instar.sources.http import CrawlPolicy, HttpSource
 from instar.sources.tables import default_level_ranks, stream_table
@@ -111,9 +112,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """List the folders that no table uses any more. Nothing is deleted."""
+    for folder in unused_folders(spark, args.folder):
+        print(folder)
+    return True
+
+
 _OPTIONS = {
     "job": {"choices": ["bronze", "silver", "distributions", "health"]},
     "name": {"help": "module and function, such as graph.top_chains"},
+    "folder": {"help": "a lake, a serving folder or a stream job's location"},
     "--lake": {"required": True, "help": "folder that holds the bronze, silver and gold layers"},
     "--source": {"required": True, "help": "folder that holds the input tables"},
     "--location": {"required": True, "help": "folder for the job's tables and checkpoint"},
@@ -145,6 +154,7 @@ _COMMANDS = {
     "load-files": (_load_files, "--landing --location"),
     "stream": (_stream, "job --source --location --existing-bronze --every"),
     "query": (_query, "name --source --output"),
+    "unused-folders": (_unused_folders, "folder"),
 }
 
 

@@ -142,10 +142,14 @@ def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def top_chains(named: DataFrame, k: int = 10) -> DataFrame:
-    """The k deepest named chains with a caption, ties going to the lowest root."""
+def check_report_size(k: int) -> None:
     if not 1 <= k <= MAX_TOP_CHAINS:
         raise ValueError(f"k must be from 1 to {MAX_TOP_CHAINS}, not {k}")
+
+
+def top_chains(named: DataFrame, k: int = 10) -> DataFrame:
+    """The k deepest named chains with a caption, ties going to the lowest root."""
+    check_report_size(k)
     order = [F.desc("depth"), "root_id"]
     return (
         named.orderBy(*order)

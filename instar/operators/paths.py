@@ -15,43 +15,25 @@ from instar.runtime.scratch import materialize
 def bounded_paths(edges: DataFrame, max_depth: int = 3) -> DataFrame:
     """Every path from a root with 2 to `max_depth` ids."""
     steps, first_steps = _steps(edges, max_depth)
-    levels = [first_steps.selectExpr("array(src_id, dst_id) AS path")]
-    for _ in range(max_depth - 2):
-        levels[-1] = materialize(levels[-1])
-        tips = levels[-1].selectExpr("path", "element_at(path, -1) AS src_id")
-        levels.append(
-            join_lookup(tips, steps, ["src_id"])
-            .where("NOT array_contains(path, dst_id)")
-            .selectExpr("array_append(path, dst_id) AS path")
-        )
-    return _described(union_all(levels))
+    return _described(_walks(first_steps, steps, max_depth))
 
 
 def best_paths(edges: DataFrame, max_depth: int = 4) -> DataFrame:
     """Each root's longest path of at most `max_depth` ids; the earliest list entries win ties.
 
     Two exact shortcuts keep the work linear in the edges up to a depth of 4. No path can return to a root,
-    so the way onward from a second id is solved once for all roots that lead there. And at the last step a
-    path of n further ids can block at most n - 1 targets, so one of its tip's first n is the best choice.
+    so the way onward from a second id is solved once for all roots that lead there. And the last step of
+    that way is chosen from only as many candidates as the way itself could block, plus one.
     """
     steps, first_steps = _steps(edges, max_depth)
     first_steps = materialize(first_steps)
-    hubs = hot_keys(steps, ["dst_id"])
-    onward = (
-        first_steps.select("dst_id")
-        .distinct()
-        .selectExpr("array(dst_id) AS path", "CAST(array() AS array<int>) AS places")
-    )
-    for length in range(1, max_depth - 1):
-        if length == max_depth - 2:
-            earliest = F.row_number().over(Window.partitionBy("src_id").orderBy("edge_pos", "dst_id"))
-            steps = steps.withColumn("choice", earliest).where(f"choice <= {length}").drop("choice")
-        tips = onward.selectExpr("*", "element_at(path, -1) AS src_id")
-        extends = f"size(path) = {length} AND NOT array_contains(path, dst_id)"
-        onward = join_lookup(tips, steps, ["src_id"], "left", hubs).selectExpr(
-            f"IF({extends}, array_append(path, dst_id), path) AS path",
-            f"IF({extends}, array_append(places, edge_pos), places) AS places",
-        )
+    second_ids = first_steps.selectExpr("dst_id AS src_id").distinct()
+    onward = second_ids.selectExpr("array(src_id) AS path", "CAST(array() AS array<int>) AS places")
+    if max_depth > 3:
+        second_steps = join_lookup(steps, second_ids, ["src_id"], "left_semi")
+        onward = onward.union(_walks(second_steps, steps, max_depth - 2))
+    if max_depth > 2:
+        onward = _with_last_step(onward, steps, max_depth - 2)
     best_onward = onward.groupBy(F.expr("path[0] AS dst_id")).agg(
         F.expr("min(struct(-size(path), places, path)).path AS rest")
     )
@@ -62,6 +44,34 @@ def best_paths(edges: DataFrame, max_depth: int = 4) -> DataFrame:
     )
 
 
+def _walks(first_steps: DataFrame, steps: DataFrame, max_ids: int) -> DataFrame:
+    """All cycle-free paths of 2 to `max_ids` ids that begin with one of `first_steps`, with their list places."""
+    levels = [first_steps.selectExpr("array(src_id, dst_id) AS path", "array(edge_pos) AS places")]
+    for _ in range(max_ids - 2):
+        levels[-1] = materialize(levels[-1])
+        levels.append(
+            join_lookup(_with_tip(levels[-1]), steps, ["src_id"])
+            .where("NOT array_contains(path, dst_id)")
+            .selectExpr("array_append(path, dst_id) AS path", "array_append(places, edge_pos) AS places")
+        )
+    return union_all(levels)
+
+
+def _with_last_step(walks: DataFrame, steps: DataFrame, length: int) -> DataFrame:
+    """Extend the walks of `length` ids where possible. Each can block at most length - 1 of its tip's targets."""
+    choice = F.row_number().over(Window.partitionBy("src_id").orderBy("edge_pos", "dst_id"))
+    candidates = steps.withColumn("choice", choice).where(f"choice <= {length}")
+    extends = f"size(path) = {length} AND NOT array_contains(path, dst_id)"
+    return join_lookup(_with_tip(walks), candidates, ["src_id"], "left", hot_keys(steps, ["dst_id"])).selectExpr(
+        f"IF({extends}, array_append(path, dst_id), path) AS path",
+        f"IF({extends}, array_append(places, edge_pos), places) AS places",
+    )
+
+
+def _with_tip(walks: DataFrame) -> DataFrame:
+    return walks.selectExpr("*", "element_at(path, -1) AS src_id")
+
+
 def _steps(edges: DataFrame, max_depth: int) -> tuple[DataFrame, DataFrame]:
     """The distinct steps between different ids at their earliest place, and those that leave a root."""
     if max_depth < 2:

@@ -49,7 +49,9 @@ def join_lookup(
 
     `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the broadcast threshold needs no
     shuffle. Otherwise the rows of each hot key are spread over several salts and only that key's lookup
-    rows are copied to each. Salts come from the rows' contents, so a retried task repeats them exactly.
+    rows are copied to each. A salt depends on the row and its partition but not on the order of rows, so exact
+    copies are spread too and a retried task repeats its salts exactly.
+
     Pass `hot` where the keys are known from a table that is cheaper to sample than `rows`.
     """
     if fits_broadcast(lookup):
@@ -58,7 +60,7 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, on, how)
     pieces = _pieces(on, hot)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 

@@ -62,6 +62,7 @@ def named_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_chains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k deepest chains with the names of their ends and a caption."""
+    chains.check_report_size(k)
     return chains.top_chains(named_chains(spark, data_dir), k)
 
 

@@ -22,6 +22,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    file_system, location = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -5,7 +5,9 @@ table. A reader sees the table before a change or after it, and a job that dies
 that nothing points to.
 """
 
-from collections.abc import Callable
+import re
+import time
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from instar.runtime.scratch import Saved, save
 
 MAX_CHANGE_FOLDERS = 8
 
+# How long a long-running writer keeps a folder that it has replaced, for the readers that still use it.
+READER_GRACE_SECONDS = 6 * 3600
+
 
 class Table:
     """A table that is replaced whole or appended to. It expects one writer at a time."""
@@ -26,6 +31,7 @@ class Table:
         self.path = path.rstrip("/")
         self._pointers = files.Notes(spark, f"{self.path}/pointers")
         self._published: list[Saved] = []
+        self._superseded: list[tuple[float, Saved]] = []
 
     def exists(self) -> bool:
         return bool(self._pointers.latest())
@@ -42,7 +48,8 @@ class Table:
     def create_if_absent(self, schema: str, existing_files: str | None = None) -> None:
         """Start the table empty, or on Parquet files that stay where they are and are never changed."""
         if not self.exists():
-            self._point_at(StructType.fromDDL(schema), [existing_files] if existing_files else [])
+            folders = [files.absolute(self.spark, existing_files)] if existing_files else []
+            self._point_at(StructType.fromDDL(schema), folders)
 
     def create_as(self, rows: DataFrame) -> bool:
         """Store the rows unless the table exists, and tell whether they were stored."""
@@ -82,16 +89,13 @@ class Table:
         self.discard_superseded()
 
     def folders(self) -> list[str]:
-        """The folders in use. Any other `rows-` folder of the table can go once its readers are done."""
+        """The folders that make up the table now."""
         return self._contents()[1] if self.exists() else []
 
-    def discard_superseded(self) -> None:
+    def discard_superseded(self, min_age_seconds: float = 0) -> None:
         """Delete folders that this object published and has since replaced."""
-        in_use = self.folders()
-        for staged in self._published:
-            if staged.folder.path not in in_use:
-                staged.discard()
-        self._published = [staged for staged in self._published if staged.folder.path in in_use]
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= min_age_seconds:
+            self._superseded.pop(0)[1].discard()
 
     def _contents(self) -> tuple[StructType, list[str]]:
         pointer = self._pointers.latest()
@@ -109,6 +113,9 @@ class Table:
                 "increment": earlier.get("increment") if increment is None else increment,
             }
         )
+        self._superseded += [(time.monotonic(), own) for own in self._published if own.folder.path not in folders]
+        self._published = [own for own in self._published if own.folder.path in folders]
+        self.discard_superseded(READER_GRACE_SECONDS)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if folders:
@@ -183,3 +190,18 @@ class KeyedTable(MergedTable):
             changes = changes.join(latest, [self.key, "_part"], "left_semi")
         untouched = oldest.join(latest, self.key, "left_anti")
         return untouched.unionByName(changes.drop("_part")).select(*oldest.columns)
+
+
+def unused_folders(spark: SparkSession, location: str) -> Iterator[str]:
+    """The folders that the tables at or below a location no longer point to: old copies and abandoned staging.
+
+    A job deletes only what it wrote itself, so those of earlier runs are left to the storage's owner. The staging
+    of a job that is running now is listed too.
+    """
+    table = Table(spark, location)
+    for name in files.subfolders(spark, location):
+        path = f"{table.path}/{name}"
+        if not re.fullmatch("rows-[0-9a-f]{32}", name):
+            yield from unused_folders(spark, path)
+        elif path not in table.folders():
+            yield path

@@ -13,7 +13,7 @@ from instar.operators.versions import PRECEDENCE, latest_versions
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import save
 from instar.schemas import TABLES
-from instar.sinks.tables import MergedTable, Table
+from instar.sinks.tables import MergedTable
 from instar.sources.landing import landed_lines
 from instar.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class FileLoader(StreamJob):
         self.entities.create_if_absent(
             "entity_id bigint, raw_json string, batch_no int, line_count bigint, ingested_at timestamp"
         )
-        self.quarantine = Table(spark, f"{location}/quarantine")
+        self.quarantine = MergedTable(spark, f"{location}/quarantine", union_all)
         self.quarantine.create_if_absent("raw_json string, batch_no int, ingested_at timestamp")
 
     def load(self, landing: str) -> None:

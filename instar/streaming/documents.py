@@ -11,7 +11,7 @@ from instar.operators.versions import PRECEDENCE, before_all_batches
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved, save
 from instar.schemas import TABLES
-from instar.sinks.tables import KeyedTable, Table
+from instar.sinks.tables import KeyedTable, MergedTable, Table
 from instar.streaming.job import StreamJob
 
 _SEED = -1
@@ -41,7 +41,7 @@ class DocumentStream(StreamJob):
         super().__init__(spark, location)
         self.winners = KeyedTable(spark, f"{location}/winners", "entity_id")
         self.winners.create_if_absent(TABLES["staged_entities"])
-        self.quarantine = Table(spark, f"{location}/quarantine")
+        self.quarantine = MergedTable(spark, f"{location}/quarantine", union_all)
         self.quarantine.create_if_absent("batch_no int, ingested_at timestamp, raw_json string, copies bigint")
 
     @abstractmethod

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from instar.runtime.files import Notes
 from instar.runtime.scratch import materialize, scratch_location
+from instar.sinks import tables
 from instar.sinks.bronze import Bronze
 from instar.sinks.layers import Layer
-from instar.sinks.tables import MAX_CHANGE_FOLDERS, KeyedTable, Table
+from instar.sinks.tables import MAX_CHANGE_FOLDERS, KeyedTable, Table, unused_folders
 from tests.helpers import at, bag, files_under, frame, tuples, write_file
 
 
@@ -60,6 +61,23 @@ def test_a_failed_refresh_changes_no_table(spark, tmp_path):
     assert tuples(layer.read("first")) == tuples(layer.read("second")) == [(0,)]
 
 
+def test_old_copies_and_abandoned_staging_are_listed(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "gold" / "summary"))
+    table.replace(spark.range(1))
+    [old] = table.folders()
+    abandoned = table.stage(spark.range(2)).folder.path
+    table.replace(spark.range(3))
+    assert set(unused_folders(spark, str(tmp_path))) == {old, abandoned}
+
+
+def test_a_long_running_writer_frees_its_own_old_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    table = Table(spark, str(tmp_path))
+    for size in (1, 2):
+        table.replace(spark.range(size))
+    assert table.read().count() == 2 and not list(unused_folders(spark, str(tmp_path)))
+
+
 def test_a_table_can_be_copied_elsewhere(spark, tmp_path):
     Table(spark, str(tmp_path / "here")).replace(spark.range(1))
     shutil.copytree(tmp_path / "here", tmp_path / "there")
