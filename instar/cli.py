@@ -46,7 +46,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load recorded crawl runs into bronze and judge each of them."""
+    """Load recorded crawl runs into bronze and give each a verdict."""
     report = run_ingest(spark, args.source, f"{args.lake}/bronze", args.first_run)
     return report.runs > 0 and report.failed_runs == 0
 

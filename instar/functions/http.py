@@ -1,4 +1,4 @@
-"""How the source's HTTP statuses are judged. A null status is a network error."""
+"""What the source's HTTP statuses mean. A null status is a network error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

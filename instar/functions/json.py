@@ -17,11 +17,6 @@ _STRICT = (
 )
 
 
-def once(value: Column) -> Column:
-    """Select a costly value so that the optimizer cannot copy it into every filter that mentions it."""
-    return F.explode(F.array(value))
-
-
 def parse_object(column: str, schema: StructType) -> Column:
     """Read a text column as a struct, which is null unless the text is one complete JSON object.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.functions.display import chain_caption
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.operators.skew import hot_keys, join_lookup
 from instar.runtime.scratch import checkpoint, save
 

@@ -7,8 +7,8 @@ part of one pass. Only counts and single ids are brought back to steer the loops
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instar.operators.frames import union_all
 from instar.operators.marts import edge_ends, known_edges
-from instar.operators.ordering import union_all
 from instar.operators.skew import hot_keys, join_lookup
 from instar.operators.stages import with_chain_rank
 from instar.runtime.parallel import map_concurrently

@@ -22,6 +22,10 @@ class ServingTable:
     def unconstrained(cls, name: str, rows: DataFrame) -> "ServingTable":
         return cls(name, dict(rows.dtypes))
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
+
     @property
     def list_columns(self) -> list[str]:
         return [column for column, kind in self.columns.items() if kind.startswith("array")]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instar.functions.evaluation import once
 from instar.functions.http import MAX_RETRIES, exceeds_tolerance, is_success, is_transient
-from instar.functions.json import is_object, once, parse_object
+from instar.functions.json import is_object, parse_object
 from instar.operators.normalize import read_document
 from instar.operators.skew import hot_keys, join_lookup
 from instar.schemas import LISTING_PAGE, REQUIRED_KEYS, narrowed
@@ -85,7 +86,7 @@ def incomplete_responses(detail_responses: DataFrame) -> DataFrame:
 def fetch_outcomes(detail_responses: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Settle each (run_id, entity_id) by its first permitted attempt that was not a transient error.
 
-    Bodies are judged where they are read, so only verdicts are shuffled.
+    Bodies are validated where they are read, so only outcomes are shuffled.
     """
     decides = F.col("attempt").between(1, max_retries + 1) & ~is_transient("status")
     outcome = (
@@ -123,7 +124,7 @@ def listed_outcomes(listed: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def run_verdicts(ends: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Judge each run from its `listing_ends` and `listed_outcomes`."""
+    """A verdict on each run, from its `listing_ends` and `listed_outcomes`."""
     counts = fetches.groupBy("run_id").agg(
         F.expr("sum(times_listed) AS listed"), F.expr("sum(IF(outcome = 'ok', 0, times_listed)) AS failed")
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
-from instar.functions.json import once, parse_object
+from instar.functions.evaluation import once
+from instar.functions.json import parse_object
 from instar.schemas import DOCUMENT, FACETS, list_name, narrowed
 
 # The parts of a document that each kind of row is made from, for `parse_documents`.

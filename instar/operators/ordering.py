@@ -1,17 +1,11 @@
 """Positions in a sort order, without sending a whole table or a whole group through one task."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.runtime.scratch import materialize
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def slice_in_order(frame: DataFrame, order: list[Column | str]) -> DataFrame:
     """Sort rows into task-sized slices. `slice_no` rises with the order, and `slice_row` within a slice.
 

@@ -7,7 +7,7 @@ out-degree to the power of the depth, which is why the depth is a parameter.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.operators.skew import hot_keys, join_lookup
 from instar.runtime.scratch import materialize
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.functions.json import is_object, member_kinds, once
+from instar.functions.evaluation import once
+from instar.functions.json import is_object, member_kinds
 from instar.operators.normalize import ALL_PARTS, edge_rows, prior_rows, read_document
 from instar.operators.skew import hot_keys, join_lookup
 from instar.schemas import DOCUMENT, REQUIRED_KEYS, SUMMARY_FACETS, list_name

@@ -8,13 +8,14 @@ set of filters however often it was asked for.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.functions.json import once
+from instar.functions.evaluation import once
 from instar.functions.text import MAX_ANCHOR_BYTES, contains_term, term_anchor
 from instar.operators import trees
 from instar.operators.browse import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, neighbor_order
-from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, with_related
+from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, entity_summary, with_related, with_successor_counts
 from instar.operators.ordering import number_rows, rows_before, slice_in_order
-from instar.operators.skew import join_lookup
+from instar.operators.skew import join_lookup, prefiltered
+from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import materialize
 from instar.schemas import MENU_FACETS, list_name
 
@@ -63,7 +64,10 @@ def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_
 
 
 class ListRequests:
-    """The distinct list requests of a log, and the distinct searches that the valid ones ask for."""
+    """The distinct list requests of a log, and the distinct searches that the valid ones ask for.
+
+    `labelled` is always the entities with their label sets, from `facets.with_label_sets`.
+    """
 
     def __init__(self, requests: DataFrame):
         self.requests = (
@@ -86,37 +90,41 @@ class ListRequests:
             .selectExpr("*", "monotonically_increasing_id() AS search_id")
         )
 
-    def totals(self, summary: DataFrame) -> DataFrame:
+    def totals(self, labelled: DataFrame) -> DataFrame:
         """Each request's number of matches before paging; null for an invalid request."""
-        counts = self._matches(self._with_terms(summary)).groupBy("search_id").count()
+        counts = self._matches(self._with_terms(labelled)).groupBy("search_id").count()
         totals = self.searches.join(counts, "search_id").select(*_FILTERS, "count")
         return join_lookup(self.requests, totals, _FILTERS, "left").selectExpr(
             "request_id", "valid", "page_limit", "page_offset", "IF(valid, coalesce(count, 0), NULL) AS total"
         )
 
-    def pages(self, summary: DataFrame) -> DataFrame:
-        """Each valid request's page: request_id, position and the columns of `summary`."""
-        catalog = slice_in_order(self._with_terms(summary), ["entity_id"])
-        listed = materialize(self._listed(catalog).join(catalog.select(*summary.columns), "entity_id"))
-        return self._per_request(listed).select("request_id", "position", *summary.columns)
+    def pages(self, labelled: DataFrame, edges: DataFrame) -> DataFrame:
+        """Each valid request's page: request_id, position, the columns of `labelled`, and next_count."""
+        catalog = slice_in_order(self._with_terms(labelled), ["entity_id"])
+        listed = materialize(self._listed(catalog).join(catalog.select(*labelled.columns), "entity_id"))
+        their_edges = prefiltered(edges, "src_id", listed.select("entity_id"))
+        counted = with_successor_counts(listed, their_edges)
+        return self._per_request(counted).select("request_id", "position", *labelled.columns, "next_count")
 
-    def pages_with_trees(self, summary: DataFrame, staged: DataFrame, edges: DataFrame) -> DataFrame:
+    def pages_with_trees(self, labelled: DataFrame, staged: DataFrame, edges: DataFrame) -> DataFrame:
         """Each valid request's page with its total and the forward tree of every entity on it."""
-        listed = materialize(self._listed(slice_in_order(self._with_terms(summary), ["entity_id"])))
-        staged = materialize(staged)
-        shown = listed.select("entity_id").distinct()
-        their_edges = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), shown.toDF("src_id"), ["src_id"], "left_semi")
-        successors = materialize(trees.later_successors(their_edges, staged).drop("related_image_url"))
+        listed, staged = run_concurrently(
+            edges.sparkSession,
+            lambda: materialize(self._listed(slice_in_order(self._with_terms(labelled), ["entity_id"]))),
+            lambda: materialize(staged),
+        )
+        their_edges = prefiltered(edges, "src_id", listed.select("entity_id"))
+        successors = materialize(trees.later_successors(their_edges, staged))
         drawn = trees.with_trees(staged.select("entity_id", "stage").join(listed, "entity_id"), successors)
         return self._per_request(drawn).select(
             "request_id", "position", "entity_id", "total", "stage", "tree_stages", "shown_ids", "hidden_count"
         )
 
-    def _with_terms(self, summary: DataFrame) -> DataFrame:
+    def _with_terms(self, labelled: DataFrame) -> DataFrame:
         """Add `terms`: the searched terms that each name contains, or null."""
         terms = self.searches.where("term_filter != ''").selectExpr("term_filter AS term").distinct()
-        found = name_matches(summary, terms).groupBy("entity_id").agg(F.expr("collect_set(term) AS terms"))
-        return summary.join(found, "entity_id", "left")
+        found = name_matches(labelled, terms).groupBy("entity_id").agg(F.expr("collect_set(term) AS terms"))
+        return labelled.join(found, "entity_id", "left")
 
     def _matches(self, catalog: DataFrame) -> DataFrame:
         """One row per entity and search that it satisfies."""
@@ -167,8 +175,14 @@ class ListRequests:
         return join_lookup(self._wanted_places(), listed, _PLACE)
 
 
-def detail_answers(requests: DataFrame, summary: DataFrame) -> DataFrame:
+def detail_answers(requests: DataFrame, entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Each detail request with the summary it asks for, or `found` false."""
+    ids = requested_ids(requests, "detail")
+    summary = entity_summary(
+        prefiltered(entities, "entity_id", ids),
+        prefiltered(labels, "entity_id", ids),
+        prefiltered(edges, "src_id", ids),
+    )
     asked = requests.where("route = 'detail'").select("request_id", "entity_id").distinct()
     return join_lookup(asked, summary.withColumn("found", F.lit(True)), ["entity_id"], "left").selectExpr(
         "request_id", "found IS NOT NULL AS found", *summary.columns

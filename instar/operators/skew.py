@@ -65,6 +65,14 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def prefiltered(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Drop the rows whose `column` is not among the one-column `ids`, provided that this takes no shuffle.
+
+    It spares a later aggregation the rows that a still later join would drop anyway.
+    """
+    return rows.join(F.broadcast(ids.toDF(column)), column, "left_semi") if fits_broadcast(ids) else rows
+
+
 def _pieces(on: list[str], hot: HotKeys) -> Column:
     key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
     hashes = ", ".join(f"{value}L" for value in hot)

@@ -14,23 +14,18 @@ _COLUMN = ["entity_id", "stage", "stage_rank"]
 
 
 def later_successors(edges: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row per edge between entities whose target is shown at a later stage than its source."""
-    targets = staged.selectExpr(
-        "entity_id AS dst_id", "stage", "stage_rank", "name AS related_name", "image_url AS related_image_url"
-    )
+    """One row per edge between entities whose target is shown at a later stage than its source.
+
+    Any further columns of `staged`, such as name, are taken from the target as `related_<column>`.
+    """
+    related = {name: f"related_{name}" for name in staged.columns if name not in _COLUMN}
+    targets = staged.withColumnsRenamed({"entity_id": "dst_id", **related})
     sources = staged.selectExpr("entity_id AS src_id", "stage_rank AS src_rank")
     ranked = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), sources, ["src_id"])
     return (
         join_lookup(ranked, targets, ["dst_id"], hot=hot_keys(edges, ["dst_id"]))
         .where("stage_rank > src_rank")
-        .selectExpr(
-            "src_id AS entity_id",
-            "stage",
-            "stage_rank",
-            "dst_id AS related_id",
-            "related_name",
-            "related_image_url",
-        )
+        .selectExpr("src_id AS entity_id", "stage", "stage_rank", "dst_id AS related_id", *related.values())
     )
 
 

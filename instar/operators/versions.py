@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.operators.normalize import keyed_by_document
-
 BRONZE_COLUMNS = ("entity_id", "raw_json", "ingested_at")
 
 # Later wins, column by column. Rows that were in bronze before any batch have a null batch_no.
@@ -27,11 +25,6 @@ def before_all_batches(bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr(*BRONZE_COLUMNS, "int(NULL) AS batch_no")
 
 
-def latest_documents(rows: DataFrame) -> DataFrame:
-    """The winning usable text per document id, whatever the rows' own entity_id says."""
-    return latest_versions(keyed_by_document(rows).where("entity_id IS NOT NULL"))
-
-
 def upserted(bronze: DataFrame, staged: DataFrame) -> DataFrame:
     """Bronze with each staged id replaced or added. Nothing is deleted."""
     untouched = bronze.join(staged.select("entity_id").distinct(), "entity_id", "left_anti")

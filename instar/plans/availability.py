@@ -8,8 +8,9 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from instar.operators.constraints import ServingTable
+from instar.operators.frames import literal_rows
 from instar.plans.export import SERVING_TABLES, run_export
-from instar.sinks.serving import ServingStore, no_rows, publish
+from instar.sinks.serving import ServingStore, publish
 
 SECONDS_BETWEEN_READS = 0.1
 
@@ -22,7 +23,7 @@ def export_under_readers(spark: SparkSession, gold_location: str, store: Serving
     """
     for table in SERVING_TABLES:
         if not store.is_live(table):
-            publish(store, table, no_rows(spark, table))
+            publish(store, table, literal_rows(spark, [], table.schema))
     before = [store.count(table) for table in SERVING_TABLES]
     finished = threading.Event()
 

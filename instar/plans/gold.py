@@ -9,7 +9,7 @@ from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import Saved
 from instar.schemas import MENU_FACETS
 from instar.sinks.layers import Layer
-from instar.sources.catalog import read_catalog
+from instar.sources.catalog import Catalog, read_catalog
 
 # Every gold table, with the quantity whose sum serves as its control total.
 GOLD_TABLES = {
@@ -23,7 +23,11 @@ GOLD_TABLES = {
 
 def run_gold(spark: SparkSession, silver_location: str, gold_location: str, level_ranks: DataFrame) -> None:
     """Replace the seven gold tables. None of them changes unless all could be written."""
-    catalog = read_catalog(spark, silver_location)
+    build_gold(spark, read_catalog(spark, silver_location), gold_location, level_ranks)
+
+
+def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_ranks: DataFrame) -> None:
+    """`run_gold` for any catalog, such as the one that the silver stream keeps."""
     labels = facets.resolve_labels(catalog.entity_facets, catalog.facet_labels)
     gold = Layer(spark, gold_location)
 

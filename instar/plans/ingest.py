@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Counts over all the runs that were judged. The details are in bronze's verdict and failure tables."""
+    """Counts over all the runs that were assessed. The details are in bronze's verdict and failure tables."""
 
     runs: int
     failed_runs: int
@@ -45,14 +45,14 @@ def run_ingest(
     ends = materialize(crawl.listing_ends(crawl.page_states(pages)))
     listed = crawl.listed_entities(pages, ends)
     fetches = materialize(crawl.listed_outcomes(listed, crawl.fetch_outcomes(responses)))
-    judged = save(
+    assessed = save(
         crawl.run_verdicts(ends, fetches),
         failed_runs="count_if(verdict != 'passed')",
         last_passed_run="max(IF(verdict = 'passed', run_id, NULL))",
     )
-    verdicts = judged.rows
+    verdicts = assessed.rows
     if through_last_passed:
-        wanted = F.col("run_id") <= F.lit(judged.measures["last_passed_run"])
+        wanted = F.col("run_id") <= F.lit(assessed.measures["last_passed_run"])
         fetches, verdicts = fetches.where(wanted), verdicts.where(wanted)
 
     failures = fetches.where("outcome != 'ok'").select("run_id", "entity_id", "outcome", "attempt", "status")
@@ -64,6 +64,6 @@ def run_ingest(
     )
     bronze.run_verdicts.add(staged_verdicts)
 
-    report = IngestReport(runs=judged.row_count, loaded_documents=loaded, **judged.measures)
+    report = IngestReport(runs=assessed.row_count, loaded_documents=loaded, **assessed.measures)
     log.log(logging.WARNING if report.failed_runs else logging.INFO, "%s", report)
     return report

@@ -1,23 +1,15 @@
 """Short reports about stored tables."""
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.ordering import union_all
-
-
-def report_frame(spark: SparkSession, lines: list[dict], schema: str) -> DataFrame:
-    """A few lines of a report as a DataFrame, built in the JVM so that no Python worker has to start."""
-    as_rows = F.from_json(F.lit(json.dumps(lines)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(as_rows))
+from instar.operators.frames import literal_rows, union_all
 
 
 def measure_tables(values: dict[str, DataFrame], measure: str) -> DataFrame:
     """One row per table, empty ones too: its `row_count` and a SQL aggregate of its `value` column."""
     spark = next(iter(values.values())).sparkSession
-    names = report_frame(spark, [{"table_name": name} for name in values], "table_name string")
+    names = literal_rows(spark, [{"table_name": name} for name in values], "table_name string")
     stored = [rows.selectExpr(f"'{name}' AS table_name", "value", "1 AS stored") for name, rows in values.items()]
     return (
         union_all(stored)

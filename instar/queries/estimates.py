@@ -13,7 +13,7 @@ def approx_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the outgoing and incoming degree, to judge how dense and skewed the graph is."""
+    """Quantiles of the outgoing and incoming degree, to see how dense and skewed the graph is."""
     return estimates.degree_quantiles(Inputs(spark, data_dir).edges)
 
 

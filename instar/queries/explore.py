@@ -12,8 +12,8 @@ from instar.schemas import MENU_FACETS
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of summaries for every list request."""
     tables = Inputs(spark, data_dir)
-    summary = marts.entity_summary(tables.entities, tables.labels, tables.edges)
-    return requests.ListRequests(tables.api_requests).pages(summary)
+    labelled = facets.with_label_sets(tables.entities, tables.labels)
+    return requests.ListRequests(tables.api_requests).pages(labelled, tables.edges)
 
 
 def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def explore_page_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole explore screen for every list request: its page, its total and each entity's tree."""
     tables = Inputs(spark, data_dir)
     asked = requests.ListRequests(tables.api_requests)
-    return asked.pages_with_trees(_with_menu_labels(tables), _staged(tables), tables.edges)
+    return asked.pages_with_trees(_with_menu_labels(tables), _staged(tables, "name"), tables.edges)
 
 
 def search_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def filter_by_flag(spark: SparkSession, data_dir: str, flag: bool = True) -> Dat
 def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary, or "not found", for every detail request."""
     tables = Inputs(spark, data_dir)
-    summary = marts.entity_summary(tables.entities, tables.labels, tables.edges)
-    return requests.detail_answers(tables.api_requests, summary)
+    return requests.detail_answers(tables.api_requests, tables.entities, tables.labels, tables.edges)
 
 
 def entity_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def filter_combination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one stage under which each entity is shown."""
-    return _staged(Inputs(spark, data_dir)).select("entity_id", "stage", "stage_rank")
+    return _staged(Inputs(spark, data_dir))
 
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +86,12 @@ def successor_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_stage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's later successors, grouped into ordered stage columns."""
-    return trees.stage_columns(_later_successors(Inputs(spark, data_dir)))
+    return trees.stage_columns(_later_successors(Inputs(spark, data_dir), "name"))
 
 
 def top_n_per_stage(spark: SparkSession, data_dir: str, slots: int = trees.SLOTS_PER_STAGE) -> DataFrame:
     """The successors that each stage column shows."""
-    shown = trees.shown_successors(_later_successors(Inputs(spark, data_dir)), slots)
+    shown = trees.shown_successors(_later_successors(Inputs(spark, data_dir), "name", "image_url"), slots)
     return shown.select("entity_id", "stage", "slot", "related_id", "related_name", "related_image_url")
 
 
@@ -103,12 +102,12 @@ def hidden_successor_count(spark: SparkSession, data_dir: str, slots: int = tree
 
 
 def _with_menu_labels(tables: Inputs) -> DataFrame:
-    return facets.with_label_sets(tables.entities, tables.labels, MENU_FACETS)
+    return facets.with_label_sets(tables.entities.select("entity_id", "name", "flag"), tables.labels, MENU_FACETS)
 
 
-def _staged(tables: Inputs) -> DataFrame:
-    return with_display_stage(tables.entities.select("entity_id", "name", "image_url"), tables.labels, tables.level_ranks)
+def _staged(tables: Inputs, *columns: str) -> DataFrame:
+    return with_display_stage(tables.entities.select("entity_id", *columns), tables.labels, tables.level_ranks)
 
 
-def _later_successors(tables: Inputs) -> DataFrame:
-    return trees.later_successors(tables.edges, materialize(_staged(tables)))
+def _later_successors(tables: Inputs, *columns: str) -> DataFrame:
+    return trees.later_successors(tables.edges, materialize(_staged(tables, *columns)))

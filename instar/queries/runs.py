@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instar.operators.frames import literal_rows
 from instar.plans.export import SUMMARY
 from instar.plans.refresh import run_daily, run_setup, run_transform
-from instar.plans.reports import report_frame
 from instar.runtime.scratch import scratch_location
 from instar.sinks.layers import Layer
 from instar.sinks.serving import FileStore, live_rows
@@ -21,7 +21,7 @@ def transform_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     if run.states["gold"] == "stopped":
         run = run_transform(spark, lake, level_ranks, "first")
     if not run.succeeded:
-        return report_frame(spark, [], _NAMED_CHAINS)
+        return literal_rows(spark, [], _NAMED_CHAINS)
     return Layer(spark, f"{lake}/gold").read("named_chains")
 
 

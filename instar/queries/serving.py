@@ -5,10 +5,10 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import constraints, marts
+from instar.operators.frames import literal_rows
 from instar.plans.availability import export_under_readers
 from instar.plans.export import SUMMARY, publish_extracts, run_export
 from instar.plans.gold import run_gold
-from instar.plans.reports import report_frame
 from instar.queries.inputs import Inputs
 from instar.runtime.scratch import scratch_location
 from instar.sinks.layers import Layer
@@ -20,14 +20,14 @@ _PUBLICATION = "table_name string, outcome string, gold_rows bigint, bad_rows bi
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, export it to an empty store and report what became of each table."""
     publications = run_export(spark, _build_gold(spark, data_dir), _empty_store(spark))
-    return report_frame(spark, [asdict(table) for table in publications], _PUBLICATION)
+    return literal_rows(spark, [asdict(table) for table in publications], _PUBLICATION)
 
 
 def serving_swap_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold and export it to a database while readers keep querying; report any half table they saw."""
     gold = _build_gold(spark, data_dir)
     with trial_store(spark) as store:
-        return report_frame(spark, export_under_readers(spark, gold, store), f"{_PUBLICATION}, torn_reads bigint")
+        return literal_rows(spark, export_under_readers(spark, gold, store), f"{_PUBLICATION}, torn_reads bigint")
 
 
 def coerce_arrays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,14 +25,14 @@ COERCE_ARRAYS = f"SELECT export_no, entity_id, levels, types, attributes, fields
 
 CONSTRAINT_CHECK = f"""
     WITH counted AS (SELECT *, count(*) OVER (PARTITION BY export_no, entity_id) AS sharing FROM ({_COERCED})),
-    judged AS (
+    tested AS (
         SELECT export_no, entity_id,
                unnest(['null_key', 'repeated_key', 'null_name', 'bad_list', 'count_overflow']) AS rule,
                unnest([entity_id IS NULL, entity_id IS NOT NULL AND sharing > 1, name IS NULL, bad_lists > 0,
                        next_count {_TOO_LARGE}]) AS broken
         FROM counted)
     SELECT export_no, rule, count(*) FILTER (broken) AS violations, min(entity_id) FILTER (broken) AS first_entity_id
-    FROM judged GROUP BY export_no, rule"""
+    FROM tested GROUP BY export_no, rule"""
 
 STAGED_PUBLISH = f"""
     SELECT export_no, entity_id, name, flag, release_date, image_url, levels, types, attributes, fields,

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import normalize, quality
-from instar.plans.reports import report_frame
+from instar.operators.frames import literal_rows
 from instar.plans.silver import ParseGateFailure, run_silver, silver_report
 from instar.runtime.scratch import materialize, scratch_location
-from instar.schemas import list_name
 from instar.sinks.bronze import Bronze
 from instar.sources.tables import read_table, table_path
 
@@ -19,7 +18,7 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         run_silver(spark, bronze, silver)
     except ParseGateFailure as failure:
         line = {"table_name": "unparsed", "row_count": failure.refused, "id_count": 0}
-        return report_frame(spark, [line], "table_name string, row_count bigint, id_count bigint")
+        return literal_rows(spark, [line], "table_name string, row_count bigint, id_count bigint")
     return silver_report(spark, silver)
 
 
@@ -43,14 +42,14 @@ def facet_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.facet_bridges(_documents(spark, data_dir, *normalize.BRIDGE_PARTS))
 
 
-def dim_skill(spark: SparkSession, data_dir: str, facet: str = "skill") -> DataFrame:
-    """One dimension as silver stores it; by default that of skills, which grows with the catalog."""
-    return normalize.dimension(_documents(spark, data_dir, list_name(facet)), facet)
+def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skill dimension as silver stores it. It is the one dimension that grows with the catalog."""
+    return normalize.dimension(_documents(spark, data_dir, "skills"), "skill")
 
 
-def bridge_skill(spark: SparkSession, data_dir: str, facet: str = "skill") -> DataFrame:
-    """One bridge as silver stores it; by default that of skills, the largest."""
-    return normalize.bridge(_documents(spark, data_dir, f"{list_name(facet)}.id"), facet)
+def bridge_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge between entities and skills as silver stores it."""
+    return normalize.bridge(_documents(spark, data_dir, "skills.id"), "skill")
 
 
 def fact_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators.constraints import ServingTable, with_serving_types
+from instar.operators.frames import literal_rows
 from instar.runtime.scratch import Saved, scratch_location
 from instar.sinks.jdbc import JdbcStore, embedded_database
 from instar.sinks.layers import Layer
@@ -81,11 +82,6 @@ def publish(store: ServingStore, table: ServingTable, rows: DataFrame) -> None:
     store.swap_in(table, store.load(table, rows))
 
 
-def no_rows(spark: SparkSession, table: ServingTable) -> DataFrame:
-    columns = [f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.columns.items()]
-    return spark.range(0).selectExpr(*columns)
-
-
 def live_rows(spark: SparkSession, store: ServingStore, table: ServingTable) -> DataFrame:
     """What readers get from a table: nothing until it has first gone live."""
-    return store.read(table) if store.is_live(table) else no_rows(spark, table)
+    return store.read(table) if store.is_live(table) else literal_rows(spark, [], table.schema)

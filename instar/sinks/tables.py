@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.runtime import files
 from instar.runtime.scratch import Saved, save
 
@@ -86,6 +86,7 @@ class Table:
     def drop(self) -> None:
         """Make the table absent. Of its folders, only those that this object wrote are deleted."""
         self._pointers.add({})
+        self._retire_all_but([])
         self.discard_superseded()
 
     def folders(self) -> list[str]:
@@ -113,6 +114,9 @@ class Table:
                 "increment": earlier.get("increment") if increment is None else increment,
             }
         )
+        self._retire_all_but(folders)
+
+    def _retire_all_but(self, folders: list[str]) -> None:
         self._superseded += [(time.monotonic(), own) for own in self._published if own.folder.path not in folders]
         self._published = [own for own in self._published if own.folder.path in folders]
         self.discard_superseded(READER_GRACE_SECONDS)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.schemas import SUMMARY_FACETS
 from instar.sinks.layers import Layer
 from instar.sources.tables import read_table

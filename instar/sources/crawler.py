@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from instar.operators.crawl import listed_entities, listing_ends, page_states
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.runtime.scratch import materialize, save
 from instar.sources.http import Caller, CrawlPolicy, Source
 from instar.sources.tables import table_path

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instar.operators.frames import literal_rows
 from instar.runtime.scratch import scratch_location
 from instar.schemas import STAGE_RANKS, TABLES
 
@@ -38,5 +39,5 @@ def backfill_table(spark: SparkSession, folder: str, name: str, increments: int
 
 def default_level_ranks(spark: SparkSession) -> DataFrame:
     """The built-in order of the stages as a rank table."""
-    values = ", ".join(f"('{name}', {rank})" for name, rank in STAGE_RANKS.items())
-    return spark.sql(f"VALUES {values} AS level_ranks(level_name, stage_rank)")
+    ranks = [{"level_name": name, "stage_rank": rank} for name, rank in STAGE_RANKS.items()]
+    return literal_rows(spark, ranks, "level_name string, stage_rank int")

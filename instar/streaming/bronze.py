@@ -7,8 +7,8 @@ reduced and added without looking at the stored table, and needs no state of its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instar.operators.frames import union_all
 from instar.operators.normalize import keyed_by_document
-from instar.operators.ordering import union_all
 from instar.operators.versions import PRECEDENCE, latest_versions
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import save

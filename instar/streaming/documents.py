@@ -5,8 +5,8 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instar.operators.frames import union_all
 from instar.operators.normalize import parse_all
-from instar.operators.ordering import union_all
 from instar.operators.versions import PRECEDENCE, before_all_batches
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved, save

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import normalize
-from instar.operators.ordering import union_all
+from instar.operators.frames import union_all
 from instar.operators.skew import join_lookup
 from instar.schemas import TABLES
 from instar.sinks.tables import KeyedTable, MergedTable, Table

@@ -114,7 +114,8 @@ def _crawl_tables(dice: random.Random) -> dict[str, list[tuple]]:
 
 def _catalog_tables(dice: random.Random) -> dict[str, list[tuple]]:
     ids = [*IDS, 900, 901]
-    labels = [("level", place, label) for place, label in enumerate(LEVELS)] + [("level", 3, "Child "), ("level", None, "x")]
+    labels = [("level", place, label) for place, label in enumerate(LEVELS)]
+    labels += [("level", 3, "Child "), ("level", None, "x")]
     for facet in ("type", "attribute", "field"):
         labels += [(facet, place, label) for place, label in enumerate(OTHER_LABELS)]
         labels += [(facet, 0, "Second spelling"), (facet, 7, "Moss"), (facet, 1, "moss", "other.png")]
@@ -146,12 +147,13 @@ def _catalog_tables(dice: random.Random) -> dict[str, list[tuple]]:
         )
         for request_id in range(400)
     ]
+    skills = [(place % 6, name) for place, name in enumerate(NAMES[:8])]
     return {
         "entities": [(entity_id, dice.choice(NAMES), dice.choice([True, False, None])) for entity_id in IDS],
         "edges": dice.sample(edges, len(edges)),
         "entity_facets": bridges + bridges[::5],
         "facet_labels": labels,
-        "skills": [(place % 6, name) for place, name in enumerate(NAMES[:8])] + [(None, "x"), (7, "Ash"), (7, "Ash", "")],
+        "skills": [*skills, (None, "x"), (7, "Ash"), (7, "Ash", "")],
         "level_ranks": LEVEL_RANKS,
         "api_requests": requests + requests[::10],
     }

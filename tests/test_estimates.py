@@ -71,8 +71,9 @@ def test_hub_targets_among_far_more_ids_than_the_sketch_holds(spark, large_data_
 
 def test_descendant_counts(spark, folder):
     successors = successors_of(tuples(run_sql(folder, ADVANCING_EDGES)))
-    exact = {(node, len(set(targets))): len(distances_from(node, successors)) - 1 for node, targets in successors.items()}
-    estimated = {(node, direct): count for node, direct, count in tuples(estimates.approx_descendant_counts(spark, folder))}
+    exact = {(node, len(set(successors[node]))): len(distances_from(node, successors)) - 1 for node in successors}
+    rows = tuples(estimates.approx_descendant_counts(spark, folder))
+    estimated = {(node, direct): count for node, direct, count in rows}
     assert share_within(estimated, exact, 0.1, 2) >= 0.99
     assert all(count >= direct for (_, direct), count in estimated.items())
     assert sum(estimated.values()) == pytest.approx(sum(exact.values()), rel=0.05)

@@ -14,7 +14,18 @@ from instar.sinks.bronze import Bronze
 from instar.sinks.layers import Layer
 from instar.sinks.serving import FileStore
 from instar.sources.tables import default_level_ranks
-from tests.helpers import at, bag, document, files_under, frame, listing_page, run_sql, tuples, write_tables
+from tests.helpers import (
+    LEVEL_RANKS,
+    at,
+    bag,
+    document,
+    files_under,
+    frame,
+    listing_page,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 DOCUMENTS = {1: document(1, "Child", [2]), 2: document(2, "Adult", [3]), 3: document(3, "Perfect")}
 
@@ -101,10 +112,10 @@ def test_without_a_good_crawl_nothing_is_rebuilt(spark, tmp_path):
 
 # The extra bronze rows are made up for the test: a cut-off text, a null name and an id that is taken.
 @pytest.mark.parametrize("extra", ['{"id": 9', document(9, "Baby I", [1], name=None), document(1, "Child", [4, 2])])
-def test_faults_in_bronze_keep_the_summary_from_going_live(spark, tmp_path, sample_dir, extra):
-    raw = [(entity_id, text, at(0)) for entity_id, text in (DOCUMENTS | {4: document(4, "Adult", [3]), 9: extra}).items()]
-    level_ranks = tuples(run_sql(sample_dir, "SELECT * FROM level_ranks"))
-    folder = write_tables(tmp_path, raw_entities=raw, level_ranks=level_ranks, **crawl_tables({1: {5: document(5)}}))
+def test_faults_in_bronze_keep_the_summary_from_going_live(spark, tmp_path, extra):
+    texts = DOCUMENTS | {4: document(4, "Adult", [3]), 9: extra}
+    raw = [(entity_id, text, at(0)) for entity_id, text in texts.items()]
+    folder = write_tables(tmp_path, raw_entities=raw, level_ranks=LEVEL_RANKS, **crawl_tables({1: {5: document(5)}}))
     assert tuples(runs.daily_refresh(spark, folder)) == []
     assert bag(runs.transform_with_repair(spark, folder)) == bag(run_sql(folder, runs_sql.TRANSFORM_WITH_REPAIR))
 

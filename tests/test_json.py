@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
-from instar.functions.json import is_object, member_kinds, once, parse_list, parse_object
+from instar.functions.evaluation import once
+from instar.functions.json import is_object, member_kinds, parse_list, parse_object
 from instar.operators.constraints import coerce_lists
 from instar.schemas import DOCUMENT
 from tests.awkward import UNUSABLE_TEXTS
@@ -28,8 +29,8 @@ def random_value(dice, kind):
 
 def damaged(dice, text):
     place = dice.randrange(len(text) + 1)
-    extra = dice.choice('{}[],:"x \t')
-    return dice.choice([text[:place], text[place:], text[:place] + text[place + 1 :], text[:place] + extra + text[place:]])
+    head, extra, tail = text[:place], dice.choice('{}[],:"x \t'), text[place:]
+    return dice.choice([head, tail, head + tail[1:], head + extra + tail])
 
 
 def load(text):
@@ -65,8 +66,9 @@ def test_documents_are_read_like_a_strict_python_reader(spark):
     whole = [json.dumps(random_value(dice, DOCUMENT)) for _ in range(1500)]
     texts = [None, *UNUSABLE_TEXTS, *whole, *[damaged(dice, text) for text in whole]]
     rows = frame(spark, "text string", [(text,) for text in texts])
-    parsed = rows.select("text", is_object("text").alias("complete"), once(parse_object("text", DOCUMENT)).alias("read"))
-    for text, complete, present, *members in tuples(parsed.selectExpr("text", "complete", "read IS NOT NULL", "read.*")):
+    parsed = rows.withColumn("complete", is_object("text")).withColumn("read", once(parse_object("text", DOCUMENT)))
+    readings = tuples(parsed.selectExpr("text", "complete", "read IS NOT NULL", "read.*"))
+    for text, complete, present, *members in readings:
         assert (tuple(members) if present else None) == expected_reading(text), text
         assert complete == present, text
 

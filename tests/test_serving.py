@@ -30,7 +30,9 @@ def database(spark):
 
 @pytest.fixture(params=["files", "database"])
 def store(request, spark, tmp_path):
-    return FileStore(spark, str(tmp_path / "store")) if request.param == "files" else request.getfixturevalue("database")
+    if request.param == "files":
+        return FileStore(spark, str(tmp_path / "store"))
+    return request.getfixturevalue("database")
 
 
 def test_rows_read_back_exactly_and_columns_match_by_name(spark, store):

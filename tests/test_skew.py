@@ -49,7 +49,7 @@ def test_queries_on_a_catalog_with_a_hub_and_a_huge_successor_list(spark, tmp_pa
     ids = range(900)
     pairs = [(n % 900, n * 7 % 907) for n in range(1500)] + [(n % 900, 6) for n in range(4000)]
     pairs += [(1, n % 901) for n in range(4000)]
-    requests = [(n, at(0), "list", None, None, None, None, "n1" if n % 2 else None, None, 30, n * 17) for n in range(60)]
+    requests = [(n, at(0), "list", *[None] * 4, "n1" if n % 2 else None, None, 30, n * 17) for n in range(60)]
     folder = write_tables(
         tmp_path,
         entities=[(n, f"N{n % 97}") for n in ids],

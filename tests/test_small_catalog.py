@@ -35,7 +35,8 @@ def lake(spark, tmp_path_factory):
     for entity_id, (name, flag, levels, types, successors, predecessors) in ENTITIES.items():
         lists = {"levels": entries("level", levels), "types": entries("type", types)}
         prior = [{"id": source} for source in predecessors]
-        rows.append((entity_id, document(entity_id, None, successors, name=name, flag=flag, prior=prior, **lists), at(0)))
+        text = document(entity_id, None, successors, name=name, flag=flag, prior=prior, **lists)
+        rows.append((entity_id, text, at(0)))
     folder = tmp_path_factory.mktemp("small")
     write_file(folder / "raw.parquet", "raw_entities", rows)
     run_setup(spark, f"{folder}/lake", str(folder / "raw.parquet"))

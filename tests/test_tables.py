@@ -2,12 +2,11 @@
 
 import random
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from instar.runtime.files import Notes
+from instar.runtime.files import Notes, exists
 from instar.runtime.scratch import materialize, scratch_location
 from instar.sinks import tables
 from instar.sinks.bronze import Bronze
@@ -107,7 +106,7 @@ def test_files_from_elsewhere_are_never_touched(spark, tmp_path):
     assert bag(table.read().select("raw_json")) == bag([("a",), ("b",)])
     table.drop()
     assert files_under(tmp_path / "given") == given
-    assert all(Path(folder).exists() for folder in inherited)
+    assert all(exists(spark, folder) for folder in inherited)
 
 
 @pytest.mark.parametrize("base_size", [3, 40_000])
