@@ -1,80 +1,62 @@
-"""Who can reach whom along paths of any length: families, cycle groups and routes to the final stage.
-
-Every loop runs to its fixed point and stores its state after each pass, so a lost executor costs at most
-part of one pass. Only counts and single ids are brought back to steer the loops.
-"""
+"""Who can reach whom along paths of any length: families, cycle groups and routes to the final stage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.frames import union_all
+from instar.operators.frames import literal_rows, union_all
 from instar.operators.marts import edge_ends, known_edges
+from instar.operators.propagation import Rules, lowest_ahead
 from instar.operators.skew import hot_keys, join_lookup
 from instar.operators.stages import with_chain_rank
-from instar.runtime.parallel import map_concurrently
-from instar.runtime.scratch import Saved, materialize, read_saved, save
+from instar.runtime.parallel import map_concurrently, run_concurrently
+from instar.runtime.scratch import materialize, save
+
+_LOWEST_LONG = f"{-(2**63)}L"
 
-# A shortcut along a ring doubles in every pass; it is dropped long before its length could overflow.
-_LONGEST_SHORTCUT = 2**40
-_LOWEST_LONG = -(2**63)
+# A route grows by the links that it is carried over; after n passes all routes of up to n hops are known.
+_ROUTES = Rules("struct(far_value.hops + {hops} AS hops, far_value.target_id)", "value.hops <= {passes}")
 
-# Links are rewritten without those of settled ids whenever the unsettled ids have fallen by this factor.
-_SHRINK_FACTOR = 4
+# Priorities double as ids, so the owner of the lowest one seen so far can be asked what it has seen.
+_PRIORITIES = Rules("far_value", f"value = {_LOWEST_LONG}", informant="value")
 
 
 def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """The connected components of the catalog, ignoring direction, each named by its lowest id.
 
-    In each pass every id joins a neighbor picked by hash, and the graph is contracted to the links between
-    the resulting groups. It shrinks by a constant factor per pass, however long its lines are.
+    In each pass every id joins a neighbor picked by hash, and the graph is contracted to the links between the
+    resulting groups. It shrinks by a constant factor per pass, however long its lines are.
     """
     links = save(known_edges(_links(edges), entities))
     merges = []
     while links.row_count:
-        leaders = _pick_leaders(links.rows, seed=len(merges))
-        merges.append(leaders)
+        merges.append(_pick_leaders(links.rows, seed=len(merges)))
         with links:
-            links = save(
-                _with_both_ends(links.rows, leaders, "leader")
-                .where("src_leader != dst_leader")
-                .selectExpr(
-                    "least(src_leader, dst_leader) AS src_id", "greatest(src_leader, dst_leader) AS dst_id"
-                )
-                .distinct()
-            )
-    links.discard()
+            links = save(_contracted(links.rows, merges[-1]))
     members = entities.selectExpr("entity_id", "entity_id AS leader")
     if merges:
-        final = merges.pop()
+        final_leaders = merges.pop()
         for earlier in reversed(merges):
-            final = _follow(earlier, final)
-        members = materialize(_follow(members, final))
+            final_leaders = _follow(earlier, final_leaders)
+        members = materialize(_follow(members, final_leaders))
     return _named_groups(members).toDF("entity_id", "family_id", "family_size")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """The strongly connected components of at least two ids, each named by its lowest id.
 
-    Ids get shuffled priorities, and each learns the lowest one ahead of it and the lowest one behind it.
-    Where both are the same, the id shares a cycle with that priority's owner. Ids that learn different
-    pairs cannot share a cycle, so the links between them go, and the search repeats on what is left.
+    Ids get shuffled priorities, and each learns the lowest one ahead of it and the lowest one behind it. Where both
+    are the same, the id shares a cycle with that priority's owner. Ids that learn different pairs cannot share a
+    cycle, so the links between them go, and the search repeats on what is left.
     """
-    spark = edges.sparkSession
     links = save(_links(edges).distinct())
-    found = [spark.range(0).selectExpr("id AS entity_id", "array(id) AS leader")]
+    found = [literal_rows(edges.sparkSession, [], "entity_id bigint, leader array<bigint>")]
     while links.row_count > 1:
-        passable = save(
-            edge_ends(links.rows)
-            .groupBy("entity_id")
-            .agg(F.expr("least(count_if(direction = 'next'), count_if(direction = 'prior')) AS traffic"))
-            .where("traffic > 0"),
-            busiest="max_by(entity_id, traffic)",
-        )
+        passable = save(_passable_ids(links.rows), busiest="max_by(entity_id, traffic)")
         if passable.row_count < 2:
             break
-        inner = materialize(known_edges(links.rows, passable.rows))
         search = len(found)
-        learned = _lowest_both_ways(inner, _priorities(passable.rows, passable.measures["busiest"], search))
+        inner = materialize(known_edges(links.rows, passable.rows))
+        learned = _lowest_both_ways(inner, passable.rows, passable.measures["busiest"], seed=search)
         found.append(learned.where("ahead = behind").selectExpr("entity_id", f"array({search}, ahead) AS leader"))
         open_ids = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
         links = save(_with_both_ends(inner, open_ids, "pair").where("src_pair = dst_pair").select(*inner.columns))
@@ -84,13 +66,13 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 def routes_to_rank(entities: DataFrame, edges: DataFrame, ranks: DataFrame, rank: int | None) -> DataFrame:
     """Per entity, the fewest edges to an entity of the given rank and the lowest such entity that near."""
     arrived = F.when(F.col("stage_rank") == F.lit(rank), F.expr("struct(0L AS hops, entity_id AS target_id)"))
-    starts = materialize(
-        with_chain_rank(entities.select("entity_id"), ranks).select("entity_id", arrived.alias("value"))
+    ranked = with_chain_rank(entities.select("entity_id"), ranks)
+    links, starts = run_concurrently(
+        entities.sparkSession,
+        lambda: materialize(known_edges(_links(edges), entities)),
+        lambda: materialize(ranked.select("entity_id", arrived.alias("value"))),
     )
-    with save(known_edges(_links(edges), entities)) as links:
-        longer = "struct(far_value.hops + {hops} AS hops, far_value.target_id)"
-        routes = _lowest_ahead(links.rows, starts, longer, "value.hops <= {passes}")
-    return routes.selectExpr("entity_id", "int(value.hops) AS hops", "value.target_id")
+    return lowest_ahead(links, starts, _ROUTES).selectExpr("entity_id", "int(value.hops) AS hops", "value.target_id")
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -115,6 +97,15 @@ def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
         return materialize(_follow(twice, twice))
 
 
+def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        _with_both_ends(links, leaders, "leader")
+        .where("src_leader != dst_leader")
+        .selectExpr("least(src_leader, dst_leader) AS src_id", "greatest(src_leader, dst_leader) AS dst_id")
+        .distinct()
+    )
+
+
 def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each member's leader with that leader's own leader in `onward`, where it has one."""
     lookup = onward.selectExpr("entity_id AS leader", "leader AS next_leader")
@@ -129,98 +120,29 @@ def _named_groups(members: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["leader"]).select("entity_id", "group_id", "group_size")
 
 
-def _priorities(ids: DataFrame, busiest: int, seed: int) -> DataFrame:
-    """A shuffled `value` per id. Hashing a 64-bit id is one-to-one, so values never tie.
-
-    The busiest id gets the lowest value there is, which lets the largest group settle as soon as it is seen.
-    """
-    value = f"xxhash64({seed}, entity_id) ^ xxhash64({seed}, {busiest}L) ^ {_LOWEST_LONG}L"
-    return ids.selectExpr("entity_id", f"{value} AS value")
-
+def _passable_ids(links: DataFrame) -> DataFrame:
+    """The ids with links both in and out, which alone can lie on a cycle. `traffic` is the lesser number."""
+    traffic = F.expr("least(count_if(direction = 'next'), count_if(direction = 'prior')) AS traffic")
+    return edge_ends(links).groupBy("entity_id").agg(traffic).where("traffic > 0")
 
-def _lowest_both_ways(links: DataFrame, priorities: DataFrame) -> DataFrame:
-    """The lowest priority `ahead` of and `behind` each id, leaving out ids known to lie on a dead end."""
 
-    def search(arcs: DataFrame) -> DataFrame:
-        lowest = _lowest_ahead(arcs, priorities, "far_value", f"value = {_LOWEST_LONG}L")
-        return lowest.where("shortcut IS NOT NULL").select("entity_id", "value")
+def _lowest_both_ways(links: DataFrame, ids: DataFrame, busiest: int, seed: int) -> DataFrame:
+    """The lowest priority `ahead` of and `behind` each id, leaving out ids known to lie on a dead end.
 
-    reversed_links = links.selectExpr("dst_id AS src_id", "src_id AS dst_id")
-    ahead, behind = map_concurrently(links.sparkSession, search, [links, reversed_links])
-    return materialize(ahead.toDF("entity_id", "ahead").join(behind.toDF("entity_id", "behind"), "entity_id"))
-
-
-def _lowest_ahead(links: DataFrame, starts: DataFrame, carried: str, is_final: str) -> DataFrame:
-    """Give each id of `starts` the lowest `value` among itself and all the ids it can reach.
-
-    `carried` is SQL for what `far_value` becomes after travelling back {hops} links, and `is_final` for
-    whether `value` can no longer fall after {passes} passes. Settled ids leave the state, and their links
-    soon follow, so late passes cost little.
-
-    An id with a single successor also keeps a `shortcut` along its only way forward, which doubles in
-    length every pass, so a line of n ids takes log n passes. The shortcut of an id with several successors
-    is the id itself; it is null once the way is known to be a dead end.
+    Hashing a 64-bit id is one-to-one, so priorities never tie. The busiest id gets the lowest one there is, which
+    lets the members of the largest group settle as soon as they see it.
     """
 
-    def store(ids: DataFrame, passes: int) -> Saved:
-        settled = F.expr(f"(settled OR shortcut IS NULL OR {is_final.format(passes=passes)}) IS TRUE")
-        return save(
-            ids.withColumn("settled", settled), changes="count_if(changed)", unsettled="count_if(NOT settled)"
-        )
+    def priority(column: str) -> str:
+        return f"xxhash64({seed}, {column}) ^ xxhash64({seed}, {busiest}L) ^ {_LOWEST_LONG}"
 
-    hubs = hot_keys(links, ["dst_id"])
-    ways = links.groupBy(F.expr("src_id AS entity_id")).agg(
-        F.expr("IF(min(dst_id) = max(dst_id), min(dst_id), src_id) AS shortcut")
-    )
-    first = starts.join(ways, "entity_id", "left").selectExpr(
-        "*", "IF(shortcut = entity_id, 0L, 1L) AS length", "value IS NOT NULL AS changed", "false AS settled"
-    )
-    states = [store(first, 0)]
-    linked_ids = states[0].row_count
-    while states[-1].measures["changes"] and (unsettled := states[-1].measures["unsettled"]):
-        ids = states[-1].rows
-        if unsettled * _SHRINK_FACTOR < linked_ids:
-            sources = ids.where("NOT settled").selectExpr("entity_id AS src_id")
-            links, linked_ids = materialize(join_lookup(links, sources, ["src_id"], "left_semi")), unsettled
-        news = ids.where("changed").selectExpr("entity_id AS dst_id", "value AS far_value")
-        offers = join_lookup(links, news, ["dst_id"], hot=hubs).selectExpr(
-            "src_id AS entity_id", f"{carried.format(hops=1)} AS value"
-        )
-        improved = (
-            _after_shortcuts(ids.where("NOT settled"), _all_ids(states), carried)
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("entity_id")
-            .agg(
-                F.expr("min(value) AS value"),
-                F.expr("max(shortcut) AS shortcut"),
-                F.expr("max(length) AS length"),
-                F.expr("min(value) IS DISTINCT FROM min(before) AS changed"),
-                F.expr("bool_or(settled) AS settled"),
-            )
-        )
-        states.append(store(improved.where("length IS NOT NULL"), len(states)))
-    return _all_ids(states)
-
-
-def _all_ids(states: list[Saved]) -> DataFrame:
-    """The last state together with the ids that left earlier ones."""
-    *earlier, last = states
-    return last.rows.union(read_saved(earlier).where("settled")) if earlier else last.rows
-
-
-def _after_shortcuts(ids: DataFrame, everyone: DataFrame, carried: str) -> DataFrame:
-    """Let the ids that have a shortcut take the value at its end, and extend it by the shortcut found there."""
-    far_ends = everyone.selectExpr(
-        "entity_id AS shortcut", *[f"{column} AS far_{column}" for column in ("value", "shortcut", "length", "settled")]
-    )
-    jumps = f"shortcut != entity_id AND length < {_LONGEST_SHORTCUT}"
-    jumping = join_lookup(ids.where(jumps), far_ends, ["shortcut"]).selectExpr(
-        "entity_id",
-        "value AS before",
-        f"least(value, IF(far_value IS NULL, NULL, {carried.format(hops='length')})) AS value",
-        "far_shortcut AS shortcut",
-        "length + far_length AS length",
-        "far_settled AS settled",
-    )
-    staying = ids.where(f"NOT ({jumps})").selectExpr("entity_id", "value", "value", "shortcut", "length", "settled")
-    return jumping.union(staying)
+    def search(direction: str) -> DataFrame:
+        near, far = ("src_id", "dst_id") if direction == "ahead" else ("dst_id", "src_id")
+        arcs = links.selectExpr(f"{priority(near)} AS src_id", f"{priority(far)} AS dst_id")
+        starts = ids.selectExpr(f"{priority('entity_id')} AS entity_id", f"{priority('entity_id')} AS value")
+        lowest = lowest_ahead(arcs, starts, _PRIORITIES).where("NOT dead_end")
+        return lowest.selectExpr("entity_id AS priority", f"value AS {direction}")
+
+    ahead, behind = map_concurrently(links.sparkSession, search, ["ahead", "behind"])
+    owners = ids.selectExpr("entity_id", f"{priority('entity_id')} AS priority")
+    return materialize(owners.join(ahead, "priority").join(behind, "priority").drop("priority"))
