@@ -16,6 +16,10 @@ _STRICT = (
     "'columnNameOfCorruptRecord', '_fault')"
 )
 
+# Most lists hold only texts without escapes, and a pattern reads those in a fraction of a JSON parser's start-up time.
+_PLAIN_TEXT = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_LIST = rf"\A\[(?:{_PLAIN_TEXT}(?:, ?{_PLAIN_TEXT})*+)?\]\z"
+
 
 def parse_object(column: str, schema: StructType) -> Column:
     """Read a text column as a struct, which is null unless the text is one complete JSON object.
@@ -50,7 +54,9 @@ def parse_list(column: str) -> Column:
     """The elements of a JSON array as text; null unless the column holds one complete array."""
     marked = f"""concat('[', `{column}`, ',["{_MARKER}"]]')"""
     lists = f"from_json({marked}, 'array<array<string>>', {_STRICT})"
-    return F.expr(_bind("lists", lists, f"IF(slice(lists, 2, 2) = array(array('{_MARKER}')), lists[0], NULL)"))
+    parsed = _bind("lists", lists, f"IF(slice(lists, 2, 2) = array(array('{_MARKER}')), lists[0], NULL)")
+    extracted = f"regexp_extract_all(`{column}`, r'{_PLAIN_TEXT}', 1)"
+    return F.expr(f"IF(`{column}` RLIKE r'{_PLAIN_LIST}', {extracted}, {parsed})")
 
 
 def member_kinds(column: str) -> Column:

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WILDCARD = "_"
-MAX_ANCHOR_BYTES = 4
+
+# The lengths in bytes of the pieces by which texts and terms find each other.
+ANCHOR_WIDTHS = (0, 1, 3)
 
 
 def contains_term(text: Column, term: Column) -> Column:
@@ -13,9 +15,8 @@ def contains_term(text: Column, term: Column) -> Column:
     return F.when(term.contains(WILDCARD), F.like(text, like_pattern)).otherwise(F.contains(text, term))
 
 
-def term_anchor(term: Column) -> Column:
+def term_anchor(term: str) -> Column:
     """A few bytes that every text matching the term must contain: the start of its longest literal."""
-    literals = F.transform(
-        F.split(term, WILDCARD), lambda part: F.struct(F.length(part).alias("length"), part.alias("text"))
-    )
-    return F.substring(F.array_max(literals)["text"].cast("binary"), 1, MAX_ANCHOR_BYTES)
+    literals = f"transform(split(`{term}`, '{WILDCARD}'), part -> struct(octet_length(part) AS bytes, part))"
+    width = f"array_max(filter(array{ANCHOR_WIDTHS}, width -> width <= array_max({literals}).bytes))"
+    return F.expr(f"substring(binary(array_max({literals}).part), 1, {width})")

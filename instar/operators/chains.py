@@ -5,26 +5,30 @@ once from its successors' answers, a whole rank at a time.
 """
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.functions.display import chain_caption
-from instar.operators.frames import union_all
-from instar.operators.skew import hot_keys, join_lookup
-from instar.runtime.scratch import checkpoint, save
+from instar.operators.frames import literal_rows
+from instar.operators.skew import hot_keys, join_lookup, salted_join, sized
+from instar.runtime.parallel import map_concurrently
+from instar.runtime.scratch import materialize, save
 
 MAX_TOP_CHAINS = 50
 
+# Answers are stored after this many ranks, which bounds both the plan and what a lost executor can undo.
+RANKS_PER_PLAN = 8
+
 
 def advancing_edges(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """The edges whose target outranks their source, given `stages.chain_ranks`. They form no cycle."""
+    ranks = sized(ranks)
     targets = ranks.selectExpr("entity_id AS dst_id", "stage_rank AS dst_rank")
     sources = ranks.selectExpr("entity_id AS src_id", "stage_rank AS src_rank")
     ranked = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), targets, ["dst_id"])
     return (
-        join_lookup(ranked, sources, ["src_id"], "left", hot_keys(edges, ["src_id"]))
+        join_lookup(ranked, sources, ["src_id"], "left", keys_like=edges)
         .selectExpr("src_id", "edge_pos", "dst_id", "coalesce(src_rank, 0) AS src_rank", "dst_rank")
         .where("dst_rank > src_rank")
     )
@@ -33,7 +37,8 @@ def advancing_edges(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 def chain_roots(advancing: DataFrame) -> DataFrame:
     """Ids with an advancing edge out and none in, with their rank and number of distinct successors."""
     return (
-        distinct_steps(advancing)
+        advancing.select("src_id", "src_rank", "dst_id")
+        .distinct()
         .selectExpr("stack(2, src_id, src_rank, dst_id, NULL) AS (root_id, own_rank)")
         .groupBy("root_id")
         .agg(
@@ -47,88 +52,91 @@ def chain_roots(advancing: DataFrame) -> DataFrame:
 
 
 def distinct_steps(advancing: DataFrame) -> DataFrame:
-    return advancing.select("src_id", "src_rank", "dst_id").distinct()
-
-
-class RankedGraph:
-    """Advancing edges, stored in one partition per source rank. There are as few ranks as stages."""
-
-    def __init__(self, advancing: DataFrame):
-        stored = save(
-            advancing.drop("dst_rank"), partition_by=("src_rank",), ranks="to_json(collect_set(src_rank))"
-        )
-        self.edges = stored.rows
-        self.source_ranks: list[int] = json.loads(stored.measures["ranks"])
-
-    def solve_backwards(self, answer_type: str, solve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Give every source an `answer` computed from the answers of its targets.
-
-        `solve` gets one rank's edges with the target's answer as `onward`, null where no edge leaves the
-        target, and returns (src_id, answer). Ranks are taken from the highest down, so each edge is joined
-        exactly once and the state is one row per id.
-        """
-        hubs = hot_keys(self.edges, ["dst_id"])
-        layers = []
-        for rank in sorted(self.source_ranks or [0], reverse=True):
-            edges = self.edges.where(f"src_rank = {rank}")
-            if layers:
-                solved = union_all(layers).selectExpr("src_id AS dst_id", "answer AS onward")
-                edges = join_lookup(edges, solved, ["dst_id"], "left", hubs)
-            else:
-                edges = edges.selectExpr("*", f"CAST(NULL AS {answer_type}) AS onward")
-            layers.append(checkpoint(solve(edges)))
-        return union_all(layers)
-
-    def at_roots(self, answers: DataFrame) -> DataFrame:
-        # Spark would repeat an anti join for every rank in the union of answers; an outer join runs once.
-        targets = self.edges.selectExpr("dst_id AS src_id", "true AS is_target").distinct()
-        roots = answers.join(targets, "src_id", "left").where("is_target IS NULL")
-        return roots.selectExpr("src_id AS root_id", "answer")
-
-
-def _longest_paths(graph: RankedGraph) -> DataFrame:
-    """Among equally long continuations the earliest entry of the successor list wins, then the lowest id."""
-
-    def extend(edges: DataFrame) -> DataFrame:
-        return (
-            edges.selectExpr("src_id", "edge_pos", "coalesce(onward, array(dst_id)) AS rest")
-            .groupBy("src_id")
-            .agg(F.expr("array_prepend(min(struct(-size(rest), edge_pos, rest)).rest, src_id) AS answer"))
+    return advancing.select("src_id", "dst_id", "dst_rank").distinct()
+
+
+def fold_backwards(steps: DataFrame, answer_type: str, offer: str, combine: str) -> DataFrame:
+    """Carry answers against advancing `steps`, and return the (entity_id, answer) that no step takes further.
+
+    Target ranks are visited from the highest down. Each step into the rank hands its source an `offer`: SQL over the
+    step's columns and the target's `answer`, which is null where no step leaves the target. `combine` is an
+    associative SQL aggregate of `offer` that gives an id's answer. Answers that no step asks for wait for a later
+    rank, so what is left at the end belongs to the roots. Every step is joined once, the state is one row per id, and
+    a rank's join and aggregation share a shuffle.
+    """
+    stored = save(steps, partition_by=("dst_rank",), ranks="to_json(collect_set(dst_rank))")
+    ranks = sorted(json.loads(stored.measures["ranks"]), reverse=True)
+    arrivals = [stored.rows.where(f"dst_rank = {rank}").drop("dst_rank") for rank in ranks]
+    hubs = map_concurrently(steps.sparkSession, lambda arriving: hot_keys(arriving, ["dst_id"]), arrivals)
+
+    answers = literal_rows(steps.sparkSession, [], f"dst_id bigint, answer {answer_type}")
+    for done, (arriving, hot) in enumerate(zip(arrivals, hubs, strict=True)):
+        if done and done % RANKS_PER_PLAN == 0:
+            answers = materialize(answers)
+        answers = (
+            salted_join(arriving, answers, ["dst_id"], "full", hot)
+            .selectExpr("coalesce(src_id, dst_id) AS dst_id", f"IF(src_id IS NULL, answer, {offer}) AS offer")
+            .groupBy("dst_id")
+            .agg(F.expr(f"{combine} AS answer"))
         )
+    return answers.toDF("entity_id", "answer")
+
 
-    return graph.solve_backwards("array<bigint>", extend)
+def with_stays(steps: DataFrame) -> DataFrame:
+    """Add a step from every target to itself, along which `fold_backwards` can let it keep its answer."""
+    stays = steps.selectExpr("dst_id AS src_id", "dst_id", "dst_rank").distinct()
+    return steps.unionByName(stays, allowMissingColumns=True)
 
 
 def longest_chains(advancing: DataFrame) -> DataFrame:
-    """The longest chain from every root. `depth` counts ids, not hops."""
-    graph = RankedGraph(advancing)
-    return graph.at_roots(_longest_paths(graph)).selectExpr(
-        "root_id", "element_at(answer, -1) AS leaf_id", "answer AS path", "bigint(size(answer)) AS depth"
+    """The longest chain from every root. `depth` counts ids, not hops.
+
+    Among equally long continuations the earliest entry of the successor list wins, then the lowest id.
+    """
+    best = fold_backwards(
+        advancing.drop("src_rank"),
+        "struct<minus_hops: int, edge_pos: int, rest: array<bigint>>",
+        offer="""struct(
+            coalesce(answer.minus_hops, 0) - 1 AS minus_hops,
+            edge_pos,
+            array_prepend(coalesce(answer.rest, array()), dst_id) AS rest)""",
+        combine="min(offer)",
+    )
+    return best.selectExpr(
+        "entity_id AS root_id",
+        "element_at(answer.rest, -1) AS leaf_id",
+        "array_prepend(answer.rest, entity_id) AS path",
+        "1L - answer.minus_hops AS depth",
     )
 
 
 def longest_continuations(advancing: DataFrame) -> DataFrame:
     """For every id on an advancing edge: the most hops possible from it, and the first of them."""
-    graph = RankedGraph(advancing)
-    sources = _longest_paths(graph).withColumnRenamed("src_id", "entity_id")
-    targets = graph.edges.selectExpr("dst_id AS entity_id").distinct()
-    return sources.join(targets, "entity_id", "full").selectExpr(
-        "entity_id", "coalesce(array_size(answer) - 1L, 0) AS hops", "get(answer, 1) AS next_id"
+    onward = "struct(coalesce(answer.minus_hops, 0) - 1 AS minus_hops, edge_pos, dst_id AS next_id)"
+    best = fold_backwards(
+        with_stays(advancing.drop("src_rank")),
+        "struct<minus_hops: bigint, edge_pos: int, next_id: bigint>",
+        offer=f"IF(src_id = dst_id, answer, {onward})",
+        combine="min(offer)",
     )
+    return best.selectExpr("entity_id", "coalesce(-answer.minus_hops, 0) AS hops", "answer.next_id")
 
 
 def chain_counts(advancing: DataFrame) -> DataFrame:
     """How many complete chains start at each root, and the fewest and most ids in one."""
-    graph = RankedGraph(distinct_steps(advancing))
-    totals = """struct(
-        sum(coalesce(onward.chain_count, 1)) AS chain_count,
-        min(coalesce(onward.min_depth, 1)) + 1 AS min_depth,
-        max(coalesce(onward.max_depth, 1)) + 1 AS max_depth) AS answer"""
-    answers = graph.solve_backwards(
+    totals = fold_backwards(
+        distinct_steps(advancing),
         "struct<chain_count: bigint, min_depth: bigint, max_depth: bigint>",
-        lambda edges: edges.groupBy("src_id").agg(F.expr(totals)),
+        offer="""struct(
+            coalesce(answer.chain_count, 1) AS chain_count,
+            coalesce(answer.min_depth, 1) + 1 AS min_depth,
+            coalesce(answer.max_depth, 1) + 1 AS max_depth)""",
+        combine="""struct(
+            sum(offer.chain_count) AS chain_count,
+            min(offer.min_depth) AS min_depth,
+            max(offer.max_depth) AS max_depth)""",
     )
-    return graph.at_roots(answers).select("root_id", "answer.*")
+    return totals.selectExpr("entity_id AS root_id", "answer.*")
 
 
 def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:

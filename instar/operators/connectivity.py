@@ -1,109 +1,90 @@
-"""Who can reach whom along paths of any length: families, cycle groups and routes to the final stage."""
+"""Who can reach whom along paths of any length: families, cycle groups and routes to the final stage.
+
+Groups are passed around as rows of (entity_id, leader), where the leader is one of the group's own ids.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.frames import literal_rows, union_all
+from instar.operators.frames import union_all
+from instar.operators.leftovers import MAX_PART_LINKS, strong_groups
 from instar.operators.marts import edge_ends, known_edges
-from instar.operators.propagation import Rules, lowest_ahead
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.propagation import best_routes, broad_layers, nearest_targets
+from instar.operators.skew import join_lookup
 from instar.operators.stages import with_chain_rank
-from instar.runtime.parallel import map_concurrently, run_concurrently
-from instar.runtime.scratch import materialize, save
-
-_LOWEST_LONG = f"{-(2**63)}L"
+from instar.runtime.parallel import map_concurrently
+from instar.runtime.scratch import materialize, read_saved, save
 
-# A route grows by the links that it is carried over; after n passes all routes of up to n hops are known.
-_ROUTES = Rules("struct(far_value.hops + {hops} AS hops, far_value.target_id)", "value.hops <= {passes}")
+# Families are contracted by Spark until no more than this share of their links is left.
+LEFTOVER_SHARE = 0.02
 
-# Priorities double as ids, so the owner of the lowest one seen so far can be asked what it has seen.
-_PRIORITIES = Rules("far_value", f"value = {_LOWEST_LONG}", informant="value")
 
-
-def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
+def families(entities: DataFrame, edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> DataFrame:
     """The connected components of the catalog, ignoring direction, each named by its lowest id.
 
     In each pass every id joins a neighbor picked by hash, and the graph is contracted to the links between the
-    resulting groups. It shrinks by a constant factor per pass, however long its lines are.
+    resulting groups. It shrinks by a constant factor per pass, however long its lines are, until only leftovers remain.
     """
     links = save(known_edges(_links(edges), entities))
+    leftover_links = min(max_part_links / 2, links.row_count * LEFTOVER_SHARE)
     merges = []
-    while links.row_count:
+    while links.row_count > leftover_links:
         merges.append(_pick_leaders(links.rows, seed=len(merges)))
+        undirected = _contracted(links.rows, merges[-1]).selectExpr(
+            "least(src_id, dst_id) AS src_id", "greatest(src_id, dst_id) AS dst_id"
+        )
         with links:
-            links = save(_contracted(links.rows, merges[-1]))
-    members = entities.selectExpr("entity_id", "entity_id AS leader")
-    if merges:
-        final_leaders = merges.pop()
-        for earlier in reversed(merges):
-            final_leaders = _follow(earlier, final_leaders)
-        members = materialize(_follow(members, final_leaders))
-    return _named_groups(members).toDF("entity_id", "family_id", "family_size")
+            links = save(undirected.distinct())
+    both_ways = links.rows.unionByName(_reversed(links.rows)).selectExpr("0 AS part", "*")
+    leaders = materialize(strong_groups(both_ways, 2 * links.row_count))
+    for earlier in [*reversed(merges), entities.selectExpr("entity_id", "entity_id AS leader")]:
+        leaders = _follow(earlier, leaders)
+    return _named_groups(leaders).toDF("entity_id", "family_id", "family_size")
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
+def cycle_groups(edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> DataFrame:
     """The strongly connected components of at least two ids, each named by its lowest id.
 
-    Ids get shuffled priorities, and each learns the lowest one ahead of it and the lowest one behind it. Where both
-    are the same, the id shares a cycle with that priority's owner. Ids that learn different pairs cannot share a
-    cycle, so the links between them go, and the search repeats on what is left.
+    A dense graph has one huge group. Two breadth-first searches from the busiest id find most of it, and that core is
+    contracted to a single id before the rest of the graph is split up.
     """
-    links = save(_links(edges).distinct())
-    found = [literal_rows(edges.sparkSession, [], "entity_id bigint, leader array<bigint>")]
-    while links.row_count > 1:
-        passable = save(_passable_ids(links.rows), busiest="max_by(entity_id, traffic)")
-        if passable.row_count < 2:
-            break
-        search = len(found)
-        inner = materialize(known_edges(links.rows, passable.rows))
-        learned = _lowest_both_ways(inner, passable.rows, passable.measures["busiest"], seed=search)
-        found.append(learned.where("ahead = behind").selectExpr("entity_id", f"array({search}, ahead) AS leader"))
-        open_ids = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
-        links = save(_with_both_ends(inner, open_ids, "pair").where("src_pair = dst_pair").select(*inner.columns))
-    return _named_groups(union_all(found)).where("group_size > 1")
+    links = materialize(_links(edges))
+    core = _busiest_core(links)
+    groups = _split_into_groups(_contracted(links, core).distinct(), max_part_links)
+    return _named_groups(_follow(core, groups).unionByName(groups).distinct()).where("group_size > 1")
 
 
 def routes_to_rank(entities: DataFrame, edges: DataFrame, ranks: DataFrame, rank: int | None) -> DataFrame:
     """Per entity, the fewest edges to an entity of the given rank and the lowest such entity that near."""
-    arrived = F.when(F.col("stage_rank") == F.lit(rank), F.expr("struct(0L AS hops, entity_id AS target_id)"))
-    ranked = with_chain_rank(entities.select("entity_id"), ranks)
-    links, starts = run_concurrently(
-        entities.sparkSession,
-        lambda: materialize(known_edges(_links(edges), entities)),
-        lambda: materialize(ranked.select("entity_id", arrived.alias("value"))),
-    )
-    return lowest_ahead(links, starts, _ROUTES).selectExpr("entity_id", "int(value.hops) AS hops", "value.target_id")
+    ids = entities.select("entity_id")
+    targets = with_chain_rank(ids, ranks).where(F.col("stage_rank") == F.lit(rank))
+    # Routes start at entities and pass only to the sources of links, so an unknown target is never on one.
+    links = join_lookup(_links(edges), ids.toDF("src_id"), ["src_id"], "left_semi")
+    routes = nearest_targets(materialize(links), targets)
+    return ids.join(routes, "entity_id", "left").selectExpr("entity_id", "int(hops) AS hops", "target_id")
 
 
 def _links(edges: DataFrame) -> DataFrame:
     return edges.where("src_id != dst_id").select("src_id", "dst_id")
 
 
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.selectExpr("dst_id AS src_id", "src_id AS dst_id")
+
+
 def _with_both_ends(links: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Add a column of `ids` for both ends of each link, as src_<column> and dst_<column>."""
+    """Add a column of `ids` for both ends of each link, as src_<column> and dst_<column>, or else null."""
     joined = links
     for end in ("src", "dst"):
         lookup = ids.selectExpr(f"entity_id AS {end}_id", f"{column} AS {end}_{column}")
-        joined = join_lookup(joined, lookup, [f"{end}_id"], hot=hot_keys(links, [f"{end}_id"]))
+        joined = join_lookup(joined, lookup, [f"{end}_id"], "left", keys_like=links)
     return joined
 
 
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Send each id to the lowest hash among itself and its neighbors, and on from there three times more."""
-    nearest = f"min_by(related_id, xxhash64({seed}, related_id))"
-    lower = f"IF(xxhash64({seed}, {nearest}) < xxhash64({seed}, entity_id), {nearest}, entity_id)"
-    with save(edge_ends(links).groupBy("entity_id").agg(F.expr(f"{lower} AS leader"))) as picks:
-        twice = _follow(picks.rows, picks.rows)
-        return materialize(_follow(twice, twice))
-
-
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        _with_both_ends(links, leaders, "leader")
-        .where("src_leader != dst_leader")
-        .selectExpr("least(src_leader, dst_leader) AS src_id", "greatest(src_leader, dst_leader) AS dst_id")
-        .distinct()
-    )
+def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links that are left when every group is replaced by its leader."""
+    ends = [f"coalesce({end}_leader, {end}_id) AS {end}_id" for end in ("src", "dst")]
+    return _links(_with_both_ends(links, groups, "leader").selectExpr(*ends))
 
 
 def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
@@ -115,34 +96,67 @@ def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _named_groups(members: DataFrame) -> DataFrame:
-    """Turn (entity_id, leader) into each member's group_id and group_size. One group may hold most ids."""
+    """Each member's group_id and group_size. One group may hold most ids."""
+    members = materialize(members)
     groups = members.groupBy("leader").agg(F.expr("min(entity_id) AS group_id"), F.expr("count(1) AS group_size"))
     return join_lookup(members, groups, ["leader"]).select("entity_id", "group_id", "group_size")
 
 
+def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Send each id to the lowest hash among itself and its neighbors, and on from there three times more."""
+    nearest = f"min_by(related_id, xxhash64({seed}, related_id))"
+    lower = f"IF(xxhash64({seed}, {nearest}) < xxhash64({seed}, entity_id), {nearest}, entity_id)"
+    with save(edge_ends(links).groupBy("entity_id").agg(F.expr(f"{lower} AS leader"))) as picks:
+        twice = _follow(picks.rows, picks.rows)
+        return materialize(_follow(twice, twice))
+
+
 def _passable_ids(links: DataFrame) -> DataFrame:
     """The ids with links both in and out, which alone can lie on a cycle. `traffic` is the lesser number."""
-    traffic = F.expr("least(count_if(direction = 'next'), count_if(direction = 'prior')) AS traffic")
-    return edge_ends(links).groupBy("entity_id").agg(traffic).where("traffic > 0")
-
+    traffic = F.expr("least(count_if(leaves), count_if(NOT leaves)) AS traffic")
+    ends = links.selectExpr("stack(2, src_id, true, dst_id, false) AS (entity_id, leaves)")
+    return ends.groupBy("entity_id").agg(traffic).where("traffic > 0")
 
-def _lowest_both_ways(links: DataFrame, ids: DataFrame, busiest: int, seed: int) -> DataFrame:
-    """The lowest priority `ahead` of and `behind` each id, leaving out ids known to lie on a dead end.
 
-    Hashing a 64-bit id is one-to-one, so priorities never tie. The busiest id gets the lowest one there is, which
-    lets the members of the largest group settle as soon as they see it.
-    """
+def _busiest_core(links: DataFrame) -> DataFrame:
+    """The ids that a broad search finds both ahead of and behind the busiest id, which leads them."""
+    busiest = materialize(_passable_ids(links).orderBy(F.desc("traffic"), "entity_id").limit(1))
+    ahead, behind = map_concurrently(
+        links.sparkSession, lambda way: read_saved(broad_layers(way, busiest)), [links, _reversed(links)]
+    )
+    return materialize(ahead.join(behind, "entity_id", "left_semi").selectExpr("entity_id", "target_id AS leader"))
 
-    def priority(column: str) -> str:
-        return f"xxhash64({seed}, {column}) ^ xxhash64({seed}, {busiest}L) ^ {_LOWEST_LONG}"
 
-    def search(direction: str) -> DataFrame:
-        near, far = ("src_id", "dst_id") if direction == "ahead" else ("dst_id", "src_id")
-        arcs = links.selectExpr(f"{priority(near)} AS src_id", f"{priority(far)} AS dst_id")
-        starts = ids.selectExpr(f"{priority('entity_id')} AS entity_id", f"{priority('entity_id')} AS value")
-        lowest = lowest_ahead(arcs, starts, _PRIORITIES).where("NOT dead_end")
-        return lowest.selectExpr("entity_id AS priority", f"value AS {direction}")
+def _split_into_groups(links: DataFrame, max_part_links: int) -> DataFrame:
+    """Split a graph into parts that share no cycle, until each is one group or a small leftover.
 
-    ahead, behind = map_concurrently(links.sparkSession, search, ["ahead", "behind"])
-    owners = ids.selectExpr("entity_id", f"{priority('entity_id')} AS priority")
-    return materialize(owners.join(ahead, "priority").join(behind, "priority").drop("priority"))
+    Every id of a large part learns the lowest priority ahead of it and the lowest one behind it. Where both are the
+    same, it shares a cycle with that priority's owner. Ids that learn different pairs fall into different parts.
+    """
+    links = materialize(links.selectExpr("*", "0 AS part"))
+    found = []
+    while True:
+        inner = save(known_edges(links, _passable_ids(links)))
+        if inner.row_count <= max_part_links:
+            return materialize(union_all([*found, strong_groups(inner.rows, inner.row_count)]))
+        sized = join_lookup(inner.rows, inner.rows.groupBy("part").count(), ["part"])
+        found.append(strong_groups(sized.where(f"count <= {max_part_links}"), inner.row_count))
+        large = materialize(sized.where(f"count > {max_part_links}").select("src_id", "dst_id"))
+        learned = _lowest_both_ways(large, seed=len(found))
+        closed = learned.where("ahead = behind").selectExpr("entity_id", "ahead AS leader")
+        found.append(_named_groups(closed).selectExpr("entity_id", "group_id AS leader"))
+        pairs = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
+        within = _with_both_ends(large, pairs, "pair").where("src_pair = dst_pair")
+        links = materialize(within.selectExpr("src_id", "dst_id", "src_pair AS part"))
+
+
+def _lowest_both_ways(links: DataFrame, seed: int) -> DataFrame:
+    """The lowest priority `ahead` of and `behind` each id. Hashing a 64-bit id is one-to-one, so none tie."""
+    ids = edge_ends(links).select("entity_id").distinct()
+    priorities = save(ids.selectExpr("entity_id", "0L AS hops", f"xxhash64({seed}, entity_id) AS target_id"))
+
+    def lowest(way: DataFrame) -> DataFrame:
+        return best_routes(way.selectExpr("*", "0L AS length"), priorities).drop("hops")
+
+    ahead, behind = map_concurrently(links.sparkSession, lowest, [links, _reversed(links)])
+    return materialize(ahead.toDF("entity_id", "ahead").join(behind.toDF("entity_id", "behind"), "entity_id"))

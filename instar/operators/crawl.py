@@ -7,7 +7,7 @@ from instar.functions.evaluation import once
 from instar.functions.http import MAX_RETRIES, exceeds_tolerance, is_success, is_transient
 from instar.functions.json import is_object, parse_object
 from instar.operators.normalize import read_document
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup
 from instar.schemas import LISTING_PAGE, REQUIRED_KEYS, narrowed
 
 RESPONSE_KEY = ["run_id", "entity_id", "attempt"]
@@ -58,7 +58,7 @@ def listed_entities(listing_pages: DataFrame, ends: DataFrame) -> DataFrame:
     completed = ends.where("NOT aborted").select("run_id", "end_page")
     pages = listing_pages.select("run_id", "page_no", "body").distinct()
     return (
-        join_lookup(pages, completed, ["run_id"], hot=hot_keys(listing_pages, ["run_id"]))
+        join_lookup(pages, completed, ["run_id"], keys_like=listing_pages)
         .where("page_no BETWEEN 0 AND end_page")
         .withColumn("page", once(parse_object("body", LISTING_PAGE)))
         .selectExpr("run_id", "page_no", "posexplode(page.content) AS (entry_pos, entry)")

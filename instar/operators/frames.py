@@ -15,4 +15,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as a DataFrame. It is built in the JVM, so no Python worker has to start."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(row_type))))
+    parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(row_type))
+    frame = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return frame if rows else frame.where("false")

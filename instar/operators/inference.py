@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instar.operators.marts import edge_ends
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup
 from instar.operators.stages import with_chain_rank
 from instar.runtime.scratch import materialize
 from instar.schemas import FACETS
@@ -93,10 +93,9 @@ def _clues(entity_facets: DataFrame, edges: DataFrame, train: DataFrame) -> Data
         .distinct()
     )
     links = edges.where("src_id != dst_id").select("src_id", "dst_id")
-    hubs = hot_keys(edge_ends(links), ["related_id"])
     known = train.selectExpr("entity_id AS related_id", "bigint(known_rank) AS clue")
     neighbors = (
-        join_lookup(edge_ends(links), known, ["related_id"], hot=hubs)
+        join_lookup(edge_ends(links), known, ["related_id"])
         .groupBy("entity_id", F.expr("direction AS kind"), "clue")
         .agg(F.expr("count(1) AS times"))
     )

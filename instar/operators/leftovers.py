@@ -1,0 +1,57 @@
+"""The small parts of a graph that the distributed passes leave over, each finished within a task.
+
+Further passes over them would cost a whole cluster's scheduling for a handful of rows.
+"""
+
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The most links that a part may have. Callers count them, and go on splitting any larger part with Spark.
+MAX_PART_LINKS = 200_000
+
+# This module travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def strong_groups(links: DataFrame, link_count: int) -> DataFrame:
+    """(entity_id, leader) for the ids on `link_count` rows of (part, src_id, dst_id); no link may join two parts.
+
+    Ids that can reach each other get the same leader, which is one of them.
+    """
+    bundles = max(1, math.ceil(link_count / MAX_PART_LINKS))
+    bundled = links.selectExpr(f"pmod(hash(part), {bundles}) AS bundle", "src_id", "dst_id")
+    return bundled.groupBy("bundle").applyInArrow(_leaders, "entity_id bigint, leader bigint")
+
+
+def _leaders(links: pa.Table) -> pa.Table:
+    """Kosaraju's method: search backwards from each id in the reverse of the order in which a forward search ends."""
+    successors, predecessors = defaultdict(list), defaultdict(list)
+    for source, target in zip(links["src_id"].to_numpy().tolist(), links["dst_id"].to_numpy().tolist(), strict=True):
+        successors[source].append(target)
+        predecessors[target].append(source)
+    seen_forwards, seen_backwards = set(), set()
+    finished = [node for start in successors for node in _depth_first(start, successors, seen_forwards)]
+    leaders = {node: start for start in finished[::-1] for node in _depth_first(start, predecessors, seen_backwards)}
+    return pa.table({"entity_id": list(leaders), "leader": list(leaders.values())})
+
+
+def _depth_first(start: int, neighbors: dict[int, Iterable[int]], seen: set[int]) -> Iterator[int]:
+    """The ids not yet `seen` that can be reached from `start`, each after all those beyond it."""
+    if start in seen:
+        return
+    seen.add(start)
+    stack = [(start, iter(neighbors.get(start, ())))]
+    while stack:
+        for node in stack[-1][1]:
+            if node not in seen:
+                seen.add(node)
+                stack.append((node, iter(neighbors.get(node, ()))))
+                break
+        else:
+            yield stack.pop()[0]

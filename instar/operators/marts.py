@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from instar.functions.display import LIST_SEPARATOR, entity_caption, label_line, variant_label
 from instar.operators.facets import with_label_sets
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup
 from instar.schemas import MENU_FACETS, list_name
 
 NEIGHBOR_COLUMNS = (
@@ -80,7 +80,7 @@ def known_edges(edges: DataFrame, entities: DataFrame) -> DataFrame:
     known = edges
     for end in ("dst_id", "src_id"):
         ids = entities.selectExpr(f"entity_id AS {end}")
-        known = join_lookup(known, ids, [end], "left_semi", hot_keys(edges, [end]))
+        known = join_lookup(known, ids, [end], "left_semi", keys_like=edges)
     return known.select(*edges.columns)
 
 

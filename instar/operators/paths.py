@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.operators.frames import union_all
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup, sized
 from instar.runtime.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def best_paths(edges: DataFrame, max_depth: int = 4) -> DataFrame:
     """
     steps, first_steps = _steps(edges, max_depth)
     first_steps = materialize(first_steps)
-    second_ids = first_steps.selectExpr("dst_id AS src_id").distinct()
+    second_ids = sized(first_steps.selectExpr("dst_id AS src_id").distinct())
     onward = second_ids.selectExpr("array(src_id) AS path", "CAST(array() AS array<int>) AS places")
     if max_depth > 3:
         second_steps = join_lookup(steps, second_ids, ["src_id"], "left_semi")
@@ -61,8 +61,9 @@ def _with_last_step(walks: DataFrame, steps: DataFrame, length: int) -> DataFram
     """Extend the walks of `length` ids where possible. Each can block at most length - 1 of its tip's targets."""
     choice = F.row_number().over(Window.partitionBy("src_id").orderBy("edge_pos", "dst_id"))
     candidates = steps.withColumn("choice", choice).where(f"choice <= {length}")
+    tips = steps.selectExpr("dst_id AS src_id")
     extends = f"size(path) = {length} AND NOT array_contains(path, dst_id)"
-    return join_lookup(_with_tip(walks), candidates, ["src_id"], "left", hot_keys(steps, ["dst_id"])).selectExpr(
+    return join_lookup(_with_tip(walks), candidates, ["src_id"], "left", keys_like=tips).selectExpr(
         f"IF({extends}, array_append(path, dst_id), path) AS path",
         f"IF({extends}, array_append(places, edge_pos), places) AS places",
     )
@@ -79,7 +80,7 @@ def _steps(edges: DataFrame, max_depth: int) -> tuple[DataFrame, DataFrame]:
     pairs = materialize(
         edges.where("dst_id IS NOT NULL").groupBy("src_id", "dst_id").agg(F.expr("min(edge_pos) AS edge_pos"))
     )
-    targets = pairs.selectExpr("dst_id AS src_id").distinct()
+    targets = sized(pairs.selectExpr("dst_id AS src_id").distinct())
     return pairs.where("src_id != dst_id"), join_lookup(pairs, targets, ["src_id"], "left_anti")
 
 

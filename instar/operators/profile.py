@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.operators.marts import edge_ends
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup, sized
 from instar.runtime.scratch import materialize
 
 
@@ -46,13 +46,14 @@ def stage_transitions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     join as a handful of rows.
     """
     pairs = edges.where("dst_id IS NOT NULL").groupBy("src_id", "dst_id").count()
+    ranks = sized(ranks)
     sources = ranks.selectExpr("entity_id AS src_id", "stage_rank")
     movement = """
         CASE WHEN dst_rank > src_rank THEN 'forward'
              WHEN dst_rank = src_rank THEN 'sideways'
              ELSE 'backward' END"""
     return (
-        join_lookup(pairs, sources, ["src_id"], "left", hot_keys(edges, ["src_id"]))
+        join_lookup(pairs, sources, ["src_id"], "left", keys_like=edges)
         .groupBy(F.expr("coalesce(stage_rank, 0) AS src_rank"), F.expr("dst_id AS entity_id"))
         .agg(F.expr("sum(count) AS edge_count"), F.expr("count(1) AS pair_count"))
         .join(ranks, "entity_id", "left")

@@ -1,117 +1,84 @@
-"""Spread the lowest value backwards along links until nothing changes any more.
+"""Routes spread backwards along links, pass by pass, until nothing changes any more.
 
-A pass offers the values that have just changed to their predecessors. Two things keep passes few and cheap:
-
-* An id with a single successor keeps a `shortcut` along its only way forward, which doubles in length in every
-  pass, so a line of n ids takes log n passes. The shortcut of an id with several successors is the id itself; it
-  is null once the way is known to be a dead end.
-* Ids whose value is `settled` leave the state, and their links soon follow.
-
-Every state is stored, so a lost executor costs part of one pass at most. Only counts come back to steer the loop.
+A route is a row of (entity_id, hops, target_id); fewer hops are better, and then a lower target. A pass offers only
+the newest routes to their predecessors and stores only what is new in turn. A thin frontier is therefore broadcast
+instead of shuffling the links, and a lost executor costs part of one pass at most. Only counts steer the loops.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.skew import HotKeys, hot_keys, join_lookup
-from instar.runtime.scratch import Saved, materialize, read_saved, save
+from instar.operators.skew import join_lookup
+from instar.runtime.parallel import map_concurrently
+from instar.runtime.scratch import Saved, read_saved, save
 
-# A shortcut along a ring never stops doubling; it is no longer used long before its length could overflow.
-LONGEST_SHORTCUT = 2**40
+# A frontier is thin once it holds less than this share of the ids reached so far.
+THIN_FRONTIER = 1 / 16
 
-# Links are rewritten without those of settled ids whenever the unsettled ids have fallen by this factor.
-SHRINK_FACTOR = 4
+# Shortcuts around a ring would double for ever; no line is longer than this many doublings reach.
+MAX_DOUBLINGS = 48
 
 
-@dataclass(frozen=True)
-class Rules:
-    """How values travel, as SQL.
+def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The best route of every id that can reach one of the `targets`, which are rows of entity_id."""
+    *inner, frontier = layers = broad_layers(links, targets)
+    if not frontier.row_count:
+        return read_saved(layers)
+    reached = read_saved(layers).selectExpr("entity_id AS src_id")
+    remote = join_lookup(links, reached, ["src_id"], "left_anti").selectExpr("src_id", "dst_id", "1L AS length")
+    return read_saved(inner).unionByName(best_routes(remote, frontier))
 
-    `carried` is what `far_value` becomes after travelling back {hops} links. `is_final` tells whether `value` can no
-    longer fall after {passes} passes. `informant` is an id known to lie ahead, whose value can be taken unchanged.
-    """
 
-    carried: str
-    is_final: str
-    informant: str = "NULL"
+def broad_layers(links: DataFrame, targets: DataFrame) -> list[Saved]:
+    """The routes of 0, 1, 2, ... hops by breadth-first search, up to the first layer that is thin or empty."""
+    layers = [save(targets.selectExpr("entity_id", "0L AS hops", "entity_id AS target_id"))]
+    steps = links.selectExpr("src_id", "dst_id", "1L AS length")
+    while layers[-1].row_count > THIN_FRONTIER * sum(layer.row_count for layer in layers):
+        routes = _known_and_offered(layers, steps, steps).groupBy("entity_id")
+        best = routes.agg(*[F.expr(f"min({column}) AS {column}") for column in ("hops", "target_id", "is_new")])
+        layers.append(save(best.where("is_new").drop("is_new")))
+    return layers
 
 
-def lowest_ahead(links: DataFrame, starts: DataFrame, rules: Rules) -> DataFrame:
-    """Give each (entity_id, value) of `starts` the lowest value among itself and all the ids it can reach.
+def best_routes(links: DataFrame, starts: Saved) -> DataFrame:
+    """Every id's best route by way of the routes in `starts`, over links with a `length` that may be 0.
 
-    Both ends of every link must be in `starts`. The result also has `dead_end`, which is true only for ids whose
-    one way forward ends at an id without successors, though not necessarily for all of them.
+    Ids with a single successor gain a shortcut along their only way forward that doubles in every pass, so a line or
+    ring of n ids takes about log n passes and not n.
     """
-    hubs = hot_keys(links, ["dst_id"])
-    states = [_store(_first_state(links, starts), rules, passes=0)]
-    linked_ids = states[0].row_count
-    while states[-1].measures["changes"] and (unsettled := states[-1].measures["unsettled"]):
-        if unsettled * SHRINK_FACTOR < linked_ids:
-            sources = states[-1].rows.where("NOT settled").selectExpr("entity_id AS src_id")
-            links, linked_ids = materialize(join_lookup(links, sources, ["src_id"], "left_semi")), unsettled
-        states.append(_store(_next_state(states, links, hubs, rules), rules, passes=len(states)))
-    return _all_ids(states).selectExpr("entity_id", "value", "shortcut IS NULL AS dead_end")
-
-
-def _store(ids: DataFrame, rules: Rules, passes: int) -> Saved:
-    settled = F.expr(f"(settled OR shortcut IS NULL OR {rules.is_final.format(passes=passes)}) IS TRUE")
-    return save(ids.withColumn("settled", settled), changes="count_if(changed)", unsettled="count_if(NOT settled)")
-
-
-def _all_ids(states: list[Saved]) -> DataFrame:
-    """The last state together with the ids that left earlier ones."""
-    *earlier, last = states
-    return last.rows.unionByName(read_saved(earlier).where("settled")) if earlier else last.rows
-
-
-def _first_state(links: DataFrame, starts: DataFrame) -> DataFrame:
-    ways = links.groupBy(F.expr("src_id AS entity_id")).agg(
-        F.expr("IF(min(dst_id) = max(dst_id), min(dst_id), src_id) AS shortcut")
-    )
-    return starts.join(ways, "entity_id", "left").selectExpr(
-        "*", "IF(shortcut = entity_id, 0L, 1L) AS length", "value IS NOT NULL AS changed", "false AS settled"
+    steps = [save(links)]
+    ways = [F.expr(sql) for sql in ("min(dst_id) AS dst_id", "max(dst_id) AS other_id", "min(length) AS length")]
+    shortcuts = steps[0].rows.groupBy("src_id").agg(*ways).where("dst_id = other_id").drop("other_id")
+    news = [starts]
+    while news[-1].row_count:
+        routes = _known_and_offered(news, read_saved(steps), steps[0].rows)
+        work = [_best(routes).where("is_new").drop("is_new")]
+        if steps[-1].row_count and len(steps) <= MAX_DOUBLINGS:
+            work.append(_doubled(shortcuts))
+        improved, *longer = map_concurrently(links.sparkSession, save, work)
+        news.append(improved)
+        steps += longer
+        shortcuts = steps[-1].rows
+    return _best(read_saved(news))
+
+
+def _known_and_offered(routes: list[Saved], links: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """All the routes so far, and the last part of them carried back over one link and marked `is_new`."""
+    newest = routes[-1].rows.withColumnRenamed("entity_id", "dst_id")
+    offers = join_lookup(links, newest, ["dst_id"], keys_like=keys_like).selectExpr(
+        "src_id AS entity_id", "hops + length AS hops", "target_id", "true AS is_new"
     )
+    return read_saved(routes).selectExpr("*", "false AS is_new").unionByName(offers)
 
 
-def _next_state(states: list[Saved], links: DataFrame, hubs: HotKeys, rules: Rules) -> DataFrame:
-    ids = states[-1].rows
-    news = ids.where("changed").selectExpr("entity_id AS dst_id", "value AS far_value")
-    offers = join_lookup(links, news, ["dst_id"], hot=hubs).selectExpr(
-        "src_id AS entity_id", f"{rules.carried.format(hops=1)} AS value"
-    )
-    return (
-        _after_jumps(ids.where("NOT settled"), _all_ids(states), rules)
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy("entity_id")
-        .agg(
-            F.expr("min(value) AS value"),
-            F.expr("max(shortcut) AS shortcut"),
-            F.expr("max(length) AS length"),
-            F.expr("min(value) IS DISTINCT FROM min(before) AS changed"),
-            F.expr("bool_or(settled) AS settled"),
-        )
-        .where("settled IS NOT NULL")
-    )
+def _best(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("entity_id").agg(F.expr("min(struct(*)) AS best")).select("best.*")
 
 
-def _after_jumps(ids: DataFrame, everyone: DataFrame, rules: Rules) -> DataFrame:
-    """Let each id read the value at the end of its shortcut, and extend that, or else its informant's value."""
-    far_ends = everyone.selectExpr(
-        "entity_id AS far_id", *[f"{column} AS far_{column}" for column in ("value", "shortcut", "length", "settled")]
-    )
-    asking = ids.selectExpr(
-        "*",
-        f"shortcut != entity_id AND length < {LONGEST_SHORTCUT} AS jumps",
-        f"IF(jumps, shortcut, coalesce({rules.informant}, entity_id)) AS far_id",
-    )
-    fetched = f"IF(jumps AND far_value IS NOT NULL, {rules.carried.format(hops='length')}, far_value)"
-    return join_lookup(asking, far_ends, ["far_id"]).selectExpr(
-        "entity_id",
-        "value AS before",
-        f"least(value, {fetched}) AS value",
-        "IF(jumps, far_shortcut, shortcut) AS shortcut",
-        "IF(jumps, length + far_length, length) AS length",
-        "jumps AND far_settled AS settled",
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    onward = shortcuts.selectExpr("src_id AS dst_id", "dst_id AS far_id", "length AS further")
+    return (
+        join_lookup(shortcuts, onward, ["dst_id"])
+        .where("src_id != far_id")
+        .selectExpr("src_id", "far_id AS dst_id", "length + further AS length")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instar.functions.evaluation import once
 from instar.functions.json import is_object, member_kinds
 from instar.operators.normalize import ALL_PARTS, edge_rows, prior_rows, read_document
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup
 from instar.schemas import DOCUMENT, REQUIRED_KEYS, SUMMARY_FACETS, list_name
 
 _PAIR = ["src_id", "dst_id"]
@@ -56,7 +56,7 @@ def schema_drift(staged: DataFrame) -> DataFrame:
 def unreciprocated_edges(documents: DataFrame) -> DataFrame:
     """Edges whose target does not list their source as a predecessor."""
     declared = documents.selectExpr("explode(prior.id) AS src_id", "entity_id AS dst_id")
-    return edge_rows(documents).select(*_PAIR, "dst_name").join(declared, _PAIR, "left_anti")
+    return join_lookup(edge_rows(documents).select(*_PAIR, "dst_name"), declared.distinct(), _PAIR, "left_anti")
 
 
 def declared_prior_edges(documents: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def faulty_edges(edges: DataFrame, entities: DataFrame) -> DataFrame:
     sources = entities.selectExpr("entity_id AS src_id", "true AS has_source")
     columns = ["src_id", "edge_pos", "dst_id", "dst_name"]
     checked = join_lookup(edges.select(*columns), sources, ["src_id"], "left")
-    checked = join_lookup(checked, targets, ["dst_id"], "left", hot_keys(edges, ["dst_id"]))
+    checked = join_lookup(checked, targets, ["dst_id"], "left", keys_like=edges)
     problem = """
         CASE WHEN dst_id IS NULL THEN 'null_target'
              WHEN has_target IS NULL THEN 'unknown_target'

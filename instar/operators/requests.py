@@ -5,43 +5,45 @@ No request is ever compared with every entity. A request's filters form a key in
 set of filters however often it was asked for.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instar.functions.evaluation import once
-from instar.functions.text import MAX_ANCHOR_BYTES, contains_term, term_anchor
+from instar.functions.text import ANCHOR_WIDTHS, contains_term, term_anchor
 from instar.operators import trees
 from instar.operators.browse import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, neighbor_order
 from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, entity_summary, with_related, with_successor_counts
 from instar.operators.ordering import number_rows, rows_before, slice_in_order
-from instar.operators.skew import join_lookup, prefiltered
+from instar.operators.skew import hot_keys, join_lookup, prefiltered, salted_join
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import materialize
 from instar.schemas import MENU_FACETS, list_name
 
-_FILTERS = [*[f"{facet}_filter" for facet in MENU_FACETS], "flag_filter", "term_filter"]
-_PLACE = ["search_id", "place"]
+_LABEL_FILTERS = {f"{facet}_filter": list_name(facet) for facet in MENU_FACETS}
+_KEY_FILTERS = ["term", *_LABEL_FILTERS]
+_FILTERS = [*_KEY_FILTERS, "flag_filter"]
+_PAGE = [*_FILTERS, "page_offset", "page_limit"]
 
 
-def name_matches(entities: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, entity_id), at least once for every name that contains one of the distinct, lower-case terms.
+def with_matching_terms(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """Repeat each entity for every distinct, lower-case `term` that its name contains. The empty one matches all.
 
-    A name is cut into all its short pieces and meets only the terms anchored on one of them, so the work
-    follows the matches and not the number of terms.
+    A name is cut into all its short pieces and meets only the terms anchored on one of them, so the work follows the
+    matches and not the number of terms. A piece counts where it first occurs, so no match is found twice.
     """
-    anchored = terms.select("term", term_anchor(F.col("term")).alias("anchor"))
     pieces = (
-        entities.where("name != ''")
-        .select("entity_id", once(F.lower("name").cast("binary")).alias("bytes"))
-        .selectExpr("*", "explode(sequence(1, length(bytes))) AS start")
-        .selectExpr("*", f"explode(sequence(0, {MAX_ANCHOR_BYTES})) AS width")
-        .where("start + width - 1 <= length(bytes) AND (width > 0 OR start = 1)")
-        .selectExpr("entity_id", "string(bytes) AS text", "substring(bytes, start, width) AS anchor")
+        entities.withColumn("text", once(F.expr("coalesce(lower(name), '')")))
+        .selectExpr("*", "explode(sequence(1, greatest(octet_length(text), 1))) AS start")
+        .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS width")
+        .where("start + width - 1 <= octet_length(text) AND (width > 0 OR start = 1)")
+        .selectExpr("*", "substring(binary(text), start, width) AS anchor")
     )
+    anchored = terms.withColumn("anchor", term_anchor("term")).selectExpr("*", "length(anchor) AS term_width")
     return (
         join_lookup(pieces, anchored, ["anchor"])
+        .where("start = 1 OR NOT contains(substring(binary(text), 1, start + term_width - 2), anchor)")
         .where(contains_term(F.col("text"), F.col("term")))
-        .select("term", "entity_id")
+        .select(*entities.columns, "term")
     )
 
 
@@ -49,17 +51,16 @@ def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_
     """Per searched term, how many names contain it, ignoring case, and the first page of their ids."""
     searched = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term")
     asked = materialize(searched.distinct())
-    matches = materialize(name_matches(entities, asked.select("term").distinct()).distinct())
-    place = F.row_number().over(Window.partitionBy("term").orderBy("entity_id"))
+    found = with_matching_terms(entities, asked.select("term").distinct())
+    matches = materialize(found.select("term", "entity_id"))
     first_pages = (
-        matches.withColumn("place", place)
+        matches.selectExpr("*", "row_number() OVER (PARTITION BY term ORDER BY entity_id) AS place")
         .where(F.col("place") <= shown)
         .groupBy("term")
         .agg(F.expr("sort_array(collect_list(entity_id)) AS first_ids"))
     )
-    return (
-        asked.join(matches.groupBy("term").count().join(first_pages, "term"), "term", "left")
-        .selectExpr("name_term", "coalesce(count, 0) AS match_count", "coalesce(first_ids, array()) AS first_ids")
+    return asked.join(matches.groupBy("term").count().join(first_pages, "term"), "term", "left").selectExpr(
+        "name_term", "coalesce(count, 0) AS match_count", "coalesce(first_ids, array()) AS first_ids"
     )
 
 
@@ -78,10 +79,10 @@ class ListRequests:
                 "coalesce(page_offset, 0) AS page_offset",
                 *[f"coalesce({facet}_name, '') AS {facet}_filter" for facet in MENU_FACETS],
                 "coalesce(string(flag), '') AS flag_filter",
-                "coalesce(lower(name_term), '') AS term_filter",
+                "coalesce(lower(name_term), '') AS term",
             )
-            .distinct()
             .selectExpr("*", f"page_limit BETWEEN 1 AND {MAX_PAGE_SIZE} AND page_offset >= 0 AS valid")
+            .distinct()
         )
         self.searches = materialize(
             self.requests.where("valid")
@@ -92,87 +93,85 @@ class ListRequests:
 
     def totals(self, labelled: DataFrame) -> DataFrame:
         """Each request's number of matches before paging; null for an invalid request."""
-        counts = self._matches(self._with_terms(labelled)).groupBy("search_id").count()
-        totals = self.searches.join(counts, "search_id").select(*_FILTERS, "count")
+        counts = self._matches(labelled).groupBy("search_id").count()
+        totals = materialize(self.searches.join(counts, "search_id").select(*_FILTERS, "count"))
         return join_lookup(self.requests, totals, _FILTERS, "left").selectExpr(
             "request_id", "valid", "page_limit", "page_offset", "IF(valid, coalesce(count, 0), NULL) AS total"
         )
 
     def pages(self, labelled: DataFrame, edges: DataFrame) -> DataFrame:
         """Each valid request's page: request_id, position, the columns of `labelled`, and next_count."""
-        catalog = slice_in_order(self._with_terms(labelled), ["entity_id"])
-        listed = materialize(self._listed(catalog).join(catalog.select(*labelled.columns), "entity_id"))
-        their_edges = prefiltered(edges, "src_id", listed.select("entity_id"))
-        counted = with_successor_counts(listed, their_edges)
-        return self._per_request(counted).select("request_id", "position", *labelled.columns, "next_count")
+        catalog = slice_in_order(labelled, ["entity_id"])
+        lines = self._page_lines(catalog)
+        shown = lines.select("entity_id")
+        summaries = with_successor_counts(
+            prefiltered(catalog.select(*labelled.columns), "entity_id", shown), prefiltered(edges, "src_id", shown)
+        )
+        return self._answers(lines, summaries).drop("total")
 
     def pages_with_trees(self, labelled: DataFrame, staged: DataFrame, edges: DataFrame) -> DataFrame:
         """Each valid request's page with its total and the forward tree of every entity on it."""
-        listed, staged = run_concurrently(
+        lines, staged = run_concurrently(
             edges.sparkSession,
-            lambda: materialize(self._listed(slice_in_order(self._with_terms(labelled), ["entity_id"]))),
+            lambda: self._page_lines(slice_in_order(labelled, ["entity_id"])),
             lambda: materialize(staged),
         )
-        their_edges = prefiltered(edges, "src_id", listed.select("entity_id"))
-        successors = materialize(trees.later_successors(their_edges, staged))
-        drawn = trees.with_trees(staged.select("entity_id", "stage").join(listed, "entity_id"), successors)
-        return self._per_request(drawn).select(
-            "request_id", "position", "entity_id", "total", "stage", "tree_stages", "shown_ids", "hidden_count"
-        )
-
-    def _with_terms(self, labelled: DataFrame) -> DataFrame:
-        """Add `terms`: the searched terms that each name contains, or null."""
-        terms = self.searches.where("term_filter != ''").selectExpr("term_filter AS term").distinct()
-        found = name_matches(labelled, terms).groupBy("entity_id").agg(F.expr("collect_set(term) AS terms"))
-        return labelled.join(found, "entity_id", "left")
+        shown = lines.select("entity_id")
+        successors = materialize(trees.later_successors(prefiltered(edges, "src_id", shown), staged))
+        drawn = trees.with_trees(prefiltered(staged.select("entity_id", "stage"), "entity_id", shown), successors)
+        return self._answers(lines, drawn.drop("shown_count"))
 
     def _matches(self, catalog: DataFrame) -> DataFrame:
         """One row per entity and search that it satisfies."""
-        choices = [*[list_name(facet) for facet in MENU_FACETS], "array(string(flag))", "terms"]
-        keys = catalog.selectExpr(
-            *[column for column in ("entity_id", "slice_no") if column in catalog.columns],
-            *[
-                f"array_union(array(''), coalesce({values}, array())) AS {column}"
-                for column, values in zip(_FILTERS, choices, strict=True)
-            ],
-        )
-        for column in _FILTERS:
-            keys = keys.withColumn(column, F.explode(column))
-        return join_lookup(keys, self.searches, _FILTERS).drop(*_FILTERS)
-
-    def _wanted_places(self) -> DataFrame:
-        """One row per position on a requested page, with its `place` among the search's matches."""
-        return (
-            join_lookup(self.requests.where("valid"), self.searches, _FILTERS)
-            .selectExpr("request_id", "search_id", "page_offset", "explode(sequence(1, page_limit)) AS position")
-            .selectExpr("request_id", "position", "search_id", "bigint(page_offset) + position AS place")
-        )
+        keys = with_matching_terms(catalog, self.searches.select("term").distinct())
+        for column, labels in _LABEL_FILTERS.items():
+            keys = keys.selectExpr("*", f"explode(array_append(array_remove({labels}, ''), '')) AS {column}")
+        return join_lookup(keys, self.searches, _KEY_FILTERS).where("flag_filter IN ('', string(flag))")
 
-    def _listed(self, catalog: DataFrame) -> DataFrame:
-        """(search_id, place, entity_id, total) for the places that some page shows.
+    def _numbered_matches(self, catalog: DataFrame) -> DataFrame:
+        """(search_id, place, entity_id, total) for each search's matches up to the last that a page reaches.
 
-        Matches are counted per slice of the id order without being shuffled. Only the slices up to the last
-        wanted place are then sorted, each in a task of its own, so a search that matches everything costs
-        no more than its pages reach.
+        Matches are counted per slice of the id order without being shuffled. Only the slices up to the last wanted
+        place are then sorted, each on its own, so a search that matches everything costs no more than its pages reach.
         """
         matches = self._matches(catalog)
         reached = materialize(
             matches.groupBy("search_id", "last_place", "slice_no")
             .count()
             .withColumn("before", rows_before(["search_id"], "count"))
-            .withColumn("total", F.sum("count").over(Window.partitionBy("search_id")))
+            .selectExpr("*", "sum(count) OVER (PARTITION BY search_id) AS total")
             .where("before < last_place")
             .select("search_id", "slice_no", "before", "total")
         )
-        within_slice = F.row_number().over(Window.partitionBy("search_id", "slice_no").orderBy("entity_id"))
+        place = "before + row_number() OVER (PARTITION BY search_id, slice_no ORDER BY entity_id) AS place"
         return (
             matches.join(reached, ["search_id", "slice_no"])
-            .select("search_id", (within_slice + F.col("before")).alias("place"), "entity_id", "total")
-            .join(self._wanted_places().select(*_PLACE).distinct(), _PLACE, "left_semi")
+            .selectExpr("search_id", place, "entity_id", "total", "last_place")
+            .where("place <= last_place")
+            .drop("last_place")
         )
 
-    def _per_request(self, listed: DataFrame) -> DataFrame:
-        return join_lookup(self._wanted_places(), listed, _PLACE)
+    def _page_lines(self, catalog: DataFrame) -> DataFrame:
+        """(position, entity_id, total) for each line of each distinct page that was asked for."""
+        pages = self.requests.where("valid").select(*_PAGE).distinct()
+        wanted = (
+            join_lookup(pages, self.searches, _FILTERS)
+            .selectExpr("*", "explode(sequence(1, page_limit)) AS position")
+            .selectExpr(*_PAGE, "position", "search_id", "bigint(page_offset) + position AS place")
+        )
+        lines = wanted.join(self._numbered_matches(catalog), ["search_id", "place"])
+        return materialize(lines.select(*_PAGE, "position", "entity_id", "total"))
+
+    def _answers(self, lines: DataFrame, details: DataFrame) -> DataFrame:
+        """Fill each distinct page with its entities' `details` once, and hand it to every request for it."""
+        columns = ["position", "entity_id", "total", *details.drop("entity_id").columns]
+        pages = (
+            join_lookup(lines, details, ["entity_id"])
+            .groupBy(*_PAGE)
+            .agg(F.collect_list(F.struct(*columns)).alias("page"))
+        )
+        asked = self.requests.where("valid")
+        return salted_join(asked, pages, _PAGE, "inner", hot_keys(asked, _PAGE)).selectExpr("request_id", "inline(page)")
 
 
 def detail_answers(requests: DataFrame, entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:

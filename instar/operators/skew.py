@@ -6,10 +6,12 @@ sample only steers the partitioning; every row is joined either way.
 """
 
 import math
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from instar.runtime.scratch import materialize
 from instar.runtime.sizes import fits_broadcast, has_small_inputs
 
 SAMPLE_FRACTION = 0.01
@@ -19,11 +21,21 @@ PIECES_PER_PARTITION = 8
 
 HotKeys = dict[int, int]
 
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
 
 def hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
-    """Hashes of the keys that would overload a shuffle partition, each with the pieces to cut it into."""
-    if has_small_inputs(rows):
-        return {}
+    """Hashes of the keys that would overload a shuffle partition, each with the pieces to cut it into.
+
+    A DataFrame is sampled once per key, however many joins ask.
+    """
+    known = _sampled.setdefault(rows, {})
+    if tuple(on) not in known:
+        known[tuple(on)] = {} if has_small_inputs(rows) else _sample_hot_keys(rows, on)
+    return known[tuple(on)]
+
+
+def _sample_hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
     sampled = Observation()
     heaviest = (
         rows.select(F.xxhash64(*on).alias("key"))
@@ -43,26 +55,39 @@ def hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup with few rows per key, no larger than its inputs.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the broadcast threshold needs no
-    shuffle. Otherwise the rows of each hot key are spread over several salts and only that key's lookup
-    rows are copied to each. A salt depends on the row and its partition but not on the order of rows, so exact
-    copies are spread too and a retried task repeats its salts exactly.
-
-    Pass `hot` where the keys are known from a table that is cheaper to sample than `rows`.
+    `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the broadcast threshold needs no shuffle;
+    any other is joined with its hot keys salted. Pass `keys_like` where a table that is cheaper to sample than `rows`
+    has the same hot keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot = hot_keys(rows, on) if hot is None else hot
+    return salted_join(rows, lookup, on, how, hot_keys(rows if keys_like is None else keys_like, on))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
+    """Spread the rows of each hot key over several salts, and copy only that key's lookup rows to each.
+
+    A salt depends on the row and its partition but not on the order of rows, so exact copies are spread too and a
+    retried task repeats its salts exactly. For a "full" join, every hot key must occur in `rows`.
+    """
     if not hot:
         return rows.join(lookup, on, how)
     pieces = _pieces(on, hot)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {pieces}) AS _salt", "true AS _has_row")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
+    joined = salted.join(copied, [*on, "_salt"], how)
+    if how == "full":
+        joined = joined.where(f"_has_row OR {pieces} = 1")
+    return joined.drop("_salt", "_has_row")
+
+
+def sized(lookup: DataFrame) -> DataFrame:
+    """A lookup derived from large inputs, stored so that it is computed once and its true size picks the join."""
+    return lookup if has_small_inputs(lookup) else materialize(lookup)
 
 
 def prefiltered(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -73,8 +98,9 @@ def prefiltered(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids.toDF(column)), column, "left_semi") if fits_broadcast(ids) else rows
 
 
-def _pieces(on: list[str], hot: HotKeys) -> Column:
+def _pieces(on: list[str], hot: HotKeys) -> str:
+    """SQL for the number of pieces that a row's key is cut into."""
     key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
     hashes = ", ".join(f"{value}L" for value in hot)
     counts = ", ".join(str(count) for count in hot.values())
-    return F.expr(f"IF({key} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key}], 1)")
+    return f"IF({key} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key}], 1)"

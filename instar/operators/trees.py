@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import join_lookup
 
 SLOTS_PER_STAGE = 8
 
@@ -23,7 +23,7 @@ def later_successors(edges: DataFrame, staged: DataFrame) -> DataFrame:
     sources = staged.selectExpr("entity_id AS src_id", "stage_rank AS src_rank")
     ranked = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), sources, ["src_id"])
     return (
-        join_lookup(ranked, targets, ["dst_id"], hot=hot_keys(edges, ["dst_id"]))
+        join_lookup(ranked, targets, ["dst_id"], keys_like=edges)
         .where("stage_rank > src_rank")
         .selectExpr("src_id AS entity_id", "stage", "stage_rank", "dst_id AS related_id", *related.values())
     )

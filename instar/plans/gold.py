@@ -6,7 +6,7 @@ from instar.operators import chains, facets, marts
 from instar.operators.stages import chain_ranks
 from instar.plans.reports import measure_tables
 from instar.runtime.parallel import run_concurrently
-from instar.runtime.scratch import Saved
+from instar.runtime.scratch import Saved, save
 from instar.schemas import MENU_FACETS
 from instar.sinks.layers import Layer
 from instar.sources.catalog import Catalog, read_catalog
@@ -43,9 +43,10 @@ def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_
         return staged | gold.stage({"neighbors": marts.neighbors(catalog.edges, staged["summary"].rows)})
 
     def stage_distributions() -> dict[str, Saved]:
-        return gold.stage(
-            {f"stats_by_{facet}": facets.distributions(labels, (facet,)).drop("facet") for facet in MENU_FACETS}
-        )
+        with save(facets.distributions(labels)) as counts:
+            return gold.stage(
+                {f"stats_by_{facet}": counts.rows.where(f"facet = '{facet}'").drop("facet") for facet in MENU_FACETS}
+            )
 
     for staged in run_concurrently(spark, stage_chains, stage_entities, stage_distributions):
         gold.swap_in(staged)

@@ -101,11 +101,3 @@ def read_saved(parts: list[Saved]) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     return save(frame).rows
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but quicker to write. For rows that are always read whole and joined adaptively."""
-    spark = frame.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(_root(spark))
-    return frame.checkpoint()

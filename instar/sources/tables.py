@@ -8,6 +8,8 @@ from instar.operators.frames import literal_rows
 from instar.runtime.scratch import scratch_location
 from instar.schemas import STAGE_RANKS, TABLES
 
+MIN_ROWS_PER_FILE = 2000
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -26,12 +28,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_incremen
 def backfill_table(spark: SparkSession, folder: str, name: str, increments: int = 3) -> DataFrame:
     """A finished table as a stream of about `increments` micro-batches, to run a stream job over history.
 
-    A file stream cannot split a file, so a table with too few of them is first copied into smaller ones.
+    A file stream cannot split a file, so a table with too few of them is first copied into smaller ones: one per
+    increment and core, as long as they do not get tiny.
     """
     rows = read_table(spark, folder, name)
     if len(rows.inputFiles()) < max(increments, 2):
         folder = scratch_location(spark, "backfill")
-        rows_per_file = math.ceil(rows.count() / increments)
+        rows_per_increment = math.ceil(rows.count() / increments)
+        tasks = min(spark.sparkContext.defaultParallelism, rows_per_increment // MIN_ROWS_PER_FILE + 1)
+        rows_per_file = math.ceil(rows_per_increment / tasks)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(folder, name))
         rows = read_table(spark, folder, name)
     return stream_table(spark, folder, name, max(1, math.ceil(len(rows.inputFiles()) / increments)))

@@ -1,6 +1,7 @@
 """Tables derived from the current document of each entity, kept up to date as documents change."""
 
 from abc import abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +63,16 @@ class DocumentStream(StreamJob):
     def apply(self, rows: DataFrame, increment: int) -> None:
         if self.winners.has_applied(increment):
             return
-        with self._best_of(rows) as best, save(self._beaten(best)) as beaten:
+        with ExitStack() as scratch:
+            best = scratch.enter_context(self._best_of(rows))
             documents = best.rows.where("entity_id IS NOT NULL")
-            if beaten.row_count:
-                documents = documents.join(beaten.rows, "entity_id", "left_anti")
-            additions = self.changes(documents) | {
-                self.quarantine: best.rows.where("entity_id IS NULL").select(*PRECEDENCE, "copies"),
-                self.winners: documents.where("batch_no IS NOT NULL").select("entity_id", *PRECEDENCE),
-            }
+            if self.winners.folders():
+                beaten = scratch.enter_context(save(self._beaten(best)))
+                documents = documents.join(beaten.rows, "entity_id", "left_anti") if beaten.row_count else documents
+            additions = self.changes(documents)
+            if best.measures["unusable"]:
+                additions[self.quarantine] = best.rows.where("entity_id IS NULL").select(*PRECEDENCE, "copies")
+            additions[self.winners] = documents.where("batch_no IS NOT NULL").select("entity_id", *PRECEDENCE)
             tables = [table for table in additions if not table.has_applied(increment)]
             *staged, new_winners = map_concurrently(self.spark, lambda table: table.stage(additions[table]), tables)
         for table, change in zip(tables[:-1], staged, strict=True):
@@ -89,7 +92,8 @@ class DocumentStream(StreamJob):
         )
         # Any streamed row beats a seeded one, so the texts of seeded documents are never needed again.
         needed = F.expr("IF(entity_id IS NULL OR batch_no IS NOT NULL, raw_json, NULL)")
-        return save(best.withColumn("raw_json", needed), oldest_batch="min(batch_no)")
+        measures = {"oldest_batch": "min(batch_no)", "unusable": "count_if(entity_id IS NULL)"}
+        return save(best.withColumn("raw_json", needed), **measures)
 
     def _beaten(self, best: Saved) -> DataFrame:
         """The ids whose stored winner is at least as good as the increment's.

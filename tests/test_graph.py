@@ -5,6 +5,7 @@ import random
 import pytest
 
 from instar.operators import chains, connectivity, paths
+from instar.operators.leftovers import MAX_PART_LINKS
 from instar.queries import graph, graph_sql
 from tests.graphs import assorted_graph, distances_from, numbered, simple_paths, successors_of
 from tests.helpers import bag, frame, run_sql, tuples
@@ -32,8 +33,17 @@ def ids_in(edges):
     return sorted({end for source, _, target in edges for end in (source, target) if end is not None})
 
 
-def test_cycle_groups_with_a_long_line_and_ring(spark):
+@pytest.mark.parametrize("max_part_links", [8, MAX_PART_LINKS])
+def test_cycle_groups_with_a_long_line_and_ring(spark, max_part_links):
     edges = assorted_graph(seed=1, line_length=200)
+    actual = connectivity.cycle_groups(frame(spark, "edges", edges), max_part_links)
+    assert bag(actual) == bag(expected_cycle_groups(edges))
+
+
+def test_a_group_that_reaches_beyond_the_core_stays_whole(spark):
+    clique = [(a, b) for a in range(40) for b in range(40)]
+    detour = [(39, 100), *[(node, node + 1) for node in range(100, 160)], (160, 1), (130, 999)]
+    edges = numbered(clique + detour)
     assert bag(connectivity.cycle_groups(frame(spark, "edges", edges))) == bag(expected_cycle_groups(edges))
 
 
