@@ -151,19 +151,17 @@ def accepted_documents(detail_responses: DataFrame, fetches: DataFrame) -> DataF
     )
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    """Count distinct responses, retries and errors per UTC hour. Works on a batch or on a stream."""
+def hourly_counts(responses: DataFrame) -> DataFrame:
+    """Count distinct `responses`, and the retries and errors among them, per UTC hour."""
     transient = is_transient("status")
-    errors = F.col("transient_errors") + F.col("final_errors")
-    return (
-        responses.select(*RESPONSE_KEY, "status", "fetched_at")
-        .dropDuplicates(RESPONSE_KEY)
-        .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.expr("count(1) AS responses"),
-            F.expr("count_if(attempt > 1) AS retries"),
-            F.count_if(transient).alias("transient_errors"),
-            F.count_if(~transient & ~is_success("status")).alias("final_errors"),
-        )
-        .withColumn("alert", exceeds_tolerance(errors, F.col("responses")))
+    return responses.groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start")).agg(
+        F.expr("count(1) AS responses"),
+        F.expr("count_if(attempt > 1) AS retries"),
+        F.count_if(transient).alias("transient_errors"),
+        F.count_if(~transient & ~is_success("status")).alias("final_errors"),
     )
+
+
+def with_alert(hours: DataFrame) -> DataFrame:
+    """Mark the `hourly_counts` whose errors exceed the tolerated share."""
+    return hours.withColumn("alert", exceeds_tolerance(F.expr("transient_errors + final_errors"), F.col("responses")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from instar.runtime.scratch import materialize
-from instar.runtime.sizes import fits_broadcast, has_small_inputs
+from instar.runtime.sizes import fits_broadcast, has_small_inputs, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -46,11 +46,10 @@ def _sample_hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = {key: count for key, count in heaviest if count >= MIN_SAMPLED_ROWS}
     if not counts:
         return {}
-    piece = sampled.get["rows"] / (partitions * PIECES_PER_PARTITION)
+    piece = sampled.get["rows"] / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION)
     return {key: math.ceil(count / piece) for key, count in counts.items() if count > 2 * piece}
 
 

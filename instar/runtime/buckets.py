@@ -1,0 +1,41 @@
+"""Parquet folders that are already partitioned by a key, so that a join on that key does not shuffle them.
+
+Spark knows about buckets only through its catalog. An external table is therefore declared over the folder for as
+long as it takes to write it or to plan a scan; dropping such a table leaves its files alone.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class Buckets(NamedTuple):
+    key: str
+    number: int
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write one file per bucket, sorted by the key, to a folder that does not exist yet."""
+        writer = rows.repartition(self.number, self.key).write.bucketBy(self.number, self.key).sortBy(self.key)
+        with _passing_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, format="parquet", path=path)
+
+    def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+        declaration = f"""
+            CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet OPTIONS (path :path)
+            CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.number} BUCKETS"""
+        with _passing_name(spark) as name:
+            spark.sql(declaration, args={"name": name, "path": path})
+            return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"instar_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,6 +1,6 @@
 """Size checks against spark.sql.autoBroadcastJoinThreshold. They use file statistics and start no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def has_small_inputs(frame: DataFrame) -> bool:
@@ -17,6 +17,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return has_small_inputs(frame) or _bytes(frame._jdf.queryExecution().optimizedPlan()) <= _threshold(frame)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -15,7 +15,7 @@ class Bronze:
     def __init__(self, spark: SparkSession, location: str):
         self.entities = KeyedTable(spark, f"{location}/raw_entities", "entity_id")
         self.staging = Table(spark, f"{location}/staged_entities")
-        self.fetch_failures = KeyedTable(spark, f"{location}/fetch_failures", "run_id")
+        self.fetch_failures = KeyedTable(spark, f"{location}/fetch_failures", "run_id", bucketed=False)
         self.run_verdicts = KeyedTable(spark, f"{location}/run_verdicts", "run_id")
 
     def create_if_absent(self, existing_files: str | None = None) -> None:

@@ -1,27 +1,41 @@
 """Parquet tables that change in one step.
 
-Rows are always written to a fresh folder; a small pointer note then names the folders that make up the
-table. A reader sees the table before a change or after it, and a job that dies midway leaves only a folder
-that nothing points to.
+Rows are always written to a fresh folder; a small pointer note then names the folders that make up the table. A reader
+sees the table before a change or after it, and a job that dies midway leaves only a folder that nothing points to.
 """
 
 import re
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from instar.operators.frames import union_all
+from instar.operators.frames import literal_rows, union_all
 from instar.runtime import files
+from instar.runtime.buckets import Buckets
 from instar.runtime.scratch import Saved, save
+from instar.runtime.sizes import shuffle_partitions
 
 MAX_CHANGE_FOLDERS = 8
 
 # How long a long-running writer keeps a folder that it has replaced, for the readers that still use it.
 READER_GRACE_SECONDS = 6 * 3600
 
+Merge = Callable[[list[DataFrame]], DataFrame]
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a pointer says. `buckets` describes the first folder; `increment` is the last micro-batch applied."""
+
+    schema: StructType
+    folders: list[str] = field(default_factory=list)
+    buckets: Buckets | None = None
+    increment: int | None = None
+
 
 class Table:
     """A table that is replaced whole or appended to. It expects one writer at a time."""
@@ -30,26 +44,30 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._pointers = files.Notes(spark, f"{self.path}/pointers")
-        self._published: list[Saved] = []
-        self._superseded: list[tuple[float, Saved]] = []
+        self._published: list[files.OwnFolder] = []
+        self._superseded: list[tuple[float, files.OwnFolder]] = []
 
     def exists(self) -> bool:
         return bool(self._pointers.latest())
 
     def read(self) -> DataFrame:
-        schema, folders = self._contents()
-        return self._scan(schema, folders)
+        contents = self._contents()
+        return self._scan(contents.schema, contents.folders)
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return self._contents().folders if self.exists() else []
 
     def has_applied(self, increment: int) -> bool:
         """Whether a stream's micro-batch is already in the table, so that a replay must not add it again."""
-        applied = (self._pointers.latest() or {}).get("increment")
+        applied = self._contents().increment
         return applied is not None and increment <= applied
 
     def create_if_absent(self, schema: str, existing_files: str | None = None) -> None:
         """Start the table empty, or on Parquet files that stay where they are and are never changed."""
         if not self.exists():
             folders = [files.absolute(self.spark, existing_files)] if existing_files else []
-            self._point_at(StructType.fromDDL(schema), folders)
+            self._point_at(Contents(StructType.fromDDL(schema), folders))
 
     def create_as(self, rows: DataFrame) -> bool:
         """Store the rows unless the table exists, and tell whether they were stored."""
@@ -62,26 +80,26 @@ class Table:
         """Write rows beside the table without showing them to readers."""
         return save(rows, self.path, **measures)
 
-    def swap_in(self, staged: Saved, increment: int | None = None) -> None:
+    def swap_in(self, staged: Saved) -> None:
         """Make staged rows the whole table, whatever schema it had."""
-        self._point_at(staged.schema, [staged.folder.path], increment)
-        self._published.append(staged)
+        self._point_at(Contents(staged.schema, [staged.folder.path]), staged.folder)
 
     def add(self, staged: Saved, increment: int | None = None) -> None:
         """Make staged rows part of the table."""
-        schema, folders = self._contents() if self.exists() else (staged.schema, [])
+        contents = self._contents() if self.exists() else Contents(staged.schema)
+        if increment is not None:
+            contents = replace(contents, increment=increment)
         if staged.row_count:
-            self._point_at(schema, [*folders, staged.folder.path], increment)
-            self._published.append(staged)
+            self._point_at(replace(contents, folders=[*contents.folders, staged.folder.path]), staged.folder)
         else:
-            self._point_at(schema, folders, increment)
+            self._point_at(contents)
             staged.discard()
 
     def replace(self, rows: DataFrame) -> None:
         self.swap_in(self.stage(rows))
 
     def clear(self) -> None:
-        self._point_at(self._contents()[0], [])
+        self._point_at(Contents(self._contents().schema))
 
     def drop(self) -> None:
         """Make the table absent. Of its folders, only those that this object wrote are deleted."""
@@ -89,88 +107,91 @@ class Table:
         self._retire_all_but([])
         self.discard_superseded()
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now."""
-        return self._contents()[1] if self.exists() else []
-
     def discard_superseded(self, min_age_seconds: float = 0) -> None:
         """Delete folders that this object published and has since replaced."""
         while self._superseded and time.monotonic() - self._superseded[0][0] >= min_age_seconds:
-            self._superseded.pop(0)[1].discard()
+            self._superseded.pop(0)[1].delete()
 
-    def _contents(self) -> tuple[StructType, list[str]]:
+    def _contents(self) -> Contents:
         pointer = self._pointers.latest()
         if not pointer:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = [folder if "/" in folder else f"{self.path}/{folder}" for folder in pointer["folders"]]
-        return StructType.fromJson(pointer["schema"]), folders
-
-    def _point_at(self, schema: StructType, folders: list[str], increment: int | None = None) -> None:
-        earlier = self._pointers.latest() or {}
-        self._pointers.add(
-            {
-                "schema": schema.jsonValue(),
-                "folders": [folder.removeprefix(f"{self.path}/") for folder in folders],
-                "increment": earlier.get("increment") if increment is None else increment,
-            }
+        return Contents(
+            StructType.fromJson(pointer["schema"]),
+            [folder if "/" in folder else f"{self.path}/{folder}" for folder in pointer["folders"]],
+            Buckets(*pointer["buckets"]) if pointer["buckets"] else None,
+            pointer["increment"],
         )
-        self._retire_all_but(folders)
+
+    def _point_at(self, contents: Contents, *new_folders: files.OwnFolder) -> None:
+        names = [folder.removeprefix(f"{self.path}/") for folder in contents.folders]
+        self._pointers.add(vars(contents) | {"schema": contents.schema.jsonValue(), "folders": names})
+        self._published += new_folders
+        self._retire_all_but(contents.folders)
 
     def _retire_all_but(self, folders: list[str]) -> None:
-        self._superseded += [(time.monotonic(), own) for own in self._published if own.folder.path not in folders]
-        self._published = [own for own in self._published if own.folder.path in folders]
+        self._superseded += [(time.monotonic(), own) for own in self._published if own.path not in folders]
+        self._published = [own for own in self._published if own.path in folders]
         self.discard_superseded(READER_GRACE_SECONDS)
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+    def _scan(self, schema: StructType, folders: list[str], buckets: Buckets | None = None) -> DataFrame:
+        if buckets:
+            return buckets.read(self.spark, schema, files.absolute(self.spark, *folders))
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
 
 
 class MergedTable(Table):
     """A table whose changes are written beside its base and merged when it is read.
 
-    A change costs only its own rows. The base is rewritten once the changes have outgrown it, so that over
-    time neither writes nor reads cost more than a constant factor extra. `merge` gets the parts, oldest
-    first, and must give the same result when some neighboring parts have been merged beforehand.
+    A change costs only its own rows. The base is rewritten once the changes have outgrown it, so that over time neither
+    writes nor reads cost more than a constant factor extra. `merge` gets the parts, oldest first, and must give the
+    same result when some neighboring parts have been merged beforehand. If it joins them on a key, name that as
+    `bucket_by`: the base is then rewritten in buckets, and from there on only the changes are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[list[DataFrame]], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, bucket_by: str | None = None):
         super().__init__(spark, path)
         self._merge = merge
+        self._bucket_by = bucket_by
 
     def read(self) -> DataFrame:
-        return self._merged(*self._contents())
+        return self._merged(self._contents())
 
     def add(self, staged: Saved, increment: int | None = None) -> None:
         super().add(staged, increment)
-        schema, folders = self._contents()
-        if len(folders) <= 1 + MAX_CHANGE_FOLDERS:
+        contents = self._contents()
+        if len(contents.folders) <= 1 + MAX_CHANGE_FOLDERS:
             return
-        base_bytes, *change_bytes = (files.size_in_bytes(self.spark, folder) for folder in folders)
-        if sum(change_bytes) >= base_bytes:
+        base, *changes = contents.folders
+        if sum(files.size_in_bytes(self.spark, folder) for folder in changes) >= files.size_in_bytes(self.spark, base):
             self.compact()
         else:
-            changes = self.stage(self._merged(schema, folders[1:]))
-            self._point_at(schema, [folders[0], changes.folder.path])
-            self._published.append(changes)
+            merged = self.stage(self._merged(Contents(contents.schema, changes))).folder
+            self._point_at(replace(contents, folders=[base, merged.path]), merged)
 
     def compact(self) -> None:
         """Rewrite the table as one folder with the same rows."""
-        self.replace(self.read())
+        base = files.OwnFolder(self.spark, self.path, "rows")
+        buckets = Buckets(self._bucket_by, shuffle_partitions(self.spark)) if self._bucket_by else None
+        if buckets:
+            buckets.write(self.read(), files.absolute(self.spark, base.path))
+        else:
+            self.read().write.parquet(base.path)
+        self._point_at(replace(self._contents(), folders=[base.path], buckets=buckets), base)
 
-    def _merged(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if len(folders) < 2:
-            return self._scan(schema, folders)
-        return self._merge([self._scan(schema, [folder]) for folder in folders])
+    def _merged(self, contents: Contents) -> DataFrame:
+        base = self._scan(contents.schema, contents.folders[:1], contents.buckets)
+        changes = [self._scan(contents.schema, [folder]) for folder in contents.folders[1:]]
+        return self._merge([base, *changes]) if changes else base
 
 
 class KeyedTable(MergedTable):
     """A table in which the latest upsert of a key replaces all earlier rows of that key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, self._latest_per_key)
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, key: str, bucketed: bool = True):
+        """Turn `bucketed` off where one key may hold a large share of the rows."""
+        super().__init__(spark, path, self._latest_per_key, key if bucketed else None)
+        self._key = key
 
     def read(self) -> DataFrame:
         return super().read().where("_cleared IS NULL").drop("_cleared")
@@ -180,19 +201,19 @@ class KeyedTable(MergedTable):
 
     def clearing(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Rows for an upsert in which the `keys` lose their earlier rows even if they get no new ones."""
-        return rows.unionByName(keys.selectExpr(self.key, "true AS _cleared"), allowMissingColumns=True)
+        return rows.unionByName(keys.selectExpr(self._key, "true AS _cleared"), allowMissingColumns=True)
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        fields = [field for field in schema if field.name != "_cleared"]
-        return super()._scan(StructType([*fields, StructField("_cleared", BooleanType())]), folders)
+    def _scan(self, schema: StructType, folders: list[str], buckets: Buckets | None = None) -> DataFrame:
+        columns = [column for column in schema if column.name != "_cleared"]
+        return super()._scan(StructType([*columns, StructField("_cleared", BooleanType())]), folders, buckets)
 
     def _latest_per_key(self, parts: list[DataFrame]) -> DataFrame:
         oldest, *newer = parts
-        changes = union_all([part.withColumn("_part", F.lit(number)) for number, part in enumerate(newer)])
-        latest = changes.groupBy(self.key).agg(F.expr("max(_part) AS _part"))
+        changes = union_all([part.selectExpr("*", f"{number} AS _part") for number, part in enumerate(newer)])
+        latest = changes.groupBy(self._key).agg(F.expr("max(_part) AS _part"))
         if len(newer) > 1:
-            changes = changes.join(latest, [self.key, "_part"], "left_semi")
-        untouched = oldest.join(latest, self.key, "left_anti")
+            changes = changes.join(latest, [self._key, "_part"], "left_semi")
+        untouched = oldest.join(latest, self._key, "left_anti")
         return untouched.unionByName(changes.drop("_part")).select(*oldest.columns)
 
 

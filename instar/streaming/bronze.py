@@ -22,7 +22,7 @@ class WinnersTable(MergedTable):
     """Per entity_id, the row that comes last in `precedence` and a `counter` of all rows ever offered."""
 
     def __init__(self, spark: SparkSession, path: str, precedence: tuple[str, ...], counter: str):
-        super().__init__(spark, path, self._merge_parts)
+        super().__init__(spark, path, self._merge_parts, bucket_by="entity_id")
         self._precedence = precedence
         self._counter = counter
 

@@ -1,28 +1,53 @@
 """The health of a running crawl, hour by hour."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from instar.operators.crawl import hourly_health
-from instar.sinks.tables import KeyedTable
+from instar.operators.crawl import RESPONSE_KEY, hourly_counts, with_alert
+from instar.operators.frames import union_all
+from instar.sinks.tables import MergedTable
 from instar.streaming.job import StreamJob
 
+_COUNTS = ("responses", "retries", "transient_errors", "final_errors")
+
 
 class HealthStream(StreamJob):
-    """Spark's state removes repeated responses and holds the counts; each increment upserts its hours."""
+    """Spark's state remembers which responses have been seen; each increment adds the new ones to their hours."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.hours = KeyedTable(spark, f"{location}/fetch_health", "hour_start")
-        self.hours.create_if_absent(
-            "hour_start timestamp, responses bigint, retries bigint, transient_errors bigint, "
-            "final_errors bigint, alert boolean"
-        )
+        self.hours = MergedTable(spark, f"{location}/fetch_health", _summed_hours)
+        counts = ", ".join(f"{count} bigint" for count in _COUNTS)
+        self.hours.create_if_absent(f"hour_start timestamp, {counts}, alert boolean")
 
     def watch(self, responses: DataFrame, every: str | None = None) -> None:
         """Follow a stream of detail responses. There is no watermark: no row is dropped for being late."""
-        self.consume(hourly_health(responses), every)
+        self.consume(_first_sightings(responses), every)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        self.hours.upsert(rows)
+        # Even a replayed increment has to be computed, or Spark's state would not advance.
+        counted = self.hours.stage(with_alert(hourly_counts(rows)))
+        if self.hours.has_applied(increment):
+            counted.discard()
+        else:
+            self.hours.add(counted, increment)
+
+
+def _first_sightings(responses: DataFrame) -> DataFrame:
+    """Each response once, in the micro-batch in which it first arrives.
+
+    `dropDuplicates` would send all the copies of a response to one task; an aggregation reduces them before the
+    shuffle. The current time is that of the micro-batch, and stays the same when it is replayed.
+    """
+    return (
+        responses.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*RESPONSE_KEY, "status", "fetched_at")
+        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .where("is_new")
+    )
+
+
+def _summed_hours(parts: list[DataFrame]) -> DataFrame:
+    return with_alert(union_all(parts).groupBy("hour_start").agg(*[F.sum(count).alias(count) for count in _COUNTS]))

@@ -102,6 +102,17 @@ def test_chains_of_a_dense_graph_are_solved_without_listing_them(spark):
     assert bag(chains.longest_chains(advancing).select("path")) == bag([((r, *first_entries),) for r in layers[0]])
 
 
+def test_chains_through_more_ranks_than_one_plan_holds(spark):
+    dice = random.Random(11)
+    rank_of = {node: node % (chains.RANKS_PER_PLAN + 3) for node in range(90)}
+    edges = numbered((dice.randrange(90), dice.randrange(90)) for _ in range(500))
+    successors = successors_of([edge for edge in edges if rank_of[edge[2]] > rank_of[edge[0]]])
+    roots = successors.keys() - {target for targets in successors.values() for target in targets}
+    ranks = frame(spark, RANKS, [(node, rank) for node, rank in rank_of.items() if rank])
+    actual = chains.longest_chains(chains.advancing_edges(frame(spark, "edges", edges), ranks)).select("path")
+    assert bag(actual) == bag([(max(simple_paths((root,), successors, 99), key=len),) for root in roots])
+
+
 def test_a_ring_within_one_stage_is_no_chain(spark):
     edges = frame(spark, "edges", numbered((node, (node + 1) % 142) for node in range(142)))
     ranks = frame(spark, RANKS, [(node, 3) for node in range(142)])

@@ -81,6 +81,17 @@ def test_lists_are_read_like_a_strict_python_reader(spark):
         assert elements == (tuple(load(text)) if isinstance(load(text), list) else None), text
 
 
+def test_plain_lists_are_read_like_any_other(spark):
+    dice = random.Random(3)
+    lists = [dice.choices(["a", "", "], [", ",", "é", "🌱", " "], k=dice.randint(0, 3)) for _ in range(300)]
+    whole = [json.dumps(texts, ensure_ascii=False) for texts in [*lists, ["long"] * 50_000]]
+    # The near misses are made up for the test.
+    texts = [*whole, *[damaged(dice, text) for text in whole], '["a"]\n', '["a\tb"]', '["a",]', '["a""b"]']
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    for text, elements in tuples(rows.select("text", parse_list("text"))):
+        assert elements == (tuple(load(text)) if isinstance(load(text), list) else None), text
+
+
 def test_coercing_twice_gives_the_same_lists(spark):
     coerced = coerce_lists(frame(spark, "levels string", [('["a", null]',), ("{a}",), (None,)]), ["levels"])
     assert tuples(coerced) == [(("a", None), 0), (None, 1), (None, 0)]

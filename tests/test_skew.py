@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from instar.operators.ordering import number_rows, slice_in_order
-from instar.operators.skew import hot_keys, join_lookup
+from instar.operators.skew import hot_keys, join_lookup, salted_join
 from instar.queries import explore, explore_sql, gold, gold_sql, graph, graph_sql
 from instar.runtime.parallel import map_concurrently
 from instar.sources.tables import read_table
@@ -33,6 +33,14 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     assert bag(join_lookup(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, ["key"], how))
 
 
+def test_a_salted_full_join_keeps_each_unmatched_lookup_row_once(spark, skewed):
+    lookup = spark.range(5, 1200).selectExpr("id AS key", "-id AS value")
+    hot = hot_keys(skewed, ["key"])
+    too_few_for_every_salt = skewed.where("id < 6")
+    for rows in (skewed, too_few_for_every_salt):
+        assert bag(salted_join(rows, lookup, ["key"], "full", hot)) == bag(rows.join(lookup, ["key"], "full"))
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(1000).toDF("key")
     assert largest_share(skewed.join(lookup, "key", "left"), F.spark_partition_id()) > 1 / 3

@@ -124,6 +124,18 @@ def test_upserts_match_a_dictionary_through_compactions(spark, tmp_path, base_si
     assert bag(table.read()) == bag([(key, value) for key in expected for value in expected[key]])
 
 
+def test_a_compacted_base_is_not_shuffled_to_meet_its_changes(spark, tmp_path, large_data_plans):
+    table = KeyedTable(spark, str(tmp_path / "it's here"), "key")
+    table.upsert(spark.range(1000).selectExpr("id AS key", "'old' AS payload"))
+    table.compact()
+    table.upsert(spark.range(990, 1010).selectExpr("id AS key", "'new' AS payload"))
+    merged = KeyedTable(spark, table.path, "key").read()
+    assert bag(merged) == bag([(key, "old" if key < 990 else "new") for key in range(1010)])
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 class TestBronze:
     BATCH = [(2, "c", at(-5), 1), (3, "d", at(0), 1), (3, "older batch", at(9), 0)]
     MERGED = bag([(1, "a", at(0)), (2, "c", at(-5)), (3, "d", at(0))])
