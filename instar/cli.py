@@ -10,13 +10,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instar.operators import browse
 from instar.plans.export import run_export
-from instar.plans.gold import run_gold
+from instar.plans.gold import GOLD_TABLES, run_gold
 from instar.plans.ingest import run_ingest
 from instar.plans.refresh import run_daily, run_setup, run_transform
-from instar.plans.silver import run_silver
+from instar.plans.silver import SILVER_TABLES, run_silver
 from instar.plans.tasks import GateFailure
 from instar.runtime.session import build_session
+from instar.sinks.bronze import Bronze
+from instar.sinks.layers import Layer
 from instar.sinks.serving import ServingStore, open_store
 from instar.sinks.tables import unused_folders
 from instar.sources.crawler import crawl
@@ -47,7 +50,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load recorded crawl runs into bronze and give each a verdict."""
-    report = run_ingest(spark, args.source, f"{args.lake}/bronze", args.first_run)
+    report = run_ingest(spark, args.source, f"{args.lake}/bronze", _first_run(spark, args))
     return report.runs > 0 and report.failed_runs == 0
 
 
@@ -75,8 +78,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run ingest, transform and export, or resume them."""
-    store, level_ranks = _store(spark, args), _level_ranks(spark, args)
-    run = run_daily(spark, args.source, args.lake, store, level_ranks, args.run_name, args.first_run, args.stop_before)
+    store, level_ranks, first_run = _store(spark, args), _level_ranks(spark, args), _first_run(spark, args)
+    run = run_daily(spark, args.source, args.lake, store, level_ranks, args.run_name, first_run, args.stop_before)
     return run.succeeded
 
 
@@ -101,14 +104,47 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rewrite bronze in buckets of its key, so that later upserts never shuffle it."""
+    Bronze(spark, f"{args.lake}/bronze").entities.compact()
+    return True
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show one page of the gold summaries that pass the given filters."""
+    summary = Layer(spark, f"{args.lake}/gold").read("summary")
+    matches = browse.search(summary, args.level, args.type, args.attribute, args.term, args.flag)
+    _deliver(browse.page(matches, args.limit, args.offset), args)
+    log.info("%d matches in all", matches.count())
+    return True
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show one entity's gold summary; fail if there is no such entity."""
+    found = browse.lookup(Layer(spark, f"{args.lake}/gold").read("summary"), args.entity_id)
+    _deliver(found, args)
+    return not found.isEmpty()
+
+
+def _neighbors(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show one entity's successors and predecessors."""
+    _deliver(browse.neighbors_of(Layer(spark, f"{args.lake}/gold").read("neighbors"), args.entity_id), args)
+    return True
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run Spark SQL on the lake, whose tables have names such as silver_fact_edges and gold_summary."""
+    Bronze(spark, f"{args.lake}/bronze").register_views("bronze")
+    Layer(spark, f"{args.lake}/silver").register_views("silver", SILVER_TABLES)
+    Layer(spark, f"{args.lake}/gold").register_views("gold", GOLD_TABLES)
+    _deliver(spark.sql(args.statement), args)
+    return True
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run one of instar.queries on a folder of input tables."""
     module, function = args.name.split(".")
-    result = getattr(importlib.import_module(f"instar.queries.{module}"), function)(spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(getattr(importlib.import_module(f"instar.queries.{module}"), function)(spark, args.source), args)
     return True
 
 
@@ -122,6 +158,8 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> bool:
 _OPTIONS = {
     "job": {"choices": ["bronze", "silver", "distributions", "health"]},
     "name": {"help": "module and function, such as graph.top_chains"},
+    "entity_id": {"type": int},
+    "statement": {"help": "a Spark SQL query"},
     "folder": {"help": "a lake, a serving folder or a stream job's location"},
     "--lake": {"required": True, "help": "folder that holds the bronze, silver and gold layers"},
     "--source": {"required": True, "help": "folder that holds the input tables"},
@@ -134,30 +172,57 @@ _OPTIONS = {
     "--workers": {"type": int, "default": CrawlPolicy.workers, "help": "tasks that make calls"},
     "--existing-bronze": {"help": "Parquet files with one raw document per id to start from"},
     "--first-run": {"type": int, "help": "ignore the crawl runs with a lower run_id"},
+    "--new-runs": {"action": "store_true", "help": "ignore the crawl runs up to the last one that was ingested"},
     "--strict": {"action": "store_true", "help": "also refuse documents with a mistyped value"},
     "--level-ranks": {"help": "Parquet table of level_name and stage_rank; by default the built-in order"},
     "--run-name": {"default": f"{datetime.now(UTC):%F}", "help": "the run to start or resume; by default today's"},
     "--stop-before": {"help": "hold the run at this task"},
     "--every": {"help": 'keep running at an interval such as "1 minute"'},
+    "--level": {"help": "a level that the entity must have"},
+    "--type": {"help": "a type that the entity must have"},
+    "--attribute": {"help": "an attribute that the entity must have"},
+    "--term": {"help": "part of the name in any case, with _ for any one character"},
+    "--flag": {"action": argparse.BooleanOptionalAction, "help": "only variant forms, or only the others"},
+    "--limit": {"type": int, "default": browse.DEFAULT_PAGE_SIZE, "help": "entities on the page"},
+    "--offset": {"type": int, "default": 0, "help": "matches to skip"},
     "--output": {"help": "new Parquet folder for the result; by default its first rows are shown"},
 }
 
 _COMMANDS = {
     "setup": (_setup, "--lake --existing-bronze"),
     "crawl": (_crawl, "--url --source --interval --workers"),
-    "ingest": (_ingest, "--source --lake --first-run"),
+    "ingest": (_ingest, "--source --lake --first-run --new-runs"),
     "silver": (_silver, "--lake --strict"),
     "gold": (_gold, "--lake --level-ranks"),
     "transform": (_transform, "--lake --level-ranks --run-name --stop-before"),
     "export": (_export, "--lake --store --store-properties"),
-    "daily": (_daily, "--source --lake --store --store-properties --level-ranks --run-name --first-run --stop-before"),
+    "daily": (
+        _daily,
+        "--source --lake --store --store-properties --level-ranks --run-name --first-run --new-runs --stop-before",
+    ),
     "load-files": (_load_files, "--landing --location"),
     "stream": (_stream, "job --source --location --existing-bronze --every"),
+    "compact": (_compact, "--lake"),
+    "search": (_search, "--lake --level --type --attribute --term --flag --limit --offset --output"),
+    "lookup": (_lookup, "entity_id --lake --output"),
+    "neighbors": (_neighbors, "entity_id --lake --output"),
+    "sql": (_sql, "statement --lake --output"),
     "query": (_query, "name --source --output"),
     "unused-folders": (_unused_folders, "folder"),
 }
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(browse.MAX_PAGE_SIZE, truncate=60)
+
+
+def _first_run(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    return Bronze(spark, f"{args.lake}/bronze").first_new_run() if args.new_runs else args.first_run
+
+
 def _level_ranks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.level_ranks) if args.level_ranks else default_level_ranks(spark)
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from instar.functions.evaluation import once
 from instar.functions.http import MAX_RETRIES, exceeds_tolerance, is_success, is_transient
-from instar.functions.json import is_object, parse_object
-from instar.operators.normalize import read_document
+from instar.functions.json import parse_object
 from instar.operators.skew import join_lookup
-from instar.schemas import LISTING_PAGE, REQUIRED_KEYS, narrowed
+from instar.schemas import LISTING_PAGE, REQUIRED_KEYS, REQUIRED_OUTLINE, narrowed
 
 RESPONSE_KEY = ["run_id", "entity_id", "attempt"]
 
@@ -66,19 +65,27 @@ def listed_entities(listing_pages: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def _missing_keys(body: Column) -> Column:
-    required = F.lit(sorted(REQUIRED_KEYS))
-    return F.coalesce(F.array_except(required, F.json_object_keys(body)), required)
+def _with_missing_keys(responses: DataFrame) -> DataFrame:
+    """Add the body's outline as `document`, null unless it is a JSON object, and the required keys that it lacks.
+
+    An outline cannot tell an absent key from a null one, so the few bodies that have either get a second look.
+    """
+    required = f"array{tuple(sorted(REQUIRED_KEYS))}"
+    all_filled = " AND ".join(f"document.{key} IS NOT NULL" for key in REQUIRED_KEYS)
+    return responses.withColumn("document", once(parse_object("body", REQUIRED_OUTLINE))).selectExpr(
+        "*",
+        f"""CASE WHEN document IS NULL THEN {required}
+                 WHEN {all_filled} THEN array()
+                 ELSE array_except({required}, json_object_keys(body)) END AS missing_keys""",
+    )
 
 
 def incomplete_responses(detail_responses: DataFrame) -> DataFrame:
     """Successful responses that are no JSON object or lack required keys, with the keys they lack."""
     return (
-        detail_responses.where(is_success("status"))
-        .withColumn("is_object", once(is_object("body")))
-        .withColumn("missing_keys", once(_missing_keys(F.expr("IF(is_object, body, NULL)"))))
+        _with_missing_keys(detail_responses.where(is_success("status")))
         .where("size(missing_keys) > 0")
-        .select(*RESPONSE_KEY, "is_object", "missing_keys")
+        .selectExpr(*RESPONSE_KEY, "document IS NOT NULL AS is_object", "missing_keys")
         .distinct()
     )
 
@@ -89,17 +96,17 @@ def fetch_outcomes(detail_responses: DataFrame, max_retries: int = MAX_RETRIES)
     Bodies are validated where they are read, so only outcomes are shuffled.
     """
     decides = F.col("attempt").between(1, max_retries + 1) & ~is_transient("status")
-    outcome = (
-        F.when(~is_success("status"), "http_error")
-        .when(F.expr("document IS NULL"), "not_json")
-        .when(F.size(_missing_keys(F.col("body"))) > 0, "missing_keys")
-        .when(F.expr("document.id IS NULL"), "bad_id")
-        .otherwise("ok")
-    )
-    answer = F.when(decides, F.struct("attempt", "status", outcome.alias("outcome"), "document.id"))
+    outcome = """
+        CASE WHEN NOT succeeded THEN 'http_error'
+             WHEN document IS NULL THEN 'not_json'
+             WHEN size(missing_keys) > 0 THEN 'missing_keys'
+             WHEN document.id IS NULL THEN 'bad_id'
+             ELSE 'ok' END"""
+    answer = F.expr(f"IF(decides, struct(attempt, status, {outcome} AS outcome, document.id), NULL)")
     return (
-        detail_responses.withColumn("document", read_document("body"))
-        .select("run_id", "entity_id", once(answer).alias("answer"))
+        _with_missing_keys(detail_responses)
+        .withColumns({"decides": decides, "succeeded": is_success("status")})
+        .withColumn("answer", once(answer))
         .groupBy("run_id", "entity_id")
         .agg(F.expr("min(answer) AS answer"))
         .selectExpr(

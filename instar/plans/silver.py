@@ -34,7 +34,11 @@ def run_silver(spark: SparkSession, bronze_location: str, silver_location: str,
 
     The gate refuses texts that are not usable documents and, if `strict`, documents with a mistyped value.
     """
-    bronze = Bronze(spark, bronze_location).entities.read()
+    build_silver(spark, Bronze(spark, bronze_location).entities.read(), silver_location, strict)
+
+
+def build_silver(spark: SparkSession, bronze: DataFrame, silver_location: str, strict: bool = False) -> None:
+    """`run_silver` for any rows with a `raw_json`, such as those that the file loader or the bronze stream keep."""
     parsed = normalize.parse_all(bronze, normalize.ALL_PARTS if strict else _PARTS)
     refused = "entity_id IS NULL OR mistyped" if strict else "entity_id IS NULL"
     with save(parsed, refused=f"count_if({refused})") as documents:

@@ -52,6 +52,9 @@ DOCUMENT = _object(
     next=_LINKS,
 )
 
+# Just enough of a document to see that its required keys are filled.
+REQUIRED_OUTLINE = _object(id=_INTEGER, name=_TEXT, levels=_list(), types=_list(), attributes=_list(), fields=_list())
+
 # One page of the source's listing.
 LISTING_PAGE = _object(
     content=_list(id=_INTEGER, name=_TEXT, href=_TEXT),

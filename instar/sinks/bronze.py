@@ -12,6 +12,8 @@ log = logging.getLogger(__name__)
 
 
 class Bronze:
+    """The raw documents, their staging table, and the record of how each crawl run and each failed fetch went."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.entities = KeyedTable(spark, f"{location}/raw_entities", "entity_id")
         self.staging = Table(spark, f"{location}/staged_entities")
@@ -23,6 +25,18 @@ class Bronze:
         self.entities.create_if_absent(TABLES["raw_entities"], existing_files)
         self.staging.create_if_absent(TABLES["staged_entities"])
 
+    def register_views(self, prefix: str) -> None:
+        """Make the tables that exist available to `spark.sql` as `<prefix>_<name>`, as they stand now."""
+        for table in (self.entities, self.fetch_failures, self.run_verdicts):
+            if table.exists():
+                table.read().createOrReplaceTempView(f"{prefix}_{table.path.rpartition('/')[2]}")
+
+    def first_new_run(self) -> int | None:
+        """The lowest run_id above those of all the crawl runs that were ingested; None if none were."""
+        if not self.run_verdicts.exists():
+            return None
+        return self.run_verdicts.read().selectExpr("max(run_id) + 1").first()[0]
+
     def upsert(self, rows: DataFrame) -> int:
         """Merge batches by key and return their number of rows. Nothing is ever deleted.
 

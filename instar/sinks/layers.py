@@ -46,6 +46,7 @@ class Layer:
         self.swap_in(self.stage(contents))
 
     def register_views(self, prefix: str, names: Iterable[str]) -> None:
-        """Make tables available to `spark.sql` as `<prefix>_<name>`, as they stand now."""
+        """Make those of the tables that exist available to `spark.sql` as `<prefix>_<name>`, as they stand now."""
         for name in names:
-            self.read(name).createOrReplaceTempView(f"{prefix}_{name}")
+            if self.table(name).exists():
+                self.read(name).createOrReplaceTempView(f"{prefix}_{name}")

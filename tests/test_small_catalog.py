@@ -1,7 +1,10 @@
 """Ten entities whose results were worked out by hand, taken from raw documents through to gold."""
 
+import shlex
+
 import pytest
 
+from instar.cli import main
 from instar.operators import browse, chains, trees
 from instar.operators.facets import resolve_labels
 from instar.operators.stages import chain_ranks, with_chain_rank, with_display_stage
@@ -150,3 +153,20 @@ def test_lookup_reaches_the_files_and_may_find_nothing(gold, capsys):
 def test_sizes_out_of_range_are_refused(gold, ask):
     with pytest.raises(ValueError):
         ask(gold.read("summary"))
+
+
+@pytest.mark.parametrize(
+    ("command", "status", "first_column"),
+    [
+        ("search --level Child --no-flag", 0, [4, 7]),
+        ("search --term A_E --offset 1 --limit 1", 0, [8]),
+        ("lookup 3", 0, [3]),
+        ("lookup 999999", 1, []),
+        ("neighbors 4", 0, [4] * 4),
+        ("sql 'SELECT count(*) FROM bronze_raw_entities JOIN silver_dim_entity USING (entity_id)'", 0, [10]),
+        ("sql 'SELECT max(depth) FROM gold_chains'", 0, [5]),
+    ],
+)
+def test_the_lake_can_be_read_from_the_command_line(spark, lake, tmp_path, command, status, first_column):
+    assert main([*shlex.split(command), "--lake", lake, "--output", f"{tmp_path}/out"]) == status
+    assert ids(spark.read.parquet(f"{tmp_path}/out")) == first_column
