@@ -171,7 +171,8 @@ class ListRequests:
             .agg(F.collect_list(F.struct(*columns)).alias("page"))
         )
         asked = self.requests.where("valid")
-        return salted_join(asked, pages, _PAGE, "inner", hot_keys(asked, _PAGE)).selectExpr("request_id", "inline(page)")
+        answered = salted_join(asked, pages, _PAGE, "inner", hot_keys(asked, _PAGE))
+        return answered.selectExpr("request_id", "inline(page)")
 
 
 def detail_answers(requests: DataFrame, entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def test_five_percent_of_failures_pass_and_a_failed_run_keeps_its_writes(spark,
 def test_ingest_can_leave_out_the_runs_that_it_has_seen(spark, tmp_path):
     first = write_tables(tmp_path / "first", **crawl_tables({1: {1: document(1)}}))
     both = write_tables(tmp_path / "both", **crawl_tables({1: {1: document(1, "Child")}, 2: {2: document(2)}}))
-    statuses = [main(f"ingest --new-runs --source {source} --lake {tmp_path}".split()) for source in (first, both, both)]
-    assert statuses == [0, 0, 1]
+    for source, status in ((first, 0), (both, 0), (both, 1)):
+        assert main(f"ingest --new-runs --source {source} --lake {tmp_path}".split()) == status
     stored = Bronze(spark, f"{tmp_path}/bronze").entities.read()
     assert bag(stored.select("raw_json")) == bag([(document(1),), (document(2),)])
 
