@@ -13,7 +13,7 @@ from instar.operators.propagation import best_routes, broad_layers, nearest_targ
 from instar.operators.skew import join_lookup
 from instar.operators.stages import with_chain_rank
 from instar.runtime.parallel import map_concurrently
-from instar.runtime.scratch import materialize, read_saved, save
+from instar.runtime.scratch import materialize, read_saved, save, scratch_scope
 
 # Families are contracted by Spark until no more than this share of their links is left.
 LEFTOVER_SHARE = 0.02
@@ -25,21 +25,12 @@ def families(entities: DataFrame, edges: DataFrame, max_part_links: int = MAX_PA
     In each pass every id joins a neighbor picked by hash, and the graph is contracted to the links between the
     resulting groups. It shrinks by a constant factor per pass, however long its lines are, until only leftovers remain.
     """
-    links = save(known_edges(_links(edges), entities))
-    leftover_links = min(max_part_links / 2, links.row_count * LEFTOVER_SHARE)
-    merges = []
-    while links.row_count > leftover_links:
-        merges.append(_pick_leaders(links.rows, seed=len(merges)))
-        undirected = _contracted(links.rows, merges[-1]).selectExpr(
-            "least(src_id, dst_id) AS src_id", "greatest(src_id, dst_id) AS dst_id"
-        )
-        with links:
-            links = save(undirected.distinct())
-    both_ways = links.rows.unionByName(_reversed(links.rows)).selectExpr("0 AS part", "*")
-    leaders = materialize(strong_groups(both_ways, 2 * links.row_count))
-    for earlier in [*reversed(merges), entities.selectExpr("entity_id", "entity_id AS leader")]:
-        leaders = _follow(earlier, leaders)
-    return _named_groups(leaders).toDF("entity_id", "family_id", "family_size")
+    with scratch_scope(edges.sparkSession) as outside:
+        *merges, leaders = _merge_passes(known_edges(_links(edges), entities), max_part_links)
+        for earlier in [*reversed(merges), entities.selectExpr("entity_id", "entity_id AS leader")]:
+            leaders = _follow(earlier, leaders)
+        members = save(leaders, outside).rows
+    return _named_groups(members).toDF("entity_id", "family_id", "family_size")
 
 
 def cycle_groups(edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> DataFrame:
@@ -48,10 +39,12 @@ def cycle_groups(edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> Data
     A dense graph has one huge group. Two breadth-first searches from the busiest id find most of it, and that core is
     contracted to a single id before the rest of the graph is split up.
     """
-    links = materialize(_links(edges))
-    core = _busiest_core(links)
-    groups = _split_into_groups(_contracted(links, core).distinct(), max_part_links)
-    return _named_groups(_follow(core, groups).unionByName(groups).distinct()).where("group_size > 1")
+    with scratch_scope(edges.sparkSession) as outside:
+        links = materialize(_links(edges))
+        core = _busiest_core(links)
+        groups = _split_into_groups(_contracted(links, core).distinct(), max_part_links)
+        members = save(_follow(core, groups).unionByName(groups).distinct(), outside).rows
+    return _named_groups(members).where("group_size > 1")
 
 
 def routes_to_rank(entities: DataFrame, edges: DataFrame, ranks: DataFrame, rank: int | None) -> DataFrame:
@@ -60,7 +53,8 @@ def routes_to_rank(entities: DataFrame, edges: DataFrame, ranks: DataFrame, rank
     targets = with_chain_rank(ids, ranks).where(F.col("stage_rank") == F.lit(rank))
     # Routes start at entities and pass only to the sources of links, so an unknown target is never on one.
     links = join_lookup(_links(edges), ids.toDF("src_id"), ["src_id"], "left_semi")
-    routes = nearest_targets(materialize(links), targets)
+    with save(links) as stored:
+        routes = nearest_targets(stored.rows, targets)
     return ids.join(routes, "entity_id", "left").selectExpr("entity_id", "int(hops) AS hops", "target_id")
 
 
@@ -97,11 +91,26 @@ def _follow(members: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _named_groups(members: DataFrame) -> DataFrame:
     """Each member's group_id and group_size. One group may hold most ids."""
-    members = materialize(members)
     groups = members.groupBy("leader").agg(F.expr("min(entity_id) AS group_id"), F.expr("count(1) AS group_size"))
     return join_lookup(members, groups, ["leader"]).select("entity_id", "group_id", "group_size")
 
 
+def _merge_passes(all_links: DataFrame, max_part_links: int) -> list[DataFrame]:
+    """The groups formed in each pass, whose members are the leaders of the pass before."""
+    links = save(all_links)
+    leftover_links = min(max_part_links / 2, links.row_count * LEFTOVER_SHARE)
+    merges = []
+    while links.row_count > leftover_links:
+        merges.append(_pick_leaders(links.rows, seed=len(merges)))
+        undirected = _contracted(links.rows, merges[-1]).selectExpr(
+            "least(src_id, dst_id) AS src_id", "greatest(src_id, dst_id) AS dst_id"
+        )
+        with links:
+            links = save(undirected.distinct())
+    both_ways = links.rows.unionByName(_reversed(links.rows)).selectExpr("0 AS part", "*")
+    return [*merges, materialize(strong_groups(both_ways, 2 * links.row_count))]
+
+
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Send each id to the lowest hash among itself and its neighbors, and on from there three times more."""
     nearest = f"min_by(related_id, xxhash64({seed}, related_id))"
@@ -139,9 +148,9 @@ def _split_into_groups(links: DataFrame, max_part_links: int) -> DataFrame:
         inner = save(known_edges(links, _passable_ids(links)))
         if inner.row_count <= max_part_links:
             return materialize(union_all([*found, strong_groups(inner.rows, inner.row_count)]))
-        sized = join_lookup(inner.rows, inner.rows.groupBy("part").count(), ["part"])
-        found.append(strong_groups(sized.where(f"count <= {max_part_links}"), inner.row_count))
-        large = materialize(sized.where(f"count > {max_part_links}").select("src_id", "dst_id"))
+        counted = join_lookup(inner.rows, inner.rows.groupBy("part").count(), ["part"])
+        found.append(strong_groups(counted.where(f"count <= {max_part_links}"), inner.row_count))
+        large = materialize(counted.where(f"count > {max_part_links}").select("src_id", "dst_id"))
         learned = _lowest_both_ways(large, seed=len(found))
         closed = learned.where("ahead = behind").selectExpr("entity_id", "ahead AS leader")
         found.append(_named_groups(closed).selectExpr("entity_id", "group_id AS leader"))

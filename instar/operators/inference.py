@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from instar.operators.marts import edge_ends
 from instar.operators.skew import join_lookup
 from instar.operators.stages import with_chain_rank
-from instar.runtime.scratch import materialize
+from instar.runtime.scratch import materialize, save, scratch_scope
 from instar.schemas import FACETS
 
 # Entities whose id is a multiple of this are held out to measure the model.
@@ -80,7 +80,8 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 def predict_and_report(roles: DataFrame, entity_facets: DataFrame, edges: DataFrame) -> DataFrame:
     """`predict_ranks`, with its held-out accuracy written to the log."""
-    predictions = materialize(predict_ranks(roles, entity_facets, edges))
+    with scratch_scope(roles.sparkSession) as outside:
+        predictions = save(predict_ranks(roles, entity_facets, edges), outside).rows
     log.info("level inference: %s", held_out_accuracy(predictions).first().asDict())
     return predictions
 

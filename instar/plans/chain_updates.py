@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import chains, normalize
 from instar.operators.facets import resolve_labels
+from instar.operators.skew import sized
 from instar.operators.stages import chain_ranks
 from instar.operators.versions import PRECEDENCE, latest_versions
+from instar.runtime.scratch import scratch_scope
 from instar.sinks.tables import KeyedTable, Table
 
 
@@ -22,17 +24,23 @@ class ChainStore:
 
     def update(self, batches: DataFrame, level_ranks: DataFrame) -> DataFrame:
         """Apply batches that are newer than all before; return the chains added, removed or changed."""
-        parsed = normalize.parse_all(batches, ("levels", "next.id"), keep=PRECEDENCE)
-        winners = latest_versions(parsed.where("entity_id IS NOT NULL"), precedence=(*PRECEDENCE, "levels", "next"))
-        self.outlines.upsert(winners.selectExpr("entity_id", "levels", "next.id AS next_ids"))
-
-        outlines = self.outlines.read()
-        entries = normalize.facet_entries(outlines, ("level",))
-        labels = resolve_labels(entries, entries.select("facet", "facet_id", "label").distinct())
-        edges = outlines.selectExpr("entity_id AS src_id", "posexplode(next_ids) AS (edge_pos, dst_id)")
-        advancing = chains.advancing_edges(edges, chain_ranks(labels, level_ranks))
-        rebuilt = self.chains.stage(chains.longest_chains(advancing))
-
+        self.outlines.upsert(_outlines(batches))
+        with scratch_scope(self.chains.spark):
+            rebuilt = self.chains.stage(_chains(self.outlines.read(), level_ranks))
         before = self.chains.read() if self.chains.exists() else rebuilt.rows.where("false")
         self.chains.swap_in(rebuilt)
         return chains.compare_chains(before, rebuilt.rows).where("change IS NOT NULL")
+
+
+def _outlines(batches: DataFrame) -> DataFrame:
+    """The levels and successor ids of each id's winning document."""
+    parsed = normalize.parse_all(batches, ("levels", "next.id"), keep=PRECEDENCE)
+    winners = latest_versions(parsed.where("entity_id IS NOT NULL"), precedence=(*PRECEDENCE, "levels", "next"))
+    return winners.selectExpr("entity_id", "levels", "next.id AS next_ids")
+
+
+def _chains(outlines: DataFrame, level_ranks: DataFrame) -> DataFrame:
+    entries = normalize.facet_entries(outlines, ("level",))
+    labels = resolve_labels(entries, sized(entries.select("facet", "facet_id", "label").distinct()))
+    edges = outlines.selectExpr("entity_id AS src_id", "posexplode(next_ids) AS (edge_pos, dst_id)")
+    return chains.longest_chains(chains.advancing_edges(edges, chain_ranks(labels, level_ranks)))

@@ -6,7 +6,7 @@ from instar.operators import chains, facets, marts
 from instar.operators.stages import chain_ranks
 from instar.plans.reports import measure_tables
 from instar.runtime.parallel import run_concurrently
-from instar.runtime.scratch import Saved, save
+from instar.runtime.scratch import materialize, scratch_scope
 from instar.schemas import MENU_FACETS
 from instar.sinks.layers import Layer
 from instar.sources.catalog import Catalog, read_catalog
@@ -29,27 +29,25 @@ def run_gold(spark: SparkSession, silver_location: str, gold_location: str, leve
 def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_ranks: DataFrame) -> None:
     """`run_gold` for any catalog, such as the one that the silver stream keeps."""
     labels = facets.resolve_labels(catalog.entity_facets, catalog.facet_labels)
-    gold = Layer(spark, gold_location)
 
-    def stage_chains() -> dict[str, Saved]:
+    def write_chains() -> None:
         advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks))
-        staged = gold.stage({"chains": chains.longest_chains(advancing)})
-        return staged | gold.stage({"named_chains": chains.named_chains(staged["chains"].rows, catalog.entities)})
+        longest = write("chains", chains.longest_chains(advancing))
+        write("named_chains", chains.named_chains(longest, catalog.entities))
 
-    def stage_entities() -> dict[str, Saved]:
+    def write_entities() -> None:
         summary = marts.entity_summary(catalog.entities, labels, catalog.edges)
         # Sorted files let a lookup by id skip nearly all of each file.
-        staged = gold.stage({"summary": summary.sortWithinPartitions("entity_id")})
-        return staged | gold.stage({"neighbors": marts.neighbors(catalog.edges, staged["summary"].rows)})
+        stored = write("summary", summary.sortWithinPartitions("entity_id"))
+        write("neighbors", marts.neighbors(catalog.edges, stored))
 
-    def stage_distributions() -> dict[str, Saved]:
-        with save(facets.distributions(labels)) as counts:
-            return gold.stage(
-                {f"stats_by_{facet}": counts.rows.where(f"facet = '{facet}'").drop("facet") for facet in MENU_FACETS}
-            )
+    def write_distributions() -> None:
+        counts = materialize(facets.distributions(labels))
+        for facet in MENU_FACETS:
+            write(f"stats_by_{facet}", counts.where(f"facet = '{facet}'").drop("facet"))
 
-    for staged in run_concurrently(spark, stage_chains, stage_entities, stage_distributions):
-        gold.swap_in(staged)
+    with scratch_scope(spark), Layer(spark, gold_location).rebuilding() as write:
+        run_concurrently(spark, write_chains, write_entities, write_distributions)
 
 
 def gold_report(spark: SparkSession, gold_location: str) -> DataFrame:

@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instar.operators import crawl
 from instar.runtime.parallel import run_concurrently
-from instar.runtime.scratch import materialize, save
+from instar.runtime.scratch import materialize, save, scratch_scope
 from instar.sinks.bronze import Bronze
 from instar.sources.tables import read_table
 
@@ -40,8 +40,13 @@ def run_ingest(
     pages, responses = read_table(spark, source, "listing_pages"), read_table(spark, source, "detail_responses")
     if first_run is not None:
         pages, responses = (rows.where(F.col("run_id") >= first_run) for rows in (pages, responses))
-    bronze = Bronze(spark, bronze_location)
+    with scratch_scope(spark):
+        report = _ingest(pages, responses, Bronze(spark, bronze_location), through_last_passed)
+    log.log(logging.WARNING if report.failed_runs else logging.INFO, "%s", report)
+    return report
+
 
+def _ingest(pages: DataFrame, responses: DataFrame, bronze: Bronze, through_last_passed: bool) -> IngestReport:
     ends = materialize(crawl.listing_ends(crawl.page_states(pages)))
     listed = crawl.listed_entities(pages, ends)
     fetches = materialize(crawl.listed_outcomes(listed, crawl.fetch_outcomes(responses)))
@@ -57,13 +62,10 @@ def run_ingest(
 
     failures = fetches.where("outcome != 'ok'").select("run_id", "entity_id", "outcome", "attempt", "status")
     loaded, _, staged_verdicts = run_concurrently(
-        spark,
+        pages.sparkSession,
         lambda: bronze.upsert(crawl.accepted_documents(responses, fetches)),
         lambda: bronze.fetch_failures.upsert(bronze.fetch_failures.clearing(failures, verdicts)),
         lambda: bronze.run_verdicts.stage(verdicts),
     )
     bronze.run_verdicts.add(staged_verdicts)
-
-    report = IngestReport(runs=assessed.row_count, loaded_documents=loaded, **assessed.measures)
-    log.log(logging.WARNING if report.failed_runs else logging.INFO, "%s", report)
-    return report
+    return IngestReport(runs=assessed.row_count, loaded_documents=loaded, **assessed.measures)

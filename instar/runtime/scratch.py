@@ -6,6 +6,9 @@ its true size, so that later joins broadcast it only if it really is small.
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,6 +23,7 @@ _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,6 +52,19 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, _root(spark), purpose).path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Delete the block's intermediate results when it ends. Yields the folder for a result that must outlive it."""
+    outer = _scope.get() or _root(spark)
+    folder = OwnFolder(spark, outer, "scope")
+    entered = _scope.set(folder.path)
+    try:
+        yield outer
+    finally:
+        _scope.reset(entered)
+        folder.delete()
+
+
 @dataclass
 class Saved:
     """Rows written to a fresh folder, and what was measured on the way. A `with` block discards them."""
@@ -72,15 +89,13 @@ class Saved:
         self.discard()
 
 
-def save(
-    frame: DataFrame, parent: str | None = None, partition_by: tuple[str, ...] = (), **measures: str
-) -> Saved:
+def save(frame: DataFrame, parent: str | None = None, partition_by: tuple[str, ...] = (), **measures: str) -> Saved:
     """Write rows to a fresh folder in `parent`, by default in scratch space.
 
     `measures` are SQL aggregates with small results. They are computed during the write, at no extra pass.
     """
     spark = frame.sparkSession
-    folder = OwnFolder(spark, parent or _root(spark), "rows")
+    folder = OwnFolder(spark, parent or _scope.get() or _root(spark), "rows")
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"row_count": "count(1)", **measures}.items()]
     writer = frame.observe(observation, *aggregates).write.option(_SUCCESS_MARKER, False)

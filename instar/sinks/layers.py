@@ -1,6 +1,7 @@
 """The lake: one folder per layer, one table per folder within it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,18 +33,31 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def stage(self, contents: dict[str, DataFrame]) -> dict[str, Saved]:
-        """Write several tables at once, out of readers' sight."""
-        staged = map_concurrently(self.spark, lambda name: self.table(name).stage(contents[name]), contents)
-        return dict(zip(contents, staged, strict=True))
+    @contextmanager
+    def rebuilding(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Yield a function that writes a table's new rows out of readers' sight and returns them as stored.
 
-    def swap_in(self, staged: dict[str, Saved]) -> None:
+        The tables are swapped in when the block ends. If it fails, none changes and what was written is discarded.
+        """
+        staged: dict[str, Saved] = {}
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            staged[name] = self.table(name).stage(rows)
+            return staged[name].rows
+
+        try:
+            yield write
+        except BaseException:
+            for unwanted in staged.values():
+                unwanted.discard()
+            raise
         for name, rows in staged.items():
             self.table(name).swap_in(rows)
 
     def refresh(self, contents: dict[str, DataFrame]) -> None:
-        """Replace tables whole. None of them changes unless all could be written."""
-        self.swap_in(self.stage(contents))
+        """Replace tables that do not depend on each other, writing them all at once."""
+        with self.rebuilding() as write:
+            map_concurrently(self.spark, lambda name: write(name, contents[name]), contents)
 
     def register_views(self, prefix: str, names: Iterable[str]) -> None:
         """Make those of the tables that exist available to `spark.sql` as `<prefix>_<name>`, as they stand now."""

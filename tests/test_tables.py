@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from instar.runtime.files import Notes, exists
-from instar.runtime.scratch import materialize, scratch_location
+from instar.runtime.parallel import map_concurrently
+from instar.runtime.scratch import materialize, save, scratch_location, scratch_scope
 from instar.sinks import tables
 from instar.sinks.bronze import Bronze
 from instar.sinks.layers import Layer
@@ -34,6 +35,15 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
 
 
+def test_a_scope_frees_what_any_of_its_threads_saved_but_not_its_result(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark) as outside:
+        [passing] = map_concurrently(spark, save, [spark.range(2)])
+        result = save(passing.rows, outside).rows
+    assert not exists(spark, passing.folder.path)
+    assert (before.count(), result.count()) == (1, 2)
+
+
 def test_a_cluster_without_shared_storage_is_refused(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(session.conf, "get", lambda name, default=None: default)
@@ -58,6 +68,7 @@ def test_a_failed_refresh_changes_no_table(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         layer.refresh({"first": spark.range(5), "second": failing(spark)})
     assert tuples(layer.read("first")) == tuples(layer.read("second")) == [(0,)]
+    assert not list(unused_folders(spark, str(tmp_path)))
 
 
 def test_old_copies_and_abandoned_staging_are_listed(spark, tmp_path):
