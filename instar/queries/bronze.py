@@ -12,7 +12,11 @@ from instar.streaming.bronze import FileLoader
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged batches into `raw_entities` and return the stored bronze table."""
+    """Merge the staged batches into `raw_entities` and return the stored bronze table.
+
+    One row per id. A staged text replaces the stored one even if it is older; among staged ones the last batch wins,
+    then the latest time, then the greatest text. Texts are not parsed, so broken ones load too.
+    """
     bronze = Bronze(spark, scratch_location(spark, "bronze"))
     bronze.create_if_absent(table_path(data_dir, "raw_entities"))
     bronze.upsert(Inputs(spark, data_dir).staged_entities)
@@ -20,7 +24,11 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the staged batches as JSON-lines files, load those into an empty bronze table and return it."""
+    """Land the staged batches as JSON-lines files, load those into an empty bronze table and return it.
+
+    One row per id found inside the lines, with its winning line, that line's batch, the `line_count` of the id and the
+    load time. Lines without a usable id are quarantined, and no file is loaded twice.
+    """
     landing = scratch_location(spark, "landing")
     land(Inputs(spark, data_dir).staged_entities, landing)
     loader = FileLoader(spark, scratch_location(spark, "bronze"))
@@ -29,22 +37,37 @@ def bulk_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: inserts, real changes, idle re-sends and overwrites by older data."""
+    """Per batch: inserts, real changes, idle re-sends and overwrites by older data.
+
+    Each id of a batch counts once, as `inserted`, `changed` or `unchanged` against bronze just before that batch.
+    `went_back` counts those whose time moved backwards, and `bronze_rows` is the table's size afterwards.
+    """
     tables = Inputs(spark, data_dir)
     return versions.merge_history(tables.raw_entities, tables.staged_entities)
 
 
 def bronze_as_of(spark: SparkSession, data_dir: str, batch_no: int = 12) -> DataFrame:
-    """Bronze as it stood after an earlier batch, to reproduce a past run or undo a bad one."""
+    """Bronze as it stood after an earlier batch, to reproduce a past run or undo a bad one.
+
+    One row per id that existed then. `changed_since` tells whether its text differs after the last batch.
+    """
     tables = Inputs(spark, data_dir)
     return versions.as_of_batch(tables.raw_entities, tables.staged_entities, batch_no)
 
 
 def parse_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each staged batch would pass the silver job's parse gate, plain and strict."""
+    """Whether each staged batch would pass the silver job's parse gate, plain and strict.
+
+    One row per batch. An `unparsed` text is no JSON object with an integer id and fails both forms. A `mistyped` one
+    has, say, a text in place of a list, and fails only the strict form.
+    """
     return quality.parse_gate(Inputs(spark, data_dir).staged_entities)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types in each staged batch, to see when and how the source changed."""
+    """The keys and value types in each staged batch, to see when and how the source changed.
+
+    One row per batch, top-level key and JSON type, 'absent' being the type of a declared key that is missing. The
+    `finding` is 'unknown_key', 'missing_required', 'wrong_type' or 'ok'.
+    """
     return quality.schema_drift(Inputs(spark, data_dir).staged_entities)

@@ -15,39 +15,67 @@ log = logging.getLogger(__name__)
 
 
 def listing_run_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and why the listing of each run ended, and whether that aborted the run."""
+    """Where and why the listing of each run ended, and whether that aborted the run.
+
+    One row per run. `ending` is 'last' or 'empty' for a listing that was read to its end, and 'absent', 'failed' or
+    'not_json' for one that broke at `end_page`.
+    """
     return crawl.listing_ends(crawl.page_states(Inputs(spark, data_dir).listing_pages))
 
 
 def paged_listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every run's listing, read with the source's stop rules."""
+    """The entries of every run's listing, read with the source's stop rules.
+
+    One row per entry, with its run, page and place; an id that is listed twice appears twice. Reading stops at a page
+    without entries or one that calls itself the last. A run that breaks before that yields nothing and is logged.
+    """
     return crawl.listed_entities(Inputs(spark, data_dir).listing_pages, _stored_ends(spark, data_dir))
 
 
 def detail_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each fetch ended, after its retries and the validation of its document."""
+    """How each fetch ended, after its retries and the validation of its document.
+
+    One row per run and requested id. The first of six attempts that is not a transient error decides: 'ok',
+    'http_error', 'not_json', 'missing_keys' or 'bad_id', and 'exhausted' without one. `document_id` is the id inside an
+    accepted body, which need not be the one asked for.
+    """
     return crawl.fetch_outcomes(Inputs(spark, data_dir).detail_responses)
 
 
 def required_keys_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful responses that lack required keys, a sign that the source has changed."""
+    """Successful responses that lack required keys, a sign that the source has changed.
+
+    One row per distinct faulty response, at any attempt, with its `missing_keys` in alphabetical order. A key with a
+    null value is present; a body that is no JSON object lacks them all.
+    """
     return crawl.incomplete_responses(Inputs(spark, data_dir).detail_responses)
 
 
 def ingest_failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each run: aborted, empty, too many failures, or passed."""
+    """A verdict on each run: aborted, empty, too many failures, or passed.
+
+    `failed` counts the `listed` entries for which no valid document arrived. Up to 5% may fail, so that a few broken
+    documents do not hold up the day while a broken source does.
+    """
     ends = _stored_ends(spark, data_dir)
     return crawl.run_verdicts(ends, _fetches(Inputs(spark, data_dir), ends))
 
 
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted response as the row it is staged as: its own id, its text, its time and its run."""
+    """Every accepted response as the row it is staged as: its own id, its text, its time and its run.
+
+    The run becomes `batch_no`. Copies of a response stay separate rows; the upsert reduces them.
+    """
     tables = Inputs(spark, data_dir)
     return crawl.accepted_documents(tables.detail_responses, _fetches(tables, _stored_ends(spark, data_dir)))
 
 
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest job on top of `raw_entities` and return the stored bronze table."""
+    """Run the ingest job on top of `raw_entities` and return the stored bronze table.
+
+    One row per id. Valid documents of listed ids replace the stored text, the latest run winning. Runs with too many
+    failures keep their documents, aborted ones load none, and nothing is deleted.
+    """
     location = scratch_location(spark, "bronze")
     bronze = Bronze(spark, location)
     bronze.create_if_absent(table_path(data_dir, "raw_entities"))
@@ -56,7 +84,11 @@ def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows that no run lists, and listed ids that bronze lacks."""
+    """Bronze rows that no run lists, and listed ids that bronze lacks.
+
+    Upserts never delete, so this is how withdrawn entities are noticed. One row per such id, as 'not_listed' with its
+    load time or 'not_loaded' with the last run that listed it.
+    """
     return quality.listing_mismatches(paged_listing_scan(spark, data_dir), Inputs(spark, data_dir).raw_entities)
 
 

@@ -8,35 +8,58 @@ from instar.queries.inputs import Inputs
 
 
 def approx_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct entities per label, estimated cheaply for charts."""
+    """Distinct entities per label, estimated cheaply for charts.
+
+    One row per non-null label in use. `entity_estimate` has a standard error of at most 1.5%; `match_count` is exact
+    and includes repeated bridge rows.
+    """
     return estimates.label_estimates(Inputs(spark, data_dir).labels)
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the outgoing and incoming degree, to see how dense and skewed the graph is."""
+    """Quantiles of the outgoing and incoming degree, to see how dense and skewed the graph is.
+
+    One row per direction and `permille`, from the median to the exact maximum, over the ids that have an edge in that
+    direction.
+    """
     return estimates.degree_quantiles(Inputs(spark, data_dir).edges)
 
 
 def approx_hub_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few targets that attract at least a thousandth of all edges."""
+    """The few targets that attract at least a thousandth of all edges.
+
+    None of them is missed, and nothing below half that share is reported. `edge_estimate` is off by less than 0.05% of
+    all edges.
+    """
     return estimates.hub_targets(Inputs(spark, data_dir).edges)
 
 
 def approx_descendant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different later forms each id can reach."""
+    """How many different later forms each id can reach.
+
+    One row per source of an advancing edge. `direct_count` is exact; `descendant_estimate` has a standard error of
+    about 2%.
+    """
     tables = Inputs(spark, data_dir)
     return estimates.descendant_estimates(advancing_edges(tables.edges, tables.ranks))
 
 
 def infer_missing_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted rank for every entity, those without a ranked level included."""
+    """A predicted rank for every entity, those without a ranked level included.
+
+    Such entities rank 0 and would pass for chain roots. The rank is learned from the other facets and the neighbors of
+    the 'train' entities. Every fifth id is held out as 'test', and the accuracy on those is logged.
+    """
     tables = Inputs(spark, data_dir)
     roles = inference.assign_roles(tables.entities, tables.ranks)
     return inference.predict_and_report(roles, tables.entity_facets, tables.edges)
 
 
 def level_inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often those predictions are right on held-out entities, beside always guessing the same rank."""
+    """How often those predictions are right on held-out entities, beside always guessing the same rank.
+
+    One row. The guess is the commonest rank among the entities that were trained on.
+    """
     tables = Inputs(spark, data_dir)
     roles = inference.assign_roles(tables.entities, tables.ranks)
     return inference.held_out_accuracy(inference.predict_ranks(roles, tables.entity_facets, tables.edges))

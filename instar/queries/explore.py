@@ -10,27 +10,44 @@ from instar.schemas import MENU_FACETS
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of summaries for every list request."""
+    """The page of summaries for every list request.
+
+    One row per request and `position`. An entity must pass every filter that is given: level, type, attribute, flag and
+    part of the name. Pages are in id order. A limit outside 1 to 100 or a negative offset makes a request invalid, and
+    it gets no rows.
+    """
     tables = Inputs(spark, data_dir)
     labelled = facets.with_label_sets(tables.entities, tables.labels)
     return requests.ListRequests(tables.api_requests).pages(labelled, tables.edges)
 
 
 def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every list request's number of matches before paging."""
+    """Every list request's number of matches before paging.
+
+    One row per request, with its limit and offset filled in, so that a page past the end still has a total. The total
+    of an invalid request is null.
+    """
     tables = Inputs(spark, data_dir)
     return requests.ListRequests(tables.api_requests).totals(_with_menu_labels(tables))
 
 
 def explore_page_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole explore screen for every list request: its page, its total and each entity's tree."""
+    """The whole explore screen for every list request: its page, its total and each entity's tree.
+
+    One row per request and `position`, with the entity's stage, its tree's stage columns, the ids that they show and
+    the number that they leave out.
+    """
     tables = Inputs(spark, data_dir)
     asked = requests.ListRequests(tables.api_requests)
     return asked.pages_with_trees(_with_menu_labels(tables), _staged(tables, "name"), tables.edges)
 
 
 def search_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every searched term run against all names, ignoring case."""
+    """Every searched term run against all names, ignoring case.
+
+    One row per distinct term, with its number of matches and the 20 lowest matching ids. `_` stands for any one
+    character and everything else is literal.
+    """
     tables = Inputs(spark, data_dir)
     return requests.term_results(tables.api_requests, tables.entities)
 
@@ -41,62 +58,101 @@ def filter_by_flag(spark: SparkSession, data_dir: str, flag: bool = True) -> Dat
 
 
 def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary, or "not found", for every detail request."""
+    """The summary, or "not found", for every detail request.
+
+    One row per request. Where `found` is false, only the id that was asked for is filled.
+    """
     tables = Inputs(spark, data_dir)
     return requests.detail_answers(tables.api_requests, tables.entities, tables.labels, tables.edges)
 
 
 def entity_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered successors and predecessors of every entity that was asked for."""
+    """The ordered successors and predecessors of every entity that was asked for.
+
+    One row per id and `position`: successors first, each direction by name. An id is answered once however often it was
+    asked for, and its list is never cut short.
+    """
     tables = Inputs(spark, data_dir)
     with_levels = facets.with_label_sets(tables.entities, tables.labels, ("level",))
     return requests.neighbor_answers(tables.api_requests, tables.edges, with_levels)
 
 
 def paginate_catalog(spark: SparkSession, data_dir: str, page_size: int = browse.DEFAULT_PAGE_SIZE) -> DataFrame:
-    """The whole catalog as numbered pages in id order."""
+    """The whole catalog as numbered pages in id order.
+
+    One row per page, with its offset, its ids and the size of the catalog. A page holds 1 to 100 entities.
+    """
     return browse.all_pages(Inputs(spark, data_dir).entities, page_size)
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three filter menus."""
+    """The three filter menus.
+
+    One row per facet and `position`: the entry for no filter at 0, then the labels in use, the most common first.
+    """
     return facets.menu_options(Inputs(spark, data_dir).labels)
 
 
 def filter_combination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of matches for every combination of the three menus."""
+    """The number of matches for every combination of the three menus.
+
+    One row per combination that matches anything, null standing for no filter, so that a screen can show totals without
+    searching.
+    """
     return facets.combination_totals(_with_menu_labels(Inputs(spark, data_dir)))
 
 
 def display_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one stage under which each entity is shown."""
+    """The one stage under which each entity is shown.
+
+    It is the entity's lowest ranked level, where chains use the highest. Without a ranked level it is the first level,
+    or '?', and ranks 99.
+    """
     return _staged(Inputs(spark, data_dir))
 
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's caption and label lines."""
+    """Each entity's caption and label lines.
+
+    One row per entity, with its levels, types and attributes joined by commas, or a placeholder where it has none. The
+    caption is null without a name.
+    """
     return marts.display_lines(_with_menu_labels(Inputs(spark, data_dir)))
 
 
 def successor_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's full list of successor names as one text."""
+    """Each entity's full list of successor names as one text.
+
+    One row per entity with an edge to an entity. Names are sorted and repeats kept; successors without a name are
+    counted but not written.
+    """
     tables = Inputs(spark, data_dir)
     return marts.successor_lists(tables.edges, tables.entities)
 
 
 def forward_stage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's later successors, grouped into ordered stage columns."""
+    """Each entity's later successors, grouped into ordered stage columns.
+
+    One row per entity and display stage of its successors, with the column's `stage_order` and all its ids in name
+    order. Successors at the same or an earlier stage are not part of the tree.
+    """
     return trees.stage_columns(_later_successors(Inputs(spark, data_dir), "name"))
 
 
 def top_n_per_stage(spark: SparkSession, data_dir: str, slots: int = trees.SLOTS_PER_STAGE) -> DataFrame:
-    """The successors that each stage column shows."""
+    """The successors that each stage column shows.
+
+    One row per entity, stage and `slot`: the first eight successors by name, with their names and images.
+    """
     shown = trees.shown_successors(_later_successors(Inputs(spark, data_dir), "name", "image_url"), slots)
     return shown.select("entity_id", "stage", "slot", "related_id", "related_name", "related_image_url")
 
 
 def hidden_successor_count(spark: SparkSession, data_dir: str, slots: int = trees.SLOTS_PER_STAGE) -> DataFrame:
-    """How many successors each entity's tree shows, and how many it leaves out."""
+    """How many successors each entity's tree shows, and how many it leaves out.
+
+    One row per entity, summed over its stage columns, each of which shows eight at most.
+    """
     tables = Inputs(spark, data_dir)
     return trees.with_slot_counts(tables.entities.select("entity_id"), _later_successors(tables), slots)
 

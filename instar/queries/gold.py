@@ -10,46 +10,75 @@ from instar.sinks.tables import Table
 
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the gold job and measure its seven tables."""
+    """Run the gold job and measure its seven tables.
+
+    One row per table with its stored rows and a control `total`: the successors in the summary, the 'next' rows among
+    the neighbors, the entities in a distribution, or the depths of the chains.
+    """
     gold = scratch_location(spark, "gold")
     run_gold(spark, data_dir, gold, Inputs(spark, data_dir).level_ranks)
     return gold_report(spark, gold)
 
 
 def resolve_facet_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bridge row with each label that its id has."""
+    """Every bridge row with each label that its id has.
+
+    Rows of (entity_id, facet, label), repeats included. Null and unknown facet ids drop out.
+    """
     return Inputs(spark, data_dir).labels
 
 
 def facet_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four sorted label sets of every id that has a label."""
+    """The four sorted label sets of every id that has a label.
+
+    One row per id, whether or not it is a known entity. Null labels are left out of the sets.
+    """
     return facets.label_sets(Inputs(spark, data_dir).labels)
 
 
 def distinct_successor_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's number of distinct targets."""
+    """Each source's number of distinct targets.
+
+    Unknown targets count and null ones do not, so this need not equal the length of its neighbor list.
+    """
     return marts.successor_counts(Inputs(spark, data_dir).edges)
 
 
 def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity with its four label sets and its number of distinct successors."""
+    """Each entity with its four label sets and its number of distinct successors.
+
+    This is the table that search and lookups are served from. Sets are sorted, and empty rather than null; `next_count`
+    includes targets that are not entities.
+    """
     tables = Inputs(spark, data_dir)
     return marts.entity_summary(tables.entities, tables.labels, tables.edges)
 
 
 def neighbors_with_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edge seen from both ends, with the other end's name, image and levels."""
+    """Each edge seen from both ends, with the other end's name, image and levels.
+
+    An edge gives a 'next' row if its target is an entity and a 'prior' row if its source is. The 'prior' row of an edge
+    to a null target has a null entity_id, which the export refuses.
+    """
     tables = Inputs(spark, data_dir)
     return marts.neighbors(tables.edges, facets.with_label_sets(tables.entities, tables.labels, ("level",)))
 
 
 def facet_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities per level, type and attribute, largest first."""
+    """Entities per level, type and attribute, largest first.
+
+    One row per label in use, a null one too, with its `position` within the facet. An entity counts once under each of
+    its labels, so a facet's counts can add up to more than the catalog.
+    """
     return facets.by_popularity(facets.distributions(Inputs(spark, data_dir).labels))
 
 
 def stats_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities per skill name."""
+    """Entities per skill name.
+
+    One row per name in use; an entity counts once however many of its skills share the name. Unlike the other
+    dimensions, this one grows with the catalog.
+    """
     tables = Inputs(spark, data_dir)
     labels = facets.resolve_labels(
         tables.entity_facets.where("facet = 'skill'"), facets.skill_labels(tables.skills).distinct()
@@ -58,7 +87,10 @@ def stats_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_by_type(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Flagged entities per type, kept in a table that is created only if absent. `Table.drop` removes it."""
+    """Flagged entities per type, kept in a table that is created only if absent. `Table.drop` removes it.
+
+    `total` counts bridge matches, not distinct entities. Without a `location`, the table starts out absent.
+    """
     tables = Inputs(spark, data_dir)
     kept = Table(spark, location or scratch_location(spark, "flagged_by_type"))
     kept.create_as(facets.flagged_by_type(tables.entities, tables.labels))
@@ -66,25 +98,39 @@ def flagged_by_type(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 def top_level_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most common whole sets of levels."""
+    """The five most common whole sets of levels.
+
+    Shows how often entities have several levels or none; the empty set competes like any other.
+    """
     tables = Inputs(spark, data_dir)
     return facets.top_level_sets(facets.with_label_sets(tables.entities, tables.labels, ("level",)))
 
 
 def missing_facet_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many entities have no level, no type, no attribute and no field."""
+    """How many entities have no level, no type, no attribute and no field.
+
+    One row per facet, with the count and its share of all entities. 'Unknown' is a label like any other.
+    """
     tables = Inputs(spark, data_dir)
     return quality.missing_facets(facets.with_label_sets(tables.entities, tables.labels))
 
 
 def facet_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facet ids with several dimension rows, and the entities that they affect."""
+    """Facet ids with several dimension rows, and the entities that they affect.
+
+    Such ids multiply joins and give entities extra labels. One row per facet and id, skills included, with all its
+    spellings.
+    """
     tables = Inputs(spark, data_dir)
     skills = facets.skill_labels(tables.skills)
     return facets.label_conflicts(tables.facet_labels.select(*skills.columns).union(skills), tables.entity_facets)
 
 
 def edge_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edges with a missing end or a stale target name."""
+    """Edges with a missing end or a stale target name.
+
+    One row per faulty edge with its first `problem`: 'null_target', 'unknown_target', 'unknown_source' or
+    'name_mismatch'. Null targets are what keeps the neighbor table from being exported.
+    """
     tables = Inputs(spark, data_dir)
     return quality.faulty_edges(tables.edges, tables.entities)

@@ -12,67 +12,110 @@ from instar.runtime.scratch import scratch_location
 
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id's outgoing and incoming edges, to find the hubs."""
+    """Each id's outgoing and incoming edges, to find the hubs.
+
+    One row per id on any edge, with its rows and its distinct neighbors each way. `out_rank` is 1 for the most outgoing
+    edges, and ties share a rank.
+    """
     return profile.degree_profile(Inputs(spark, data_dir).edges)
 
 
 def mutual_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Self-loops and pairs that list each other as successors."""
+    """Self-loops and pairs that list each other as successors.
+
+    One row per pair, lower id first, with the edges `up` from it and `down` to it. These shortest cycles are why
+    successors cannot simply be followed to the end.
+    """
     return profile.mutual_edges(Inputs(spark, data_dir).edges)
 
 
 def stage_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the graph goes forward, sideways or backward between each two stages."""
+    """How much of the graph goes forward, sideways or backward between each two stages.
+
+    One row per pair of chain ranks that an edge connects, with its edges, distinct pairs and distinct targets. Only the
+    'forward' rows can be part of a chain.
+    """
     tables = Inputs(spark, data_dir)
     return profile.stage_transitions(tables.edges, tables.ranks)
 
 
 def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's rank for chain building: the highest among its levels."""
+    """Each entity's rank for chain building: the highest among its levels.
+
+    An entity without a ranked level gets 0, so it can start a chain but never continue one.
+    """
     tables = Inputs(spark, data_dir)
     return stages.with_chain_rank(tables.entities.select("entity_id"), tables.ranks)
 
 
 def advancing_edges(spark: SparkSession, data_dir: str, rank_column: str = "stage_rank") -> DataFrame:
-    """The edges that lead to a strictly later stage."""
+    """The edges that lead to a strictly later stage.
+
+    One row per such edge with the ranks of both ends, which need not be entities. They form no cycle, and chains are
+    built from them alone.
+    """
     tables = Inputs(spark, data_dir)
     ranks = stages.chain_ranks(tables.labels, tables.level_ranks, rank_column)
     return chains.advancing_edges(tables.edges, ranks)
 
 
 def graph_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where chains start: sources of advancing edges that are the target of none."""
+    """Where chains start: sources of advancing edges that are the target of none.
+
+    One row per root, with its rank and its number of distinct advancing successors.
+    """
     return chains.chain_roots(advancing_edges(spark, data_dir))
 
 
 def longest_path_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most advancing hops possible from every id, and the successor that achieves them."""
+    """The most advancing hops possible from every id, and the successor that achieves them.
+
+    One row per id on an advancing edge. The earliest list entry wins ties, and `next_id` is null at a dead end.
+    """
     return chains.longest_continuations(advancing_edges(spark, data_dir))
 
 
 def longest_chains(spark: SparkSession, data_dir: str, rank_column: str = "stage_rank") -> DataFrame:
-    """The longest stage-increasing chain from every root."""
+    """The longest stage-increasing chain from every root.
+
+    One row per root, with the `path` of ids from it to the leaf and its `depth` in ids. Where several successors allow
+    equally long chains, the one listed first is followed.
+    """
     return chains.longest_chains(advancing_edges(spark, data_dir, rank_column))
 
 
 def named_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest chains that start and end at entities, with the names of both ends."""
+    """The longest chains that start and end at entities, with the names of both ends.
+
+    One row per root. A chain is left out if either end is only an id in somebody's list.
+    """
     return chains.named_chains(longest_chains(spark, data_dir), Inputs(spark, data_dir).entities)
 
 
 def top_chains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k deepest chains with the names of their ends and a caption."""
+    """The k deepest chains with the names of their ends and a caption.
+
+    Ties go to the lowest root id, and `position` counts from 1. k must be from 1 to 50.
+    """
     chains.check_report_size(k)
     return chains.top_chains(named_chains(spark, data_dir), k)
 
 
 def chain_counts_per_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of complete chains from each root: what listing them all would cost."""
+    """The number of complete chains from each root: what listing them all would cost.
+
+    A chain is complete when no advancing edge leaves its last id. Counts are exact, and come with the depth of the
+    shortest and of the longest chain.
+    """
     return chains.chain_counts(advancing_edges(spark, data_dir))
 
 
 def chain_rank_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each root's chain under the usual order of stages and under the alternative one."""
+    """Each root's chain under the usual order of stages and under the alternative one.
+
+    The order of the stages is a modelling choice, and this shows how much rests on it. One row per id that is a root
+    under either order; its path is null under an order in which it is not.
+    """
     usual, alternative = map_concurrently(
         spark, lambda column: longest_chains(spark, data_dir, column), ["stage_rank", "alt_rank"]
     )
@@ -82,7 +125,11 @@ def chain_rank_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_changes_after_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the chains of `raw_entities`, apply the staged batches, and report the chains that changed."""
+    """Store the chains of `raw_entities`, apply the staged batches, and report the chains that changed.
+
+    One row per root whose chain was 'added', 'removed' or 'changed', with both paths. A change far down a chain shows
+    up at every root that leads there.
+    """
     tables = Inputs(spark, data_dir)
     store = ChainStore(spark, scratch_location(spark, "chains"))
     store.update(before_all_batches(tables.raw_entities), tables.level_ranks)
@@ -90,28 +137,47 @@ def chain_changes_after_batches(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bounded_paths(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
-    """Every cycle-free path from the roots of the unfiltered graph, up to a small depth."""
+    """Every cycle-free path from the roots of the unfiltered graph, up to a small depth.
+
+    One row per path of 2 to `max_depth` ids, whatever the stages. A root here is a source that is nobody's target. The
+    result grows exponentially with the depth.
+    """
     return paths.bounded_paths(Inputs(spark, data_dir).edges, max_depth)
 
 
 def best_path_per_root(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
-    """Each root's longest cycle-free path within a depth limit, when any edge may be followed."""
+    """Each root's longest cycle-free path within a depth limit, when any edge may be followed.
+
+    One row per root of the unfiltered graph. Among equally long paths, earlier list entries win from the first step on.
+    """
     return paths.best_paths(Inputs(spark, data_dir).edges, max_depth)
 
 
 def cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of ids that can all reach each other."""
+    """The groups of ids that can all reach each other.
+
+    One row per id in a group of two or more, with the group's lowest id and its size. Within a group, following
+    successors without regard to stages never ends.
+    """
     return connectivity.cycle_groups(Inputs(spark, data_dir).edges)
 
 
 def entity_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of entities that successor links connect, in either direction."""
+    """The families of entities that successor links connect, in either direction.
+
+    One row per entity, with its family's lowest id and size. Small families are isolated entities and detached lines.
+    Links to unknown ids connect nothing.
+    """
     tables = Inputs(spark, data_dir)
     return connectivity.families(tables.entities, tables.edges)
 
 
 def hops_to_top_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's shortest route to the final stage, null where there is none."""
+    """Each entity's shortest route to the final stage, null where there is none.
+
+    Any edge between entities may be followed, also sideways or backward. `target_id` is the lowest of the nearest
+    entities of the top rank, which are 0 hops from themselves.
+    """
     tables = Inputs(spark, data_dir)
     (top_rank,) = tables.level_ranks.agg(F.max("stage_rank")).first()
     return connectivity.routes_to_rank(tables.entities, tables.edges, tables.ranks, top_rank)

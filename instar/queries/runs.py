@@ -14,7 +14,11 @@ _NAMED_CHAINS = "root_id bigint, root_name string, leaf_name string, depth bigin
 
 
 def transform_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the transform at gold, resume it, and return the stored chains; none if the parse gate fails."""
+    """Stop the transform at gold, resume it, and return the stored chains; none if the parse gate fails.
+
+    The transform is setup, silver and gold, starting from `raw_entities`. The restart finds silver finished and runs
+    only gold. One row per chain with the names of its ends.
+    """
     lake = _new_lake(spark, data_dir)
     level_ranks = read_table(spark, data_dir, "level_ranks")
     run = run_transform(spark, lake, level_ranks, "first", stop_before="gold")
@@ -26,7 +30,11 @@ def transform_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, transform and export, and return the summary that readers are then served."""
+    """Ingest, transform and export, and return the summary that readers are then served.
+
+    Crawl runs are ingested up to the last one that passes the failure gate. There are no rows if none passes, if the
+    parse gate fails or if the summary breaks a constraint.
+    """
     lake = _new_lake(spark, data_dir)
     store = FileStore(spark, scratch_location(spark, "serving"))
     run_daily(spark, data_dir, lake, store, read_table(spark, data_dir, "level_ranks"), "first")

@@ -18,31 +18,50 @@ _PUBLICATION = "table_name string, outcome string, gold_rows bigint, bad_rows bi
 
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, export it to an empty store and report what became of each table."""
+    """Build gold, export it to an empty store and report what became of each table.
+
+    One row for each of the six served tables. They go live in order until one has a row that breaks a constraint: that
+    one is 'rejected', the later ones are 'skipped' and the earlier ones stay 'published'.
+    """
     publications = run_export(spark, _build_gold(spark, data_dir), _empty_store(spark))
     return literal_rows(spark, [asdict(table) for table in publications], _PUBLICATION)
 
 
 def serving_swap_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold and export it to a database while readers keep querying; report any half table they saw."""
+    """Build gold and export it to a database while readers keep querying; report any half table they saw.
+
+    The rows of `serving_export`, each with its `torn_reads`, which should be 0. `sinks.serving.trial_store` says which
+    database is used.
+    """
     gold = _build_gold(spark, data_dir)
     with trial_store(spark) as store:
         return literal_rows(spark, export_under_readers(spark, gold, store), f"{_PUBLICATION}, torn_reads bigint")
 
 
 def coerce_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list columns of the extracts, which arrive as JSON text, as typed lists."""
+    """The list columns of the extracts, which arrive as JSON text, as typed lists.
+
+    One row per extract row. A text that is not one complete JSON array becomes null and is counted in `bad_lists`.
+    """
     extracts = Inputs(spark, data_dir).export_rows.select("export_no", "entity_id", *SUMMARY.list_columns)
     return constraints.coerce_lists(extracts, SUMMARY.list_columns)
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extract checked against the served summary's key, required columns and types."""
+    """Each extract checked against the served summary's key, required columns and types.
+
+    One row per extract and rule, broken or not, with the number of offending rows and the lowest id among them. The
+    rules are 'null_key', 'repeated_key', 'null_name', 'bad_list' and 'count_overflow'.
+    """
     return constraints.violations(Inputs(spark, data_dir).export_rows, SUMMARY, by=("export_no",))
 
 
 def staged_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the extracts in turn to an empty store and return the table that is live at the end."""
+    """Offer the extracts in turn to an empty store and return the table that is live at the end.
+
+    An extract that passes `constraint_check` replaces the table whole; any other is logged and changes nothing.
+    `export_no` tells which one is live.
+    """
     store = _empty_store(spark)
     numbered = replace(SUMMARY, columns={"export_no": "int", **SUMMARY.columns})
     publish_extracts(Inputs(spark, data_dir).export_rows, "export_no", numbered, store)
@@ -50,7 +69,10 @@ def staged_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_column_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the summary, widen it in gold by a derived column, publish it again and return it."""
+    """Publish the summary, widen it in gold by a derived column, publish it again and return it.
+
+    `variant` is 'Flagged' or 'Normal'. Readers see the old shape or the new one, never a mix.
+    """
     tables = Inputs(spark, data_dir)
     summary = Layer(spark, scratch_location(spark, "gold")).table("summary")
     store = _empty_store(spark)

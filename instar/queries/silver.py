@@ -11,7 +11,11 @@ from instar.sources.tables import read_table, table_path
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver job and measure its tables, or tell how many documents stopped it at the gate."""
+    """Run the silver job and measure its tables, or tell how many documents stopped it at the gate.
+
+    One row for each of the thirteen tables, with its stored rows and distinct ids. If the gate fails, nothing is
+    written and the only row is 'unparsed'.
+    """
     bronze, silver = scratch_location(spark, "bronze"), scratch_location(spark, "silver")
     Bronze(spark, bronze).create_if_absent(table_path(data_dir, "raw_entities"))
     try:
@@ -23,48 +27,79 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable documents as thirteen typed, nested columns."""
+    """The usable documents as thirteen typed, nested columns.
+
+    One row per text that is a single JSON object with an integer id. Unknown keys are ignored, a number in a text field
+    becomes text, and any other mistyped value becomes null without costing the rest of the document.
+    """
     return _documents(spark, data_dir, *normalize.ALL_PARTS)
 
 
 def dim_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entity dimension: each document's scalar fields and first image."""
+    """The entity dimension: each document's scalar fields and first image.
+
+    One row per usable document, under the id inside it. The release date stays free text.
+    """
     return normalize.entity_rows(_documents(spark, data_dir, *normalize.ENTITY_PARTS))
 
 
 def facet_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five facet dimensions in one table."""
+    """The five facet dimensions in one table.
+
+    One row per distinct list entry of a facet, compared in all its members. An id that the source spells in two ways
+    therefore has two rows; `facet_label_conflicts` finds those.
+    """
     return normalize.facet_dimensions(_documents(spark, data_dir, *normalize.FACET_PARTS))
 
 
 def facet_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five bridges between entities and facets in one table."""
+    """The five bridges between entities and facets in one table.
+
+    One row of (entity_id, facet, facet_id) per list entry, repeated and null entries included.
+    """
     return normalize.facet_bridges(_documents(spark, data_dir, *normalize.BRIDGE_PARTS))
 
 
 def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skill dimension as silver stores it. It is the one dimension that grows with the catalog."""
+    """The skill dimension as silver stores it. It is the one dimension that grows with the catalog.
+
+    One row per distinct combination of id, name, translation and description.
+    """
     return normalize.dimension(_documents(spark, data_dir, "skills"), "skill")
 
 
 def bridge_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge between entities and skills as silver stores it."""
+    """The bridge between entities and skills as silver stores it.
+
+    One row of (entity_id, skill_id) per list entry, repeats included.
+    """
     return normalize.bridge(_documents(spark, data_dir, "skills.id"), "skill")
 
 
 def fact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge table, from each document's successor list."""
+    """The edge table, from each document's successor list.
+
+    One row per list entry, with its place as `edge_pos`. Repeats, self-loops and null or unknown targets are kept. All
+    graph queries rest on these edges, never on the predecessor lists.
+    """
     return normalize.edge_rows(_documents(spark, data_dir, *normalize.EDGE_PARTS))
 
 
 def unreciprocated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edges whose target does not list the source as a predecessor."""
+    """Edges whose target does not list the source as a predecessor.
+
+    One row per such list entry, those with a null or unknown target included. It measures how far the source disagrees
+    with itself and blocks nothing.
+    """
     links = materialize(_documents(spark, data_dir, *normalize.EDGE_PARTS, "prior.id"))
     return quality.unreciprocated_edges(links)
 
 
 def declared_prior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges as their targets declare them, and whether the successor lists agree."""
+    """The edges as their targets declare them, and whether the successor lists agree.
+
+    One row per entry of a predecessor list. It is `confirmed` if that predecessor lists the document as a successor.
+    """
     links = materialize(_documents(spark, data_dir, "next.id", *normalize.PRIOR_PARTS))
     return quality.declared_prior_edges(links)
 

@@ -11,14 +11,22 @@ from instar.streaming.silver import SilverStream
 
 
 def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the staged rows have been streamed into it, with each id's number of deliveries."""
+    """Bronze after the staged rows have been streamed into it, with each id's number of deliveries.
+
+    One row per id, with the text that `bronze_upsert` would choose and its batch. The order of arrival and restarts do
+    not matter, and no row is too late.
+    """
     job = BronzeStream(spark, scratch_location(spark, "bronze"), table_path(data_dir, "raw_entities"))
     job.consume(backfill_table(spark, data_dir, "staged_entities"))
     return job.entities.read()
 
 
 def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entity, bridge and edge rows after the staged documents have been streamed into silver."""
+    """The entity, bridge and edge rows after the staged documents have been streamed into silver.
+
+    `kind` is 'entity', a facet or 'next'. A document that beats the stored one replaces all rows of its id, so none
+    goes stale; unusable texts are quarantined.
+    """
     job = SilverStream(spark, scratch_location(spark, "silver"))
     job.seed(read_table(spark, data_dir, "raw_entities"))
     job.consume(backfill_table(spark, data_dir, "staged_entities"))
@@ -26,7 +34,10 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_facet_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level, type and attribute distributions after following the staged documents."""
+    """The level, type and attribute distributions after following the staged documents.
+
+    One row per label that a current document has. A changed document gives back the labels that it has lost.
+    """
     job = DistributionStream(spark, scratch_location(spark, "distributions"))
     job.seed(read_table(spark, data_dir, "raw_entities"))
     job.consume(backfill_table(spark, data_dir, "staged_entities"))
@@ -34,7 +45,11 @@ def stream_facet_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses, retries and errors per hour of the crawl, with an alert above the tolerated share."""
+    """Responses, retries and errors per hour of the crawl, with an alert above the tolerated share.
+
+    One row per UTC hour. Copies of a response count once however far apart they arrive, and late rows still reach their
+    hour.
+    """
     job = HealthStream(spark, scratch_location(spark, "health"))
     job.watch(backfill_table(spark, data_dir, "detail_responses"))
     return job.hours.read()
