@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.runtime.scratch import materialize
+from instar.runtime.sizes import partitions_for
 
 
 def slice_in_order(frame: DataFrame, order: list[Column | str]) -> DataFrame:
@@ -11,7 +12,7 @@ def slice_in_order(frame: DataFrame, order: list[Column | str]) -> DataFrame:
 
     The slices are stored because their boundaries come from a sample and would differ on a second reading.
     """
-    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = frame.repartitionByRange(partitions_for(frame), *order).sortWithinPartitions(*order)
     return materialize(
         ordered.selectExpr("*", "spark_partition_id() AS slice_no", "monotonically_increasing_id() AS slice_row")
     )

@@ -17,6 +17,7 @@ from instar.operators.ordering import number_rows, rows_before, slice_in_order
 from instar.operators.skew import hot_keys, join_lookup, prefiltered, salted_join
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import materialize
+from instar.runtime.sizes import spread
 from instar.schemas import MENU_FACETS, list_name
 
 _LABEL_FILTERS = {f"{facet}_filter": list_name(facet) for facet in MENU_FACETS}
@@ -51,7 +52,7 @@ def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_
     """Per searched term, how many names contain it, ignoring case, and the first page of their ids."""
     searched = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term")
     asked = materialize(searched.distinct())
-    found = with_matching_terms(entities, asked.select("term").distinct())
+    found = with_matching_terms(spread(entities), asked.select("term").distinct())
     matches = materialize(found.select("term", "entity_id"))
     first_pages = (
         matches.selectExpr("*", "row_number() OVER (PARTITION BY term ORDER BY entity_id) AS place")
@@ -93,7 +94,7 @@ class ListRequests:
 
     def totals(self, labelled: DataFrame) -> DataFrame:
         """Each request's number of matches before paging; null for an invalid request."""
-        counts = self._matches(labelled).groupBy("search_id").count()
+        counts = self._matches(spread(labelled)).groupBy("search_id").count()
         totals = materialize(self.searches.join(counts, "search_id").select(*_FILTERS, "count"))
         return join_lookup(self.requests, totals, _FILTERS, "left").selectExpr(
             "request_id", "valid", "page_limit", "page_offset", "IF(valid, coalesce(count, 0), NULL) AS total"

@@ -26,3 +26,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("instar").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session that differs in this one setting, which also fixes the partitions of a stream's state."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    copy.conf.set("spark.sql.shuffle.partitions", partitions)
+    return copy

@@ -1,12 +1,16 @@
-"""Size checks against spark.sql.autoBroadcastJoinThreshold. They use file statistics and start no job."""
+"""Choices that depend on how much data there is. They use file statistics and start no job."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default, Spark does not cut files into pieces smaller than this.
+MIN_TASK_BYTES = 4 * 2**20
+
 
 def has_small_inputs(frame: DataFrame) -> bool:
-    """Whether everything these rows are read from is, taken together, within the threshold."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size())) <= _threshold(frame)
+    """Whether everything these rows are read from is, taken together, within spark.sql.autoBroadcastJoinThreshold."""
+    return _input_bytes(frame) <= _threshold(frame)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -21,6 +25,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for small inputs, but at least one per core."""
+    spark = frame.sparkSession
+    useful = min(shuffle_partitions(spark), math.ceil(_input_bytes(frame) / MIN_TASK_BYTES))
+    return max(useful, spark.sparkContext.defaultParallelism)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files would leave most idle. Worth it before work that dwarfs a shuffle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if _input_bytes(frame) < MIN_TASK_BYTES * cores / 4 else frame
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size()))
+
+
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

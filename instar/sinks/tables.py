@@ -186,7 +186,7 @@ class MergedTable(Table):
 
 
 class KeyedTable(MergedTable):
-    """A table in which the latest upsert of a key replaces all earlier rows of that key."""
+    """A table in which the latest upsert of a key replaces all earlier rows of that key. Keys are never null."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, bucketed: bool = True):
         """Turn `bucketed` off where one key may hold a large share of the rows."""
@@ -210,9 +210,10 @@ class KeyedTable(MergedTable):
     def _latest_per_key(self, parts: list[DataFrame]) -> DataFrame:
         oldest, *newer = parts
         changes = union_all([part.selectExpr("*", f"{number} AS _part") for number, part in enumerate(newer)])
-        latest = changes.groupBy(self._key).agg(F.expr("max(_part) AS _part"))
+        latest = changes.where(F.isnotnull(self._key)).groupBy(self._key).agg(F.expr("max(_part) AS _part"))
         if len(newer) > 1:
-            changes = changes.join(latest, [self._key, "_part"], "left_semi")
+            # Spark would repeat a semi join for every part of the union; an inner join runs once.
+            changes = changes.join(latest, [self._key, "_part"])
         untouched = oldest.join(latest, self._key, "left_anti")
         return untouched.unionByName(changes.drop("_part")).select(*oldest.columns)
 
