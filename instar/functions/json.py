@@ -52,11 +52,13 @@ def is_object(column: str) -> Column:
 
 def parse_list(column: str) -> Column:
     """The elements of a JSON array as text; null unless the column holds one complete array."""
-    marked = f"""concat('[', `{column}`, ',["{_MARKER}"]]')"""
-    lists = f"from_json({marked}, 'array<array<string>>', {_STRICT})"
-    parsed = _bind("lists", lists, f"IF(slice(lists, 2, 2) = array(array('{_MARKER}')), lists[0], NULL)")
     extracted = f"regexp_extract_all(`{column}`, r'{_PLAIN_TEXT}', 1)"
-    return F.expr(f"IF(`{column}` RLIKE r'{_PLAIN_LIST}', {extracted}, {parsed})")
+    return F.expr(f"IF(`{column}` RLIKE r'{_PLAIN_LIST}', {extracted}, {_read_list(column)})")
+
+
+def is_list(column: str) -> Column:
+    """Whether a text is one complete JSON array. Null for a null text."""
+    return F.expr(f"`{column}` RLIKE r'{_PLAIN_LIST}' OR {_read_list(column)} IS NOT NULL")
 
 
 def member_kinds(column: str) -> Column:
@@ -91,6 +93,12 @@ def _read_with_marker(text: str, schema: StructType) -> str:
     return f"from_json({marked}, '{_MARKER} array<struct<{entry}>>, _fault string', {_STRICT})"
 
 
+def _read_list(column: str) -> str:
+    marked = f"""concat('[', `{column}`, ',["{_MARKER}"]]')"""
+    lists = f"from_json({marked}, 'array<array<string>>', {_STRICT})"
+    return _bind("lists", lists, f"IF(slice(lists, 2, 2) = array(array('{_MARKER}')), lists[0], NULL)")
+
+
 def _is_sound(reading: str) -> str:
     values = f"{reading}.{_MARKER}"
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from instar.functions.json import parse_list
+from instar.functions.json import is_list, parse_list
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,12 @@ class ServingTable:
         return [column for column, kind in self.columns.items() if kind.startswith("array")]
 
 
+def _is_native_list(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, ArrayType)
+
+
 def _as_list(rows: DataFrame, column: str) -> Column:
-    return F.col(column) if isinstance(rows.schema[column].dataType, ArrayType) else parse_list(column)
+    return F.col(column) if _is_native_list(rows, column) else parse_list(column)
 
 
 def coerce_lists(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -66,8 +70,8 @@ def _row_rules(rows: DataFrame, table: ServingTable) -> dict[str, Column]:
     rules |= {f"null_{column}": F.isnull(column) for column in table.required}
     rules["bad_list"] = rules["count_overflow"] = F.lit(False)
     for column, kind in table.columns.items():
-        if column in table.list_columns:
-            rules["bad_list"] |= F.isnotnull(column) & F.isnull(_as_list(rows, column))
+        if column in table.list_columns and not _is_native_list(rows, column):
+            rules["bad_list"] |= F.isnotnull(column) & ~is_list(column)
         elif kind == "int":
             rules["count_overflow"] |= F.expr(f"`{column}` IS NOT NULL AND try_cast(`{column}` AS int) IS NULL")
     return rules

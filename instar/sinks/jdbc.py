@@ -1,10 +1,10 @@
 """A relational serving store. Executors load the rows; one short transaction then renames the tables."""
 
 import logging
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from tempfile import TemporaryDirectory
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -167,15 +167,19 @@ def _was_rolled_back(spark: SparkSession, error: BaseException) -> bool:
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
-    """The URL of a throwaway Derby database in this JVM's memory. It opens no port, so only local mode sees it."""
+    """The URL of a throwaway Derby database inside this JVM. It opens no port, so it serves local mode only.
+
+    Its pages go to a temporary folder and not to the heap, so the tables may be larger than memory.
+    """
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     java.lang.System.setProperty("derby.locks.deadlockTimeout", "1")
-    url = f"jdbc:derby:memory:instar_{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield url
-    finally:
-        # Derby confirms a drop by raising an error.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+    with TemporaryDirectory(prefix="instar-") as folder:
+        url = f"jdbc:derby:{folder}/database"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
+        try:
+            yield url
+        finally:
+            # Derby confirms a shutdown by raising an error.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")

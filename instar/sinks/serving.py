@@ -37,11 +37,17 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._layer = Layer(spark, location)
+        self._waiting: dict[str, Saved] = {}
 
     def load(self, table: ServingTable, rows: DataFrame) -> Saved:
-        return self._layer.table(table.name).stage(with_serving_types(rows, table))
+        """Discards this object's last copy if that never went live. `unused_folders` finds those of other runs."""
+        if abandoned := self._waiting.pop(table.name, None):
+            abandoned.discard()
+        self._waiting[table.name] = self._layer.table(table.name).stage(with_serving_types(rows, table))
+        return self._waiting[table.name]
 
     def swap_in(self, table: ServingTable, staging: Saved) -> None:
+        self._waiting.pop(table.name, None)
         self._layer.table(table.name).swap_in(staging)
 
     def is_live(self, table: ServingTable) -> bool:

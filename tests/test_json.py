@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from instar.functions.evaluation import once
-from instar.functions.json import is_object, member_kinds, parse_list, parse_object
+from instar.functions.json import is_list, is_object, member_kinds, parse_list, parse_object
 from instar.operators.constraints import coerce_lists
 from instar.schemas import DOCUMENT
 from tests.awkward import UNUSABLE_TEXTS
@@ -88,8 +88,9 @@ def test_plain_lists_are_read_like_any_other(spark):
     # The near misses are made up for the test.
     texts = [*whole, *[damaged(dice, text) for text in whole], '["a"]\n', '["a\tb"]', '["a",]', '["a""b"]']
     rows = frame(spark, "text string", [(text,) for text in texts])
-    for text, elements in tuples(rows.select("text", parse_list("text"))):
+    for text, elements, complete in tuples(rows.select("text", parse_list("text"), is_list("text"))):
         assert elements == (tuple(load(text)) if isinstance(load(text), list) else None), text
+        assert complete == (elements is not None), text
 
 
 def test_coercing_twice_gives_the_same_lists(spark):

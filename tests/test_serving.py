@@ -12,6 +12,7 @@ from instar.queries import serving, serving_sql
 from instar.sinks.jdbc import DIALECTS, JdbcStore, embedded_database
 from instar.sinks.layers import Layer
 from instar.sinks.serving import FileStore, publish
+from instar.sinks.tables import unused_folders
 from instar.sources.tables import default_level_ranks
 from tests.helpers import bag, frame, run_sql, tuples, write_tables
 
@@ -51,6 +52,13 @@ def test_failed_and_stopped_loads_leave_no_trace_in_the_live_table(spark, store)
     assert bag(store.read(THINGS)) == bag(ROWS[1:])
 
 
+def test_the_next_load_discards_a_copy_that_never_went_live(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path))
+    store.load(THINGS, frame(spark, COLUMNS, ROWS))
+    publish(store, THINGS, frame(spark, COLUMNS, ROWS))
+    assert not list(unused_folders(spark, str(tmp_path)))
+
+
 def test_a_faulty_extract_is_reported_and_never_goes_live(spark, store, tmp_path):
     rows = [(1, "a", "[1]", 0, 1), (2, "b", "[2]", 0, 2), (3, "c", "[3]", 0, 3), (3, "c", "[3]", 0, 3)]
     extracts = frame(spark, "id bigint, name string, path string, size bigint, number int", rows)
