@@ -233,6 +233,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ServingStore:
 
 
 def main(arguments: list[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="instar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():

@@ -18,13 +18,16 @@ def label_line(labels: str, placeholder: str = NO_LABELS) -> Column:
 
 
 def entity_caption(name: str, levels: str) -> Column:
+    """The name followed by the levels; null without a name."""
     return F.concat(name, F.lit(" — "), label_line(levels, NO_LEVEL))
 
 
 def chain_caption(root_name: str, leaf_name: str, depth: str) -> Column:
+    """Both ends and the number of stages; null unless both ends have a name."""
     stages = F.format_string(f" (%d {STAGES})", depth)
     return F.concat(root_name, F.lit(" → "), leaf_name, stages)
 
 
 def variant_label(flag: str) -> Column:
+    """A null flag counts as 'Normal'."""
     return F.when(F.col(flag), "Flagged").otherwise("Normal")

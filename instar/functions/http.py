@@ -12,10 +12,12 @@ TOLERATED_FAILURE_PERCENT = 5
 
 
 def is_transient(status: str) -> Column:
+    """Whether a call is worth another try. Never null."""
     return F.expr(f"coalesce(`{status}` IN {TRANSIENT_STATUSES}, true)")
 
 
 def is_success(status: str) -> Column:
+    """Whether the source answered without an error. Never null."""
     return F.expr(f"`{status}` IS NOT NULL AND `{status}` < 400")
 
 

@@ -52,6 +52,7 @@ def chain_roots(advancing: DataFrame) -> DataFrame:
 
 
 def distinct_steps(advancing: DataFrame) -> DataFrame:
+    """Advancing edges without their repeats, for answers in which a pair counts once."""
     return advancing.select("src_id", "dst_id", "dst_rank").distinct()
 
 
@@ -151,6 +152,7 @@ def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def check_report_size(k: int) -> None:
+    """Refuse a number of top chains that is out of range, before any work is done."""
     if not 1 <= k <= MAX_TOP_CHAINS:
         raise ValueError(f"k must be from 1 to {MAX_TOP_CHAINS}, not {k}")
 

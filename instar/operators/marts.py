@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from instar.functions.display import LIST_SEPARATOR, entity_caption, label_line, variant_label
 from instar.operators.facets import with_label_sets
-from instar.operators.skew import join_lookup
+from instar.operators.ordering import sorted_lists
+from instar.operators.skew import hot_keys, join_lookup, salted_join
 from instar.schemas import MENU_FACETS, list_name
 
 NEIGHBOR_COLUMNS = (
@@ -25,6 +26,7 @@ def successor_counts(edges: DataFrame) -> DataFrame:
 
 
 def with_successor_counts(entities: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `next_count`, which is 0 for an entity without edges."""
     return entities.join(successor_counts(edges), "entity_id", "left").fillna({"next_count": 0})
 
 
@@ -37,7 +39,17 @@ def entity_summary(entities: DataFrame, labels: DataFrame, edges: DataFrame) ->
     return with_successor_counts(with_label_sets(entities, labels), edges)
 
 
+def document_summary(entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """`entity_summary` for entities that were read from documents, any number of which may claim the same id."""
+    hot = hot_keys(entities, ["entity_id"])
+    if not hot:
+        return entity_summary(entities, labels, edges)
+    per_id = entity_summary(entities.select("entity_id").distinct(), labels, edges)
+    return salted_join(entities, per_id, ["entity_id"], "inner", hot)
+
+
 def with_variant(summary: DataFrame) -> DataFrame:
+    """Add the flag in words, as `variant`."""
     return summary.withColumn("variant", variant_label("flag"))
 
 
@@ -86,11 +98,14 @@ def known_edges(edges: DataFrame, entities: DataFrame) -> DataFrame:
 
 def successor_lists(edges: DataFrame, entities: DataFrame) -> DataFrame:
     """Each entity's successors by name, sorted and joined into one text that is never cut short."""
-    targets = entities.selectExpr("entity_id AS dst_id", "name")
-    names = F.array_join(F.sort_array(F.collect_list("name")), LIST_SEPARATOR)
+    links = edges.selectExpr("src_id AS entity_id", "edge_pos", "dst_id")
+    named = join_lookup(links, entities.selectExpr("entity_id AS dst_id", "name"), ["dst_id"])
     return (
-        join_lookup(edges.select("src_id", "edge_pos", "dst_id"), targets, ["dst_id"])
-        .groupBy(F.col("src_id").alias("entity_id"))
-        .agg(F.expr("count(1) AS successor_count"), names.alias("successor_names"))
+        sorted_lists(named, ["entity_id"], ["name"], hot_keys(edges, ["src_id"]))
         .join(entities, "entity_id", "left_semi")
+        .select(
+            "entity_id",
+            F.expr("bigint(size(items)) AS successor_count"),
+            F.array_join("items", LIST_SEPARATOR).alias("successor_names"),
+        )
     )

@@ -1,8 +1,9 @@
-"""Positions in a sort order, without sending a whole table or a whole group through one task."""
+"""Positions and lists in a sort order, without sorting a whole table or a huge group in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from instar.operators.skew import HotKeys, is_hot
 from instar.runtime.scratch import materialize
 from instar.runtime.sizes import partitions_for
 
@@ -41,3 +42,27 @@ def number_rows(frame: DataFrame, group: list[str], order: list[Column | str]) -
         .join(shifts.alias("shifts"), F.expr(same_slice))
         .selectExpr(*[f"sliced.`{column}`" for column in frame.columns], "slice_row + shift AS position")
     )
+
+
+def sorted_lists(rows: DataFrame, group: list[str], order: list[str], hot: HotKeys) -> DataFrame:
+    """Each group's `items`: the values of the last of the SQL expressions in `order`, sorted by them all.
+
+    `hot` names the huge groups by their first column. Their lists are sorted in pieces by many tasks, and only the
+    finished pieces meet.
+    """
+    entries = rows.selectExpr(*group, f"struct({', '.join(order)} AS item) AS entry")
+    items = F.expr("sort_array(collect_list(entry)).item AS items")
+    if not hot:
+        return entries.groupBy(*group).agg(items)
+    huge = is_hot(group[:1], hot)
+    pieced_together = (
+        entries.where(huge)
+        .withColumn("tie_break", F.spark_partition_id())
+        .repartitionByRange(partitions_for(rows), *group, "entry", "tie_break")
+        .withColumn("piece", F.spark_partition_id())
+        .groupBy(*group, "piece")
+        .agg(items)
+        .groupBy(*group)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(piece, items))).items) AS items"))
+    )
+    return entries.where(~huge).groupBy(*group).agg(items).unionByName(pieced_together)

@@ -52,7 +52,7 @@ def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_
     """Per searched term, how many names contain it, ignoring case, and the first page of their ids."""
     searched = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term")
     asked = materialize(searched.distinct())
-    found = with_matching_terms(spread(entities), asked.select("term").distinct())
+    found = with_matching_terms(spread(entities.select("entity_id", "name")), asked.select("term").distinct())
     matches = materialize(found.select("term", "entity_id"))
     first_pages = (
         matches.selectExpr("*", "row_number() OVER (PARTITION BY term ORDER BY entity_id) AS place")
@@ -104,7 +104,7 @@ class ListRequests:
         """Each valid request's page: request_id, position, the columns of `labelled`, and next_count."""
         catalog = slice_in_order(labelled, ["entity_id"])
         lines = self._page_lines(catalog)
-        shown = lines.select("entity_id")
+        shown = lines.select("entity_id").distinct()
         summaries = with_successor_counts(
             prefiltered(catalog.select(*labelled.columns), "entity_id", shown), prefiltered(edges, "src_id", shown)
         )
@@ -117,16 +117,17 @@ class ListRequests:
             lambda: self._page_lines(slice_in_order(labelled, ["entity_id"])),
             lambda: materialize(staged),
         )
-        shown = lines.select("entity_id")
+        shown = lines.select("entity_id").distinct()
         successors = materialize(trees.later_successors(prefiltered(edges, "src_id", shown), staged))
         drawn = trees.with_trees(prefiltered(staged.select("entity_id", "stage"), "entity_id", shown), successors)
         return self._answers(lines, drawn.drop("shown_count"))
 
-    def _matches(self, catalog: DataFrame) -> DataFrame:
-        """One row per entity and search that it satisfies."""
+    def _matches(self, catalog: DataFrame, *columns: str) -> DataFrame:
+        """One row per entity and search that it satisfies, with any further `columns` of the catalog."""
         keys = with_matching_terms(catalog, self.searches.select("term").distinct())
         for column, labels in _LABEL_FILTERS.items():
             keys = keys.selectExpr("*", f"explode(array_append(array_remove({labels}, ''), '')) AS {column}")
+        keys = keys.select("entity_id", "flag", *columns, *_KEY_FILTERS)
         return join_lookup(keys, self.searches, _KEY_FILTERS).where("flag_filter IN ('', string(flag))")
 
     def _numbered_matches(self, catalog: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ class ListRequests:
         Matches are counted per slice of the id order without being shuffled. Only the slices up to the last wanted
         place are then sorted, each on its own, so a search that matches everything costs no more than its pages reach.
         """
-        matches = self._matches(catalog)
+        matches = self._matches(catalog, "slice_no")
         reached = materialize(
             matches.groupBy("search_id", "last_place", "slice_no")
             .count()

@@ -8,7 +8,7 @@ sample only steers the partitioning; every row is joined either way.
 import math
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from instar.runtime.scratch import materialize
@@ -80,10 +80,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot
     copied = lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
     joined = salted.join(copied, [*on, "_salt"], how)
     if how == "full":
-        joined = joined.where(f"_has_row OR {pieces} = 1")
+        joined = joined.where(F.col("_has_row") | ~is_hot(on, hot))
     return joined.drop("_salt", "_has_row")
 
 
+def is_hot(on: list[str], hot: HotKeys) -> Column:
+    """Whether a row's key is one of the `hot_keys`."""
+    return F.xxhash64(*on).isin(*hot)
+
+
 def sized(lookup: DataFrame) -> DataFrame:
     """A lookup derived from large inputs, stored so that it is computed once and its true size picks the join."""
     return lookup if has_small_inputs(lookup) else materialize(lookup)

@@ -25,6 +25,7 @@ def chain_ranks(labels: DataFrame, level_ranks: DataFrame, rank_column: str = "s
 
 
 def with_chain_rank(entities: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add each entity's `stage_rank` from `chain_ranks`."""
     return entities.join(ranks, "entity_id", "left").fillna({"stage_rank": 0})
 
 

@@ -6,7 +6,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.operators.skew import join_lookup
+from instar.operators.ordering import sorted_lists
+from instar.operators.skew import HotKeys, join_lookup
 
 SLOTS_PER_STAGE = 8
 
@@ -29,14 +30,13 @@ def later_successors(edges: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def stage_columns(successors: DataFrame) -> DataFrame:
+def stage_columns(successors: DataFrame, hot_sources: HotKeys) -> DataFrame:
     """Each tree's columns in stage order, with all their successors in name order."""
-    by_name = "sort_array(collect_list(struct(related_name IS NULL, related_name, related_id)))"
-    stage_order = F.row_number().over(Window.partitionBy("entity_id").orderBy("stage_rank", "stage"))
-    return (
-        successors.groupBy(*_COLUMN)
-        .agg(F.expr(f"{by_name}.related_id AS successor_ids"))
-        .select(*_COLUMN, stage_order.alias("stage_order"), "successor_ids")
+    by_name = ["related_name IS NULL", "related_name", "related_id"]
+    return sorted_lists(successors, _COLUMN, by_name, hot_sources).selectExpr(
+        *_COLUMN,
+        "row_number() OVER (PARTITION BY entity_id ORDER BY stage_rank, stage) AS stage_order",
+        "items AS successor_ids",
     )
 
 

@@ -22,6 +22,7 @@ def latest_versions(rows: DataFrame, *totals: Column, precedence: tuple[str, ...
 
 
 def before_all_batches(bronze: DataFrame) -> DataFrame:
+    """Bronze rows in the shape of staged ones, which any real batch beats."""
     return bronze.selectExpr(*BRONZE_COLUMNS, "int(NULL) AS batch_no")
 
 

@@ -36,7 +36,7 @@ def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_
         write("named_chains", chains.named_chains(longest, catalog.entities))
 
     def write_entities() -> None:
-        summary = marts.entity_summary(catalog.entities, labels, catalog.edges)
+        summary = marts.document_summary(catalog.entities, labels, catalog.edges)
         # Sorted files let a lookup by id skip nearly all of each file.
         stored = write("summary", summary.sortWithinPartitions("entity_id"))
         write("neighbors", marts.neighbors(catalog.edges, stored))

@@ -24,6 +24,8 @@ _PARTS = (*normalize.ENTITY_PARTS, *normalize.FACET_PARTS, *normalize.EDGE_PARTS
 
 
 class ParseGateFailure(GateFailure):
+    """Bronze holds `refused` documents that silver cannot be built from."""
+
     def __init__(self, refused: int):
         super().__init__(f"{refused} bronze documents do not fit the declared schema")
         self.refused = refused
@@ -48,6 +50,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_location: str, s
 
 
 def silver_tables(documents: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each silver table by name, the slowest to write first."""
     return {
         "dq_edge_inconsistencies": unreciprocated_edges(documents),
         "fact_edges": normalize.edge_rows(documents),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import browse, facets, marts, requests, trees
+from instar.operators.skew import hot_keys
 from instar.operators.stages import with_display_stage
 from instar.queries.inputs import Inputs
 from instar.runtime.scratch import materialize
@@ -136,7 +137,8 @@ def forward_stage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per entity and display stage of its successors, with the column's `stage_order` and all its ids in name
     order. Successors at the same or an earlier stage are not part of the tree.
     """
-    return trees.stage_columns(_later_successors(Inputs(spark, data_dir), "name"))
+    tables = Inputs(spark, data_dir)
+    return trees.stage_columns(_later_successors(tables, "name"), hot_keys(tables.edges, ["src_id"]))
 
 
 def top_n_per_stage(spark: SparkSession, data_dir: str, slots: int = trees.SLOTS_PER_STAGE) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 
 class Buckets(NamedTuple):
+    """A folder's layout: `number` files, into which the hash of the column `key` sorts the rows."""
+
     key: str
     number: int
 

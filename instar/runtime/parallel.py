@@ -22,4 +22,5 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions at once and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

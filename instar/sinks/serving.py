@@ -16,6 +16,8 @@ TRIAL_URL_SETTING = "spark.instar.trial.url"
 
 
 class ServingStore(Protocol):
+    """Where readers get the served tables from: a database or a folder."""
+
     def load(self, table: ServingTable, rows: DataFrame) -> Any:
         """Write a fresh staging copy with the serving types. A copy left by a stopped load is never used."""
 
@@ -85,6 +87,7 @@ def trial_store(spark: SparkSession) -> Iterator[ServingStore]:
 
 
 def publish(store: ServingStore, table: ServingTable, rows: DataFrame) -> None:
+    """Load rows and make them live. Check them first, with `constraints.count_bad_rows`."""
     store.swap_in(table, store.load(table, rows))
 
 

@@ -12,6 +12,8 @@ from instar.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Catalog:
+    """The four flat tables, each with at least the columns of its namesake in `schemas.TABLES` that gold uses."""
+
     entities: DataFrame
     entity_facets: DataFrame
     facet_labels: DataFrame

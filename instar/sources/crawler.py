@@ -20,6 +20,8 @@ RESPONSES_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class Crawl:
+    """The recorded responses of a crawl: the final one for each page, and every try for each id."""
+
     listing_pages: DataFrame
     detail_responses: DataFrame
 

@@ -23,6 +23,8 @@ Reply = tuple[int | None, str | None]
 
 
 class Clock(Protocol):
+    """The part of the `time` module that pacing needs."""
+
     def time(self) -> float: ...
 
     def sleep(self, seconds: float) -> None: ...
@@ -42,6 +44,8 @@ class CrawlPolicy:
 
 
 class Source(Protocol):
+    """A paged listing with one document per id. Spark builds the requests, and executors send them."""
+
     def page_requests(self, pages: DataFrame, page_size: int) -> DataFrame:
         """Add a `request` column to rows of (run_id, page_no)."""
 

@@ -16,6 +16,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the input tables that `schemas.TABLES` declares."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 

@@ -26,6 +26,7 @@ def net_counts(parts: list[DataFrame]) -> DataFrame:
 
 
 def count_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """By how much the `count` of each distinct row changes, where it does."""
     return net_counts([added.withColumn("count", F.lit(1)), removed.withColumn("count", F.lit(-1))])
 
 

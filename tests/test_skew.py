@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from instar.operators.ordering import number_rows, slice_in_order
+from instar.operators.marts import document_summary, entity_summary
+from instar.operators.ordering import number_rows, slice_in_order, sorted_lists
 from instar.operators.skew import hot_keys, join_lookup, salted_join
 from instar.queries import explore, explore_sql, gold, gold_sql, graph, graph_sql
 from instar.runtime.parallel import map_concurrently
 from instar.sources.tables import read_table
 from tests.graphs import numbered
-from tests.helpers import LEVEL_RANKS, at, bag, run_sql, tuples, write_tables
+from tests.helpers import LEVEL_RANKS, at, bag, frame, run_sql, tuples, write_tables
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -53,6 +54,21 @@ def test_a_large_group_is_numbered_across_many_tasks(skewed):
     assert largest_share(slice_in_order(skewed, ["key", "id"]), F.col("slice_no")) < 1 / 5
 
 
+def test_a_huge_list_is_sorted_in_pieces(skewed):
+    order = ["id % 7", "nullif(id % 1000, 3)"]
+    hot = hot_keys(skewed, ["key"])
+    assert hot and bag(sorted_lists(skewed, ["key"], order, hot)) == bag(sorted_lists(skewed, ["key"], order, {}))
+
+
+def test_documents_that_share_an_id_are_summarised_by_many_tasks(spark, skewed):
+    entities = skewed.where("key IS NOT NULL").selectExpr("key AS entity_id", "string(id) AS name")
+    labels = spark.range(500).selectExpr("id AS entity_id", "'level' AS facet", "'Child' AS label")
+    edges = frame(spark, "edges", numbered([(7, 1), (7, 2), (1, 7)]))
+    summary = document_summary(entities, labels, edges)
+    assert bag(summary) == bag(entity_summary(entities, labels, edges))
+    assert largest_share(summary, F.spark_partition_id()) < 1 / 4
+
+
 def test_queries_on_a_catalog_with_a_hub_and_a_huge_successor_list(spark, tmp_path):
     ids = range(900)
     pairs = [(n % 900, n * 7 % 907) for n in range(1500)] + [(n % 900, 6) for n in range(4000)]
