@@ -1,13 +1,17 @@
-"""The command line: one command per job, for a scheduler to call. The exit status is 1 if a gate failed."""
+"""The command line: one command per job, for a scheduler to call.
+
+The exit status is 1 if a gate failed, and 2 if an argument or an input was refused.
+"""
 
 import argparse
-import importlib
+import inspect
 import json
 import logging
 import time
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import browse
@@ -17,12 +21,13 @@ from instar.plans.ingest import run_ingest
 from instar.plans.refresh import run_daily, run_setup, run_transform
 from instar.plans.silver import SILVER_TABLES, run_silver
 from instar.plans.tasks import GateFailure
+from instar.queries import bronze, crawl, estimates, explore, gold, graph, runs, serving, silver, streams
 from instar.runtime.session import build_session
 from instar.sinks.bronze import Bronze
 from instar.sinks.layers import Layer
 from instar.sinks.serving import ServingStore, open_store
 from instar.sinks.tables import unused_folders
-from instar.sources.crawler import crawl
+from instar.sources import crawler
 from instar.sources.http import CrawlPolicy, HttpSource
 from instar.sources.tables import default_level_ranks, stream_table
 from instar.streaming.bronze import BronzeStream, FileLoader
@@ -30,6 +35,13 @@ from instar.streaming.distributions import DistributionStream
 from instar.streaming.health import HealthStream
 from instar.streaming.silver import SilverStream
 
+_QUERIES = {
+    name: function
+    for module in (crawl, bronze, silver, gold, graph, estimates, explore, serving, runs, streams)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_")
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -43,7 +55,8 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Crawl the paged source once and add its responses to the source folder."""
     run_id = time.time_ns() // 1_000_000
     run = spark.range(run_id, run_id + 1).toDF("run_id")
-    crawl(run, HttpSource(args.url), CrawlPolicy(interval=args.interval, workers=args.workers)).append_to(args.source)
+    policy = CrawlPolicy(interval=args.interval, workers=args.workers)
+    crawler.crawl(run, HttpSource(args.url), policy).append_to(args.source)
     log.info("recorded run %d", run_id)
     return True
 
@@ -142,9 +155,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run one of instar.queries on a folder of input tables."""
-    module, function = args.name.split(".")
-    _deliver(getattr(importlib.import_module(f"instar.queries.{module}"), function)(spark, args.source), args)
+    """Run a ready-made query on a folder of input tables."""
+    _deliver(_QUERIES[args.name](spark, args.source), args)
     return True
 
 
@@ -157,7 +169,7 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 _OPTIONS = {
     "job": {"choices": ["bronze", "silver", "distributions", "health"]},
-    "name": {"help": "module and function, such as graph.top_chains"},
+    "name": {"choices": _QUERIES, "metavar": "name", "help": "one of the queries below"},
     "entity_id": {"type": int},
     "statement": {"help": "a Spark SQL query"},
     "folder": {"help": "a lake, a serving folder or a stream job's location"},
@@ -232,17 +244,24 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> ServingStore:
     return open_store(spark, args.store, properties)
 
 
-def main(arguments: list[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="instar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(run=run)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-    args = parser.parse_args(arguments)
+    purposes = [f"  {name:<31}{query.__doc__.splitlines()[0]}" for name, query in _QUERIES.items()]
+    commands.choices["query"].epilog = "\n".join(["queries:", *purposes])
+    return parser
+
 
+def main(arguments: list[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("instar").setLevel(logging.INFO)
     try:
@@ -250,3 +269,6 @@ def main(arguments: list[str] | None = None) -> int:
     except GateFailure as failure:
         log.error("%s", failure)
         return 1
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
+        log.error("%s", refusal)
+        return 2

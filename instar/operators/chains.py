@@ -56,8 +56,8 @@ def distinct_steps(advancing: DataFrame) -> DataFrame:
     return advancing.select("src_id", "dst_id", "dst_rank").distinct()
 
 
-def fold_backwards(steps: DataFrame, answer_type: str, offer: str, combine: str) -> DataFrame:
-    """Carry answers against advancing `steps`, and return the (entity_id, answer) that no step takes further.
+def fold_backwards(steps: DataFrame, answer_type: str, offer: str, combine: str, keep_all: bool = False) -> DataFrame:
+    """Carry answers against advancing `steps`, and return (entity_id, answer) for the roots or for all ids.
 
     Target ranks are visited from the highest down. Each step into the rank hands its source an `offer`: SQL over the
     step's columns and the target's `answer`, which is null where no step leaves the target. `combine` is an
@@ -74,6 +74,9 @@ def fold_backwards(steps: DataFrame, answer_type: str, offer: str, combine: str)
     for done, (arriving, hot) in enumerate(zip(arrivals, hubs, strict=True)):
         if done and done % RANKS_PER_PLAN == 0:
             answers = materialize(answers)
+        if keep_all:
+            # A step without a source leaves its target's answer where it is.
+            arriving = arriving.unionByName(arriving.select("dst_id").distinct(), allowMissingColumns=True)
         answers = (
             salted_join(arriving, answers, ["dst_id"], "full", hot)
             .selectExpr("coalesce(src_id, dst_id) AS dst_id", f"IF(src_id IS NULL, answer, {offer}) AS offer")
@@ -83,12 +86,6 @@ def fold_backwards(steps: DataFrame, answer_type: str, offer: str, combine: str)
     return answers.toDF("entity_id", "answer")
 
 
-def with_stays(steps: DataFrame) -> DataFrame:
-    """Add a step from every target to itself, along which `fold_backwards` can let it keep its answer."""
-    stays = steps.selectExpr("dst_id AS src_id", "dst_id", "dst_rank").distinct()
-    return steps.unionByName(stays, allowMissingColumns=True)
-
-
 def longest_chains(advancing: DataFrame) -> DataFrame:
     """The longest chain from every root. `depth` counts ids, not hops.
 
@@ -113,12 +110,12 @@ def longest_chains(advancing: DataFrame) -> DataFrame:
 
 def longest_continuations(advancing: DataFrame) -> DataFrame:
     """For every id on an advancing edge: the most hops possible from it, and the first of them."""
-    onward = "struct(coalesce(answer.minus_hops, 0) - 1 AS minus_hops, edge_pos, dst_id AS next_id)"
     best = fold_backwards(
-        with_stays(advancing.drop("src_rank")),
+        advancing.drop("src_rank"),
         "struct<minus_hops: bigint, edge_pos: int, next_id: bigint>",
-        offer=f"IF(src_id = dst_id, answer, {onward})",
+        offer="struct(coalesce(answer.minus_hops, 0) - 1 AS minus_hops, edge_pos, dst_id AS next_id)",
         combine="min(offer)",
+        keep_all=True,
     )
     return best.selectExpr("entity_id", "coalesce(-answer.minus_hops, 0) AS hops", "answer.next_id")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.chains import distinct_steps, fold_backwards, with_stays
+from instar.operators.chains import distinct_steps, fold_backwards
 
 LABEL_STANDARD_ERROR = 0.015
 
@@ -77,16 +77,15 @@ def descendant_estimates(advancing: DataFrame) -> DataFrame:
     Each id hands a fixed-size sketch of its descendants to its predecessors. Sketches ignore repeats, so an
     id that is reached along many paths still counts once.
     """
-    onward = "struct(1L AS direct_count, dst_id AS successor, answer.sketch)"
     reached = f"hll_union(hll_sketch_agg(offer.successor, {DESCENDANT_SKETCH_BITS}), hll_union_agg(offer.sketch), true)"
     answers = fold_backwards(
-        with_stays(distinct_steps(advancing)),
+        distinct_steps(advancing),
         "struct<direct_count: bigint, successor: bigint, sketch: binary>",
-        offer=f"IF(src_id = dst_id, answer, {onward})",
-        combine=f"""IF(count(offer) = 0, NULL,
-            struct(sum(offer.direct_count) AS direct_count, bigint(NULL) AS successor, {reached} AS sketch))""",
+        offer="struct(1L AS direct_count, dst_id AS successor, answer.sketch)",
+        combine=f"struct(sum(offer.direct_count) AS direct_count, bigint(NULL) AS successor, {reached} AS sketch)",
+        keep_all=True,
     )
-    return answers.where("answer IS NOT NULL").selectExpr(
+    return answers.where("answer.direct_count > 0").selectExpr(
         "entity_id",
         "answer.direct_count",
         "greatest(hll_sketch_estimate(answer.sketch), answer.direct_count) AS descendant_estimate",

@@ -141,5 +141,5 @@ def test_the_jobs_one_by_one_from_the_command_line(spark, tmp_path):
     assert main(f"export --lake {tmp_path}/lake --store {tmp_path}/store".split()) == 1
     store = FileStore(spark, f"{tmp_path}/store")
     assert store.count(SUMMARY) == 3 and not store.is_live(NEIGHBORS)
-    assert main(f"query crawl.ingest_failure_gate --source {source} --output {tmp_path}/out".split()) == 0
+    assert main(f"query ingest_failure_gate --source {source} --output {tmp_path}/out".split()) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(1, 3, 0, 0.0, "passed")]

@@ -1,5 +1,6 @@
 """Ten entities whose results were worked out by hand, taken from raw documents through to gold."""
 
+import re
 import shlex
 
 import pytest
@@ -170,3 +171,14 @@ def test_sizes_out_of_range_are_refused(gold, ask):
 def test_the_lake_can_be_read_from_the_command_line(spark, lake, tmp_path, command, status, first_column):
     assert main([*shlex.split(command), "--lake", lake, "--output", f"{tmp_path}/out"]) == status
     assert ids(spark.read.parquet(f"{tmp_path}/out")) == first_column
+
+
+@pytest.mark.parametrize("command", ["search --limit 500 --lake {}", "lookup 1 --lake {}/absent", "sql x --lake {}"])
+def test_a_refused_request_is_told_apart_from_a_failed_gate(lake, command):
+    assert main(command.format(lake).split()) == 2
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert re.search("top_chains +The k deepest chains", capsys.readouterr().out)
