@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.runtime.scratch import scratch_location
-from instar.runtime.session import with_shuffle_partitions
 from instar.runtime.sizes import partitions_for
 from instar.sources.tables import backfill_table, read_table, table_path
 from instar.streaming.bronze import BronzeStream
@@ -52,7 +51,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per UTC hour. Copies of a response count once however far apart they arrive, and late rows still reach their
     hour.
     """
-    spark = with_shuffle_partitions(spark, partitions_for(read_table(spark, data_dir, "detail_responses")))
+    partitions = partitions_for(read_table(spark, data_dir, "detail_responses"))
     job = HealthStream(spark, scratch_location(spark, "health"))
-    job.watch(backfill_table(spark, data_dir, "detail_responses"))
+    job.watch(backfill_table(spark, data_dir, "detail_responses"), state_partitions=partitions)
     return job.hours.read()

@@ -1,5 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_override_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
@@ -28,11 +34,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session that differs in this one setting, which also fixes the partitions of a stream's state."""
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if copy.conf.isModifiable(name):
-            copy.conf.set(name, value)
-    copy.conf.set("spark.sql.shuffle.partitions", partitions)
-    return copy
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a short block and restore them, one such block at a time."""
+    with _override_lock:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

@@ -22,9 +22,13 @@ class HealthStream(StreamJob):
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
         self.hours.create_if_absent(f"hour_start timestamp, {counts}, alert boolean")
 
-    def watch(self, responses: DataFrame, every: str | None = None) -> None:
-        """Follow a stream of detail responses. There is no watermark: no row is dropped for being late."""
-        self.consume(_first_sightings(responses), every)
+    def watch(self, responses: DataFrame, every: str | None = None, state_partitions: int | None = None) -> None:
+        """Follow a stream of detail responses. There is no watermark: no row is dropped for being late.
+
+        `state_partitions` counts at the first start only, and defaults to the session's shuffle partitions.
+        """
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else None
+        self.consume(_first_sightings(responses), every, settings)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
         # Even a replayed increment has to be computed, or Spark's state would not advance.

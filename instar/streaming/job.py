@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from instar.runtime.session import overridden
+
 
 class StreamJob(ABC):
     """Applies a stream to the tables at one location, which also holds the stream's checkpoint.
@@ -22,16 +24,18 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, increment: int) -> None:
         """Apply the micro-batch with the given number."""
 
-    def consume(self, stream: DataFrame, every: str | None = None) -> None:
+    def consume(self, stream: DataFrame, every: str | None = None, settings: dict[str, str] | None = None) -> None:
         """Apply all that has arrived and return or, given an interval such as "1 minute", keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
-            .start()
         )
+        # A stream keeps the settings that it was started with.
+        with overridden(stream.sparkSession, settings or {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -12,13 +12,13 @@ from instar.queries import bronze, bronze_sql, silver_sql, streams_sql
 from instar.queries.common_sql import BRONZE_THEN_BATCHES, current_documents, document_chains
 from instar.sinks.tables import Table
 from instar.sources.landing import land
-from instar.sources.tables import read_table, stream_table, table_path
+from instar.sources.tables import backfill_table, read_table, stream_table, table_path
 from instar.streaming.bronze import BronzeStream, FileLoader
 from instar.streaming.distributions import DistributionStream
 from instar.streaming.health import HealthStream
 from instar.streaming.silver import SilverStream
 from tests import awkward
-from tests.helpers import bag, run_sql, tuples, write_file, write_tables
+from tests.helpers import at, bag, run_sql, tuples, write_file, write_tables
 
 CURRENT_DOCUMENTS = f"({current_documents(BRONZE_THEN_BATCHES)})"
 
@@ -106,6 +106,23 @@ def test_health_ignores_repeats_however_far_apart(spark, awkward_dir, tmp_path):
     assert bag(restarted.hours.read()) == bag(run_sql(awkward_dir, streams_sql.STREAM_FETCH_HEALTH))
 
 
+def test_the_size_of_the_health_state_is_chosen_without_changing_the_session(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = shuffled_stream(spark, tmp_path, "detail_responses", increments=1)
+    HealthStream(spark, str(tmp_path / "job")).watch(stream, state_partitions=2)
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize("size", [3, 10, 13_000])
+def test_a_backfill_delivers_every_row_once_in_several_increments(spark, tmp_path, size):
+    folder = write_tables(tmp_path / "tables", staged_entities=[(n, "{}", at(0), 1) for n in range(size)])
+    job = BronzeStream(spark, str(tmp_path / "job"))
+    job.consume(backfill_table(spark, folder, "staged_entities"))
+    assert len(job.entities.folders()) == 3
+    assert bag(job.entities.read().select("entity_id", "deliveries")) == bag([(n, 1) for n in range(size)])
+
+
 def test_landed_files_load_once_in_whatever_order_they_arrive(spark, awkward_dir, tmp_path):
     staged, landing = read_table(spark, awkward_dir, "staged_entities"), str(tmp_path / "landing")
     loader = FileLoader(spark, str(tmp_path / "job"))
