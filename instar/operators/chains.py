@@ -138,14 +138,15 @@ def chain_counts(advancing: DataFrame) -> DataFrame:
 
 
 def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:
-    """The chains that start and end at entities, with both names. Many chains can share a leaf."""
+    """The chains that start and end at entities, with both names.
+
+    Many chains can share a leaf, and many documents can claim one root's id.
+    """
     leaves = entities.selectExpr("entity_id AS leaf_id", "name AS leaf_name")
     roots = entities.selectExpr("entity_id AS root_id", "name AS root_name")
-    return (
-        join_lookup(chains, leaves, ["leaf_id"])
-        .join(roots, "root_id")
-        .select("root_id", "root_name", "leaf_name", "depth", "path")
-    )
+    with_leaves = join_lookup(chains, leaves, ["leaf_id"])
+    named = salted_join(roots, with_leaves, ["root_id"], "inner", hot_keys(entities, ["entity_id"]))
+    return named.select("root_id", "root_name", "leaf_name", "depth", "path")
 
 
 def check_report_size(k: int) -> None:
