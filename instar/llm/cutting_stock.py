@@ -10,10 +10,10 @@ from typing import NamedTuple
 import numpy as np
 
 # The rows of the linear program. With more lengths than this, neighboring ones share a row.
-MAX_CLASSES = 320
-# The program is solved until it is provably this close to its optimum.
-RELATIVE_GAP = 1e-4
-MAX_PRICINGS = 1000
+MAX_CLASSES = 512
+# Columns are generated until the program is provably this close to its optimum, or has been priced so many times.
+RELATIVE_GAP = 1e-5
+MAX_PRICINGS = 200
 _TOLERANCE = 1e-9
 
 
@@ -52,7 +52,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     A revised simplex method holds one pattern per width. Its dual prices go to a knapsack, which finds patterns worth
     more than the one sequence that they cost; these enter the basis. Every basis on the way meets the demand.
     """
-    basis = np.diag(capacity // widths).astype(float)
+    basis = _greedy_basis(widths, demand, capacity)
     for _ in range(MAX_PRICINGS):
         inverse = np.linalg.inv(basis.T)
         amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
@@ -64,6 +64,20 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     return basis.astype(np.int64), np.maximum(np.linalg.solve(basis.T, demand), 0)
 
 
+def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Full patterns, each used until one of its widths runs out. That makes them a triangular, feasible basis."""
+    basis, unmet = np.zeros((len(widths),) * 2), demand.astype(float)
+    available = Counter(dict.fromkeys(widths.tolist(), capacity))
+    for pattern in basis:
+        pieces = _fullest_pattern(available, capacity)
+        pattern[:] = [pieces[width] for width in widths.tolist()]
+        used = np.flatnonzero(pattern)
+        exhausted = used[np.argmin(unmet[used] / pattern[used])]
+        unmet -= pattern * unmet[exhausted] / pattern[exhausted]
+        del available[widths[exhausted]]
+    return basis
+
+
 def _pivot_in(offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, amounts: np.ndarray) -> None:
     """Change the basis in place, for as long as one of the offered patterns lowers the number of sequences."""
     for _ in offers:
