@@ -23,6 +23,7 @@ from instar.runtime.scratch import save
 
 # A lexicon entry is a word, or a stem of one of these lengths with a star after it. The longest that fits decides.
 STEM_LENGTHS = (7, 6, 5, 4, 3)
+MIN_STEM_WORDS = 3
 # An entry is learned if toxic texts use it at least this many times as often as clean ones, ...
 MIN_RATE_RATIO = 25.0
 # ... and if its counts are so many times, as a natural logarithm, likelier at that ratio than by chance.
@@ -161,7 +162,7 @@ def _abusive_entries(sample: DataFrame, max_entries: int) -> dict[str, float]:
     log_likelihood = toxic * float(np.log(MIN_RATE_RATIO)) - (toxic + clean) * dilution
     rate_ratio = toxic / ((clean + 0.5) * odds)
     learned = (
-        counts.rows.where(F.col("in_several") & (rate_ratio >= MIN_RATE_RATIO) & (log_likelihood >= MIN_LOG_LIKELIHOOD))
+        counts.rows.where(F.col("widespread") & (rate_ratio >= MIN_RATE_RATIO) & (log_likelihood >= MIN_LOG_LIKELIHOOD))
         .orderBy(log_likelihood.desc(), "entry")
         .select("entry", rate_ratio / (rate_ratio + MIN_RATE_RATIO))
     )
@@ -169,9 +170,10 @@ def _abusive_entries(sample: DataFrame, max_entries: int) -> dict[str, float]:
 
 
 def _entry_counts(sample: DataFrame) -> DataFrame:
-    """Per possible entry, its uses in `toxic` and in `clean` texts, and whether it is `in_several` toxic ones.
+    """Per possible entry, its uses in `toxic` and in `clean` texts, and whether it is `widespread`.
 
-    A use is a word between two given neighbors, so that the copies of one text do not make its words look typical.
+    A use is a word between two given neighbors, so that the copies of one text do not make its words look typical. An
+    entry is widespread if it is in more than one toxic text and, for a stem, in MIN_STEM_WORDS different words there.
     """
     schema = "word string, context bigint, label boolean, doc_id bigint"
     make = batch_maker(schema)
@@ -188,7 +190,8 @@ def _entry_counts(sample: DataFrame) -> DataFrame:
 
     stems = [f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in STEM_LENGTHS]
     per_word = ["count_if(label) AS toxic", "count_if(NOT label) AS clean", "min(toxic_id) AS lowest", "max(toxic_id) AS highest"]
-    per_entry = ["sum(toxic) AS toxic", "sum(clean) AS clean", "min(lowest) < max(highest) AS in_several"]
+    widespread = f"min(lowest) < max(highest) AND (bool_or(entry = word) OR count_if(toxic > 0) >= {MIN_STEM_WORDS})"
+    per_entry = ["sum(toxic) AS toxic", "sum(clean) AS clean", f"{widespread} AS widespread"]
     return (
         sample.mapInArrow(uses, schema)
         .groupBy("word", "context", "label")
