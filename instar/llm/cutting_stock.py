@@ -4,7 +4,7 @@ It sees only a histogram with one entry per length, so its work depends on the c
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,9 @@ import numpy as np
 MAX_CLASSES = 512
 # Columns are generated until the program is provably this close to its optimum, or has been priced so many times.
 RELATIVE_GAP = 1e-5
-MAX_PRICINGS = 200
+MAX_PRICINGS = 400
+_PRICINGS_PER_INVERSION = 20
+_PULL = 0.99
 _TOLERANCE = 1e-9
 
 
@@ -27,8 +29,9 @@ class Pattern(NamedTuple):
 def cutting_plan(histogram: dict[int, int], capacity: int, max_classes: int = MAX_CLASSES) -> list[Pattern]:
     """Patterns within `capacity` that together use every piece of the histogram exactly once.
 
-    The amounts of the linear program are rounded down. That leaves less than one sequence per class, which are filled
-    one after the other by exact subset sums.
+    The amounts of the linear program are rounded down, and a pattern with room to spare gives up one sequence more.
+    That leaves fewer than two sequences per class. They are filled one after the other by exact subset sums, long
+    pieces first because those are hardest to place.
     """
     if not histogram:
         return []
@@ -40,9 +43,10 @@ def cutting_plan(histogram: dict[int, int], capacity: int, max_classes: int = MA
     plan = []
     for slots, amount in zip(columns, amounts, strict=True):
         wanted = [(classes[number], int(slots[number])) for number in np.flatnonzero(slots)]
-        plan += _exact_patterns(wanted, int(amount + 1e-6), left)
+        has_room = slots @ widths < capacity
+        plan += _exact_patterns(wanted, max(int(amount + 1e-6 - has_room), 0), left)
     while left:
-        plan.append(_use(_fullest_pattern(left, capacity), left))
+        plan.append(_use(_fullest_pattern(left, capacity, preference=lambda length: length), left))
     return plan
 
 
@@ -50,16 +54,20 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     """Patterns, one per row, and fractional amounts of them that meet the demand with the fewest sequences.
 
     A revised simplex method holds one pattern per width. Its dual prices go to a knapsack, which finds patterns worth
-    more than the one sequence that they cost; these enter the basis. Every basis on the way meets the demand.
+    more than the one sequence that they cost; these enter the basis. Every basis on the way meets the demand. Prices
+    swing widely from one basis to the next, so they are drawn towards those that gave the best lower bound (Wentges).
     """
-    basis = _greedy_basis(widths, demand, capacity)
-    for _ in range(MAX_PRICINGS):
-        inverse = np.linalg.inv(basis.T)
-        amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+    basis, steady_prices, pull = _greedy_basis(widths, demand, capacity), widths / capacity, _PULL
+    for pricing in range(MAX_PRICINGS):
+        if pricing % _PRICINGS_PER_INVERSION == 0:
+            inverse = np.linalg.inv(basis.T)
+        amounts = np.maximum(inverse @ demand, 0)
+        prices = pull * steady_prices + (1 - pull) * inverse.sum(axis=0)
         offers = best_patterns(widths, prices, capacity)
-        lower_bound = max(widths @ demand / capacity, prices @ demand / (offers @ prices).max())
-        if amounts.sum() <= lower_bound * (1 + RELATIVE_GAP):
+        steady_prices = max(steady_prices, prices / (offers @ prices).max(), key=demand.dot)
+        if amounts.sum() <= steady_prices @ demand * (1 + RELATIVE_GAP):
             break
+        pull = _PULL if (offers @ inverse.sum(axis=0)).max() > 1 + _TOLERANCE else 0
         _pivot_in(offers, basis, inverse, amounts)
     return basis.astype(np.int64), np.maximum(np.linalg.solve(basis.T, demand), 0)
 
@@ -69,7 +77,7 @@ def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.n
     basis, unmet = np.zeros((len(widths),) * 2), demand.astype(float)
     available = Counter(dict.fromkeys(widths.tolist(), capacity))
     for pattern in basis:
-        pieces = _fullest_pattern(available, capacity)
+        pieces = _fullest_pattern(available, capacity, dict(zip(widths.tolist(), unmet * widths, strict=True)).get)
         pattern[:] = [pieces[width] for width in widths.tolist()]
         used = np.flatnonzero(pattern)
         exhausted = used[np.argmin(unmet[used] / pattern[used])]
@@ -149,23 +157,25 @@ def _use(pieces: Counter[int], left: Counter[int], most: float = np.inf) -> Patt
     return Pattern(sequences, pieces)
 
 
-def _fullest_pattern(left: Counter[int], capacity: int) -> Counter[int]:
-    """The longest piece, with those that fill its sequence best; long ones are preferred.
+def _fullest_pattern(left: Counter[int], capacity: int, preference: Callable[[int], float]) -> Counter[int]:
+    """The longest piece, with those that fill its sequence best. Of equally full patterns, the preferred lengths win.
 
-    Bit n of a set of sums tells whether the pieces tried so far can make n.
+    Bit n of a set of sums tells whether the lengths tried so far, from the least preferred on, can make n.
     """
-    lengths = sorted(left, reverse=True)
-    pieces, room = Counter(lengths[:1]), capacity - lengths[0]
-    fitting = (length for length in lengths for _ in range(min(left[length] - pieces[length], room // length)))
+    longest = max(left)
+    pieces, room = Counter([longest]), capacity - longest
     sums, within_room, tried = 1, (2 << room) - 1, []
-    for length in fitting:
-        tried.append((length, sums))
-        sums |= (sums << length) & within_room
-        if sums >> room:
-            break
+    for length in sorted((length for length in left if length <= room), key=preference):
+        available = min(left[length] - pieces[length], room // length)
+        tried.append((length, available, sums))
+        for doubling in range(available.bit_length()):
+            sums |= sums << length * min(2**doubling, available + 1 - 2**doubling) & within_room
     goal = sums.bit_length() - 1
-    for length, sums_without in reversed(tried):
-        if not sums_without >> goal & 1:
-            pieces[length] += 1
-            goal -= length
+    for length, available, sums_without in reversed(tried):
+        count = min(available, goal // length)
+        while count and not sums_without >> goal - count * length & 1:
+            count -= 1
+        if count:
+            pieces[length] += count
+            goal -= count * length
     return pieces
