@@ -8,6 +8,7 @@ gradient descent fits it, and the small model is then applied to every text with
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,16 @@ class LanguageModel:
     output: np.ndarray
     scale: float = 1.0
     length_power: float = 0.0
+    doubt: float = 0.0
     min_familiarity: float = 0.25
 
     def probabilities(self, logits: np.ndarray, subword_counts: np.ndarray) -> np.ndarray:
-        """A softmax whose temperature falls with the length, since a mean over more subwords is less noisy."""
-        return _softmax(logits * self.scale * np.clip(subword_counts, 1, 1000)[:, None] ** self.length_power)
+        """A softmax whose temperature falls with the length, since a mean over more subwords is less noisy.
+
+        The share `doubt` is spread evenly over the languages. It stands for labels that no text explains.
+        """
+        chances = _softmax(logits * self.scale * np.clip(subword_counts, 1, 1000)[:, None] ** self.length_power)
+        return chances + self.doubt * (1 / len(self.languages) - chances)
 
 
 def fit_language_model(
@@ -181,13 +187,15 @@ def _descend(
 
 
 def _calibrated(model: LanguageModel, examples: _Examples, held_back: np.ndarray) -> LanguageModel:
-    """Choose the temperature that best predicts the held-back examples, and how unfamiliar a text may be.
+    """Choose the calibration that best predicts the held-back examples, and how unfamiliar a text may be.
 
     That floor is half the familiarity of the lowest twentieth of the held-back documents.
     """
     if not held_back.any():
         return model
-    trained = model.embeddings.any(axis=1)
+    trained = np.zeros(len(model.buckets), bool)
+    for number in np.flatnonzero(~held_back):
+        trained[examples[number][0]] = True
     tests = [examples[number] for number in np.flatnonzero(held_back)]
     logits = np.array([shares @ model.embeddings[rows] @ model.output for rows, shares in tests], float)
     familiarity = np.array([shares @ trained[rows] for rows, shares in tests])
@@ -196,9 +204,10 @@ def _calibrated(model: LanguageModel, examples: _Examples, held_back: np.ndarray
         chances = candidate.probabilities(logits, examples.totals[held_back])
         return -np.log(chances[np.arange(len(tests)), examples.labels[held_back]] + 1e-6).sum()
 
-    grid = [(scale, power) for scale in np.geomspace(1 / 32, 4, 22) for power in np.linspace(0, 0.75, 7)]
-    best = min((replace(model, scale=scale, length_power=power) for scale, power in grid), key=surprise)
-    return replace(best, min_familiarity=np.quantile(familiarity[examples.is_whole[held_back]], 0.05) / 2)
+    grid = product(np.geomspace(1 / 32, 4, 15), np.linspace(0, 0.75, 6), (0, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4))
+    best = min((replace(model, scale=s, length_power=power, doubt=doubt) for s, power, doubt in grid), key=surprise)
+    floor = np.quantile(familiarity[examples.is_whole[held_back]], 0.05) / 2
+    return replace(best, buckets=model.buckets[trained], embeddings=model.embeddings[trained], min_familiarity=floor)
 
 
 def _predict(texts: pa.Array, model: LanguageModel, min_score: float) -> list:
@@ -218,7 +227,7 @@ def _averages(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.nda
     The output layer is linear, so it is applied to the embeddings first, and each distinct word is summed only once.
     """
     table = np.zeros((len(model.buckets) + 1, len(model.languages) + 2), np.float32)
-    table[1:, :-2], table[1:, -2], table[:, -1] = model.embeddings @ model.output, model.embeddings.any(axis=1), 1
+    table[1:, :-2], table[1:, -2], table[:, -1] = model.embeddings @ model.output, 1, 1
     rows = np.zeros(2**BUCKET_BITS, np.int32)
     rows[model.buckets] = np.arange(1, len(table))
     words = _letter_runs(texts)
