@@ -43,8 +43,9 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, block_si
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for space, one, other, links in _traversals(batches, cosine):
-            sides = [(one, other, links)] if one is other else [(one, other, links), (other, one, links.T)]
-            for (own, far, seen), lowest in zip(sides, _lowest_connected(links, one["ids"], other["ids"]), strict=False):
+            lowest_ids = _lowest_connected(links, one["ids"], other["ids"])
+            sides = [(one, other, links, lowest_ids[0]), (other, one, links.T, lowest_ids[1])]
+            for own, far, seen, lowest in sides[: 1 if one is other else 2]:
                 rows = np.flatnonzero(seen.any(axis=1))
                 counts = seen[rows] @ far["copies"]
                 yield make([space] * len(rows), own["positions"][rows], counts, own["ids"][rows], lowest[rows])

@@ -104,7 +104,8 @@ def _signatures(texts: DataFrame, frequencies: np.ndarray, threshold: Threshold)
             split = pc.split_pattern(chunk["text"], "\n")
             counts = split.value_lengths().to_numpy()
             rows, digests, sizes, bitmaps, prefixes = sign(split.flatten(), frequencies, threshold)
-            ids, lines = chunk["doc_id"].take(owners(counts)[rows]), ranges(chunk["first_line"].to_numpy(), counts)[rows]
+            ids = chunk["doc_id"].take(owners(counts)[rows])
+            lines = ranges(chunk["first_line"].to_numpy(), counts)[rows]
             yield make(ids, lines, *digests, sizes, *bitmaps, prefixes.to_arrow())
 
     return texts.mapInArrow(describe, schema)
@@ -161,7 +162,8 @@ def _screened(distinct: DataFrame, threshold: Threshold, slots: int) -> DataFram
 
 def _with_line_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's own `text`. A document is joined and split once, however many of its lines are wanted."""
-    wanted = lines.groupBy("doc_id", _first_line_of("line")).agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
+    per_text = F.collect_list(F.struct(*lines.columns)).alias("wanted")
+    wanted = lines.groupBy("doc_id", _first_line_of("line")).agg(per_text)
     split = once(F.split("text", "\n")).alias("lines")
     return (
         texts.join(wanted, ["doc_id", "first_line"])

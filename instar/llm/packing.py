@@ -83,13 +83,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """Per sequence of packed pieces: its `ids`, padded to `capacity`, `n_tokens` before that, and its `pieces`."""
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, start, length, ids))) AS parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(pad_id.to_bytes(4, "little"))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order, F.sum("length").alias("n_tokens"))
         .select(
             "sequence_id",
-            F.rpad(F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)), 4 * capacity, padding).alias("ids"),
+            F.rpad(joined, 4 * capacity, padding).alias("ids"),
             "n_tokens",
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
@@ -105,7 +106,7 @@ def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
     share = math.ceil(sum(histogram.values()) / RANKING_GROUPS)
     splits = [(length, math.ceil(count / share)) for length, count in histogram.items()]
     groups = F.broadcast(_small_table(stored.sparkSession, splits, "length bigint, groups bigint"))
-    salted = stored.join(groups, "length").withColumn("salt", F.expr("pmod(xxhash64(piece.doc_id, piece.start), groups)"))
+    salted = stored.join(groups, "length").selectExpr("*", "pmod(xxhash64(piece.doc_id, piece.start), groups) AS salt")
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     sizes = salted.groupBy("length", "salt").count()
     earlier = sizes.select("length", "salt", (up_to_here - F.col("count")).alias("earlier"))

@@ -51,7 +51,7 @@ class Signatures(NamedTuple):
 def sign(lines: pa.Array, frequencies: np.ndarray, threshold: Threshold) -> Signatures:
     """Order each line's distinct tokens by the frequency of their slot, then by hash, and describe the sets.
 
-    Digests and bitmaps have 128 bits, in two halves. Prefixes hold 32 bits of each hash, as a clash only adds a candidate.
+    Digests and bitmaps have 128 bits, in two halves. Prefixes hold 32 bits of each hash; a clash adds a candidate.
     """
     words = tokens_of(lines)
     codes, distinct = pd.factorize(words.hashes())

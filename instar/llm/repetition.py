@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.llm.arrays import Lists, offsets_of, owners, reduce_lists, run_starts, sorted_distinct
+from instar.llm.arrays import Lists, offsets_of, owners, reduce_lists, run_starts
 from instar.llm.batches import ID, carried, map_column, whole_text
 from instar.llm.words import Words, is_blank
 

@@ -1,4 +1,4 @@
-"""How often hashes occur in a whole table, counted in a fixed number of slots so that every task can hold the result."""
+"""How often hashes occur in a whole table, in a fixed number of slots so that every task can hold the counts."""
 
 from collections.abc import Callable, Iterator
 

@@ -35,7 +35,7 @@ PRIOR_COEFFICIENTS = (-4.0, 3.0, 0.5)
 _CLAUSE_ENDS = b".!?;\n"
 _FOREIGN_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FE00}-\x{FEFF}\x{1F000}-\x{1FAFF}]"
 _CLAUSE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("weight", pa.float64())])
-_SCORES = "score double, evidence double, clauses array<struct<start: bigint, end: bigint, kind: string, weight: double>>"
+_SCORES = "score double, evidence double, clauses array<struct<start bigint, end bigint, kind string, weight double>>"
 
 
 @dataclass(frozen=True)
@@ -189,7 +189,8 @@ def _entry_counts(sample: DataFrame) -> DataFrame:
             yield make(words, contexts.view(np.int64), chunk["label"].take(rows), chunk["doc_id"].take(rows))
 
     stems = [f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in STEM_LENGTHS]
-    per_word = ["count_if(label) AS toxic", "count_if(NOT label) AS clean", "min(toxic_id) AS lowest", "max(toxic_id) AS highest"]
+    per_word = ["count_if(label) AS toxic", "count_if(NOT label) AS clean"]
+    per_word += ["min(toxic_id) AS lowest", "max(toxic_id) AS highest"]
     widespread = f"min(lowest) < max(highest) AND (bool_or(entry = word) OR count_if(toxic > 0) >= {MIN_STEM_WORDS})"
     per_entry = ["sum(toxic) AS toxic", "sum(clean) AS clean", f"{widespread} AS widespread"]
     return (

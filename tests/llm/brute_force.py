@@ -6,6 +6,9 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
+import pyarrow as pa
+
 BASE_SECRETS = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -13,6 +16,13 @@ BASE_SECRETS = [
 ]
 
 
+def run_corpus_sql(folder: str, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings"):
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        return pa.table(database.sql(sql))
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -27,6 +37,8 @@ def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
 
 
 def is_similar(one: set, other: set, similarity: str = "0.8") -> bool:
+    if min(len(one), len(other)) + 1 < float(similarity) * max(len(one), len(other)):
+        return False
     shared = len(one & other)
     return shared > 0 and shared >= Fraction(similarity) * (len(one) + len(other) - shared)
 
@@ -42,7 +54,8 @@ def lowest_reachable(ids, links) -> dict:
 
 def document_groups(docs: dict[int, str | None], size: int, similarity: str = "0.8") -> list[tuple]:
     sets = {doc_id: shingles(text, size) for doc_id, text in docs.items()}
-    lowest = lowest_reachable(docs, [(a, b) for a, b in combinations(docs, 2) if is_similar(sets[a], sets[b], similarity)])
+    links = [(a, b) for a, b in combinations(docs, 2) if is_similar(sets[a], sets[b], similarity)]
+    lowest = lowest_reachable(docs, links)
     return [(doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id in docs]
 
 
