@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages built on `instar.llm`.
 
-Each stage takes (spark, docs, sf_dir) and works on all the rows that the one before it kept. All but the last return the
-columns of the documents.
+Each stage takes (spark, docs, sf_dir) and works on all the rows that the one before it kept. All but the last return
+the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
