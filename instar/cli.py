@@ -13,18 +13,23 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instar.operators import browse
+from instar.plans.audit import audit_lake
+from instar.plans.dashboard import REPORTS, read_report
 from instar.plans.export import run_export
-from instar.plans.gold import GOLD_TABLES, run_gold
+from instar.plans.gold import run_gold
 from instar.plans.ingest import run_ingest
 from instar.plans.refresh import run_daily, run_setup, run_transform
-from instar.plans.silver import SILVER_TABLES, run_silver
+from instar.plans.silver import run_silver
 from instar.plans.tasks import GateFailure
 from instar.queries import bronze, crawl, estimates, explore, gold, graph, runs, serving, silver, streams
 from instar.runtime.session import build_session
+from instar.schemas import DOCUMENT, source_document
 from instar.sinks.bronze import Bronze
-from instar.sinks.layers import Layer
+from instar.sinks.layers import LAYERS, Layer
 from instar.sinks.serving import ServingStore, open_store
 from instar.sinks.tables import unused_folders
 from instar.sources import crawler
@@ -32,6 +37,8 @@ from instar.sources.http import CrawlPolicy, HttpSource
 from instar.sources.tables import default_level_ranks, stream_table
 from instar.streaming.bronze import BronzeStream, FileLoader
 from instar.streaming.distributions import DistributionStream
+from instar.streaming.documents import DocumentStream
+from instar.streaming.gold import GoldStream
 from instar.streaming.health import HealthStream
 from instar.streaming.silver import SilverStream
 
@@ -46,8 +53,8 @@ log = logging.getLogger(__name__)
 
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Create the lake's namespaces and bronze tables where they are absent."""
-    run_setup(spark, args.lake, args.existing_bronze)
+    """Create the lake's layers and bronze tables where they are absent, and name it in Spark's catalog."""
+    run_setup(spark, args.lake, args.existing_bronze, args.catalog_name)
     return True
 
 
@@ -69,7 +76,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild silver from bronze, behind the parse gate."""
-    run_silver(spark, f"{args.lake}/bronze", f"{args.lake}/silver", args.strict)
+    run_silver(spark, f"{args.lake}/bronze", f"{args.lake}/silver", args.strict, _schema(args))
     return True
 
 
@@ -81,7 +88,8 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run setup, silver and gold, or resume them."""
-    return run_transform(spark, args.lake, _level_ranks(spark, args), args.run_name, args.stop_before).succeeded
+    run = run_transform(spark, args.lake, _level_ranks(spark, args), args.run_name, args.stop_before, _schema(args))
+    return run.succeeded
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -91,9 +99,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run ingest, transform and export, or resume them."""
-    store, level_ranks, first_run = _store(spark, args), _level_ranks(spark, args), _first_run(spark, args)
-    run = run_daily(spark, args.source, args.lake, store, level_ranks, args.run_name, first_run, args.stop_before)
-    return run.succeeded
+    store, level_ranks = _store(spark, args), _level_ranks(spark, args)
+    options = {"first_run": _first_run(spark, args), "stop_before": args.stop_before, "schema": _schema(args)}
+    return run_daily(spark, args.source, args.lake, store, level_ranks, args.run_name, **options).succeeded
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -110,19 +118,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     if args.job == "bronze":
         job = BronzeStream(spark, args.location, args.existing_bronze)
     else:
-        job = {"silver": SilverStream, "distributions": DistributionStream}[args.job](spark, args.location)
+        job = _document_stream(spark, args)
         if args.existing_bronze:
             job.seed(spark.read.parquet(args.existing_bronze))
     job.consume(stream_table(spark, args.source, "staged_entities"), args.every)
     return True
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Rewrite bronze in buckets of its key, so that later upserts never shuffle it."""
-    Bronze(spark, f"{args.lake}/bronze").entities.compact()
-    return True
-
-
 def _search(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Show one page of the gold summaries that pass the given filters."""
     summary = Layer(spark, f"{args.lake}/gold").read("summary")
@@ -145,17 +147,28 @@ def _neighbors(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Show a whole distribution, or the deepest chains, from stored gold."""
+    _deliver(read_report(spark, f"{args.lake}/gold", args.report, args.k).orderBy("position"), args)
+    return True
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Trace every id through the lake's silver and gold tables. Nothing is changed."""
+    _deliver(audit_lake(spark, args.lake), args)
+    return True
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run Spark SQL on the lake, whose tables have names such as silver_fact_edges and gold_summary."""
-    Bronze(spark, f"{args.lake}/bronze").register_views("bronze")
-    Layer(spark, f"{args.lake}/silver").register_views("silver", SILVER_TABLES)
-    Layer(spark, f"{args.lake}/gold").register_views("gold", GOLD_TABLES)
+    for layer in LAYERS:
+        Layer(spark, f"{args.lake}/{layer}").register_views(layer)
     _deliver(spark.sql(args.statement), args)
     return True
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables or on a lake."""
     _deliver(_QUERIES[args.name](spark, args.source), args)
     return True
 
@@ -168,14 +181,15 @@ def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 _OPTIONS = {
-    "job": {"choices": ["bronze", "silver", "distributions", "health"]},
+    "job": {"choices": ["bronze", "silver", "gold", "distributions", "health"]},
+    "report": {"choices": REPORTS},
     "name": {"choices": _QUERIES, "metavar": "name", "help": "one of the queries below"},
     "entity_id": {"type": int},
     "statement": {"help": "a Spark SQL query"},
     "folder": {"help": "a lake, a serving folder or a stream job's location"},
     "--lake": {"required": True, "help": "folder that holds the bronze, silver and gold layers"},
     "--source": {"required": True, "help": "folder that holds the input tables"},
-    "--location": {"required": True, "help": "folder for the job's tables and checkpoint"},
+    "--location": {"required": True, "help": "folder for the job's tables and checkpoint; for gold, a lake"},
     "--landing": {"required": True, "help": "folder with one batch_no=N folder per batch"},
     "--store": {"required": True, "help": "JDBC URL or folder of the serving store"},
     "--store-properties": {"help": "local JSON file with JDBC properties, such as user and password"},
@@ -183,6 +197,9 @@ _OPTIONS = {
     "--interval": {"type": float, "default": CrawlPolicy.interval, "help": "seconds between calls, overall"},
     "--workers": {"type": int, "default": CrawlPolicy.workers, "help": "tasks that make calls"},
     "--existing-bronze": {"help": "Parquet files with one raw document per id to start from"},
+    "--catalog-name": {"help": "NAME, to let any session read the tables as NAME_gold.summary and so on"},
+    "--keys": {"help": 'local JSON file with the source\'s own key names, such as {"next": "later"}'},
+    "--k": {"type": int, "default": 10, "help": "chains in the report"},
     "--first-run": {"type": int, "help": "ignore the crawl runs with a lower run_id"},
     "--new-runs": {"action": "store_true", "help": "ignore the crawl runs up to the last one that was ingested"},
     "--strict": {"action": "store_true", "help": "also refuse documents with a mistyped value"},
@@ -197,27 +214,29 @@ _OPTIONS = {
     "--flag": {"action": argparse.BooleanOptionalAction, "help": "only variant forms, or only the others"},
     "--limit": {"type": int, "default": browse.DEFAULT_PAGE_SIZE, "help": "entities on the page"},
     "--offset": {"type": int, "default": 0, "help": "matches to skip"},
-    "--output": {"help": "new Parquet folder for the result; by default its first rows are shown"},
+    "--output": {"help": "new Parquet folder for the result; by default all of it is printed as JSON lines"},
 }
 
 _COMMANDS = {
-    "setup": (_setup, "--lake --existing-bronze"),
+    "setup": (_setup, "--lake --existing-bronze --catalog-name"),
     "crawl": (_crawl, "--url --source --interval --workers"),
     "ingest": (_ingest, "--source --lake --first-run --new-runs"),
-    "silver": (_silver, "--lake --strict"),
+    "silver": (_silver, "--lake --strict --keys"),
     "gold": (_gold, "--lake --level-ranks"),
-    "transform": (_transform, "--lake --level-ranks --run-name --stop-before"),
+    "transform": (_transform, "--lake --level-ranks --run-name --stop-before --keys"),
     "export": (_export, "--lake --store --store-properties"),
     "daily": (
         _daily,
-        "--source --lake --store --store-properties --level-ranks --run-name --first-run --new-runs --stop-before",
+        "--source --lake --store --store-properties --level-ranks --run-name --first-run --new-runs --stop-before "
+        "--keys",
     ),
     "load-files": (_load_files, "--landing --location"),
-    "stream": (_stream, "job --source --location --existing-bronze --every"),
-    "compact": (_compact, "--lake"),
+    "stream": (_stream, "job --source --location --existing-bronze --every --keys --level-ranks"),
     "search": (_search, "--lake --level --type --attribute --term --flag --limit --offset --output"),
     "lookup": (_lookup, "entity_id --lake --output"),
     "neighbors": (_neighbors, "entity_id --lake --output"),
+    "report": (_report, "report --lake --k --output"),
+    "audit": (_audit, "--lake --output"),
     "sql": (_sql, "statement --lake --output"),
     "query": (_query, "name --source --output"),
     "unused-folders": (_unused_folders, "folder"),
@@ -228,7 +247,19 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(browse.MAX_PAGE_SIZE, truncate=60)
+        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
+
+
+def _document_stream(spark: SparkSession, args: argparse.Namespace) -> DocumentStream:
+    if args.job == "gold":
+        layers = f"{args.location}/silver", f"{args.location}/gold"
+        return GoldStream(spark, *layers, _level_ranks(spark, args), _schema(args))
+    return {"silver": SilverStream, "distributions": DistributionStream}[args.job](spark, args.location, _schema(args))
+
+
+def _schema(args: argparse.Namespace) -> StructType:
+    return source_document(json.loads(Path(args.keys).read_text())) if args.keys else DOCUMENT
 
 
 def _first_run(spark: SparkSession, args: argparse.Namespace) -> int | None:

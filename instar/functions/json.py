@@ -1,14 +1,22 @@
 """Strict JSON reading in which a bad value costs only itself.
 
-On its own, `from_json` ignores whatever follows the first value, can return half of a broken text, drops a
-whole list for one bad entry and turns objects into text. Here a text is parsed inside a list that ends in a
-marker, which the parser reaches in second place only if the text was exactly one value. The few documents
-that show a fault in that single pass are read again as variants, value by value.
+On its own, `from_json` ignores whatever follows the first value, can return half of a broken text, drops a whole list
+for one bad entry, turns objects into text and respells numbers. Here a text is parsed inside a list that ends in a
+marker, which the parser reaches in second place only if the text was exactly one value.
+
+The few documents that show a fault in that single pass are read again with every value as text, which cannot fail.
+Before that, their strings and numbers are tagged: `"a"` becomes `"|a"`, and `1.50` becomes `"1.50|"`. The first
+character of a value then tells its JSON type, and a number keeps its spelling. Of repeated keys, the last one counts.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from instar.functions.sql import quoted_name, quoted_text
+
+# The entry in a field's metadata that names its key in the JSON text, where that is not the field's own name.
+JSON_KEY = "json_key"
 
 _MARKER = "end_7c1f5e0b92d4"
 _STRICT = (
@@ -16,29 +24,32 @@ _STRICT = (
     "'columnNameOfCorruptRecord', '_fault')"
 )
 
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+
 # Most lists hold only texts without escapes, and a pattern reads those in a fraction of a JSON parser's start-up time.
 _PLAIN_TEXT = r'"([^"\\\x00-\x1f]*+)"'
 _PLAIN_LIST = rf"\A\[(?:{_PLAIN_TEXT}(?:, ?{_PLAIN_TEXT})*+)?\]\z"
 
+# SQL for whether `member` reads like a boolean, list or object, and like a number as the parser respells it.
+_LIKE_NON_TEXT = "member IN ('true', 'false') OR startswith(member, '[') OR startswith(member, '{')"
+_LIKE_RESPELLED = r"""member < ':' AND member RLIKE r'\A(0|-?\d+\.[\dE-]+|"-?Infinity")\z'"""
+
 
 def parse_object(column: str, schema: StructType) -> Column:
     """Read a text column as a struct, which is null unless the text is one complete JSON object.
 
-    Unknown keys are ignored, a number in a text field becomes its text, and any other mistyped value is
-    null. The struct has one more member, `mistyped`, telling whether a field other than text held one.
+    Unknown keys are ignored, a number in a text field becomes its text as written, and any other mistyped value is
+    null. The struct has one more member, `mistyped`, telling whether there was such a value.
     """
     text = f"`{column}`"
     document = f"quick.{_MARKER}[0]"
     as_read = {field.name: f"{document}.`{field.name}`" for field in schema}
     repaired = {field.name: _typed(f"loose.`{field.name}`", field.dataType) for field in schema}
-    as_variants = ", ".join(f"`{name}` variant" for name in schema.names)
-    second_reading = _bind(
-        "loose",
-        f"from_json({text}, '{as_variants}', {_STRICT})",
-        _struct(repaired | {"mistyped": "quick._fault IS NOT NULL"}),
-    )
+    mistyped = f"quick._fault IS NOT NULL OR {_has_text('loose', schema, _LIKE_NON_TEXT)}"
+    second_reading = _bind("loose", _loose(_tagged(text), schema), _struct(repaired | {"mistyped": mistyped}))
     choice = f"""
-        CASE WHEN {_is_sound("quick")} AND NOT {_may_hide_non_text(document, schema)}
+        CASE WHEN {_is_sound("quick")} AND NOT {_has_text(document, schema, f"{_LIKE_NON_TEXT} OR {_LIKE_RESPELLED}")}
              THEN {_struct(as_read | {"mistyped": "false"})}
              WHEN {_is_object(text)} THEN {second_reading}
         END"""
@@ -52,28 +63,34 @@ def is_object(column: str) -> Column:
 
 def parse_list(column: str) -> Column:
     """The elements of a JSON array as text; null unless the column holds one complete array."""
-    extracted = f"regexp_extract_all(`{column}`, r'{_PLAIN_TEXT}', 1)"
-    return F.expr(f"IF(`{column}` RLIKE r'{_PLAIN_LIST}', {extracted}, {_read_list(column)})")
+    text = f"`{column}`"
+    untagged = f"""regexp_replace(element, r'"({_NUMBER})\\|"|(")\\|({_IN_STRING}")', '$1$2$3')"""
+    as_text = f"coalesce({_typed('element', StringType())}, {untagged})"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_LIST}' THEN regexp_extract_all({text}, r'{_PLAIN_TEXT}', 1)
+             WHEN {_is_list(text)} THEN transform(from_json({_tagged(text)}, 'array<string>'), element -> {as_text})
+        END""")
 
 
 def is_list(column: str) -> Column:
     """Whether a text is one complete JSON array. Null for a null text."""
-    return F.expr(f"`{column}` RLIKE r'{_PLAIN_LIST}' OR {_read_list(column)} IS NOT NULL")
+    return F.expr(f"`{column}` RLIKE r'{_PLAIN_LIST}' OR {_is_list(f'`{column}`')}")
 
 
 def member_kinds(column: str) -> Column:
     """The top-level keys of a JSON object with the JSON type of each, as an array of (json_key, kind)."""
     return F.expr(f"""
         array_distinct(transform(
-            map_entries(from_json(`{column}`, 'map<string, variant>', {_STRICT})),
-            member -> named_struct('json_key', member.key, 'kind',
-                CASE WHEN try_cast(member.value AS array<variant>) IS NOT NULL THEN 'array'
-                     ELSE CASE left(coalesce(schema_of_variant(member.value), 'VOID'), 4)
-                         WHEN 'VOID' THEN 'null'
-                         WHEN 'STRI' THEN 'string'
-                         WHEN 'BOOL' THEN 'boolean'
-                         WHEN 'OBJE' THEN 'object'
-                         ELSE 'number' END
+            map_entries(from_json({_tagged(f"`{column}`")}, 'map<string, string>')),
+            member -> named_struct('json_key', substring(member.key, 2), 'kind',
+                CASE coalesce(left(member.value, 1), 'n')
+                    WHEN 'n' THEN 'null'
+                    WHEN '|' THEN 'string'
+                    WHEN 't' THEN 'boolean'
+                    WHEN 'f' THEN 'boolean'
+                    WHEN '[' THEN 'array'
+                    WHEN '{{' THEN 'object'
+                    ELSE 'number'
                 END)))""")
 
 
@@ -86,17 +103,23 @@ def _struct(members: dict[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in members.items()) + ")"
 
 
-def _read_with_marker(text: str, schema: StructType) -> str:
-    members = [f"`{field.name}`: {field.dataType.simpleString()}" for field in schema]
-    entry = ", ".join([*members, f"{_MARKER}: boolean"])
-    marked = f"""concat('{{"{_MARKER}":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
-    return f"from_json({marked}, '{_MARKER} array<struct<{entry}>>, _fault string', {_STRICT})"
+def _key(field: StructField) -> str:
+    return field.metadata.get(JSON_KEY, field.name)
+
+
+def _under_keys(kind: DataType) -> str:
+    """A type in SQL, with its fields named as in the JSON text."""
+    if isinstance(kind, StructType):
+        return f"struct<{','.join(f'{quoted_name(_key(field))}:{_under_keys(field.dataType)}' for field in kind)}>"
+    return f"array<{_under_keys(kind.elementType)}>" if isinstance(kind, ArrayType) else kind.simpleString()
 
 
-def _read_list(column: str) -> str:
-    marked = f"""concat('[', `{column}`, ',["{_MARKER}"]]')"""
-    lists = f"from_json({marked}, 'array<array<string>>', {_STRICT})"
-    return _bind("lists", lists, f"IF(slice(lists, 2, 2) = array(array('{_MARKER}')), lists[0], NULL)")
+def _read_with_marker(text: str, schema: StructType) -> str:
+    entry = StructType([*schema, StructField(_MARKER, BooleanType())])
+    whole = StructType([StructField(_MARKER, ArrayType(entry)), StructField("_fault", StringType())])
+    marked = f"""concat('{{"{_MARKER}":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
+    reading = f"from_json({marked}, {quoted_text(_under_keys(whole))}, {_STRICT})"
+    return f"CAST({reading} AS {whole.simpleString()})" if JSON_KEY in schema.json() else reading
 
 
 def _is_sound(reading: str) -> str:
@@ -111,6 +134,11 @@ def _is_object(text: str) -> str:
     return _bind("skimmed", _read_with_marker(text, StructType()), _is_sound("skimmed"))
 
 
+def _is_list(text: str) -> str:
+    marked = f"""concat('[', {text}, ',["{_MARKER}"]]')"""
+    return f"slice(from_json({marked}, 'array<array<string>>', {_STRICT}), 2, 2) <=> array(array('{_MARKER}'))"
+
+
 def _text_lists(value: str, kind: DataType) -> list[str]:
     """SQL for arrays that together hold every text member of a value."""
     if isinstance(kind, StructType):
@@ -120,25 +148,45 @@ def _text_lists(value: str, kind: DataType) -> list[str]:
     return [f"array({value})"] if kind == StringType() else []
 
 
-def _may_hide_non_text(document: str, schema: StructType) -> str:
-    """SQL for whether a text member reads like a boolean, list or object, and so may have been one."""
+def _has_text(document: str, schema: StructType, condition: str) -> str:
+    """SQL for whether any text `member` of a document meets a condition."""
     lists = _text_lists(document, schema)
     if not lists:
         return "false"
-    suspect = "member IN ('true', 'false') OR startswith(member, '[') OR startswith(member, '{')"
-    return f"coalesce(exists(array({', '.join(lists)}), texts -> exists(texts, member -> {suspect})), false)"
+    return f"coalesce(exists(array({', '.join(lists)}), texts -> exists(texts, member -> {condition})), false)"
 
 
-def _typed(variant: str, kind: DataType) -> str:
-    """SQL for a variant as the given type, null where its JSON type is another."""
+def _tagged(text: str) -> str:
+    """SQL for a valid JSON text with its strings, keys included, and its numbers tagged."""
+    return f"""regexp_replace({text}, r'"({_IN_STRING})"|({_NUMBER})', '"$2|$1"')"""
+
+
+def _loose(tagged: str, kind: DataType) -> str:
+    """SQL for a tagged list or object in the shape of the given type, with tagged texts for its leaves."""
+
+    def nested(value: str, inner: DataType) -> str:
+        opening = {ArrayType: "[", StructType: "{"}.get(type(inner))
+        return f"IF(startswith({value}, '{opening}'), {_loose(value, inner)}, NULL)" if opening else value
+
+    if isinstance(kind, ArrayType):
+        return f"transform(from_json({tagged}, 'array<string>'), entry -> {nested('entry', kind.elementType)})"
+    as_keyed = ",".join(f"{quoted_name('|' + _key(field))}:string" for field in kind)
+    as_named = ",".join(f"`{field.name}`:string" for field in kind)
+    texts = f"CAST(from_json({tagged}, {quoted_text(f'struct<{as_keyed}>')}) AS struct<{as_named}>)"
+    if not any(isinstance(field.dataType, ArrayType | StructType) for field in kind):
+        return texts
+    members = {field.name: nested(f"texts.`{field.name}`", field.dataType) for field in kind}
+    return _bind("texts", texts, _struct(members))
+
+
+def _typed(loose: str, kind: DataType) -> str:
+    """SQL for a loose value as the given type, null where its JSON type is another."""
     if isinstance(kind, ArrayType):
-        return f"transform(try_cast({variant} AS array<variant>), entry -> {_typed('entry', kind.elementType)})"
-    found = f"schema_of_variant({variant})"
+        return f"transform({loose}, entry -> {_typed('entry', kind.elementType)})"
     if isinstance(kind, StructType):
-        members = {
-            field.name: _typed(f"try_variant_get({variant}, '$.{field.name}')", field.dataType)
-            for field in kind
-        }
-        return f"IF(startswith({found}, 'OBJECT'), {_struct(members)}, NULL)"
-    accepted = "STRING|BIGINT|DECIMAL|DOUBLE" if kind == StringType() else kind.simpleString().upper()
-    return f"IF({found} RLIKE '^({accepted})', try_cast({variant} AS {kind.simpleString()}), NULL)"
+        members = {field.name: _typed(f"{loose}.`{field.name}`", field.dataType) for field in kind}
+        return f"IF({loose} IS NULL, NULL, {_struct(members)})"
+    number = f"substring_index({loose}, '|', 1)"
+    if kind == StringType():
+        return f"IF(startswith({loose}, '|'), substring({loose}, 2), IF(endswith({loose}, '|'), {number}, NULL))"
+    return f"try_cast({loose if kind == BooleanType() else number} AS {kind.simpleString()})"

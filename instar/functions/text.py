@@ -15,8 +15,19 @@ def contains_term(text: Column, term: Column) -> Column:
     return F.when(term.contains(WILDCARD), F.like(text, like_pattern)).otherwise(F.contains(text, term))
 
 
+def text_anchors(text: str) -> Column:
+    """The distinct pieces of a binary column that a term can be anchored on."""
+    pieces = [
+        f"transform(sequence(1, greatest(length(`{text}`) - {width - 1}, 1)), at -> substring(`{text}`, at, {width}))"
+        for width in ANCHOR_WIDTHS
+        if width
+    ]
+    # Spark finds repeats among strings by hash, but compares binary values pair by pair.
+    return F.expr(f"array_distinct(CAST(concat(array(X''), {', '.join(pieces)}) AS array<string>))")
+
+
 def term_anchor(term: str) -> Column:
     """A few bytes that every text matching the term must contain: the start of its longest literal."""
     literals = f"transform(split(`{term}`, '{WILDCARD}'), part -> struct(octet_length(part) AS bytes, part))"
     width = f"array_max(filter(array{ANCHOR_WIDTHS}, width -> width <= array_max({literals}).bytes))"
-    return F.expr(f"substring(binary(array_max({literals}).part), 1, {width})")
+    return F.expr(f"string(substring(binary(array_max({literals}).part), 1, {width}))")

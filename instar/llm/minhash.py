@@ -5,15 +5,18 @@ A group of n copies must not cost n² pairs, so the links are sought in three st
 1. Equal texts become one.
 2. Each band has a leader, and a text is compared with the few leaders of its bands whose sketches are closest. That
    takes linear work and connects nearly every group.
-3. What remains is done exactly: all texts that share a band but not yet a group are compared.
+3. What remains is done exactly: all texts that share a band but not yet a group are compared. They meet in blocks of
+   bounded size, so a text travels once per block and not once per partner.
 """
 
 import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.llm.arrays import Lists
@@ -25,15 +28,21 @@ from instar.llm.sketches import (
     band_width,
     max_sketch_distance,
     minhash_samples,
+    numbered_shingles,
     odd_sketches,
     overlaps,
     shingle_sets,
+    sketch_distances,
 )
 from instar.operators.components import connected_components, with_component
-from instar.operators.skew import join_lookup
+from instar.operators.skew import join_lookup, join_many
 from instar.runtime.scratch import materialize, save
 
 CLOSEST_LEADERS = 3
+# A block has about this many shingles, where every text counts as at least a 512th of them.
+BLOCK_SHINGLES = 2**17
+
+_LINKS = "one bigint, other bigint"
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -49,13 +58,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    threshold = Threshold.of(similarity)
+    rule = _LinkRule(shingle_words, Threshold.of(similarity), max_sketch_distance(similarity))
     with stored_steps(docs.sparkSession) as outside:
         signed = materialize(_signatures(docs, shingle_words, band_width(similarity)))
         firsts = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         distinct = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *firsts))
-        components = _Candidates(docs, distinct, shingle_words, threshold).components()
+        components = _Candidates(docs, distinct, rule).components()
 
         originals = with_component(distinct.select("digest", "doc_id"), "doc_id", components).drop("doc_id")
         grouped = join_lookup(signed.select("doc_id", "n_shingles", "digest"), originals, ["digest"], "left")
@@ -92,16 +101,38 @@ def _one_group_per_id(rows: DataFrame) -> DataFrame:
     return with_component(own, "lowest", bridges).selectExpr("doc_id", "n_shingles", "component AS component_id")
 
 
-def _as_other(frame: DataFrame, *shared: str) -> DataFrame:
-    """The second side of a pair: all columns but the `shared` ones get the prefix other_."""
-    return frame.toDF(*[name if name in shared else f"other_{name}" for name in frame.columns])
+@dataclass(frozen=True)
+class _LinkRule:
+    """When two texts are linked, as tasks apply it."""
+
+    shingle_words: int
+    threshold: Threshold
+    max_distance: int
+
+    def holds(self, texts: pa.Array, rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
+        """Whether the full shingle sets of each pair of the texts reach the threshold."""
+        sets = numbered_shingles(texts, self.shingle_words)
+        shared = overlaps(sets, rows, other_rows)
+        return self.threshold.is_met(shared, sets.counts[rows], sets.counts[other_rows]) & (shared > 0)
+
+    def linked_groups(self, blocks: pa.Table) -> pa.Table:
+        """The distinct pairs of components that have a link between two blocks, or within one."""
+        components, own = blocks["component"].to_numpy(), blocks["block"].to_numpy()
+        sketches = pc.list_flatten(blocks["sketch"]).to_numpy().reshape(-1, SKETCH_WORDS)
+        left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+        are_apart = np.less if own.min() == own.max() else np.not_equal
+        are_close = sketch_distances(sketches[left], sketches[right]) <= self.max_distance
+        rows, other_rows = np.nonzero(are_close & are_apart(components[left, None], components[right]))
+        involved, places = np.unique([left[rows], right[other_rows]], return_inverse=True)
+        similar = self.holds(blocks["text"].combine_chunks().take(involved), *places)
+        return pa.table(list(np.unique(components[involved][places[:, similar]], axis=1)), ["one", "other"])
 
 
 class _Candidates:
     """The distinct texts that share a band with another. Only these are fetched from the corpus again, once."""
 
-    def __init__(self, docs: DataFrame, distinct: DataFrame, shingle_words: int, threshold: Threshold):
-        self._shingle_words, self._threshold = shingle_words, threshold
+    def __init__(self, docs: DataFrame, distinct: DataFrame, rule: _LinkRule):
+        self._rule = rule
         banded = distinct.select("doc_id", F.explode("bands").alias("band"))
         leader = F.expr("min_by(doc_id, xxhash64(band, doc_id)) AS leader")
         shared = banded.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1").drop("size")
@@ -111,56 +142,69 @@ class _Candidates:
         self._texts = materialize(docs.select("doc_id", whole_text()).join(ids, "doc_id", "left_semi").distinct())
 
     def components(self) -> DataFrame:
-        found = connected_components(self._confirmed(self._closest_leaders()))
-        remaining = save(self._confirmed(self._across_groups(found)))
+        found = connected_components(self._confirmed(materialize(self._closest_leaders())))
+        remaining = save(self._links_across(found))
         return connected_components(found.union(remaining.rows)) if remaining.row_count else found
 
     def _closest_leaders(self) -> DataFrame:
         pairs = self._members.where("doc_id != leader").selectExpr("doc_id", "leader AS other_doc_id")
-        by_distance = Window.partitionBy("doc_id").orderBy(_sketch_distance(), "other_doc_id")
+        distance = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS))
+        by_distance = Window.partitionBy("doc_id").orderBy("distance", "other_doc_id")
         return (
             _with_both(pairs.distinct(), self._sketches, keys_like=pairs)
-            .where(self._could_be_similar())
+            .selectExpr("doc_id", "other_doc_id", f"{distance} AS distance")
+            .where(F.col("distance") <= self._rule.max_distance)
             .withColumn("place", F.row_number().over(by_distance))
             .where(F.col("place") <= CLOSEST_LEADERS)
+            .select("doc_id", "other_doc_id")
         )
 
-    def _across_groups(self, found: DataFrame) -> DataFrame:
-        """The pairs in one band and two groups. A band's largest group is only looked up, never paired with itself."""
-        members = materialize(self._members.drop("leader").join(with_component(self._sketches, "doc_id", found), "doc_id"))
-        groups = members.groupBy("band", "component").count()
-        largest = groups.groupBy("band").agg(F.expr("max(struct(count, component)).component AS largest"))
-        outsiders = materialize(join_lookup(members, largest, ["band"]).where("component != largest"))
-        return (
-            join_lookup(members, _as_other(outsiders, "band", "largest"), ["band"])
-            .where("component = largest OR component < other_component")
-            .where(self._could_be_similar())
-        )
-
-    def _could_be_similar(self) -> Column:
-        sizes = F.col("n_shingles"), F.col("other_n_shingles")
-        limit = max_sketch_distance(self._threshold.shared / self._threshold.among)
-        return self._threshold.is_met(F.least(*sizes), *sizes) & (_sketch_distance() <= limit)
-
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        """The pairs of ids whose full shingle sets reach the threshold."""
-        schema = "doc_id bigint, other_doc_id bigint"
-        make, shingle_words, threshold = batch_maker(schema), self._shingle_words, self._threshold
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        make, rule = batch_maker(_LINKS), self._rule
 
-        def confirm(batches):
+        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, "text", "other_text"):
-                shared, size, other_size = overlaps(chunk["text"], chunk["other_text"], shingle_words)
-                similar = threshold.is_met(shared, size, other_size) & (shared > 0)
-                yield make(chunk["doc_id"], chunk["other_doc_id"]).filter(similar)
-
-        pairs = materialize(candidates.select("doc_id", "other_doc_id").distinct())
-        return _with_both(pairs, self._texts, keys_like=pairs).mapInArrow(confirm, schema)
+                texts, rows = pa.concat_arrays([chunk["text"], chunk["other_text"]]), np.arange(chunk.num_rows)
+                yield make(chunk["doc_id"], chunk["other_doc_id"]).filter(rule.holds(texts, rows, rows + len(rows)))
+
+        return _with_both(pairs, self._texts, keys_like=pairs).mapInArrow(confirm, _LINKS)
+
+    def _links_across(self, found: DataFrame) -> DataFrame:
+        """The links between groups that share a band. A band's largest group is never compared with itself."""
+        grouped = materialize(with_component(self._sketches, "doc_id", found))
+        members = materialize(self._members.drop("leader").join(grouped.select("doc_id", "component"), "doc_id"))
+        largest = F.expr("max(struct(count, component)) AS largest")
+        bands = members.groupBy("band", "component").count().groupBy("band").agg(largest, F.count("*").alias("groups"))
+        mixed = materialize(join_lookup(members, bands.where("groups > 1"), ["band"]))
+        placed = materialize(_in_blocks(grouped, mixed))
+
+        has_outsider = F.expr("bool_or(component != largest.component) AS has_outsider")
+        present = mixed.join(placed.select("doc_id", "block"), "doc_id").groupBy("band", "block").agg(has_outsider)
+        present = materialize(present)
+        visiting = present.where("has_outsider").selectExpr("band", "block AS other")
+        meetings = join_lookup(present, visiting, ["band"]).selectExpr("sort_array(array(block, other)) AS meeting")
+        seats = materialize(meetings.distinct().selectExpr("meeting", "explode(array_distinct(meeting)) AS block"))
+        attending = materialize(join_many(seats, placed, ["block"]))
+        with_texts, rule = join_lookup(attending, self._texts, ["doc_id"]), self._rule
+        return with_texts.groupBy("meeting").applyInArrow(lambda blocks: rule.linked_groups(blocks), _LINKS)
+
+
+def _in_blocks(grouped: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Give a `block` to each text in a band of several groups, so that texts with the same partners lie together.
+
+    A text's home is the largest group in any of its bands. A home's own texts and the outsiders around it are kept
+    apart, and each kind is cut by hash into as many blocks as its size needs.
+    """
+    homes = mixed.groupBy("doc_id").agg(F.expr("max(largest).component AS home"))
+    housed = materialize(grouped.join(homes, "doc_id").withColumn("home", F.expr("xxhash64(home, home = component)")))
+    needed = F.expr(f"ceil(sum(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / 512))) AS blocks")
+    return join_lookup(housed, housed.groupBy("home").agg(needed), ["home"]).selectExpr(
+        "doc_id", "component", "sketch", "xxhash64(home, pmod(xxhash64(doc_id), blocks)) AS block"
+    )
 
 
 def _with_both(pairs: DataFrame, details: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Add the `details` of both ids of each pair; those of the second get the prefix other_."""
+    others = details.toDF(*[f"other_{name}" for name in details.columns])
     with_own = join_lookup(pairs, details, ["doc_id"], keys_like=keys_like)
-    return join_lookup(with_own, _as_other(details), ["other_doc_id"], keys_like=keys_like)
-
-
-def _sketch_distance() -> Column:
-    return F.expr(" + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(SKETCH_WORDS)))
+    return join_lookup(with_own, others, ["other_doc_id"], keys_like=keys_like)

@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from instar.llm.arrays import GOLDEN, Lists, mix, offsets_of, owners, ranges, reduce_lists, sorted_distinct
+from instar.llm.arrays import GOLDEN, Lists, mix, offsets_of, owners, ranges, reduce_lists, run_starts, sorted_distinct
 from instar.llm.words import Words
 
 SAMPLES = 256
@@ -60,22 +60,31 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Lists:
     for word_hashes in _shingle_columns(words.hashes(), words, shingle_words):
         hashes = mix(hashes ^ word_hashes)
     codes, distinct = pd.factorize(hashes)
-    keys = sorted_distinct(owners(counts) << 32 | codes)
-    return Lists(distinct[keys & 0xFFFFFFFF], np.bincount(keys >> 32, minlength=len(texts)))
+    sets = _distinct_per_list(codes, counts)
+    return Lists(distinct[sets.values], sets.counts)
 
 
-def overlaps(texts: pa.Array, others: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """For each pair of texts: the number of shingles that they share, and the sizes of both sets. Nothing is hashed."""
-    words = _words(pa.concat_arrays([texts, others]))
-    rows = owners(_shingle_counts(words, shingle_words))
-    codes = np.zeros(len(rows), np.int64)
+def numbered_shingles(texts: pa.Array, shingle_words: int) -> Lists:
+    """The distinct shingles of each text, numbered across these texts. Nothing is hashed, so the sets are exact."""
+    words = _words(texts)
+    counts = _shingle_counts(words, shingle_words)
+    codes = np.zeros(counts.sum(), np.int64)
     for word_codes in _shingle_columns(words.coded()[0] + 1, words, shingle_words):
         codes = pd.factorize(codes << 32 | word_codes)[0]
-    sides, pairs = np.divmod(rows, len(texts))
-    keys = sorted_distinct(pairs << 33 | codes << 1 | sides)
-    in_both = keys[1:][keys[1:] >> 1 == keys[:-1] >> 1]
-    sets = [in_both, keys[keys & 1 == 0], keys[keys & 1 == 1]]
-    return [np.bincount(members >> 33, minlength=len(texts)) for members in sets]
+    return _distinct_per_list(codes, counts)
+
+
+def overlaps(sets: Lists, rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
+    """The size of the intersection of each pair of `numbered_shingles`. A set is marked once for all its partners."""
+    marked, offsets = np.zeros(sets.values.max(initial=0) + 1, bool), offsets_of(sets.counts)
+    shared, firsts = np.zeros(len(rows), np.int64), np.flatnonzero(run_starts(rows))
+    for row, pairs in zip(rows[firsts], map(slice, firsts, [*firsts[1:], None]), strict=True):
+        own, partners = sets.values[offsets[row] : offsets[row + 1]], other_rows[pairs]
+        marked[own] = True
+        hits = marked[sets.values[ranges(offsets[partners], sets.counts[partners])]]
+        shared[pairs] = reduce_lists(np.add, hits, sets.counts[partners])
+        marked[own] = False
+    return shared
 
 
 def minhash_samples(sets: Lists) -> np.ndarray:
@@ -114,6 +123,17 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1).view(np.int64).reshape(len(samples), SKETCH_WORDS)
 
 
+def sketch_distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The population count of the XOR of every sketch with every one of the others."""
+    words = zip(sketches.view(np.uint64).T, others.view(np.uint64).T, strict=True)
+    return sum(np.bitwise_count(word[:, None] ^ other).astype(np.int16) for word, other in words)
+
+
+def _distinct_per_list(codes: np.ndarray, counts: np.ndarray) -> Lists:
+    keys = sorted_distinct(owners(counts) << 32 | codes)
+    return Lists(keys & 0xFFFFFFFF, np.bincount(keys >> 32, minlength=len(counts)))
+
+
 def _placed(samples: np.ndarray) -> np.ndarray:
     """A hash of each sample together with its number."""
     return mix(samples + np.arange(SAMPLES, dtype=np.uint64) * GOLDEN)

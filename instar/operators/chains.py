@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from instar.functions.display import chain_caption
 from instar.operators.frames import literal_rows
-from instar.operators.skew import hot_keys, join_lookup, salted_join, sized
+from instar.operators.skew import hot_keys, join_lookup, join_many, salted_join, sized
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import materialize, save
 
@@ -140,12 +140,11 @@ def chain_counts(advancing: DataFrame) -> DataFrame:
 def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:
     """The chains that start and end at entities, with both names.
 
-    Many chains can share a leaf, and many documents can claim one root's id.
+    Many chains can share a leaf, and many documents can claim the id of a root or of a leaf.
     """
     leaves = entities.selectExpr("entity_id AS leaf_id", "name AS leaf_name")
     roots = entities.selectExpr("entity_id AS root_id", "name AS root_name")
-    with_leaves = join_lookup(chains, leaves, ["leaf_id"])
-    named = salted_join(roots, with_leaves, ["root_id"], "inner", hot_keys(entities, ["entity_id"]))
+    named = join_many(join_many(chains, leaves, ["leaf_id"]), roots, ["root_id"])
     return named.select("root_id", "root_name", "leaf_name", "depth", "path")
 
 

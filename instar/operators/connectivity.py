@@ -6,8 +6,8 @@ Groups are passed around as rows of (entity_id, leader), where the leader is one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from instar.operators.components import connected_components, with_component
 from instar.operators.frames import union_all
-from instar.operators.leftovers import MAX_PART_LINKS, strong_groups
 from instar.operators.marts import edge_ends, known_edges
 from instar.operators.propagation import best_routes, broad_layers, nearest_targets
 from instar.operators.skew import join_lookup
@@ -15,25 +15,17 @@ from instar.operators.stages import with_chain_rank
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import materialize, read_saved, save, scratch_scope
 
-# Families are contracted by Spark until no more than this share of their links is left.
-LEFTOVER_SHARE = 0.02
 
-
-def families(entities: DataFrame, edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> DataFrame:
-    """The connected components of the catalog, ignoring direction, each named by its lowest id.
-
-    In each pass every id joins a neighbor picked by hash, and the graph is contracted to the links between the
-    resulting groups. It shrinks by a constant factor per pass, however long its lines are, until only leftovers remain.
-    """
+def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
+    """The connected components of the catalog, ignoring direction, each named by its lowest id."""
     with scratch_scope(edges.sparkSession) as outside:
-        *merges, leaders = _merge_passes(known_edges(_links(edges), entities), max_part_links)
-        for earlier in [*reversed(merges), entities.selectExpr("entity_id", "entity_id AS leader")]:
-            leaders = _follow(earlier, leaders)
-        members = save(leaders, outside).rows
+        components = connected_components(known_edges(_links(edges), entities))
+        members = with_component(entities.select("entity_id"), "entity_id", components)
+        members = save(members.toDF("entity_id", "leader"), outside).rows
     return _named_groups(members).toDF("entity_id", "family_id", "family_size")
 
 
-def cycle_groups(edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> DataFrame:
+def cycle_groups(edges: DataFrame) -> DataFrame:
     """The strongly connected components of at least two ids, each named by its lowest id.
 
     A dense graph has one huge group. Two breadth-first searches from the busiest id find most of it, and that core is
@@ -42,7 +34,7 @@ def cycle_groups(edges: DataFrame, max_part_links: int = MAX_PART_LINKS) -> Data
     with scratch_scope(edges.sparkSession) as outside:
         links = materialize(_links(edges))
         core = _busiest_core(links)
-        groups = _split_into_groups(_contracted(links, core).distinct(), max_part_links)
+        groups = _split_into_groups(_contracted(links, core).distinct())
         members = save(_follow(core, groups).unionByName(groups).distinct(), outside).rows
     return _named_groups(members).where("group_size > 1")
 
@@ -95,31 +87,6 @@ def _named_groups(members: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["leader"]).select("entity_id", "group_id", "group_size")
 
 
-def _merge_passes(all_links: DataFrame, max_part_links: int) -> list[DataFrame]:
-    """The groups formed in each pass, whose members are the leaders of the pass before."""
-    links = save(all_links)
-    leftover_links = min(max_part_links / 2, links.row_count * LEFTOVER_SHARE)
-    merges = []
-    while links.row_count > leftover_links:
-        merges.append(_pick_leaders(links.rows, seed=len(merges)))
-        undirected = _contracted(links.rows, merges[-1]).selectExpr(
-            "least(src_id, dst_id) AS src_id", "greatest(src_id, dst_id) AS dst_id"
-        )
-        with links:
-            links = save(undirected.distinct())
-    both_ways = links.rows.unionByName(_reversed(links.rows)).selectExpr("0 AS part", "*")
-    return [*merges, materialize(strong_groups(both_ways, 2 * links.row_count))]
-
-
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Send each id to the lowest hash among itself and its neighbors, and on from there three times more."""
-    nearest = f"min_by(related_id, xxhash64({seed}, related_id))"
-    lower = f"IF(xxhash64({seed}, {nearest}) < xxhash64({seed}, entity_id), {nearest}, entity_id)"
-    with save(edge_ends(links).groupBy("entity_id").agg(F.expr(f"{lower} AS leader"))) as picks:
-        twice = _follow(picks.rows, picks.rows)
-        return materialize(_follow(twice, twice))
-
-
 def _passable_ids(links: DataFrame) -> DataFrame:
     """The ids with links both in and out, which alone can lie on a cycle. `traffic` is the lesser number."""
     traffic = F.expr("least(count_if(leaves), count_if(NOT leaves)) AS traffic")
@@ -136,27 +103,23 @@ def _busiest_core(links: DataFrame) -> DataFrame:
     return materialize(ahead.join(behind, "entity_id", "left_semi").selectExpr("entity_id", "target_id AS leader"))
 
 
-def _split_into_groups(links: DataFrame, max_part_links: int) -> DataFrame:
-    """Split a graph into parts that share no cycle, until each is one group or a small leftover.
+def _split_into_groups(links: DataFrame) -> DataFrame:
+    """Split a graph into parts that share no cycle, until each is one group or has no link left.
 
-    Every id of a large part learns the lowest priority ahead of it and the lowest one behind it. Where both are the
-    same, it shares a cycle with that priority's owner. Ids that learn different pairs fall into different parts.
+    Every id learns the lowest priority ahead of it and the lowest one behind it. Where both are the same, it shares a
+    cycle with that priority's owner. A link between ids that learn different pairs lies on no cycle and is dropped.
+    All parts are split at once, and random priorities cut a chain of groups in a logarithmic number of passes.
     """
-    links = materialize(links.selectExpr("*", "0 AS part"))
-    found = []
-    while True:
-        inner = save(known_edges(links, _passable_ids(links)))
-        if inner.row_count <= max_part_links:
-            return materialize(union_all([*found, strong_groups(inner.rows, inner.row_count)]))
-        counted = join_lookup(inner.rows, inner.rows.groupBy("part").count(), ["part"])
-        found.append(strong_groups(counted.where(f"count <= {max_part_links}"), inner.row_count))
-        large = materialize(counted.where(f"count > {max_part_links}").select("src_id", "dst_id"))
-        learned = _lowest_both_ways(large, seed=len(found))
+    links = materialize(links)
+    found = [links.toDF("entity_id", "leader").where("false")]
+    while (inner := save(known_edges(links, _passable_ids(links)))).row_count:
+        learned = _lowest_both_ways(inner.rows, seed=len(found))
         closed = learned.where("ahead = behind").selectExpr("entity_id", "ahead AS leader")
         found.append(_named_groups(closed).selectExpr("entity_id", "group_id AS leader"))
         pairs = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
-        within = _with_both_ends(large, pairs, "pair").where("src_pair = dst_pair")
-        links = materialize(within.selectExpr("src_id", "dst_id", "src_pair AS part"))
+        within = _with_both_ends(inner.rows, pairs, "pair").where("src_pair = dst_pair")
+        links = materialize(within.select("src_id", "dst_id"))
+    return materialize(union_all(found))
 
 
 def _lowest_both_ways(links: DataFrame, seed: int) -> DataFrame:

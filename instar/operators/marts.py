@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from instar.functions.display import LIST_SEPARATOR, entity_caption, label_line, variant_label
 from instar.operators.facets import with_label_sets
 from instar.operators.ordering import sorted_lists
-from instar.operators.skew import hot_keys, join_lookup, salted_join
+from instar.operators.skew import hot_keys, join_lookup, join_many, salted_join
 from instar.schemas import MENU_FACETS, list_name
 
 NEIGHBOR_COLUMNS = (
@@ -70,21 +70,24 @@ def edge_ends(edges: DataFrame) -> DataFrame:
     )
 
 
-def with_related(ends: DataFrame, summary: DataFrame) -> DataFrame:
-    """Keep the `edge_ends` whose other end is an entity, and add its name, image and levels."""
+def with_related(ends: DataFrame, summary: DataFrame, shared_ids: bool = False) -> DataFrame:
+    """Keep the `edge_ends` whose other end is an entity, and add its name, image and levels.
+
+    Set `shared_ids` for a summary of documents, any number of which may claim the same id.
+    """
     related = summary.selectExpr(
         "entity_id AS related_id",
         "name AS related_name",
         "image_url AS related_image_url",
         "levels AS related_levels",
     )
-    return join_lookup(ends, related, ["related_id"])
+    return (join_many if shared_ids else join_lookup)(ends, related, ["related_id"])
 
 
-def neighbors(edges: DataFrame, summary: DataFrame) -> DataFrame:
+def neighbors(edges: DataFrame, summary: DataFrame, shared_ids: bool = False) -> DataFrame:
     """The two-way neighbor table. Both directions share one scan of the edges and one join."""
     ends = edge_ends(edges.select("src_id", "dst_id", "edge_pos", "condition"))
-    return with_related(ends, summary).select(*NEIGHBOR_COLUMNS)
+    return with_related(ends, summary, shared_ids).select(*NEIGHBOR_COLUMNS)
 
 
 def known_edges(edges: DataFrame, entities: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def successor_lists(edges: DataFrame, entities: DataFrame) -> DataFrame:
     links = edges.selectExpr("src_id AS entity_id", "edge_pos", "dst_id")
     named = join_lookup(links, entities.selectExpr("entity_id AS dst_id", "name"), ["dst_id"])
     return (
-        sorted_lists(named, ["entity_id"], ["name"], hot_keys(edges, ["src_id"]))
+        sorted_lists(named, ["entity_id"], ["name"])
         .join(entities, "entity_id", "left_semi")
         .select(
             "entity_id",

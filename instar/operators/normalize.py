@@ -1,6 +1,7 @@
 """From raw JSON documents to flat entity, dimension, bridge and edge rows."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from instar.functions.evaluation import once
 from instar.functions.json import parse_object
@@ -23,9 +24,9 @@ _EXTRA_MEMBERS = {
 }
 
 
-def read_document(column: str, parts: tuple[str, ...] = ()) -> Column:
+def read_document(column: str, parts: tuple[str, ...] = (), schema: StructType = DOCUMENT) -> Column:
     """A text's id and the given parts as a struct; null unless the text is one complete JSON object."""
-    return once(parse_object(column, narrowed(DOCUMENT, ("id", *parts))))
+    return once(parse_object(column, narrowed(schema, ("id", *parts))))
 
 
 def keyed_by_document(rows: DataFrame) -> DataFrame:
@@ -36,15 +37,17 @@ def keyed_by_document(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_all(bronze: DataFrame, parts: tuple[str, ...] = ALL_PARTS, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_all(
+    bronze: DataFrame, parts: tuple[str, ...] = ALL_PARTS, keep: tuple[str, ...] = (), schema: StructType = DOCUMENT
+) -> DataFrame:
     """One typed row per bronze row, with the columns in `keep`. `entity_id` is null for an unusable text.
 
     A text is usable if it is one complete JSON object with a 64-bit integer id; `mistyped` marks those that
     lost a value to a wrong type. Spark cannot prune fields from a strict parse by itself, so name only the
-    `parts` that are needed.
+    `parts` that are needed. `schemas.source_document` gives the `schema` of a source with its own key names.
     """
-    keys = narrowed(DOCUMENT, ("id", *parts)).names
-    return bronze.withColumn("document", read_document("raw_json", parts)).selectExpr(
+    keys = narrowed(schema, ("id", *parts)).names
+    return bronze.withColumn("document", read_document("raw_json", parts, schema)).selectExpr(
         *[f"document.`{key}` AS `{_COLUMN_NAMES.get(key, key)}`" for key in keys], "document.mistyped", *keep
     )
 

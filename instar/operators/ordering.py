@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instar.operators.skew import HotKeys, is_hot
 from instar.runtime.scratch import materialize
 from instar.runtime.sizes import partitions_for
 
@@ -44,25 +43,16 @@ def number_rows(frame: DataFrame, group: list[str], order: list[Column | str]) -
     )
 
 
-def sorted_lists(rows: DataFrame, group: list[str], order: list[str], hot: HotKeys) -> DataFrame:
-    """Each group's `items`: the values of the last of the SQL expressions in `order`, sorted by them all.
+def laid_out_by(rows: DataFrame, key: str) -> DataFrame:
+    """Rows to be written in ranges of a key, so that the files' statistics let a read of one key skip nearly all.
 
-    `hot` names the huge groups by their first column. Their lists are sorted in pieces by many tasks, and only the
-    finished pieces meet.
+    The rows of a hot key are still cut into several ranges, and adaptive execution sizes the files.
     """
+    spread = rows.selectExpr("*", "hash(spark_partition_id(), *) AS _spread")
+    return spread.repartitionByRange(key, "_spread").drop("_spread").sortWithinPartitions(key)
+
+
+def sorted_lists(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Each group's `items`: the values of the last of the SQL expressions in `order`, sorted by them all."""
     entries = rows.selectExpr(*group, f"struct({', '.join(order)} AS item) AS entry")
-    items = F.expr("sort_array(collect_list(entry)).item AS items")
-    if not hot:
-        return entries.groupBy(*group).agg(items)
-    huge = is_hot(group[:1], hot)
-    pieced_together = (
-        entries.where(huge)
-        .withColumn("tie_break", F.spark_partition_id())
-        .repartitionByRange(partitions_for(rows), *group, "entry", "tie_break")
-        .withColumn("piece", F.spark_partition_id())
-        .groupBy(*group, "piece")
-        .agg(items)
-        .groupBy(*group)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(piece, items))).items) AS items"))
-    )
-    return entries.where(~huge).groupBy(*group).agg(items).unionByName(pieced_together)
+    return entries.groupBy(*group).agg(F.expr("sort_array(collect_list(entry)).item AS items"))

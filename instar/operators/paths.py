@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.operators.frames import union_all
-from instar.operators.skew import join_lookup, sized
+from instar.operators.skew import join_lookup, join_many, sized
 from instar.runtime.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def _walks(first_steps: DataFrame, steps: DataFrame, max_ids: int) -> DataFrame:
     for _ in range(max_ids - 2):
         levels[-1] = materialize(levels[-1])
         levels.append(
-            join_lookup(_with_tip(levels[-1]), steps, ["src_id"])
+            join_many(_with_tip(levels[-1]), steps, ["src_id"])
             .where("NOT array_contains(path, dst_id)")
             .selectExpr("array_append(path, dst_id) AS path", "array_append(places, edge_pos) AS places")
         )

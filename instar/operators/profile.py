@@ -22,11 +22,11 @@ def degree_profile(edges: DataFrame) -> DataFrame:
         )
     )
     # Ranks come from the histogram of degrees. It takes d * (d - 1) / 2 edges to have d different degrees,
-    # so even 10^13 edges give fewer than five million rows to sort and broadcast.
+    # so even 10^13 edges give fewer than five million rows to sort.
     at_least = F.sum("count").over(Window.orderBy(F.desc("out_edges")))
     histogram = degrees.groupBy("out_edges").count()
     ranks = histogram.select("out_edges", (at_least - F.col("count") + 1).alias("out_rank"))
-    return degrees.join(F.broadcast(ranks), "out_edges").select(*degrees.columns, "out_rank")
+    return join_lookup(degrees, sized(ranks), ["out_edges"]).select(*degrees.columns, "out_rank")
 
 
 def mutual_edges(edges: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 A route is a row of (entity_id, hops, target_id); fewer hops are better, and then a lower target. A pass offers only
 the newest routes to their predecessors and stores only what is new in turn. A thin frontier is therefore broadcast
-instead of shuffling the links, and a lost executor costs part of one pass at most. Only counts steer the loops.
+instead of shuffling the links or the known routes, and a lost executor costs part of one pass at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.skew import join_lookup
+from instar.operators.skew import join_lookup, prefiltered, sized
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved, read_saved, save
 
@@ -34,9 +34,7 @@ def broad_layers(links: DataFrame, targets: DataFrame) -> list[Saved]:
     layers = [save(targets.selectExpr("entity_id", "0L AS hops", "entity_id AS target_id"))]
     steps = links.selectExpr("src_id", "dst_id", "1L AS length")
     while layers[-1].row_count > THIN_FRONTIER * sum(layer.row_count for layer in layers):
-        routes = _known_and_offered(layers, steps, steps).groupBy("entity_id")
-        best = routes.agg(*[F.expr(f"min({column}) AS {column}") for column in ("hops", "target_id", "is_new")])
-        layers.append(save(best.where("is_new").drop("is_new")))
+        layers.append(save(_improved(layers, steps, steps)))
     return layers
 
 
@@ -51,8 +49,7 @@ def best_routes(links: DataFrame, starts: Saved) -> DataFrame:
     shortcuts = steps[0].rows.groupBy("src_id").agg(*ways).where("dst_id = other_id").drop("other_id")
     news = [starts]
     while news[-1].row_count:
-        routes = _known_and_offered(news, read_saved(steps), steps[0].rows)
-        work = [_best(routes).where("is_new").drop("is_new")]
+        work = [_improved(news, read_saved(steps), steps[0].rows)]
         if steps[-1].row_count and len(steps) <= MAX_DOUBLINGS:
             work.append(_doubled(shortcuts))
         improved, *longer = map_concurrently(links.sparkSession, save, work)
@@ -62,13 +59,17 @@ def best_routes(links: DataFrame, starts: Saved) -> DataFrame:
     return _best(read_saved(news))
 
 
-def _known_and_offered(routes: list[Saved], links: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """All the routes so far, and the last part of them carried back over one link and marked `is_new`."""
+def _improved(routes: list[Saved], links: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """The last part of the routes carried back over one link, wherever that beats all routes so far.
+
+    The offers are reduced first, and only the known routes of their ids are shuffled to meet them.
+    """
     newest = routes[-1].rows.withColumnRenamed("entity_id", "dst_id")
-    offers = join_lookup(links, newest, ["dst_id"], keys_like=keys_like).selectExpr(
-        "src_id AS entity_id", "hops + length AS hops", "target_id", "true AS is_new"
-    )
-    return read_saved(routes).selectExpr("*", "false AS is_new").unionByName(offers)
+    carried = join_lookup(links, newest, ["dst_id"], keys_like=keys_like)
+    offers = sized(_best(carried.selectExpr("src_id AS entity_id", "hops + length AS hops", "target_id")))
+    rivals = prefiltered(read_saved(routes), "entity_id", offers.select("entity_id"))
+    both = rivals.selectExpr("*", "false AS is_new").unionByName(offers.selectExpr("*", "true AS is_new"))
+    return _best(both).where("is_new").drop("is_new")
 
 
 def _best(routes: DataFrame) -> DataFrame:

@@ -9,51 +9,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instar.functions.evaluation import once
-from instar.functions.text import ANCHOR_WIDTHS, contains_term, term_anchor
+from instar.functions.text import contains_term, term_anchor, text_anchors
 from instar.operators import trees
 from instar.operators.browse import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, neighbor_order
-from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, entity_summary, with_related, with_successor_counts
+from instar.operators.frames import union_all
+from instar.operators.marts import NEIGHBOR_COLUMNS, edge_ends, entity_summary, with_related
 from instar.operators.ordering import number_rows, rows_before, slice_in_order
 from instar.operators.skew import hot_keys, join_lookup, prefiltered, salted_join
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import materialize
-from instar.runtime.sizes import spread
-from instar.schemas import MENU_FACETS, list_name
+from instar.runtime.sizes import fits_broadcast, spread
+from instar.schemas import MENU_FACETS
 
-_LABEL_FILTERS = {f"{facet}_filter": list_name(facet) for facet in MENU_FACETS}
-_KEY_FILTERS = ["term", *_LABEL_FILTERS]
+_KEY_FILTERS = ["term", *(f"{facet}_filter" for facet in MENU_FACETS)]
 _FILTERS = [*_KEY_FILTERS, "flag_filter"]
 _PAGE = [*_FILTERS, "page_offset", "page_limit"]
 
 
-def with_matching_terms(entities: DataFrame, terms: DataFrame) -> DataFrame:
-    """Repeat each entity for every distinct, lower-case `term` that its name contains. The empty one matches all.
+def term_hits(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """(entity_id, term) for every distinct, lower-case `term` that an entity's name contains.
 
-    A name is cut into all its short pieces and meets only the terms anchored on one of them, so the work follows the
-    matches and not the number of terms. A piece counts where it first occurs, so no match is found twice.
+    A name meets only the terms that are anchored on one of its distinct short pieces, so the work follows the matches
+    and not the number of terms. Few terms are sent to the names. With many, the pieces that some term uses travel
+    without their name, and the candidates then come back to it.
     """
-    pieces = (
-        entities.withColumn("text", once(F.expr("coalesce(lower(name), '')")))
-        .selectExpr("*", "explode(sequence(1, greatest(octet_length(text), 1))) AS start")
-        .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS width")
-        .where("start + width - 1 <= octet_length(text) AND (width > 0 OR start = 1)")
-        .selectExpr("*", "substring(binary(text), start, width) AS anchor")
-    )
-    anchored = terms.withColumn("anchor", term_anchor("term")).selectExpr("*", "length(anchor) AS term_width")
-    return (
-        join_lookup(pieces, anchored, ["anchor"])
-        .where("start = 1 OR NOT contains(substring(binary(text), 1, start + term_width - 2), anchor)")
-        .where(contains_term(F.col("text"), F.col("term")))
-        .select(*entities.columns, "term")
-    )
+    names = entities.select("entity_id", once(F.expr("binary(coalesce(lower(name), ''))")).alias("text"))
+    pieces = names.withColumn("anchor", F.explode(text_anchors("text")))
+    anchored = terms.withColumn("anchor", term_anchor("term"))
+    if fits_broadcast(anchored):
+        candidates = pieces.join(F.broadcast(anchored), "anchor")
+    else:
+        used = prefiltered(pieces.drop("text"), "anchor", materialize(anchored.select("anchor").distinct()))
+        candidates = join_lookup(join_lookup(used, anchored, ["anchor"]), names, ["entity_id"], keys_like=entities)
+    return candidates.where(contains_term(F.col("text").cast("string"), F.col("term"))).select("entity_id", "term")
 
 
 def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Per searched term, how many names contain it, ignoring case, and the first page of their ids."""
     searched = requests.where("name_term != ''").selectExpr("name_term", "lower(name_term) AS term")
     asked = materialize(searched.distinct())
-    found = with_matching_terms(spread(entities.select("entity_id", "name")), asked.select("term").distinct())
-    matches = materialize(found.select("term", "entity_id"))
+    matches = materialize(term_hits(spread(entities.select("entity_id", "name")), asked.select("term").distinct()))
     first_pages = (
         matches.selectExpr("*", "row_number() OVER (PARTITION BY term ORDER BY entity_id) AS place")
         .where(F.col("place") <= shown)
@@ -66,12 +61,10 @@ def term_results(requests: DataFrame, entities: DataFrame, shown: int = DEFAULT_
 
 
 class ListRequests:
-    """The distinct list requests of a log, and the distinct searches that the valid ones ask for.
-
-    `labelled` is always the entities with their label sets, from `facets.with_label_sets`.
-    """
+    """The distinct list requests of a log, and the distinct searches that the valid ones ask of a catalog."""
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, entities: DataFrame, labels: DataFrame):
+        self._entities, self._labels = entities, labels
         self.requests = (
             requests.where("route = 'list'")
             .selectExpr(
@@ -92,51 +85,57 @@ class ListRequests:
             .selectExpr("*", "monotonically_increasing_id() AS search_id")
         )
 
-    def totals(self, labelled: DataFrame) -> DataFrame:
+    def totals(self) -> DataFrame:
         """Each request's number of matches before paging; null for an invalid request."""
-        counts = self._matches(spread(labelled)).groupBy("search_id").count()
+        counts = self._matches(spread(self._filter_values())).groupBy("search_id").count()
         totals = materialize(self.searches.join(counts, "search_id").select(*_FILTERS, "count"))
         return join_lookup(self.requests, totals, _FILTERS, "left").selectExpr(
             "request_id", "valid", "page_limit", "page_offset", "IF(valid, coalesce(count, 0), NULL) AS total"
         )
 
-    def pages(self, labelled: DataFrame, edges: DataFrame) -> DataFrame:
-        """Each valid request's page: request_id, position, the columns of `labelled`, and next_count."""
-        catalog = slice_in_order(labelled, ["entity_id"])
-        lines = self._page_lines(catalog)
-        shown = lines.select("entity_id").distinct()
-        summaries = with_successor_counts(
-            prefiltered(catalog.select(*labelled.columns), "entity_id", shown), prefiltered(edges, "src_id", shown)
-        )
+    def pages(self, edges: DataFrame) -> DataFrame:
+        """Each valid request's page: request_id, position, and the summary of the entity there."""
+        lines = self._page_lines()
+        summaries = _summaries(lines.select("entity_id").distinct(), self._entities, self._labels, edges)
         return self._answers(lines, summaries).drop("total")
 
-    def pages_with_trees(self, labelled: DataFrame, staged: DataFrame, edges: DataFrame) -> DataFrame:
+    def pages_with_trees(self, staged: DataFrame, edges: DataFrame) -> DataFrame:
         """Each valid request's page with its total and the forward tree of every entity on it."""
-        lines, staged = run_concurrently(
-            edges.sparkSession,
-            lambda: self._page_lines(slice_in_order(labelled, ["entity_id"])),
-            lambda: materialize(staged),
-        )
+        lines, staged = run_concurrently(edges.sparkSession, self._page_lines, lambda: materialize(staged))
         shown = lines.select("entity_id").distinct()
         successors = materialize(trees.later_successors(prefiltered(edges, "src_id", shown), staged))
         drawn = trees.with_trees(prefiltered(staged.select("entity_id", "stage"), "entity_id", shown), successors)
         return self._answers(lines, drawn.drop("shown_count"))
 
+    def _filter_values(self) -> DataFrame:
+        """Per entity, its flag and the labels and terms that it matches. Names are searched once, and stay behind."""
+        hits = term_hits(spread(self._entities), self.searches.where("term != ''").select("term").distinct())
+        labels = self._labels.where(F.col("facet").isin(*MENU_FACETS) & (F.col("label") != ""))
+        facts = [
+            self._entities.selectExpr("entity_id", "'flag'", "coalesce(string(flag), '')"),
+            labels.selectExpr("entity_id", "facet || '_filter'", "label"),
+            hits.selectExpr("entity_id", "'term'", "term"),
+        ]
+        kinds = ["flag", *_KEY_FILTERS]
+        lists = [F.expr(f"collect_set(IF(kind = '{kind}', value, NULL)) AS {kind}s") for kind in kinds]
+        values = union_all([rows.toDF("entity_id", "kind", "value") for rows in facts]).groupBy("entity_id").agg(*lists)
+        return values.withColumn("flag", F.explode("flags")).drop("flags")
+
     def _matches(self, catalog: DataFrame, *columns: str) -> DataFrame:
-        """One row per entity and search that it satisfies, with any further `columns` of the catalog."""
-        keys = with_matching_terms(catalog, self.searches.select("term").distinct())
-        for column, labels in _LABEL_FILTERS.items():
-            keys = keys.selectExpr("*", f"explode(array_append(array_remove({labels}, ''), '')) AS {column}")
+        """One row per entity and search that it satisfies, with any further `columns` of the `_filter_values`."""
+        keys = catalog
+        for column in _KEY_FILTERS:
+            keys = keys.selectExpr("*", f"explode(array_append({column}s, '')) AS {column}")
         keys = keys.select("entity_id", "flag", *columns, *_KEY_FILTERS)
-        return join_lookup(keys, self.searches, _KEY_FILTERS).where("flag_filter IN ('', string(flag))")
+        return join_lookup(keys, self.searches, _KEY_FILTERS).where("flag_filter IN ('', flag)")
 
-    def _numbered_matches(self, catalog: DataFrame) -> DataFrame:
+    def _numbered_matches(self) -> DataFrame:
         """(search_id, place, entity_id, total) for each search's matches up to the last that a page reaches.
 
         Matches are counted per slice of the id order without being shuffled. Only the slices up to the last wanted
         place are then sorted, each on its own, so a search that matches everything costs no more than its pages reach.
         """
-        matches = self._matches(catalog, "slice_no")
+        matches = self._matches(slice_in_order(self._filter_values(), ["entity_id"]), "slice_no")
         reached = materialize(
             matches.groupBy("search_id", "last_place", "slice_no")
             .count()
@@ -153,7 +152,7 @@ class ListRequests:
             .drop("last_place")
         )
 
-    def _page_lines(self, catalog: DataFrame) -> DataFrame:
+    def _page_lines(self) -> DataFrame:
         """(position, entity_id, total) for each line of each distinct page that was asked for."""
         pages = self.requests.where("valid").select(*_PAGE).distinct()
         wanted = (
@@ -161,7 +160,7 @@ class ListRequests:
             .selectExpr("*", "explode(sequence(1, page_limit)) AS position")
             .selectExpr(*_PAGE, "position", "search_id", "bigint(page_offset) + position AS place")
         )
-        lines = wanted.join(self._numbered_matches(catalog), ["search_id", "place"])
+        lines = wanted.join(self._numbered_matches(), ["search_id", "place"])
         return materialize(lines.select(*_PAGE, "position", "entity_id", "total"))
 
     def _answers(self, lines: DataFrame, details: DataFrame) -> DataFrame:
@@ -179,18 +178,19 @@ class ListRequests:
 
 def detail_answers(requests: DataFrame, entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Each detail request with the summary it asks for, or `found` false."""
-    ids = requested_ids(requests, "detail")
-    summary = entity_summary(
-        prefiltered(entities, "entity_id", ids),
-        prefiltered(labels, "entity_id", ids),
-        prefiltered(edges, "src_id", ids),
-    )
+    summary = _summaries(requested_ids(requests, "detail"), entities, labels, edges)
     asked = requests.where("route = 'detail'").select("request_id", "entity_id").distinct()
     return join_lookup(asked, summary.withColumn("found", F.lit(True)), ["entity_id"], "left").selectExpr(
         "request_id", "found IS NOT NULL AS found", *summary.columns
     )
 
 
+def _summaries(ids: DataFrame, entities: DataFrame, labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The summaries of at least the given ids. If those are few, no other entity's rows are aggregated."""
+    own_rows = [prefiltered(rows, "entity_id", ids) for rows in (entities, labels)]
+    return entity_summary(*own_rows, prefiltered(edges, "src_id", ids))
+
+
 def requested_ids(requests: DataFrame, route: str) -> DataFrame:
     """The distinct ids asked for on a route, stored so that their true number decides how they are joined."""
     return materialize(requests.where(F.col("route") == route).select("entity_id").dropna().distinct())

@@ -75,15 +75,36 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot
     """
     if not hot:
         return rows.join(lookup, on, how)
-    pieces = _pieces(on, hot)
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {pieces}) AS _salt", "true AS _has_row")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
-    joined = salted.join(copied, [*on, "_salt"], how)
+    salted = _salted(rows, on, hot, "_salt").withColumn("_has_row", F.lit(True))
+    joined = salted.join(_copied(lookup, on, hot, "_salt"), [*on, "_salt"], how)
     if how == "full":
         joined = joined.where(F.col("_has_row") | ~is_hot(on, hot))
     return joined.drop("_salt", "_has_row")
 
 
+def join_many(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Each side's rows of a hot key are cut into pieces, and every piece meets every piece of the other side once.
+    """
+    if fits_broadcast(others):
+        return rows.join(F.broadcast(others), on)
+    hot, other_hot = hot_keys(rows, on), hot_keys(others, on)
+    if not other_hot:
+        return salted_join(rows, others, on, "inner", hot)
+    left = _copied(_salted(rows, on, hot, "_salt"), on, other_hot, "_other_salt")
+    right = _copied(_salted(others, on, other_hot, "_other_salt"), on, hot, "_salt")
+    return left.join(right, [*on, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
+
+
+def _salted(rows: DataFrame, on: list[str], hot: HotKeys, salt: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_pieces(on, hot)}) AS {salt}")
+
+
+def _copied(rows: DataFrame, on: list[str], hot: HotKeys, salt: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {_pieces(on, hot)} - 1)) AS {salt}")
+
+
 def is_hot(on: list[str], hot: HotKeys) -> Column:
     """Whether a row's key is one of the `hot_keys`."""
     return F.xxhash64(*on).isin(*hot)
@@ -104,6 +125,8 @@ def prefiltered(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 
 def _pieces(on: list[str], hot: HotKeys) -> str:
     """SQL for the number of pieces that a row's key is cut into."""
+    if not hot:
+        return "1"
     key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
     hashes = ", ".join(f"{value}L" for value in hot)
     counts = ", ".join(str(count) for count in hot.values())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from instar.operators.ordering import sorted_lists
-from instar.operators.skew import HotKeys, join_lookup
+from instar.operators.skew import join_lookup
 
 SLOTS_PER_STAGE = 8
 
@@ -30,10 +30,10 @@ def later_successors(edges: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def stage_columns(successors: DataFrame, hot_sources: HotKeys) -> DataFrame:
+def stage_columns(successors: DataFrame) -> DataFrame:
     """Each tree's columns in stage order, with all their successors in name order."""
     by_name = ["related_name IS NULL", "related_name", "related_id"]
-    return sorted_lists(successors, _COLUMN, by_name, hot_sources).selectExpr(
+    return sorted_lists(successors, _COLUMN, by_name).selectExpr(
         *_COLUMN,
         "row_number() OVER (PARTITION BY entity_id ORDER BY stage_rank, stage) AS stage_order",
         "items AS successor_ids",

@@ -5,12 +5,14 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from instar.operators.constraints import ServingTable
-from instar.operators.frames import literal_rows
 from instar.plans.export import SERVING_TABLES, run_export
-from instar.sinks.serving import ServingStore, publish
+from instar.runtime.parallel import map_concurrently
+from instar.sinks.layers import Layer
+from instar.sinks.serving import ServingStore
 
 SECONDS_BETWEEN_READS = 0.1
 
@@ -18,12 +20,15 @@ SECONDS_BETWEEN_READS = 0.1
 def export_under_readers(spark: SparkSession, gold_location: str, store: ServingStore) -> list[dict]:
     """Run the export while one reader per table keeps counting its rows.
 
-    Each line of the export's report gains `torn_reads`: the reads that saw neither the table as it was nor
-    as it ended up. A read that fails fails the probe. Tables that are not live yet are first created empty.
+    Each line of the export's report gains the kind of `store`, the `earlier_rows` of the live table, and `torn_reads`:
+    the reads that saw neither the table as it was nor as it ended up. A read that fails fails the probe. A table that
+    is not live yet first gets an earlier version with all its sound rows, so that an emptied table would be noticed.
     """
-    for table in SERVING_TABLES:
-        if not store.is_live(table):
-            publish(store, table, literal_rows(spark, [], table.schema))
+    gold = Layer(spark, gold_location)
+    absent = [table for table in SERVING_TABLES if not store.is_live(table)]
+    loads = map_concurrently(spark, lambda table: store.load(table, _sound_rows(gold.read(table.name), table)), absent)
+    for table, staging in zip(absent, loads, strict=True):
+        store.swap_in(table, staging)
     before = [store.count(table) for table in SERVING_TABLES]
     finished = threading.Event()
 
@@ -44,5 +49,14 @@ def export_under_readers(spark: SparkSession, gold_location: str, store: Serving
     for publication, old_size, reader in zip(publications, before, readers, strict=True):
         whole = {old_size, publication.live_rows} if publication.outcome == "published" else {old_size}
         torn = sum(reads for size, reads in reader.result().items() if size not in whole)
-        report.append(asdict(publication) | {"torn_reads": torn})
+        report.append(asdict(publication) | {"store": store.kind, "earlier_rows": old_size, "torn_reads": torn})
     return report
+
+
+def _sound_rows(rows: DataFrame, table: ServingTable) -> DataFrame:
+    key = [table.key] if table.key else []
+    for column in (*key, *table.required):
+        rows = rows.where(F.isnotnull(column))
+    for column in (name for name, kind in table.columns.items() if kind == "int"):
+        rows = rows.where(F.col(column).try_cast("int").eqNullSafe(F.col(column)))
+    return rows.dropDuplicates(key) if key else rows

@@ -7,7 +7,7 @@ from instar.operators.facets import resolve_labels
 from instar.operators.skew import sized
 from instar.operators.stages import chain_ranks
 from instar.operators.versions import PRECEDENCE, latest_versions
-from instar.runtime.scratch import scratch_scope
+from instar.runtime.scratch import materialize, scratch_scope
 from instar.sinks.tables import KeyedTable, Table
 
 
@@ -24,8 +24,8 @@ class ChainStore:
 
     def update(self, batches: DataFrame, level_ranks: DataFrame) -> DataFrame:
         """Apply batches that are newer than all before; return the chains added, removed or changed."""
-        self.outlines.upsert(_outlines(batches))
         with scratch_scope(self.chains.spark):
+            self.outlines.upsert(materialize(_outlines(batches)))
             rebuilt = self.chains.stage(_chains(self.outlines.read(), level_ranks))
         before = self.chains.read() if self.chains.exists() else rebuilt.rows.where("false")
         self.chains.swap_in(rebuilt)

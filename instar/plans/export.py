@@ -1,6 +1,7 @@
 """The export job: copy gold into the serving store, each table whole or not at all."""
 
 import logging
+from collections import deque
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instar.operators.constraints import ServingTable, count_bad_rows
-from instar.runtime.parallel import map_concurrently
+from instar.runtime.parallel import map_concurrently, started
 from instar.schemas import MENU_FACETS, SUMMARY_FACETS, list_name
 from instar.sinks.layers import Layer
 from instar.sinks.serving import ServingStore, publish
@@ -76,9 +77,7 @@ def run_export(spark: SparkSession, gold_location: str, store: ServingStore) ->
     checks = dict(zip(rows, counts, strict=True))
 
     accepted = list(takewhile(lambda table: not checks[table.name].bad_rows, SERVING_TABLES))
-    staged = map_concurrently(spark, lambda table: store.load(table, rows[table.name]), accepted)
-    for table, staging in zip(accepted, staged, strict=True):
-        store.swap_in(table, staging)
+    _publish_in_order(spark, store, accepted, rows)
     live = map_concurrently(spark, store.count, accepted)
 
     report = []
@@ -90,6 +89,25 @@ def run_export(spark: SparkSession, gold_location: str, store: ServingStore) ->
     return report
 
 
+def _publish_in_order(
+    spark: SparkSession, store: ServingStore, tables: list[ServingTable], rows: dict[str, DataFrame]
+) -> None:
+    """Load all tables at once, and swap each in as soon as it and those before it are loaded.
+
+    If a load or a swap fails, the tables before it stay live and the copies after it are discarded.
+    """
+    with started(spark, lambda table: store.load(table, rows[table.name]), tables) as loads:
+        waiting = deque(zip(tables, loads, strict=True))
+        try:
+            while waiting:
+                table, load = waiting.popleft()
+                store.swap_in(table, load.result())
+        finally:
+            for table, load in waiting:
+                if not load.exception():
+                    store.abandon(table, load.result())
+
+
 def publish_extracts(extracts: DataFrame, number: str, table: ServingTable, store: ServingStore) -> list[dict]:
     """Offer successive full extracts of one table in the order of their `number` column.
 

@@ -1,8 +1,12 @@
 """The gold job: rebuild the summary, the neighbors, the distributions and the chains from silver."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import chains, facets, marts
+from instar.operators.ordering import laid_out_by
+from instar.operators.skew import sized
 from instar.operators.stages import chain_ranks
 from instar.plans.reports import measure_tables
 from instar.runtime.parallel import run_concurrently
@@ -20,6 +24,8 @@ GOLD_TABLES = {
     "named_chains": "depth",
 }
 
+Write = Callable[[str, DataFrame], DataFrame]
+
 
 def run_gold(spark: SparkSession, silver_location: str, gold_location: str, level_ranks: DataFrame) -> None:
     """Replace the seven gold tables. None of them changes unless all could be written."""
@@ -27,27 +33,33 @@ def run_gold(spark: SparkSession, silver_location: str, gold_location: str, leve
 
 
 def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_ranks: DataFrame) -> None:
-    """`run_gold` for any catalog, such as the one that the silver stream keeps."""
-    labels = facets.resolve_labels(catalog.entity_facets, catalog.facet_labels)
+    """`run_gold` for any catalog."""
+    with scratch_scope(spark), Layer(spark, gold_location).rebuilding() as write:
+        labels = sized(facets.resolve_labels(catalog.entity_facets, catalog.facet_labels))
+        run_concurrently(
+            spark,
+            lambda: write_chains(write, catalog, labels, level_ranks),
+            lambda: _write_entities(write, catalog, labels),
+            lambda: write_distributions(write, labels),
+        )
 
-    def write_chains() -> None:
-        advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks))
-        longest = write("chains", chains.longest_chains(advancing))
-        write("named_chains", chains.named_chains(longest, catalog.entities))
 
-    def write_entities() -> None:
-        summary = marts.document_summary(catalog.entities, labels, catalog.edges)
-        # Sorted files let a lookup by id skip nearly all of each file.
-        stored = write("summary", summary.sortWithinPartitions("entity_id"))
-        write("neighbors", marts.neighbors(catalog.edges, stored))
+def write_chains(write: Write, catalog: Catalog, labels: DataFrame, level_ranks: DataFrame) -> None:
+    advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks))
+    longest = write("chains", chains.longest_chains(advancing))
+    write("named_chains", chains.named_chains(longest, catalog.entities))
 
-    def write_distributions() -> None:
-        counts = materialize(facets.distributions(labels))
-        for facet in MENU_FACETS:
-            write(f"stats_by_{facet}", counts.where(f"facet = '{facet}'").drop("facet"))
 
-    with scratch_scope(spark), Layer(spark, gold_location).rebuilding() as write:
-        run_concurrently(spark, write_chains, write_entities, write_distributions)
+def write_distributions(write: Write, labels: DataFrame) -> None:
+    counts = materialize(facets.distributions(labels))
+    for facet in MENU_FACETS:
+        write(f"stats_by_{facet}", counts.where(f"facet = '{facet}'").drop("facet"))
+
+
+def _write_entities(write: Write, catalog: Catalog, labels: DataFrame) -> None:
+    summary = marts.document_summary(catalog.entities, labels, catalog.edges)
+    stored = write("summary", laid_out_by(summary, "entity_id"))
+    write("neighbors", laid_out_by(marts.neighbors(catalog.edges, stored, shared_ids=True), "entity_id"))
 
 
 def gold_report(spark: SparkSession, gold_location: str) -> DataFrame:

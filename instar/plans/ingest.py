@@ -64,8 +64,8 @@ def _ingest(pages: DataFrame, responses: DataFrame, bronze: Bronze, through_last
     loaded, _, staged_verdicts = run_concurrently(
         pages.sparkSession,
         lambda: bronze.upsert(crawl.accepted_documents(responses, fetches)),
-        lambda: bronze.fetch_failures.upsert(bronze.fetch_failures.clearing(failures, verdicts)),
-        lambda: bronze.run_verdicts.stage(verdicts),
+        lambda: bronze.fetch_failures.upsert(failures, keys=verdicts),
+        lambda: bronze.run_verdicts.upserted(verdicts),
     )
-    bronze.run_verdicts.add(staged_verdicts)
+    bronze.run_verdicts.commit(staged_verdicts)
     return IngestReport(runs=assessed.row_count, loaded_documents=loaded, **assessed.measures)

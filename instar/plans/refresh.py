@@ -3,28 +3,37 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from instar.plans.export import run_export
 from instar.plans.gold import run_gold
 from instar.plans.ingest import run_ingest
 from instar.plans.silver import run_silver
 from instar.plans.tasks import GateFailure, RunReport, run_tasks
+from instar.schemas import DOCUMENT
 from instar.sinks.bronze import Bronze
-from instar.sinks.layers import create_layers
+from instar.sinks.layers import create_layers, name_lake
 from instar.sinks.serving import ServingStore
 
 
-def run_setup(spark: SparkSession, lake: str, existing_bronze: str | None = None) -> None:
-    """Create the namespaces and the bronze tables where they are absent."""
+def run_setup(spark: SparkSession, lake: str, existing_bronze: str | None = None, name: str | None = None) -> None:
+    """Create the layers and the bronze tables where they are absent. With a `name`, enter them in Spark's catalog."""
     create_layers(spark, lake)
     Bronze(spark, f"{lake}/bronze").create_if_absent(existing_bronze)
+    if name:
+        name_lake(spark, lake, name)
 
 
 def run_transform(
-    spark: SparkSession, lake: str, level_ranks: DataFrame, run_name: str, stop_before: str | None = None
+    spark: SparkSession,
+    lake: str,
+    level_ranks: DataFrame,
+    run_name: str,
+    stop_before: str | None = None,
+    schema: StructType = DOCUMENT,
 ) -> RunReport:
     """Setup, silver and gold. Calling again with the same `run_name` resumes at the first unfinished task."""
-    tasks = {"setup": lambda: run_setup(spark, lake), **_transform_tasks(spark, lake, level_ranks)}
+    tasks = {"setup": lambda: run_setup(spark, lake), **_transform_tasks(spark, lake, level_ranks, schema)}
     return run_tasks(spark, f"{lake}/runs/transform/{run_name}", tasks, stop_before)
 
 
@@ -37,6 +46,7 @@ def run_daily(
     run_name: str,
     first_run: int | None = None,
     stop_before: str | None = None,
+    schema: StructType = DOCUMENT,
 ) -> RunReport:
     """Ingest, transform and export, each only after the one before succeeded.
 
@@ -57,14 +67,14 @@ def run_daily(
     tasks = {
         "setup": lambda: run_setup(spark, lake),
         "ingest": ingest,
-        **_transform_tasks(spark, lake, level_ranks),
+        **_transform_tasks(spark, lake, level_ranks, schema),
         "export": export,
     }
     return run_tasks(spark, f"{lake}/runs/daily/{run_name}", tasks, stop_before)
 
 
-def _transform_tasks(spark: SparkSession, lake: str, level_ranks: DataFrame) -> dict[str, Callable]:
+def _transform_tasks(spark: SparkSession, lake: str, level_ranks: DataFrame, schema: StructType) -> dict[str, Callable]:
     return {
-        "silver": lambda: run_silver(spark, f"{lake}/bronze", f"{lake}/silver"),
+        "silver": lambda: run_silver(spark, f"{lake}/bronze", f"{lake}/silver", schema=schema),
         "gold": lambda: run_gold(spark, f"{lake}/silver", f"{lake}/gold", level_ranks),
     }

@@ -1,13 +1,15 @@
 """The silver job: parse bronze once, apply the parse gate, and rebuild the thirteen flat tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from instar.operators import normalize
 from instar.operators.quality import unreciprocated_edges
+from instar.operators.skew import join_lookup
 from instar.plans.reports import measure_tables
 from instar.plans.tasks import GateFailure
 from instar.runtime.scratch import save
-from instar.schemas import FACETS
+from instar.schemas import DOCUMENT, FACETS
 from instar.sinks.bronze import Bronze
 from instar.sinks.layers import Layer
 
@@ -31,17 +33,16 @@ class ParseGateFailure(GateFailure):
         self.refused = refused
 
 
-def run_silver(spark: SparkSession, bronze_location: str, silver_location: str, strict: bool = False) -> None:
+def run_silver(
+    spark: SparkSession, bronze_location: str, silver_location: str, strict: bool = False, schema: StructType = DOCUMENT
+) -> None:
     """Replace silver from bronze, or raise `ParseGateFailure` and leave it as it was.
 
-    The gate refuses texts that are not usable documents and, if `strict`, documents with a mistyped value.
+    The gate refuses texts that are not usable documents and, if `strict`, documents with a mistyped value. For a source
+    with its own key names, pass `schemas.source_document` as the `schema`.
     """
-    build_silver(spark, Bronze(spark, bronze_location).entities.read(), silver_location, strict)
-
-
-def build_silver(spark: SparkSession, bronze: DataFrame, silver_location: str, strict: bool = False) -> None:
-    """`run_silver` for any rows with a `raw_json`, such as those that the file loader or the bronze stream keep."""
-    parsed = normalize.parse_all(bronze, normalize.ALL_PARTS if strict else _PARTS)
+    bronze = Bronze(spark, bronze_location).entities.read()
+    parsed = normalize.parse_all(bronze, normalize.ALL_PARTS if strict else _PARTS, schema=schema)
     refused = "entity_id IS NULL OR mistyped" if strict else "entity_id IS NULL"
     with save(parsed, refused=f"count_if({refused})") as documents:
         if documents.measures["refused"]:
@@ -60,6 +61,21 @@ def silver_tables(documents: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def edge_report(spark: SparkSession, silver_location: str) -> DataFrame:
+    """Each stored edge, whether its target confirms it, and whether its source is a variant form.
+
+    These rest on three optional keys, so this is where a wrong key mapping shows.
+    """
+    silver = Layer(spark, silver_location)
+    edges = silver.read("fact_edges")
+    doubted = silver.read("dq_edge_inconsistencies").selectExpr("src_id", "dst_id", "true AS doubted").distinct()
+    flagged = silver.read("dim_entity").where("flag").selectExpr("entity_id AS src_id", "flag").distinct()
+    checked = join_lookup(edges, doubted, ["src_id", "dst_id"], "left")
+    return join_lookup(checked, flagged, ["src_id"], "left", keys_like=edges).selectExpr(
+        *edges.columns, "dst_id IS NOT NULL AND doubted IS NULL AS confirmed", "flag IS NOT NULL AS src_flagged"
+    )
+
+
 def silver_report(spark: SparkSession, silver_location: str) -> DataFrame:
     """The number of rows and of distinct ids in each stored silver table."""
     silver = Layer(spark, silver_location)

@@ -59,7 +59,7 @@ def parse_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged batch would pass the silver job's parse gate, plain and strict.
 
     One row per batch. An `unparsed` text is no JSON object with an integer id and fails both forms. A `mistyped` one
-    has, say, a text in place of a list, and fails only the strict form.
+    has, say, a text in place of a list or a list in place of a text, and fails only the strict form.
     """
     return quality.parse_gate(Inputs(spark, data_dir).staged_entities)
 

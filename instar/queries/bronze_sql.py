@@ -51,7 +51,7 @@ BRONZE_VERSION_HISTORY = f"""
 
 
 def _accepted_types(path: str, kind: DataType) -> dict[str, list[str]]:
-    """The JSON types allowed at every path of a schema, text fields apart, which take any."""
+    """The JSON types allowed at every path of a schema. A text field also takes a number."""
     if isinstance(kind, ArrayType):
         return {path: ["ARRAY"]} | _accepted_types(f"{path}[*]", kind.elementType)
     if isinstance(kind, StructType):
@@ -59,7 +59,7 @@ def _accepted_types(path: str, kind: DataType) -> dict[str, list[str]]:
         return {path: ["OBJECT"]} | {inner: types for member in members for inner, types in member.items()}
     if isinstance(kind, LongType):
         return {path: ["BIGINT", "UBIGINT"]}
-    return {path: ["BOOLEAN"]} if isinstance(kind, BooleanType) else {}
+    return {path: ["BOOLEAN"] if isinstance(kind, BooleanType) else ["VARCHAR", "BIGINT", "UBIGINT", "DOUBLE"]}
 
 
 _WELL_TYPED = " AND ".join(

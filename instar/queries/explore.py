@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators import browse, facets, marts, requests, trees
-from instar.operators.skew import hot_keys
 from instar.operators.stages import with_display_stage
 from instar.queries.inputs import Inputs
 from instar.runtime.scratch import materialize
@@ -18,8 +17,7 @@ def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     it gets no rows.
     """
     tables = Inputs(spark, data_dir)
-    labelled = facets.with_label_sets(tables.entities, tables.labels)
-    return requests.ListRequests(tables.api_requests).pages(labelled, tables.edges)
+    return requests.ListRequests(tables.api_requests, tables.entities, tables.labels).pages(tables.edges)
 
 
 def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,7 @@ def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
     of an invalid request is null.
     """
     tables = Inputs(spark, data_dir)
-    return requests.ListRequests(tables.api_requests).totals(_with_menu_labels(tables))
+    return requests.ListRequests(tables.api_requests, tables.entities, tables.labels).totals()
 
 
 def explore_page_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +37,8 @@ def explore_page_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     the number that they leave out.
     """
     tables = Inputs(spark, data_dir)
-    asked = requests.ListRequests(tables.api_requests)
-    return asked.pages_with_trees(_with_menu_labels(tables), _staged(tables, "name"), tables.edges)
+    asked = requests.ListRequests(tables.api_requests, tables.entities, tables.labels)
+    return asked.pages_with_trees(_staged(tables, "name"), tables.edges)
 
 
 def search_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ def forward_stage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     order. Successors at the same or an earlier stage are not part of the tree.
     """
     tables = Inputs(spark, data_dir)
-    return trees.stage_columns(_later_successors(tables, "name"), hot_keys(tables.edges, ["src_id"]))
+    return trees.stage_columns(_later_successors(tables, "name"))
 
 
 def top_n_per_stage(spark: SparkSession, data_dir: str, slots: int = trees.SLOTS_PER_STAGE) -> DataFrame:

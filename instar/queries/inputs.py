@@ -1,4 +1,4 @@
-"""The input tables of one folder."""
+"""The input tables of one folder, or of a lake that the jobs have built."""
 
 from functools import cached_property
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from instar.operators.facets import resolve_labels
 from instar.operators.stages import chain_ranks
 from instar.schemas import TABLES
-from instar.sources.tables import read_table
+from instar.sources.catalog import read_input
 
 
 class Inputs:
@@ -20,7 +20,7 @@ class Inputs:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        table = self.__dict__[name] = read_table(self._spark, self._folder, name)
+        table = self.__dict__[name] = read_input(self._spark, self._folder, name)
         return table
 
     @cached_property

@@ -1,16 +1,26 @@
 """Queries that carry out a whole scheduled run in a new lake."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from instar.operators.chains import check_report_size
 from instar.operators.frames import literal_rows
+from instar.plans.audit import COUNTS, audit_named_lake
+from instar.plans.dashboard import REPORTS, read_report
 from instar.plans.export import SUMMARY
 from instar.plans.refresh import run_daily, run_setup, run_transform
+from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import scratch_location
 from instar.sinks.layers import Layer
 from instar.sinks.serving import FileStore, live_rows
 from instar.sources.tables import read_table, table_path
 
 _NAMED_CHAINS = "root_id bigint, root_name string, leaf_name string, depth bigint, path array<bigint>"
+_REPORT_LINES = """report string, position bigint, label string, entity_count bigint,
+    root_name string, leaf_name string, depth bigint, path array<bigint>"""
+_AUDIT = f"entity_id bigint, {', '.join(f'{count} bigint' for count in COUNTS)}, missing_level boolean"
 
 
 def transform_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +51,37 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_rows(spark, store, SUMMARY)
 
 
-def _new_lake(spark: SparkSession, data_dir: str) -> str:
+def dashboard_statistics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ingest and transform, then answer the statistics and chain screens from stored gold alone.
+
+    One row per `report` and `position`: the whole 'level', 'type' and 'attribute' distributions, and the `k` deepest
+    'chains'. Columns that a report does not use are null. There are no rows if the run wrote no gold.
+    """
+    check_report_size(k)
+    lake, level_ranks = _new_lake(spark, data_dir), read_table(spark, data_dir, "level_ranks")
+    store = FileStore(spark, scratch_location(spark, "serving"))
+    run = run_daily(spark, data_dir, lake, store, level_ranks, "first", stop_before="export")
+    answers = literal_rows(spark, [], _REPORT_LINES)
+    if run.states["gold"] == "succeeded":
+        reports = map_concurrently(spark, lambda name: read_report(spark, f"{lake}/gold", name, k), REPORTS)
+        for name, report in zip(REPORTS, reports, strict=True):
+            answers = answers.unionByName(report.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return answers
+
+
+def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold in a named lake, then trace every id through its tables by their names.
+
+    One row per document id or edge target, with its rows in each table and whether it lacks a level. In a sound lake
+    `prior_rows` equals `in_edges`, and `out_edges` exceeds `next_rows` by the edges to null or unknown targets. There
+    are no rows if the parse gate fails.
+    """
+    name = f"lake_{uuid.uuid4().hex}"
+    run = run_transform(spark, _new_lake(spark, data_dir, name), read_table(spark, data_dir, "level_ranks"), "first")
+    return audit_named_lake(spark, name) if run.succeeded else literal_rows(spark, [], _AUDIT)
+
+
+def _new_lake(spark: SparkSession, data_dir: str, name: str | None = None) -> str:
     lake = scratch_location(spark, "lake")
-    run_setup(spark, lake, existing_bronze=table_path(data_dir, "raw_entities"))
+    run_setup(spark, lake, table_path(data_dir, "raw_entities"), name)
     return lake

@@ -30,12 +30,14 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_swap_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold and export it to a database while readers keep querying; report any half table they saw.
 
-    The rows of `serving_export`, each with its `torn_reads`, which should be 0. `sinks.serving.trial_store` says which
-    database is used.
+    The rows of `serving_export`, each with the `store` that was used, the `earlier_rows` that were live before, and its
+    `torn_reads`, which should be 0. The store is 'postgresql' or 'derby', or 'files' on a cluster that names no
+    database; see `sinks.serving.trial_store`.
     """
     gold = _build_gold(spark, data_dir)
+    columns = f"{_PUBLICATION}, store string, earlier_rows bigint, torn_reads bigint"
     with trial_store(spark) as store:
-        return literal_rows(spark, export_under_readers(spark, gold, store), f"{_PUBLICATION}, torn_reads bigint")
+        return literal_rows(spark, export_under_readers(spark, gold, store), columns)
 
 
 def coerce_arrays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from instar.runtime.sizes import partitions_for
 from instar.sources.tables import backfill_table, read_table, table_path
 from instar.streaming.bronze import BronzeStream
 from instar.streaming.distributions import DistributionStream
+from instar.streaming.gold import GoldStream
 from instar.streaming.health import HealthStream
 from instar.streaming.silver import SilverStream
 
@@ -19,7 +20,7 @@ def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = BronzeStream(spark, scratch_location(spark, "bronze"), table_path(data_dir, "raw_entities"))
     job.consume(backfill_table(spark, data_dir, "staged_entities"))
-    return job.entities.read()
+    return job.current()
 
 
 def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,19 @@ def incremental_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.all_rows()
 
 
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored neighbor table after the staged documents have been streamed through silver into all of gold.
+
+    Up to two rows per edge, as in `neighbors_with_levels`. A new name, image or level reaches the rows of other
+    entities, and an edge gains its 'next' row once its target arrives.
+    """
+    lake = scratch_location(spark, "lake")
+    job = GoldStream(spark, f"{lake}/silver", f"{lake}/gold", read_table(spark, data_dir, "level_ranks"))
+    job.seed(read_table(spark, data_dir, "raw_entities"))
+    job.consume(backfill_table(spark, data_dir, "staged_entities"))
+    return job.gold.read("neighbors")
+
+
 def stream_facet_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, type and attribute distributions after following the staged documents.
 

@@ -5,10 +5,12 @@ from instar.queries.common_sql import (
     LATEST_FIRST,
     current_documents,
     document_edges,
+    document_entities,
     document_entries,
     document_labels,
     json_integer,
     json_text,
+    labelled_entities,
 )
 from instar.schemas import FACETS, MENU_FACETS, list_name
 
@@ -28,6 +30,16 @@ INCREMENTAL_SILVER_REFRESH = f"""{_WINNERS}
     UNION ALL {_BRIDGE_ROWS}
     UNION ALL SELECT src_id, 'next', dst_id, dst_name FROM ({document_edges("winners")})"""
 
+INCREMENTAL_GOLD_REFRESH = f"""{_WINNERS},
+    links AS MATERIALIZED ({document_edges("winners")}),
+    related AS ({labelled_entities(f"({document_entities('winners')})", document_labels("winners", ("level",)))}),
+    ends AS (
+        SELECT src_id AS own_id, 'next' AS direction, dst_id AS related_id, condition FROM links
+        UNION ALL SELECT dst_id, 'prior', src_id, condition FROM links)
+    SELECT own_id AS entity_id, direction, related_id, name AS related_name, image_url AS related_image_url, condition,
+           levels AS related_levels
+    FROM ends JOIN related ON related.entity_id = related_id"""
+
 STREAM_FACET_DISTRIBUTIONS = f"""{_WINNERS}
     SELECT facet, label, count(DISTINCT entity_id) AS entity_count
     FROM ({document_labels("winners", MENU_FACETS)}) GROUP BY facet, label"""

@@ -3,6 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,6 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 class OwnFolder:
     """A folder under a name that this process has just made up.
 
@@ -46,8 +42,15 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+    def children(self) -> list["OwnFolder"]:
+        """The folders that were written into this one."""
+        found = []
+        for name in subfolders(self._spark, self.path):
+            found.append(copy(self))
+            found[-1].path = f"{self.path}/{name}"
+        return found
 
     def delete(self) -> None:
         file_system, location = _locate(self._spark, self.path)

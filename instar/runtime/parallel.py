@@ -1,7 +1,8 @@
 """Independent Spark actions submitted together, so that one's last tasks do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -14,11 +15,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+@contextmanager
+def started(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start `action` on every item and yield the futures. The block ends when all of them have."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on every item. All actions end before the first failure, if any, is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+    with started(spark, action, items) as futures:
+        return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 # By default, Spark does not cut files into pieces smaller than this.
 MIN_TASK_BYTES = 4 * 2**20
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def has_small_inputs(frame: DataFrame) -> bool:
     """Whether everything these rows are read from is, taken together, within spark.sql.autoBroadcastJoinThreshold."""
-    return _input_bytes(frame) <= _threshold(frame)
+    return input_bytes(frame) <= _threshold(frame)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -28,19 +30,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(frame: DataFrame) -> int:
     """The session's shuffle partitions, or fewer for small inputs, but at least one per core."""
     spark = frame.sparkSession
-    useful = min(shuffle_partitions(spark), math.ceil(_input_bytes(frame) / MIN_TASK_BYTES))
+    useful = min(shuffle_partitions(spark), math.ceil(input_bytes(frame) / MIN_TASK_BYTES))
     return max(useful, spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out to all cores if their files would leave most idle. Worth it before work that dwarfs a shuffle."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if _input_bytes(frame) < MIN_TASK_BYTES * cores / 4 else frame
+    return frame.repartition(cores) if input_bytes(frame) < MIN_TASK_BYTES * cores / 4 else frame
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame, unknown: int = _UNKNOWN_BYTES) -> int:
+    """The size of everything that the rows are read from. An input without statistics counts as `unknown`."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    sizes = (_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(size if size < _UNKNOWN_BYTES else unknown for size in sizes)
 
 
 def _bytes(plan) -> int:

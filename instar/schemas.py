@@ -1,7 +1,11 @@
 """Declared schemas of the source's JSON and of the input tables. Nothing is ever inferred from data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
+from instar.functions.json import JSON_KEY
+
 FACETS = ("level", "type", "attribute", "field", "skill")
 SUMMARY_FACETS = ("level", "type", "attribute", "field")
 MENU_FACETS = ("level", "type", "attribute")
@@ -91,6 +95,32 @@ def list_name(facet: str) -> str:
     return f"{facet}s"
 
 
+def source_document(keys: Mapping[str, str]) -> StructType:
+    """DOCUMENT for a source with its own key names. Parsed columns keep their usual names.
+
+    `keys` maps top-level keys ("next") and members of list entries ("next.name") to what the source calls them. Case
+    matters, and keys that are not mapped keep their names.
+    """
+    unused = set(keys)
+
+    def mapped(schema: StructType, prefix: str) -> StructType:
+        fields = []
+        for field in schema:
+            path, kind = prefix + field.name, field.dataType
+            unused.discard(path)
+            if isinstance(kind, ArrayType):
+                kind = ArrayType(mapped(kind.elementType, f"{path}."))
+            fields.append(StructField(field.name, kind, metadata={JSON_KEY: keys.get(path, field.name)}))
+        if len({field.metadata[JSON_KEY] for field in fields}) < len(fields):
+            raise ValueError(f"the mapping gives two keys of {prefix.rstrip('.') or 'the document'} the same name")
+        return StructType(fields)
+
+    document = mapped(DOCUMENT, "")
+    if unused:
+        raise ValueError(f"the document has no key {', '.join(sorted(unused))}")
+    return document
+
+
 def narrowed(schema: StructType, paths: tuple[str, ...]) -> StructType:
     """The part of a schema that `paths` name: whole keys ("next") or members of list entries ("next.id")."""
     kept = []
@@ -100,5 +130,5 @@ def narrowed(schema: StructType, paths: tuple[str, ...]) -> StructType:
             kept.append(field)
         elif members:
             entry = StructType([member for member in field.dataType.elementType if member.name in members])
-            kept.append(StructField(field.name, ArrayType(entry)))
+            kept.append(StructField(field.name, ArrayType(entry), metadata=field.metadata))
     return StructType(kept)

@@ -17,7 +17,7 @@ class Bronze:
     def __init__(self, spark: SparkSession, location: str):
         self.entities = KeyedTable(spark, f"{location}/raw_entities", "entity_id")
         self.staging = Table(spark, f"{location}/staged_entities")
-        self.fetch_failures = KeyedTable(spark, f"{location}/fetch_failures", "run_id", bucketed=False)
+        self.fetch_failures = KeyedTable(spark, f"{location}/fetch_failures", "run_id")
         self.run_verdicts = KeyedTable(spark, f"{location}/run_verdicts", "run_id")
 
     def create_if_absent(self, existing_files: str | None = None) -> None:
@@ -25,12 +25,6 @@ class Bronze:
         self.entities.create_if_absent(TABLES["raw_entities"], existing_files)
         self.staging.create_if_absent(TABLES["staged_entities"])
 
-    def register_views(self, prefix: str) -> None:
-        """Make the tables that exist available to `spark.sql` as `<prefix>_<name>`, as they stand now."""
-        for table in (self.entities, self.fetch_failures, self.run_verdicts):
-            if table.exists():
-                table.read().createOrReplaceTempView(f"{prefix}_{table.path.rpartition('/')[2]}")
-
     def first_new_run(self) -> int | None:
         """The lowest run_id above those of all the crawl runs that were ingested; None if none were."""
         if not self.run_verdicts.exists():
@@ -66,6 +60,7 @@ class Bronze:
     def merge_staged(self) -> None:
         """Merge whatever is in staging, then empty it. Repeating a merge that was stopped does no harm."""
         if self.staging.folders():
-            self.entities.upsert(latest_versions(self.staging.read()).select(*BRONZE_COLUMNS))
+            staged = self.staging.read()
+            self.entities.upsert(latest_versions(staged).select(*BRONZE_COLUMNS), keys=staged)
             self.staging.clear()
-            self.staging.discard_superseded()
+            self.staging.discard_replaced()

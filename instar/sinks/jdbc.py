@@ -64,6 +64,7 @@ class JdbcStore:
         product = url.split(":")[1]
         if product not in DIALECTS:
             raise ValueError(f"cannot serve from {product}; the known databases are {', '.join(DIALECTS)}")
+        self.kind = product
         self._spark = spark
         self._url = url
         self._properties = properties or {}
@@ -95,6 +96,9 @@ class JdbcStore:
     def swap_in(self, table: ServingTable, staging: str) -> None:
         self._run(*self._drop_if_present(table.name), self._dialect.rename.format(old=staging, new=table.name))
 
+    def abandon(self, table: ServingTable, staging: str) -> None:
+        self._run(*self._drop_if_present(staging))
+
     def is_live(self, table: ServingTable) -> bool:
         return self._exists(table.name)
 

@@ -1,6 +1,6 @@
 """The lake: one folder per layer, one table per folder within it."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,27 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from instar.runtime import files
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved
+from instar.sinks.names import Namespace
 from instar.sinks.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
 
 def create_layers(spark: SparkSession, lake: str) -> None:
-    """Create the three namespaces where they are absent. Existing tables are left alone."""
+    """Create the three layers where they are absent. Existing tables are left alone."""
     for layer in LAYERS:
         files.make_folder(spark, f"{lake}/{layer}")
 
 
+def name_lake(spark: SparkSession, lake: str, name: str) -> None:
+    """Give every table, also those written later, a name in Spark's catalog such as `<name>_gold.summary`."""
+    for layer in LAYERS:
+        Namespace.give(spark, f"{lake}/{layer}", f"{name}_{layer}")
+        for table in Layer(spark, f"{lake}/{layer}").tables().values():
+            table.refresh_name()
+
+
 class Layer:
-    """A namespace of tables that a job rebuilds together."""
+    """Tables that a job rebuilds together."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
-        return self._tables.setdefault(name, Table(self.spark, f"{self.location}/{name}"))
+        return Table(self.spark, f"{self.location}/{name}")
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist now."""
+        names = files.subfolders(self.spark, self.location) if files.exists(self.spark, self.location) else []
+        return {name: table for name in names if (table := self.table(name)).exists()}
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -59,8 +72,7 @@ class Layer:
         with self.rebuilding() as write:
             map_concurrently(self.spark, lambda name: write(name, contents[name]), contents)
 
-    def register_views(self, prefix: str, names: Iterable[str]) -> None:
-        """Make those of the tables that exist available to `spark.sql` as `<prefix>_<name>`, as they stand now."""
-        for name in names:
-            if self.table(name).exists():
-                self.read(name).createOrReplaceTempView(f"{prefix}_{name}")
+    def register_views(self, prefix: str) -> None:
+        """Make the tables available to this session's SQL as `<prefix>_<name>`, as they stand now."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(f"{prefix}_{name}")

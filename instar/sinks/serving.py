@@ -18,12 +18,17 @@ TRIAL_URL_SETTING = "spark.instar.trial.url"
 class ServingStore(Protocol):
     """Where readers get the served tables from: a database or a folder."""
 
+    kind: str
+
     def load(self, table: ServingTable, rows: DataFrame) -> Any:
         """Write a fresh staging copy with the serving types. A copy left by a stopped load is never used."""
 
     def swap_in(self, table: ServingTable, staging: Any) -> None:
         """Make the result of `load` the live table."""
 
+    def abandon(self, table: ServingTable, staging: Any) -> None:
+        """Discard the result of `load` instead."""
+
     def is_live(self, table: ServingTable) -> bool: ...
 
     def read(self, table: ServingTable) -> DataFrame: ...
@@ -31,27 +36,29 @@ class ServingStore(Protocol):
     def count(self, table: ServingTable) -> int: ...
 
     def discard_backups(self, table: ServingTable) -> None:
-        """Free the copies that this object's swaps have replaced."""
+        """Free the copies that this process's swaps have replaced."""
 
 
 class FileStore:
     """Serving tables as Parquet on shared storage, for readers that query with Spark."""
 
+    kind = "files"
+
     def __init__(self, spark: SparkSession, location: str):
         self._layer = Layer(spark, location)
-        self._waiting: dict[str, Saved] = {}
 
     def load(self, table: ServingTable, rows: DataFrame) -> Saved:
-        """Discards this object's last copy if that never went live. `unused_folders` finds those of other runs."""
-        if abandoned := self._waiting.pop(table.name, None):
-            abandoned.discard()
-        self._waiting[table.name] = self._layer.table(table.name).stage(with_serving_types(rows, table))
-        return self._waiting[table.name]
+        """Discards the copies of this process that never went live. `unused_folders` finds those of other runs."""
+        stored = self._layer.table(table.name)
+        stored.discard_staging()
+        return stored.stage(with_serving_types(rows, table))
 
     def swap_in(self, table: ServingTable, staging: Saved) -> None:
-        self._waiting.pop(table.name, None)
         self._layer.table(table.name).swap_in(staging)
 
+    def abandon(self, table: ServingTable, staging: Saved) -> None:
+        staging.discard()
+
     def is_live(self, table: ServingTable) -> bool:
         return self._layer.table(table.name).exists()
 
@@ -62,7 +69,7 @@ class FileStore:
         return self.read(table).count()
 
     def discard_backups(self, table: ServingTable) -> None:
-        self._layer.table(table.name).discard_superseded()
+        self._layer.table(table.name).discard_replaced()
 
 
 def open_store(spark: SparkSession, location: str, properties: dict[str, str] | None = None) -> ServingStore:

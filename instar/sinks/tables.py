@@ -2,50 +2,70 @@
 
 Rows are always written to a fresh folder; a small pointer note then names the folders that make up the table. A reader
 sees the table before a change or after it, and a job that dies midway leaves only a folder that nothing points to.
+Every change is resolved when it is written, so reading a table is a plain scan of those folders, whoever wrote it.
 """
 
+import math
 import re
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from instar.operators.frames import literal_rows, union_all
+from instar.operators.frames import literal_rows
+from instar.operators.skew import join_lookup
 from instar.runtime import files
-from instar.runtime.buckets import Buckets
 from instar.runtime.scratch import Saved, save
-from instar.runtime.sizes import shuffle_partitions
+from instar.runtime.sizes import input_bytes
+from instar.sinks.names import Namespace
 
-MAX_CHANGE_FOLDERS = 8
+# The size that a keyed table's partitions are given whenever all of them are written.
+PARTITION_BYTES = 2**28
 
 # How long a long-running writer keeps a folder that it has replaced, for the readers that still use it.
 READER_GRACE_SECONDS = 6 * 3600
 
-Merge = Callable[[list[DataFrame]], DataFrame]
+_PARTITION = "key_hash"
 
 
 @dataclass(frozen=True)
 class Contents:
-    """What a pointer says. `buckets` describes the first folder; `increment` is the last micro-batch applied."""
+    """What a pointer says. `increment` is the last micro-batch that a stream applied."""
 
     schema: StructType
     folders: list[str] = field(default_factory=list)
-    buckets: Buckets | None = None
+    partitions: int = 1
     increment: int | None = None
 
 
+@dataclass
+class _OwnFolders:
+    """The folders that this process wrote for one table, which are the only ones that it may delete."""
+
+    staged: list[files.OwnFolder] = field(default_factory=list)
+    live: list[files.OwnFolder] = field(default_factory=list)
+    replaced: list[tuple[float, files.OwnFolder]] = field(default_factory=list)
+
+
+_own_folders: dict[str, _OwnFolders] = defaultdict(_OwnFolders)
+
+
 class Table:
-    """A table that is replaced whole or appended to. It expects one writer at a time."""
+    """A table that is replaced whole or appended to. It expects one writer at a time.
+
+    A change takes two steps, so that a job can write several tables before it shows any: the methods that return
+    `Contents` write rows out of readers' sight, and `commit` makes them the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._pointers = files.Notes(spark, f"{self.path}/pointers")
-        self._published: list[files.OwnFolder] = []
-        self._superseded: list[tuple[float, files.OwnFolder]] = []
+        self._own = _own_folders[self.path]
 
     def exists(self) -> bool:
         return bool(self._pointers.latest())
@@ -59,7 +79,7 @@ class Table:
         return self._contents().folders if self.exists() else []
 
     def has_applied(self, increment: int) -> bool:
-        """Whether a stream's micro-batch is already in the table, so that a replay must not add it again."""
+        """Whether a stream's micro-batch is already in the table, so that a replay must not apply it again."""
         applied = self._contents().increment
         return applied is not None and increment <= applied
 
@@ -67,7 +87,7 @@ class Table:
         """Start the table empty, or on Parquet files that stay where they are and are never changed."""
         if not self.exists():
             folders = [files.absolute(self.spark, existing_files)] if existing_files else []
-            self._point_at(Contents(StructType.fromDDL(schema), folders))
+            self.commit(Contents(StructType.fromDDL(schema), folders))
 
     def create_as(self, rows: DataFrame) -> bool:
         """Store the rows unless the table exists, and tell whether they were stored."""
@@ -76,146 +96,147 @@ class Table:
         self.replace(rows)
         return True
 
-    def stage(self, rows: DataFrame, **measures: str) -> Saved:
+    def stage(self, rows: DataFrame, partition_by: tuple[str, ...] = (), **measures: str) -> Saved:
         """Write rows beside the table without showing them to readers."""
-        return save(rows, self.path, **measures)
+        staged = save(rows, self.path, partition_by, **measures)
+        self._own.staged.append(staged.folder)
+        return staged
 
-    def swap_in(self, staged: Saved) -> None:
+    def swap_in(self, staged: Saved, increment: int | None = None) -> None:
         """Make staged rows the whole table, whatever schema it had."""
-        self._point_at(Contents(staged.schema, [staged.folder.path]), staged.folder)
-
-    def add(self, staged: Saved, increment: int | None = None) -> None:
-        """Make staged rows part of the table."""
-        contents = self._contents() if self.exists() else Contents(staged.schema)
-        if increment is not None:
-            contents = replace(contents, increment=increment)
-        if staged.row_count:
-            self._point_at(replace(contents, folders=[*contents.folders, staged.folder.path]), staged.folder)
-        else:
-            self._point_at(contents)
-            staged.discard()
-
-    def replace(self, rows: DataFrame) -> None:
-        self.swap_in(self.stage(rows))
+        self.commit(Contents(staged.schema, [staged.folder.path]), increment)
+
+    def replace(self, rows: DataFrame, increment: int | None = None) -> None:
+        self.swap_in(self.stage(rows), increment)
+
+    def appended(self, rows: DataFrame) -> Contents:
+        """The table with these rows added."""
+        contents, staged = self._contents(), self.stage(rows)
+        if not staged.row_count:
+            self.discard_staging()
+            return contents
+        return replace(contents, folders=[*contents.folders, staged.folder.path])
+
+    def commit(self, contents: Contents, increment: int | None = None) -> None:
+        """Point the table, and its name if its layer has a namespace, at new contents."""
+        contents = contents if increment is None else replace(contents, increment=increment)
+        names = [folder.removeprefix(f"{self.path}/") for folder in contents.folders]
+        self._pointers.add(vars(contents) | {"schema": contents.schema.jsonValue(), "folders": names})
+        self.refresh_name()
+        self._retire_all_but(contents.folders)
 
     def clear(self) -> None:
-        self._point_at(Contents(self._contents().schema))
+        self.commit(Contents(self._contents().schema))
 
     def drop(self) -> None:
-        """Make the table absent. Of its folders, only those that this object wrote are deleted."""
+        """Make the table absent. Of its folders, only those that this process wrote are deleted."""
         self._pointers.add({})
+        self.refresh_name()
         self._retire_all_but([])
-        self.discard_superseded()
-
-    def discard_superseded(self, min_age_seconds: float = 0) -> None:
-        """Delete folders that this object published and has since replaced."""
-        while self._superseded and time.monotonic() - self._superseded[0][0] >= min_age_seconds:
-            self._superseded.pop(0)[1].delete()
+        self.discard_replaced()
+
+    def refresh_name(self) -> None:
+        layer, _, name = self.path.rpartition("/")
+        if namespace := Namespace.of(self.spark, layer):
+            if self.exists():
+                namespace.point(name, self._contents().schema, self.folders())
+            else:
+                namespace.forget(name)
+
+    def discard_staging(self) -> None:
+        """Delete the rows that this process staged and never showed."""
+        while self._own.staged:
+            self._own.staged.pop().delete()
+
+    def discard_replaced(self, min_age_seconds: float = 0) -> None:
+        """Delete the folders that this process published and has since replaced."""
+        while self._own.replaced and time.monotonic() - self._own.replaced[0][0] >= min_age_seconds:
+            self._own.replaced.pop(0)[1].delete()
 
     def _contents(self) -> Contents:
         pointer = self._pointers.latest()
         if not pointer:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return Contents(
-            StructType.fromJson(pointer["schema"]),
-            [folder if "/" in folder else f"{self.path}/{folder}" for folder in pointer["folders"]],
-            Buckets(*pointer["buckets"]) if pointer["buckets"] else None,
-            pointer["increment"],
-        )
-
-    def _point_at(self, contents: Contents, *new_folders: files.OwnFolder) -> None:
-        names = [folder.removeprefix(f"{self.path}/") for folder in contents.folders]
-        self._pointers.add(vars(contents) | {"schema": contents.schema.jsonValue(), "folders": names})
-        self._published += new_folders
-        self._retire_all_but(contents.folders)
+        folders = [f"{self.path}/{name}" if name.startswith("rows-") else name for name in pointer["folders"]]
+        return Contents(StructType.fromJson(pointer["schema"]), folders, pointer["partitions"], pointer["increment"])
 
     def _retire_all_but(self, folders: list[str]) -> None:
-        self._superseded += [(time.monotonic(), own) for own in self._published if own.path not in folders]
-        self._published = [own for own in self._published if own.path in folders]
-        self.discard_superseded(READER_GRACE_SECONDS)
+        own, in_use = self._own, _with_parents(folders)
+        own.replaced += [(time.monotonic(), folder) for folder in own.live if folder.path not in in_use]
+        own.live = [folder for folder in own.live + own.staged if folder.path in in_use]
+        own.staged = [folder for folder in own.staged if folder.path not in in_use]
+        self.discard_replaced(READER_GRACE_SECONDS)
 
-    def _scan(self, schema: StructType, folders: list[str], buckets: Buckets | None = None) -> DataFrame:
-        if buckets:
-            return buckets.read(self.spark, schema, files.absolute(self.spark, *folders))
-        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
-class MergedTable(Table):
-    """A table whose changes are written beside its base and merged when it is read.
+class KeyedTable(Table):
+    """A table partitioned by a hash of `key`, so that a change reads and rewrites only the partitions that it touches.
 
-    A change costs only its own rows. The base is rewritten once the changes have outgrown it, so that over time neither
-    writes nor reads cost more than a constant factor extra. `merge` gets the parts, oldest first, and must give the
-    same result when some neighboring parts have been merged beforehand. If it joins them on a key, name that as
-    `bucket_by`: the base is then rewritten in buckets, and from there on only the changes are shuffled.
+    Wherever a method takes `keys`, that is any DataFrame with the key column. It is read more than once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, bucket_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str):
         super().__init__(spark, path)
-        self._merge = merge
-        self._bucket_by = bucket_by
-
-    def read(self) -> DataFrame:
-        return self._merged(self._contents())
+        self._key = key
 
-    def add(self, staged: Saved, increment: int | None = None) -> None:
-        super().add(staged, increment)
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys, read from their partitions alone."""
         contents = self._contents()
-        if len(contents.folders) <= 1 + MAX_CHANGE_FOLDERS:
-            return
-        base, *changes = contents.folders
-        if sum(files.size_in_bytes(self.spark, folder) for folder in changes) >= files.size_in_bytes(self.spark, base):
-            self.compact()
-        else:
-            merged = self.stage(self._merged(Contents(contents.schema, changes))).folder
-            self._point_at(replace(contents, folders=[base, merged.path]), merged)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder with the same rows."""
-        base = files.OwnFolder(self.spark, self.path, "rows")
-        buckets = Buckets(self._bucket_by, shuffle_partitions(self.spark)) if self._bucket_by else None
-        if buckets:
-            buckets.write(self.read(), files.absolute(self.spark, base.path))
-        else:
-            self.read().write.parquet(base.path)
-        self._point_at(replace(self._contents(), folders=[base.path], buckets=buckets), base)
+        nearby = self._scan(contents.schema, self._touched(contents, keys))
+        return join_lookup(nearby, keys.select(self._key).distinct(), [self._key], "left_semi").select(*nearby.columns)
 
-    def _merged(self, contents: Contents) -> DataFrame:
-        base = self._scan(contents.schema, contents.folders[:1], contents.buckets)
-        changes = [self._scan(contents.schema, [folder]) for folder in contents.folders[1:]]
-        return self._merge([base, *changes]) if changes else base
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        self.commit(self.upserted(rows, keys))
 
+    def upserted(self, rows: DataFrame, keys: DataFrame | None = None) -> Contents:
+        """The table with `rows` in place of all rows of the `keys`, which are by default their own."""
+        keys = rows if keys is None else keys
 
-class KeyedTable(MergedTable):
-    """A table in which the latest upsert of a key replaces all earlier rows of that key. Keys are never null."""
+        def merge(stored: DataFrame) -> DataFrame:
+            staying = join_lookup(stored, keys.select(self._key).distinct(), [self._key], "left_anti")
+            return staying.select(*stored.columns).unionByName(rows, allowMissingColumns=True)
 
-    def __init__(self, spark: SparkSession, path: str, key: str, bucketed: bool = True):
-        """Turn `bucketed` off where one key may hold a large share of the rows."""
-        super().__init__(spark, path, self._latest_per_key, key if bucketed else None)
-        self._key = key
+        self.create_if_absent(rows.schema.toDDL())
+        return self.merged(keys, merge)
 
-    def read(self) -> DataFrame:
-        return super().read().where("_cleared IS NULL").drop("_cleared")
+    def merged(self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Contents:
+        """The table with the partitions of the `keys` replaced by what `merge` makes of their rows.
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.add(self.stage(rows))
-
-    def clearing(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Rows for an upsert in which the `keys` lose their earlier rows even if they get no new ones."""
-        return rows.unionByName(keys.selectExpr(self._key, "true AS _cleared"), allowMissingColumns=True)
-
-    def _scan(self, schema: StructType, folders: list[str], buckets: Buckets | None = None) -> DataFrame:
-        columns = [column for column in schema if column.name != "_cleared"]
-        return super()._scan(StructType([*columns, StructField("_cleared", BooleanType())]), folders, buckets)
-
-    def _latest_per_key(self, parts: list[DataFrame]) -> DataFrame:
-        oldest, *newer = parts
-        changes = union_all([part.selectExpr("*", f"{number} AS _part") for number, part in enumerate(newer)])
-        latest = changes.where(F.isnotnull(self._key)).groupBy(self._key).agg(F.expr("max(_part) AS _part"))
-        if len(newer) > 1:
-            # Spark would repeat a semi join for every part of the union; an inner join runs once.
-            changes = changes.join(latest, [self._key, "_part"])
-        untouched = oldest.join(latest, self._key, "left_anti")
-        return untouched.unionByName(changes.drop("_part")).select(*oldest.columns)
+        `merge` may add rows only for these keys. If it adds columns, they are null in the other partitions.
+        """
+        contents = self._contents()
+        touched = self._touched(contents, keys)
+        stored = self._scan(contents.schema, touched)
+        rows = merge(stored)
+        untouched = sorted(set(contents.folders) - set(touched))
+        fitting = math.ceil((input_bytes(stored) + input_bytes(keys, unknown=0)) / PARTITION_BYTES)
+        partitions = contents.partitions if untouched else max(fitting, 1)
+        return Contents(rows.schema, untouched + self._write(rows, partitions), partitions, contents.increment)
+
+    def _touched(self, contents: Contents, keys: DataFrame) -> list[str]:
+        """The folders that can hold these keys. What is collected is at most one number per partition."""
+        if contents.partitions == 1:
+            return contents.folders
+        numbers = keys.select(self._partition(contents.partitions)).distinct().collect()
+        names = {f"{_PARTITION}={number}" for (number,) in numbers}
+        return [folder for folder in contents.folders if folder.rpartition("/")[2] in names]
+
+    def _write(self, rows: DataFrame, partitions: int) -> list[str]:
+        if partitions == 1:
+            return [self.stage(rows).folder.path]
+        # Rebalancing brings a partition's rows together, yet splits one that a hot key has made large.
+        together = rows.withColumn(_PARTITION, self._partition(partitions)).hint("rebalance", _PARTITION)
+        written = self.stage(together.sortWithinPartitions(_PARTITION, self._key), (_PARTITION,)).folder.children()
+        self._own.staged += written
+        return [folder.path for folder in written]
+
+    def _partition(self, partitions: int) -> Column:
+        stored_type = self._contents().schema[self._key].dataType
+        return F.pmod(F.xxhash64(F.col(self._key).cast(stored_type)), F.lit(partitions))
 
 
 def unused_folders(spark: SparkSession, location: str) -> Iterator[str]:
@@ -225,9 +246,16 @@ def unused_folders(spark: SparkSession, location: str) -> Iterator[str]:
     of a job that is running now is listed too.
     """
     table = Table(spark, location)
+    in_use = _with_parents(table.folders())
     for name in files.subfolders(spark, location):
         path = f"{table.path}/{name}"
         if not re.fullmatch("rows-[0-9a-f]{32}", name):
             yield from unused_folders(spark, path)
-        elif path not in table.folders():
+        elif path not in in_use:
             yield path
+        else:
+            yield from (f"{path}/{part}" for part in files.subfolders(spark, path) if f"{path}/{part}" not in in_use)
+
+
+def _with_parents(folders: list[str]) -> set[str]:
+    return {*folders, *(folder.rpartition("/")[0] for folder in folders)}

@@ -1,18 +1,22 @@
-"""The flat catalog that gold is built from."""
+"""The flat catalog that gold and the queries are built from, wherever it is stored."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from instar.operators.frames import union_all
-from instar.schemas import SUMMARY_FACETS
+from instar.operators.versions import BRONZE_COLUMNS
+from instar.runtime import files
+from instar.schemas import FACETS, SUMMARY_FACETS
 from instar.sinks.layers import Layer
-from instar.sources.tables import read_table
+from instar.sources.tables import default_level_ranks, read_table, table_path
+
+_FLAT_TABLES = ("entities", "entity_facets", "facet_labels", "edges", "skills")
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """The four flat tables, each with at least the columns of its namesake in `schemas.TABLES` that gold uses."""
+    """The four flat tables that gold needs, each with the columns of its namesake in `schemas.TABLES`."""
 
     entities: DataFrame
     entity_facets: DataFrame
@@ -21,14 +25,49 @@ class Catalog:
 
 
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
-    """Read a layer written by the silver job, or a folder with the four flat tables as Parquet."""
-    silver = Layer(spark, location)
-    if not silver.table("dim_entity").exists():
-        names = ("entities", "entity_facets", "facet_labels", "edges")
-        return Catalog(*[read_table(spark, location, name) for name in names])
-    bridges, dimensions = [], []
-    for facet in SUMMARY_FACETS:
-        key = [f"'{facet}' AS facet", f"{facet}_id AS facet_id"]
-        bridges.append(silver.read(f"bridge_{facet}").selectExpr("entity_id", *key))
-        dimensions.append(silver.read(f"dim_{facet}").selectExpr(*key, f"{facet}_name AS label"))
-    return Catalog(silver.read("dim_entity"), union_all(bridges), union_all(dimensions), silver.read("fact_edges"))
+    return Catalog(*[read_input(spark, location, name) for name in _FLAT_TABLES[:4]])
+
+
+def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One of the tables of `schemas.TABLES`, from a folder of Parquet tables, a lake or a silver layer.
+
+    `<location>/<name>.parquet` comes first. Otherwise the table is taken from what the batch or the stream jobs stored
+    there, and the order of the stages is the built-in one.
+    """
+    if not files.exists(spark, table_path(location, name)):
+        bronze = Layer(spark, f"{location}/bronze").table("raw_entities")
+        if name == "raw_entities" and bronze.exists():
+            return bronze.read().select(*BRONZE_COLUMNS)
+        for silver in (Layer(spark, f"{location}/silver"), Layer(spark, str(location))):
+            for marker, read in (("dim_entity", _from_batch_silver), ("entities", _from_streamed_silver)):
+                if name in (*_FLAT_TABLES, "level_ranks") and silver.table(marker).exists():
+                    return default_level_ranks(spark) if name == "level_ranks" else read(silver, name)
+    return read_table(spark, location, name)
+
+
+def _from_batch_silver(silver: Layer, name: str) -> DataFrame:
+    def bridge(facet: str) -> DataFrame:
+        return silver.read(f"bridge_{facet}").selectExpr("entity_id", f"'{facet}' AS facet", f"{facet}_id AS facet_id")
+
+    def dimension(facet: str) -> DataFrame:
+        columns = [f"{facet}_id AS facet_id", f"{facet}_name AS label"]
+        image = "image_url" if facet == "field" else "string(NULL) AS image_url"
+        return silver.read(f"dim_{facet}").selectExpr(f"'{facet}' AS facet", *columns, image)
+
+    if name == "entity_facets":
+        return union_all([bridge(facet) for facet in FACETS])
+    if name == "facet_labels":
+        return union_all([dimension(facet) for facet in SUMMARY_FACETS])
+    return silver.read({"entities": "dim_entity", "edges": "fact_edges", "skills": "dim_skill"}[name])
+
+
+def _from_streamed_silver(silver: Layer, name: str) -> DataFrame:
+    if name == "entity_facets":
+        return silver.read(name).select("entity_id", "facet", "facet_id")
+    if name == "facet_labels":
+        labels = silver.read("facet_dimensions").where("facet != 'skill'")
+        return labels.select("facet", "facet_id", "label", "image_url")
+    if name == "skills":
+        skills = silver.read("facet_dimensions").where("facet = 'skill'")
+        return skills.selectExpr("facet_id AS skill_id", "label AS skill_name", "translation", "description")
+    return silver.read(name)

@@ -1,6 +1,7 @@
 """Crawl the paged source from many workers, and record every response for the ingest job."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
 
@@ -66,7 +67,6 @@ def _call(requests: DataFrame, key: str, source: Source, policy: CrawlPolicy) ->
     def work(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        caller = Caller(source, policy, TaskContext.get().partitionId())
         outcome = {
             "attempt": pa.int32(),
             "status": pa.int32(),
@@ -74,11 +74,13 @@ def _call(requests: DataFrame, key: str, source: Source, policy: CrawlPolicy) ->
             "seconds": pa.float64(),
             "is_final": pa.bool_(),
         }
-        for batch in batches:
-            schema = pa.schema([batch.field("run_id"), batch.field(key), *outcome.items()])
-            tries = (row | tried for row in batch.to_pylist() for tried in caller.attempts(row["request"]))
-            while responses := list(islice(tries, RESPONSES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(responses, schema)
+        with closing(source.connect()) as session:
+            caller = Caller(session, policy, TaskContext.get().partitionId())
+            for batch in batches:
+                schema = pa.schema([batch.field("run_id"), batch.field(key), *outcome.items()])
+                tries = (row | tried for row in batch.to_pylist() for tried in caller.attempts(row["request"]))
+                while responses := list(islice(tries, RESPONSES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(responses, schema)
 
     key_type = dict(requests.dtypes)[key]
     return (

@@ -1,14 +1,13 @@
 """One worker's calls to the source: paced, timed out and retried."""
 
+import http.client
 import math
 import sys
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import Any, Protocol
+from urllib.parse import SplitResult, urljoin, urlsplit, urlunsplit
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -19,6 +18,9 @@ from instar.functions.http import MAX_RETRIES, TRANSIENT_STATUSES
 # This module travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+REDIRECTS = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 10
+
 Reply = tuple[int | None, str | None]
 
 
@@ -43,6 +45,15 @@ class CrawlPolicy:
     clock: Clock = time
 
 
+class Session(Protocol):
+    """One worker's line to the source."""
+
+    def send(self, request: Any, attempt: int, timeout: float) -> Reply:
+        """Make one call. The status is None for a network error."""
+
+    def close(self) -> None: ...
+
+
 class Source(Protocol):
     """A paged listing with one document per id. Spark builds the requests, and executors send them."""
 
@@ -52,8 +63,8 @@ class Source(Protocol):
     def detail_requests(self, ids: DataFrame) -> DataFrame:
         """Add a `request` column to rows of (run_id, entity_id)."""
 
-    def send(self, request: Any, attempt: int, timeout: float) -> Reply:
-        """Make one call, on an executor. The status is None for a network error."""
+    def connect(self) -> Session:
+        """Begin one worker's calls, on an executor."""
 
 
 @dataclass(frozen=True)
@@ -69,17 +80,50 @@ class HttpSource:
     def detail_requests(self, ids: DataFrame) -> DataFrame:
         return ids.withColumn("request", F.concat(F.lit(f"{self.url}/"), "entity_id"))
 
+    def connect(self) -> Session:
+        return HttpSession()
+
+
+class HttpSession:
+    """Keeps one connection per host open from call to call, and follows redirects."""
+
+    def __init__(self):
+        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
     def send(self, request: str, attempt: int, timeout: float) -> Reply:
-        call = urllib.request.Request(request, headers={"Accept": "application/json", "User-Agent": "instar"})
         try:
-            try:
-                response = urllib.request.urlopen(call, timeout=timeout)
-            except urllib.error.HTTPError as refusal:
-                response = refusal
-            with response:
-                return response.status, response.read().decode("utf-8", errors="replace")
-        except (OSError, HTTPException):
+            for _ in range(MAX_REDIRECTS + 1):
+                response = self._get(urlsplit(request), timeout)
+                body = response.read().decode("utf-8", errors="replace")
+                if response.status not in REDIRECTS or not response.getheader("Location"):
+                    break
+                request = urljoin(request, response.getheader("Location"))
+        except (OSError, http.client.HTTPException):
+            self.close()
             return None, None
+        return response.status, body
+
+    def close(self) -> None:
+        while self._connections:
+            self._connections.popitem()[1].close()
+
+    def _get(self, address: SplitResult, timeout: float) -> http.client.HTTPResponse:
+        """A server may close an idle connection at any time, so a reused one that is found closed is replaced."""
+        host = address.scheme, address.netloc
+        if host in self._connections:
+            try:
+                return _response(self._connections[host], address)
+            except ConnectionError:
+                self._connections.pop(host).close()
+        opener = http.client.HTTPSConnection if address.scheme == "https" else http.client.HTTPConnection
+        self._connections[host] = opener(address.netloc, timeout=timeout)
+        return _response(self._connections[host], address)
+
+
+def _response(connection: http.client.HTTPConnection, address: SplitResult) -> http.client.HTTPResponse:
+    target = urlunsplit(("", "", address.path or "/", address.query, ""))
+    connection.request("GET", target, headers={"Accept": "application/json", "User-Agent": "instar"})
+    return connection.getresponse()
 
 
 class Caller:
@@ -90,8 +134,8 @@ class Caller:
     their clocks agree.
     """
 
-    def __init__(self, source: Source, policy: CrawlPolicy, worker: int):
-        self._source = source
+    def __init__(self, session: Session, policy: CrawlPolicy, worker: int):
+        self._session = session
         self._policy = policy
         self._worker = worker
         self._last_turn = -math.inf
@@ -101,7 +145,7 @@ class Caller:
         policy = self._policy
         for attempt in range(1, policy.retries + 2):
             self._wait_for_turn()
-            status, body = self._source.send(request, attempt, policy.timeout)
+            status, body = self._session.send(request, attempt, policy.timeout)
             is_final = attempt > policy.retries or not (status is None or status in TRANSIENT_STATUSES)
             yield {
                 "attempt": attempt,

@@ -1,58 +1,36 @@
 """Bronze fed from a stream of staged rows, or from landed files.
 
-The winner of a key and its row count can be merged in any order and grouping. An increment is therefore
-reduced and added without looking at the stored table, and needs no state of its own.
+Each increment is merged into the partitions of bronze that it touches. The table keeps every winner's batch, so a late
+row is recognised without any state in the stream, and every other job reads the same rows as these do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instar.operators.frames import union_all
 from instar.operators.normalize import keyed_by_document
 from instar.operators.versions import PRECEDENCE, latest_versions
 from instar.runtime.parallel import run_concurrently
 from instar.runtime.scratch import save
 from instar.schemas import TABLES
-from instar.sinks.tables import MergedTable
+from instar.sinks.tables import KeyedTable, Table
 from instar.sources.landing import landed_lines
 from instar.streaming.job import StreamJob
 
 
-class WinnersTable(MergedTable):
-    """Per entity_id, the row that comes last in `precedence` and a `counter` of all rows ever offered."""
-
-    def __init__(self, spark: SparkSession, path: str, precedence: tuple[str, ...], counter: str):
-        super().__init__(spark, path, self._merge_parts, bucket_by="entity_id")
-        self._precedence = precedence
-        self._counter = counter
-
-    def read(self) -> DataFrame:
-        return super().read().fillna({self._counter: 0})
-
-    def offer(self, rows: DataFrame, increment: int) -> None:
-        if not self.has_applied(increment):
-            self.add(self.stage(self._reduce(rows.withColumn(self._counter, F.lit(1)))), increment)
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, F.sum(self._counter).alias(self._counter), precedence=self._precedence)
-
-    def _merge_parts(self, parts: list[DataFrame]) -> DataFrame:
-        oldest, changes = parts[0], union_all(parts[1:])
-        touched = changes.select("entity_id").distinct()
-        contested = oldest.join(touched, "entity_id", "left_semi").unionByName(changes)
-        return oldest.join(touched, "entity_id", "left_anti").unionByName(self._reduce(contested))
-
-
 class BronzeStream(StreamJob):
     """Keeps bronze current from staged rows in any order. No row is dropped for being late."""
 
     def __init__(self, spark: SparkSession, location: str, existing_files: str | None = None):
         super().__init__(spark, location)
-        self.entities = WinnersTable(spark, f"{location}/raw_entities", PRECEDENCE, "deliveries")
+        self.entities = KeyedTable(spark, f"{location}/raw_entities", "entity_id")
         self.entities.create_if_absent(f"{TABLES['staged_entities']}, deliveries bigint", existing_files)
 
     def apply(self, rows: DataFrame, increment: int) -> None:
-        self.entities.offer(rows, increment)
+        _offer(self.entities, rows, increment, PRECEDENCE, "deliveries")
+
+    def current(self) -> DataFrame:
+        """The stored table, with 0 `deliveries` for the rows that the stream never brought."""
+        return self.entities.read().fillna({"deliveries": 0})
 
 
 class FileLoader(StreamJob):
@@ -60,26 +38,40 @@ class FileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        # The load time comes last: which line wins must not depend on when its file happened to arrive.
-        precedence = ("batch_no", "raw_json", "ingested_at")
-        self.entities = WinnersTable(spark, f"{location}/raw_entities", precedence, "line_count")
+        self.entities = KeyedTable(spark, f"{location}/raw_entities", "entity_id")
         self.entities.create_if_absent(
             "entity_id bigint, raw_json string, batch_no int, line_count bigint, ingested_at timestamp"
         )
-        self.quarantine = MergedTable(spark, f"{location}/quarantine", union_all)
+        self.quarantine = Table(spark, f"{location}/quarantine")
         self.quarantine.create_if_absent("raw_json string, batch_no int, ingested_at timestamp")
 
     def load(self, landing: str) -> None:
         self.consume(landed_lines(self.spark, landing))
 
     def apply(self, rows: DataFrame, increment: int) -> None:
+        # The load time comes last: which line wins must not depend on when its file happened to arrive.
+        precedence = ("batch_no", "raw_json", "ingested_at")
         with save(keyed_by_document(rows).withColumn("ingested_at", F.current_timestamp())) as lines:
+            usable, unusable = lines.rows.where("entity_id IS NOT NULL"), lines.rows.where("entity_id IS NULL")
             run_concurrently(
                 self.spark,
-                lambda: self.entities.offer(lines.rows.where("entity_id IS NOT NULL"), increment),
-                lambda: self._set_aside(lines.rows.where("entity_id IS NULL").drop("entity_id"), increment),
+                lambda: _offer(self.entities, usable, increment, precedence, "line_count"),
+                lambda: self._set_aside(unusable.drop("entity_id"), increment),
             )
 
     def _set_aside(self, lines: DataFrame, increment: int) -> None:
         if not self.quarantine.has_applied(increment):
-            self.quarantine.add(self.quarantine.stage(lines), increment)
+            self.quarantine.commit(self.quarantine.appended(lines), increment)
+
+
+def _offer(table: KeyedTable, rows: DataFrame, increment: int, precedence: tuple[str, ...], counter: str) -> None:
+    """Keep, per entity_id, the row that comes last in `precedence` and a `counter` of all rows ever offered."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        rivals = stored.unionByName(rows.withColumn(counter, F.lit(1)), allowMissingColumns=True)
+        others = [column for column in rivals.columns if column not in ("entity_id", counter, *precedence)]
+        total = F.coalesce(F.sum(counter), F.lit(0)).alias(counter)
+        return latest_versions(rivals, total, precedence=(*precedence, *others)).select(*rivals.columns)
+
+    if not table.has_applied(increment):
+        table.commit(table.merged(rows, merge), increment)

@@ -1,13 +1,16 @@
 """Entity counts per level, type and attribute, kept current as documents change."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instar.operators.facets import FACET_KEY
 from instar.operators.skew import join_lookup
-from instar.schemas import MENU_FACETS, list_name
-from instar.sinks.tables import KeyedTable, MergedTable, Table
-from instar.streaming.documents import DocumentStream, count_changes, net_counts
+from instar.schemas import DOCUMENT, MENU_FACETS, list_name
+from instar.sinks.tables import Contents, KeyedTable, Table
+from instar.streaming.documents import DocumentStream, recounted
 
 _ENTRY_SET = "facet string, entries array<struct<facet_id: bigint, label: string>>"
 
@@ -21,21 +24,21 @@ class DistributionStream(DocumentStream):
 
     parts = tuple(list_name(facet) for facet in MENU_FACETS)
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, schema: StructType = DOCUMENT):
+        super().__init__(spark, location, schema)
         self.entry_sets = KeyedTable(spark, f"{location}/entry_sets", "entity_id")
         self.entry_sets.create_if_absent(f"entity_id bigint, {_ENTRY_SET}")
-        self.set_counts = MergedTable(spark, f"{location}/set_counts", net_counts)
+        self.set_counts = KeyedTable(spark, f"{location}/set_counts", "entries")
         self.set_counts.create_if_absent(f"{_ENTRY_SET}, count bigint")
         self.distributions = Table(spark, f"{location}/distributions")
         self.distributions.create_if_absent("facet string, label string, entity_count bigint")
 
-    def changes(self, documents: DataFrame) -> dict[Table, DataFrame]:
+    def changes(self, documents: DataFrame) -> dict[Table, Callable[[], Contents]]:
         sets = _entry_sets(documents)
-        replaced = self.entry_sets.read().join(documents, "entity_id", "left_semi")
+        added, removed = sets.drop("entity_id"), self.entry_sets.rows_of(documents).drop("entity_id")
         return {
-            self.set_counts: count_changes(sets.drop("entity_id"), replaced.drop("entity_id")),
-            self.entry_sets: sets,
+            self.set_counts: lambda: recounted(self.set_counts, added, removed),
+            self.entry_sets: lambda: self.entry_sets.upserted(sets, documents),
         }
 
     def after_changes(self) -> None:

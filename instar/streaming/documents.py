@@ -1,33 +1,33 @@
 """Tables derived from the current document of each entity, kept up to date as documents change."""
 
 from abc import abstractmethod
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from instar.operators.frames import union_all
 from instar.operators.normalize import parse_all
 from instar.operators.versions import PRECEDENCE, before_all_batches
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved, save
-from instar.schemas import TABLES
-from instar.sinks.tables import KeyedTable, MergedTable, Table
+from instar.schemas import DOCUMENT, TABLES
+from instar.sinks.tables import Contents, KeyedTable, Table
 from instar.streaming.job import StreamJob
 
 _SEED = -1
 
 
-def net_counts(parts: list[DataFrame]) -> DataFrame:
-    """Sum the signed `count` of otherwise equal rows, and drop those that cancel out."""
-    rows = union_all(parts)
-    key = [column for column in rows.columns if column != "count"]
-    return rows.groupBy(*key).agg(F.expr("sum(count) AS count")).where("count != 0")
+def recounted(counts: KeyedTable, added: DataFrame, removed: DataFrame) -> Contents:
+    """A table of distinct rows with their `count`, after adding and removing rows. Those that reach 0 vanish."""
 
+    def net(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*added.columns).agg(F.expr("sum(count) AS count")).where("count != 0")
 
-def count_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
-    """By how much the `count` of each distinct row changes, where it does."""
-    return net_counts([added.withColumn("count", F.lit(1)), removed.withColumn("count", F.lit(-1))])
+    signed = added.withColumn("count", F.lit(1)).unionByName(removed.withColumn("count", F.lit(-1)))
+    with save(net(signed)) as changes:
+        return counts.merged(changes.rows, lambda stored: net(stored.unionByName(changes.rows)))
 
 
 class DocumentStream(StreamJob):
@@ -39,16 +39,17 @@ class DocumentStream(StreamJob):
 
     parts: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType = DOCUMENT):
         super().__init__(spark, location)
+        self.schema = schema
         self.winners = KeyedTable(spark, f"{location}/winners", "entity_id")
         self.winners.create_if_absent(TABLES["staged_entities"])
-        self.quarantine = MergedTable(spark, f"{location}/quarantine", union_all)
+        self.quarantine = Table(spark, f"{location}/quarantine")
         self.quarantine.create_if_absent("batch_no int, ingested_at timestamp, raw_json string, copies bigint")
 
     @abstractmethod
-    def changes(self, documents: DataFrame) -> dict[Table, DataFrame]:
-        """The rows to add to each table for these new documents.
+    def changes(self, documents: DataFrame) -> dict[Table, Callable[[], Contents]]:
+        """For each table, a function that writes its contents after these new documents.
 
         A table whose rows depend on another table's earlier contents must come before that table, so that a
         replay after a stop still finds those contents.
@@ -70,20 +71,22 @@ class DocumentStream(StreamJob):
             if self.winners.folders():
                 beaten = scratch.enter_context(save(self._beaten(best)))
                 documents = documents.join(beaten.rows, "entity_id", "left_anti") if beaten.row_count else documents
-            additions = self.changes(documents)
+            changes = self.changes(documents)
             if best.measures["unusable"]:
-                additions[self.quarantine] = best.rows.where("entity_id IS NULL").select(*PRECEDENCE, "copies")
-            additions[self.winners] = documents.where("batch_no IS NOT NULL").select("entity_id", *PRECEDENCE)
-            tables = [table for table in additions if not table.has_applied(increment)]
-            *staged, new_winners = map_concurrently(self.spark, lambda table: table.stage(additions[table]), tables)
-        for table, change in zip(tables[:-1], staged, strict=True):
-            table.add(change, increment)
+                unusable = best.rows.where("entity_id IS NULL").select(*PRECEDENCE, "copies")
+                changes[self.quarantine] = lambda: self.quarantine.appended(unusable)
+            streamed = documents.where("batch_no IS NOT NULL").select("entity_id", *PRECEDENCE)
+            changes[self.winners] = lambda: self.winners.upserted(streamed)
+            tables = [table for table in changes if not table.has_applied(increment)]
+            *written, new_winners = map_concurrently(self.spark, lambda table: changes[table](), tables)
+        for table, contents in zip(tables[:-1], written, strict=True):
+            table.commit(contents, increment)
         self.after_changes()
-        self.winners.add(new_winners, increment)
+        self.winners.commit(new_winners, increment)
 
     def _best_of(self, rows: DataFrame) -> Saved:
         """The increment's best document per id, parsed, and each distinct unusable text with a null id."""
-        parsed = parse_all(rows, self.parts, keep=PRECEDENCE).drop("mistyped")
+        parsed = parse_all(rows, self.parts, PRECEDENCE, self.schema).drop("mistyped")
         content = [column for column in parsed.columns if column not in ("entity_id", *PRECEDENCE)]
         unusable = F.when(F.isnull("entity_id"), F.struct(*PRECEDENCE))
         best = (
@@ -93,16 +96,12 @@ class DocumentStream(StreamJob):
         )
         # Any streamed row beats a seeded one, so the texts of seeded documents are never needed again.
         needed = F.expr("IF(entity_id IS NULL OR batch_no IS NOT NULL, raw_json, NULL)")
-        measures = {"oldest_batch": "min(batch_no)", "unusable": "count_if(entity_id IS NULL)"}
-        return save(best.withColumn("raw_json", needed), **measures)
+        return save(best.withColumn("raw_json", needed), unusable="count_if(entity_id IS NULL)")
 
     def _beaten(self, best: Saved) -> DataFrame:
-        """The ids whose stored winner is at least as good as the increment's.
-
-        Only winners from the increment's oldest batch onward can be, which skips most files unread.
-        """
+        """The ids whose stored winner is at least as good as the increment's."""
         version = f"struct({', '.join(PRECEDENCE)})"
-        rivals = self.winners.read().where(F.col("batch_no") >= F.lit(best.measures["oldest_batch"]))
+        rivals = self.winners.rows_of(best.rows)
         return (
             best.rows.selectExpr("entity_id", f"{version} AS offered")
             .join(rivals.selectExpr("entity_id", f"{version} AS stored"), "entity_id")

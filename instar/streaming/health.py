@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instar.operators.crawl import RESPONSE_KEY, hourly_counts, with_alert
-from instar.operators.frames import union_all
-from instar.sinks.tables import MergedTable
+from instar.runtime.scratch import save
+from instar.sinks.tables import Table
 from instar.streaming.job import StreamJob
 
 _COUNTS = ("responses", "retries", "transient_errors", "final_errors")
@@ -18,7 +18,7 @@ class HealthStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.hours = MergedTable(spark, f"{location}/fetch_health", _summed_hours)
+        self.hours = Table(spark, f"{location}/fetch_health")
         counts = ", ".join(f"{count} bigint" for count in _COUNTS)
         self.hours.create_if_absent(f"hour_start timestamp, {counts}, alert boolean")
 
@@ -32,11 +32,9 @@ class HealthStream(StreamJob):
 
     def apply(self, rows: DataFrame, increment: int) -> None:
         # Even a replayed increment has to be computed, or Spark's state would not advance.
-        counted = self.hours.stage(with_alert(hourly_counts(rows)))
-        if self.hours.has_applied(increment):
-            counted.discard()
-        else:
-            self.hours.add(counted, increment)
+        with save(hourly_counts(rows)) as counted:
+            if not self.hours.has_applied(increment):
+                self.hours.replace(_summed_hours(self.hours.read().drop("alert").unionByName(counted.rows)), increment)
 
 
 def _first_sightings(responses: DataFrame) -> DataFrame:
@@ -53,5 +51,5 @@ def _first_sightings(responses: DataFrame) -> DataFrame:
     )
 
 
-def _summed_hours(parts: list[DataFrame]) -> DataFrame:
-    return with_alert(union_all(parts).groupBy("hour_start").agg(*[F.sum(count).alias(count) for count in _COUNTS]))
+def _summed_hours(counts: DataFrame) -> DataFrame:
+    return with_alert(counts.groupBy("hour_start").agg(*[F.sum(count).alias(count) for count in _COUNTS]))

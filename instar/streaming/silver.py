@@ -1,14 +1,16 @@
 """Silver refreshed document by document instead of rebuilt."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from instar.operators import normalize
 from instar.operators.frames import union_all
-from instar.operators.skew import join_lookup
-from instar.schemas import TABLES
-from instar.sinks.tables import KeyedTable, MergedTable, Table
-from instar.sources.catalog import Catalog
-from instar.streaming.documents import DocumentStream, count_changes, net_counts
+from instar.schemas import DOCUMENT, TABLES
+from instar.sinks.tables import Contents, KeyedTable, Table
+from instar.sources.catalog import Catalog, read_catalog
+from instar.streaming.documents import DocumentStream, recounted
 
 _ENTRY = "facet string, facet_id bigint, label string, image_url string, translation string, description string"
 
@@ -22,26 +24,26 @@ class SilverStream(DocumentStream):
 
     parts = (*normalize.ENTITY_PARTS, *normalize.FACET_PARTS, *normalize.EDGE_PARTS)
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, schema: StructType = DOCUMENT):
+        super().__init__(spark, location, schema)
         self.entities = KeyedTable(spark, f"{location}/entities", "entity_id")
         self.entities.create_if_absent(TABLES["entities"])
         self.entries = KeyedTable(spark, f"{location}/entity_facets", "entity_id")
         self.entries.create_if_absent(f"entity_id bigint, {_ENTRY}")
         self.edges = KeyedTable(spark, f"{location}/edges", "src_id")
         self.edges.create_if_absent(TABLES["edges"])
-        self.entry_counts = MergedTable(spark, f"{location}/facet_dimensions", net_counts)
+        self.entry_counts = KeyedTable(spark, f"{location}/facet_dimensions", "facet_id")
         self.entry_counts.create_if_absent(f"{_ENTRY}, count bigint")
 
-    def changes(self, documents: DataFrame) -> dict[Table, DataFrame]:
+    def changes(self, documents: DataFrame) -> dict[Table, Callable[[], Contents]]:
         ids = documents.select("entity_id")
         entries = normalize.facet_entries(documents)
-        replaced = join_lookup(self.entries.read(), ids, ["entity_id"], "left_semi")
+        added, removed = entries.drop("entity_id"), self.entries.rows_of(ids).drop("entity_id")
         return {
-            self.entry_counts: count_changes(entries.drop("entity_id"), replaced.drop("entity_id")),
-            self.entities: normalize.entity_rows(documents),
-            self.entries: self.entries.clearing(entries, ids),
-            self.edges: self.edges.clearing(normalize.edge_rows(documents), ids.toDF("src_id")),
+            self.entry_counts: lambda: recounted(self.entry_counts, added, removed),
+            self.entities: lambda: self.entities.upserted(normalize.entity_rows(documents), ids),
+            self.entries: lambda: self.entries.upserted(entries, ids),
+            self.edges: lambda: self.edges.upserted(normalize.edge_rows(documents), ids.toDF("src_id")),
         }
 
     def dimensions(self) -> DataFrame:
@@ -49,12 +51,7 @@ class SilverStream(DocumentStream):
 
     def catalog(self) -> Catalog:
         """The stored tables as input for the gold operators."""
-        return Catalog(
-            self.entities.read(),
-            self.entries.read().select("entity_id", "facet", "facet_id"),
-            self.dimensions().where("facet != 'skill'"),
-            self.edges.read(),
-        )
+        return read_catalog(self.spark, self.location)
 
     def all_rows(self) -> DataFrame:
         """Every stored entity, bridge and edge row as (entity_id, kind, ref_id, name)."""

@@ -1,13 +1,12 @@
 """The crawler against a scripted source and a virtual clock. Nothing here uses the network."""
 
-import io
+import http.client
 import sys
-import urllib.error
-import urllib.request
+import uuid
 from dataclasses import dataclass
 from itertools import pairwise
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlparse
-from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
@@ -43,6 +42,9 @@ class ScriptedSource(HttpSource):
     size: int = 0
     claimed_pages: int = 1
 
+    def connect(self):
+        return SimpleNamespace(send=self.send, close=lambda: None)
+
     def send(self, request, attempt, timeout):
         if query := parse_qs(urlparse(request).query):
             page, page_size = int(query["page"][0]), int(query["pageSize"][0])
@@ -85,21 +87,67 @@ def test_backoff_doubles_and_ends_after_five_retries():
     assert len(list(caller.attempts(f"{URL}/2"))) == 1
 
 
+@pytest.fixture
+def transport(monkeypatch):
+    """Connections that open no socket. They give, or raise, the `answers` in turn."""
+    record = SimpleNamespace(answers=[], hosts=[], targets=[], closed=0)
+
+    class Connection:
+        def __init__(self, host, timeout):
+            record.hosts.append((host, timeout))
+
+        def request(self, method, target, headers):
+            record.targets.append(target)
+
+        def getresponse(self):
+            if isinstance(answer := record.answers.pop(0), Exception):
+                raise answer
+            status, body, *headers = answer
+            return SimpleNamespace(status=status, read=body.encode, getheader=dict(headers).get)
+
+        def close(self):
+            record.closed += 1
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Connection)
+    return record
+
+
 @pytest.mark.parametrize(
     ("answer", "reply"),
     [
-        (addinfourl(io.BytesIO("é".encode()), {}, URL, 200), (200, "é")),
-        (urllib.error.HTTPError(URL, 404, "Not Found", {}, io.BytesIO(b"gone")), (404, "gone")),
-        (urllib.error.URLError("no route"), (None, None)),
+        ((200, "é"), (200, "é")),
+        ((404, "gone"), (404, "gone")),
+        (ConnectionRefusedError(), (None, None)),
+        (http.client.BadStatusLine(""), (None, None)),
         (TimeoutError(), (None, None)),
     ],
 )
-def test_http_answers_and_errors_become_replies(monkeypatch, answer, reply):
-    def urlopen(request, timeout):
-        assert (request.full_url, timeout) == (f"{URL}/1", 10)
-        if isinstance(answer, Exception):
-            raise answer
-        return answer
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert HttpSource(URL).send(f"{URL}/1", 1, CrawlPolicy().timeout) == reply
+def test_http_answers_and_errors_become_replies(transport, answer, reply):
+    transport.answers = [answer]
+    assert HttpSource(URL).connect().send(f"{URL}/1", 1, CrawlPolicy().timeout) == reply
+    assert (transport.hosts, transport.targets) == ([("source.example", 10)], ["/entity/1"])
+
+
+def test_a_session_keeps_its_connection_through_redirects_until_the_server_closes_it(transport):
+    redirect = (302, "", ("Location", "/moved?to=2"))
+    transport.answers = [(200, "a"), redirect, (200, "b"), ConnectionResetError(), (200, "c")]
+    session = HttpSource(URL).connect()
+    assert [session.send(f"{URL}/{n}", 1, 10)[1] for n in (1, 2)] == ["a", "b"]
+    assert len(transport.hosts) == 1 and transport.targets[-1] == "/moved?to=2"
+    assert session.send(f"{URL}/3", 1, 10) == (200, "c")
+    session.close()
+    assert len(transport.hosts) == transport.closed == 2
+
+
+def test_each_worker_makes_all_its_calls_in_one_session(spark):
+    class NamingSource(ScriptedSource):
+        def connect(self):
+            name = uuid.uuid4().hex
+
+            def send(request, attempt, timeout):
+                return self.send(request, attempt, timeout) if "?" in request else (200, name)
+
+            return SimpleNamespace(send=send, close=lambda: None)
+
+    crawled = crawl_once(spark, NamingSource(URL, size=60))
+    assert len(bag(crawled.detail_responses.select("body"))) == 3

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from instar.operators import chains, connectivity, paths
-from instar.operators.leftovers import MAX_PART_LINKS
+from instar.operators.components import connected_components
 from instar.queries import graph, graph_sql
 from tests.graphs import assorted_graph, distances_from, numbered, simple_paths, successors_of
 from tests.helpers import bag, frame, run_sql, tuples
@@ -33,11 +33,28 @@ def ids_in(edges):
     return sorted({end for source, _, target in edges for end in (source, target) if end is not None})
 
 
-@pytest.mark.parametrize("max_part_links", [8, MAX_PART_LINKS])
-def test_cycle_groups_with_a_long_line_and_ring(spark, max_part_links):
-    edges = assorted_graph(seed=1, line_length=200)
-    actual = connectivity.cycle_groups(frame(spark, "edges", edges), max_part_links)
-    assert bag(actual) == bag(expected_cycle_groups(edges))
+def rings(count, size):
+    return [(ring * size + step, ring * size + (step + 1) % size) for ring in range(count) for step in range(size)]
+
+
+SHAPES = {
+    "a long line and ring": assorted_graph(seed=1, line_length=200),
+    "many small rings": numbered(rings(500, 10)),
+    "a chain of rings": numbered(rings(12, 3) + [(3 * ring, 3 * ring + 4) for ring in range(11)]),
+    "no cycle": numbered((a, b) for a in range(40) for b in range(a + 1, 40) if (a * b) % 7 < 2),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_cycle_groups(spark, shape):
+    actual = connectivity.cycle_groups(frame(spark, "edges", SHAPES[shape]))
+    assert bag(actual) == bag(expected_cycle_groups(SHAPES[shape]))
+
+
+def test_components_ignore_direction_repeats_loops_and_nulls(spark):
+    links = [(9, 4), (4, 9), (9, 4), (7, 9), (2, 2), (None, 7), (5, None), (2**63 - 1, -(2**63))]
+    found = connected_components(frame(spark, "one bigint, other bigint", links))
+    assert bag(found) == bag([(9, 4), (7, 4), (2**63 - 1, -(2**63))])
 
 
 def test_a_group_that_reaches_beyond_the_core_stays_whole(spark):

@@ -9,11 +9,16 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from instar.functions.evaluation import once
 from instar.functions.json import is_list, is_object, member_kinds, parse_list, parse_object
 from instar.operators.constraints import coerce_lists
+from instar.plans.refresh import run_setup
+from instar.plans.silver import run_silver
+from instar.queries import bronze, silver
 from instar.schemas import DOCUMENT
+from instar.sinks.layers import Layer
 from tests.awkward import UNUSABLE_TEXTS
-from tests.helpers import frame, tuples
+from tests.helpers import at, bag, frame, tuples, write_tables
 
-ANY_VALUE = [None, True, 0, -5, 2**63 - 1, 2**63, 2.5, "", "7", "true", "[x", 'é"\t\\', [], [1], {}, {"id": 3}]
+ANY_VALUE = [None, True, 0, -5, 2**63 - 1, 2**63, 2.5, 2.0, 12345678.5]
+ANY_VALUE += ["", "1|", "|", "7", "true", "[x", 'é"\t\\', [], [1], {}, {"id": 3}]
 
 
 def random_value(dice, kind):
@@ -42,8 +47,8 @@ def load(text):
 
 
 def read_as(value, kind, faults):
-    if isinstance(kind, StringType):
-        return str(value) if type(value) in (str, int, float) else None
+    if isinstance(kind, StringType) and type(value) in (str, int, float):
+        return str(value)
     if isinstance(kind, StructType) and isinstance(value, dict):
         return tuple(read_as(value.get(field.name), field.dataType, faults) for field in kind)
     if isinstance(kind, ArrayType) and isinstance(value, list):
@@ -93,6 +98,33 @@ def test_plain_lists_are_read_like_any_other(spark):
         assert complete == (elements is not None), text
 
 
+@pytest.mark.parametrize("number", ["2.0", "1999.10", "1e3", "12345678.5", "-0", "1E+400", "0.10000000000000000001"])
+def test_a_number_in_a_text_field_keeps_its_spelling_whatever_else_is_mistyped(spark, number):
+    texts = [f'{{"id":7,"name":{number},"next":[{{"name":{number}}}]{more}}}' for more in ("", ',"levels":"x"')]
+    read = frame(spark, "text string", zip(texts)).select(once(parse_object("text", DOCUMENT)).alias("read"))
+    found = tuples(read.selectExpr("read.name", "read.next[0].name", "read.mistyped"))
+    assert found == [(number, number, False), (number, number, True)]
+    lists = frame(spark, "text string", [(f'[{number}, "a|", true, null, [{number},{{"k":"1|"}}]]',)])
+    assert tuples(lists.select(parse_list("text"))) == [((number, "a|", "true", None, f'[{number},{{"k":"1|"}}]'),)]
+
+
+def test_repeated_keys_lose_nothing(spark, tmp_path):
+    with_edge = '{"id":6,"name":"a","flag":"yes","next":[{"id":7,"name":"old","name":"x","z":1,"z":2}]}'
+    with_meta = '{"id":8,"name":"a","meta":{"k":1,"k":2}}'
+    with_number = '{"id":7,"name":2.0,"levels":"x"}'
+    raw = [(number, text, at(0)) for number, text in enumerate([with_edge, with_meta, with_number])]
+    folder = write_tables(tmp_path, raw_entities=raw, staged_entities=[(8, with_meta, at(0), 1)])
+    present = bronze.schema_drift_report(spark, folder).where("kind != 'absent'").select("json_key", "kind")
+    assert bag(present) == bag([("id", "number"), ("name", "string"), ("meta", "object")])
+
+    run_setup(spark, f"{tmp_path}/lake", f"{folder}/raw_entities.parquet")
+    run_silver(spark, f"{tmp_path}/lake/bronze", f"{tmp_path}/lake/silver")
+    stored = Layer(spark, f"{tmp_path}/lake/silver")
+    assert tuples(stored.read("fact_edges")) == tuples(silver.fact_edges(spark, folder)) == [(6, 0, 7, "x", None)]
+    entities = bag([(6, "a", None, None, None), (8, "a", None, None, None), (7, "2.0", None, None, None)])
+    assert bag(stored.read("dim_entity")) == bag(silver.dim_entity(spark, folder)) == entities
+
+
 def test_coercing_twice_gives_the_same_lists(spark):
     coerced = coerce_lists(frame(spark, "levels string", [('["a", null]',), ("{a}",), (None,)]), ["levels"])
     assert tuples(coerced) == [(("a", None), 0), (None, 1), (None, 0)]

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pytest
+
 from instar.operators import browse
-from instar.operators.requests import with_matching_terms
+from instar.operators.requests import term_hits
 from tests.helpers import bag, frame
 
 LETTERS = "aab_%\\.E é🌱ル\n"
@@ -15,15 +17,25 @@ def matches(name: str | None, term: str) -> bool:
     return bool(re.search(pattern, (name or "").lower(), re.DOTALL))
 
 
-def test_every_match_is_found_exactly_once(spark):
+@pytest.mark.parametrize("many_terms", [False, True])
+def test_every_match_is_found_exactly_once(spark, request, many_terms):
+    if many_terms:
+        request.getfixturevalue("large_data_plans")
     dice = random.Random(0)
     names = [None, "a" * 5000 + "b", *["".join(dice.choices(LETTERS, k=dice.randint(0, 12))) for _ in range(400)]]
     terms = {"".join(dice.choices(LETTERS, k=dice.randint(0, 4))).lower() for _ in range(600)}
-    found = with_matching_terms(frame(spark, "entities", enumerate(names)), frame(spark, "term string", zip(terms)))
+    found = term_hits(frame(spark, "entities", enumerate(names)), frame(spark, "term string", zip(terms)))
     expected = [(number, term) for number, name in enumerate(names) for term in terms if matches(name, term)]
     assert bag(found.select("entity_id", "term")) == bag(expected)
 
 
+def test_no_piece_is_shuffled_with_its_name(spark, large_data_plans):
+    hits = term_hits(frame(spark, "entities", [(1, "Ash")]), frame(spark, "term string", [("sh",)]))
+    plan = spark._jvm.PythonSQLUtils.explainString(hits._jdf.queryExecution(), "formatted")
+    by_anchor = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(anchor", plan)
+    assert by_anchor and not [columns for columns in by_anchor if "text" in columns or "name" in columns]
+
+
 def test_the_wildcard_stands_for_one_character_of_any_width(spark):
     entities = frame(spark, "entities", enumerate(["🌱🌱x", "🌱x", "🌱abx"]))
     assert bag(browse.search(entities, name_term="🌱_X").select("entity_id")) == bag([(0,)])

@@ -52,11 +52,33 @@ def test_failed_and_stopped_loads_leave_no_trace_in_the_live_table(spark, store)
     assert bag(store.read(THINGS)) == bag(ROWS[1:])
 
 
-def test_the_next_load_discards_a_copy_that_never_went_live(spark, tmp_path):
-    store = FileStore(spark, str(tmp_path))
-    store.load(THINGS, frame(spark, COLUMNS, ROWS))
-    publish(store, THINGS, frame(spark, COLUMNS, ROWS))
-    assert not list(unused_folders(spark, str(tmp_path)))
+def test_a_new_store_object_discards_the_staging_and_backups_of_earlier_ones(spark, tmp_path):
+    FileStore(spark, str(tmp_path)).load(THINGS, frame(spark, COLUMNS, ROWS))
+    for _ in range(3):
+        publish(FileStore(spark, str(tmp_path)), THINGS, frame(spark, COLUMNS, ROWS))
+    FileStore(spark, str(tmp_path)).discard_backups(THINGS)
+    assert len(list(tmp_path.glob("things/rows-*"))) == 1 and not list(unused_folders(spark, str(tmp_path)))
+
+
+def test_a_failed_load_leaves_the_tables_before_it_live_and_no_staging(spark, tmp_path):
+    silver = write_tables(tmp_path / "silver", entities=[(1, "a"), (2, "b")], edges=[(1, 0, 2)])
+    run_gold(spark, silver, f"{tmp_path}/gold", default_level_ranks(spark))
+
+    class FailingStore(FileStore):
+        failing = None
+
+        def load(self, table, rows):
+            if table is self.failing:
+                raise OSError("stopped on purpose")
+            return super().load(table, rows)
+
+    for place in (2, 5):
+        store = FailingStore(spark, f"{tmp_path}/store{place}")
+        store.failing = SERVING_TABLES[place]
+        with pytest.raises(OSError, match="on purpose"):
+            run_export(spark, f"{tmp_path}/gold", store)
+        assert [store.is_live(table) for table in SERVING_TABLES] == [True] * place + [False] * (6 - place)
+        assert not list(unused_folders(spark, f"{tmp_path}/store{place}"))
 
 
 def test_a_faulty_extract_is_reported_and_never_goes_live(spark, store, tmp_path):
@@ -116,5 +138,6 @@ def test_a_rejection_ends_the_export_and_readers_see_only_whole_tables(spark, st
 
 
 def test_the_export_to_a_database_reports_what_the_export_to_files_does(spark, sample_dir):
-    expected = [(*line, 0) for line in tuples(run_sql(sample_dir, serving_sql.SERVING_EXPORT))]
+    lines = tuples(run_sql(sample_dir, serving_sql.SERVING_EXPORT))
+    expected = [(name, outcome, rows, bad, live, "derby", rows - bad, 0) for name, outcome, rows, bad, live in lines]
     assert bag(serving.serving_swap_under_readers(spark, sample_dir)) == bag(expected)

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from instar.operators.marts import document_summary, entity_summary
-from instar.operators.ordering import number_rows, slice_in_order, sorted_lists
-from instar.operators.skew import hot_keys, join_lookup, salted_join
+from instar.operators.chains import named_chains
+from instar.operators.marts import document_summary, entity_summary, neighbors
+from instar.operators.ordering import number_rows, slice_in_order
+from instar.operators.paths import bounded_paths
+from instar.operators.skew import hot_keys, join_lookup, join_many, salted_join
 from instar.queries import explore, explore_sql, gold, gold_sql, graph, graph_sql
 from instar.runtime.parallel import map_concurrently
 from instar.sources.tables import read_table
@@ -54,10 +56,28 @@ def test_a_large_group_is_numbered_across_many_tasks(skewed):
     assert largest_share(slice_in_order(skewed, ["key", "id"]), F.col("slice_no")) < 1 / 5
 
 
-def test_a_huge_list_is_sorted_in_pieces(skewed):
-    order = ["id % 7", "nullif(id % 1000, 3)"]
-    hot = hot_keys(skewed, ["key"])
-    assert hot and bag(sorted_lists(skewed, ["key"], order, hot)) == bag(sorted_lists(skewed, ["key"], order, {}))
+def test_a_join_that_is_hot_on_both_sides_equals_the_plain_one(spark, skewed):
+    others = spark.range(30_000).selectExpr("CASE WHEN id < 3 THEN 7 WHEN id % 3 = 0 THEN -1 ELSE id END AS key", "-id")
+    rows = skewed.union(spark.range(2).selectExpr("id", "-1"))
+    assert hot_keys(rows, ["key"]) and hot_keys(others, ["key"])
+    assert bag(join_many(rows, others, ["key"])) == bag(rows.join(others, "key"))
+
+
+def test_documents_that_share_an_id_name_leaves_and_neighbors_in_many_tasks(spark, skewed):
+    documents = skewed.selectExpr("key AS entity_id", "string(id) AS name", "'' AS image_url", "array('') AS levels")
+    chain = frame(spark, "root_id bigint, leaf_id bigint, path array<bigint>, depth bigint", [(-1, 7, [-1, 7], 2)])
+    root = frame(spark, "entity_id bigint, name string", [(-1, "root")])
+    named = named_chains(chain, documents.select("entity_id", "name").union(root))
+    related = neighbors(frame(spark, "edges", numbered([(-1, 7)])), documents, shared_ids=True)
+    for rows in (named, related):
+        assert rows.count() == skewed.where("key = 7").count()
+        assert largest_share(rows, F.spark_partition_id()) < 1 / 2
+
+
+def test_paths_through_a_huge_successor_list_are_made_by_many_tasks(spark):
+    edges = spark.range(-1, 30_000).selectExpr("IF(id < 0, -2, -1) AS src_id", "int(id) AS edge_pos", "id AS dst_id")
+    found = bounded_paths(edges.withColumn("src_id", F.col("src_id").cast("bigint")))
+    assert found.count() == 30_001 and largest_share(found, F.spark_partition_id()) < 1 / 2
 
 
 def test_documents_that_share_an_id_are_summarised_by_many_tasks(spark, skewed):

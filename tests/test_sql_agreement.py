@@ -1,16 +1,18 @@
-"""Every query that SQL can state returns exactly the rows of that SQL, and has a plan that can scale."""
+"""Every query that SQL can state returns exactly the rows of that SQL, and all its steps have plans that can scale."""
 
 import importlib
 import inspect
+import os
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
 
 import instar.queries
 from tests.helpers import bag, run_sql
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InArrow")
 
 
 def _queries_with_sql() -> dict:
@@ -31,25 +33,41 @@ QUERIES = _queries_with_sql()
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, run a few at a time: alone, a query on small tables leaves most cores idle."""
+    plans: ContextVar[list[str]] = ContextVar("plans")
+    frame_type = type(spark.range(0))
+    observe = frame_type.observe
+
+    def note_plan_and_observe(rows, *arguments):
+        """Every step that a query stores is observed while it is written."""
+        plans.get([]).append(_plan(rows))
+        return observe(rows, *arguments)
 
     def run(name: str, folder: str):
+        plans.set(steps := [])
         result = QUERIES[name][0](spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), "\n".join([*steps, _plan(result)])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    available = [case for case in cases if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "observe", note_plan_and_observe)
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in available
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_agrees_with_its_sql(request, results, name, tables):
-    actual, plan = results[name, tables].result()
     expected = run_sql(request.getfixturevalue(tables), QUERIES[name][1])
+    actual, plan = results[name, tables].result()
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -8,21 +8,31 @@ from pyspark.errors import StreamingQueryException
 
 from instar.operators.versions import before_all_batches
 from instar.plans.chain_updates import ChainStore
+from instar.plans.gold import GOLD_TABLES, run_gold
+from instar.plans.refresh import run_setup
+from instar.plans.silver import run_silver
 from instar.queries import bronze, bronze_sql, silver_sql, streams_sql
 from instar.queries.common_sql import BRONZE_THEN_BATCHES, current_documents, document_chains
+from instar.sinks.layers import Layer
 from instar.sinks.tables import Table
 from instar.sources.landing import land
-from instar.sources.tables import backfill_table, read_table, stream_table, table_path
+from instar.sources.tables import backfill_table, default_level_ranks, read_table, stream_table, table_path
 from instar.streaming.bronze import BronzeStream, FileLoader
 from instar.streaming.distributions import DistributionStream
+from instar.streaming.gold import GoldStream
 from instar.streaming.health import HealthStream
 from instar.streaming.silver import SilverStream
 from tests import awkward
-from tests.helpers import at, bag, run_sql, tuples, write_file, write_tables
+from tests.helpers import at, bag, document, frame, run_sql, tuples, write_file, write_tables
 
 CURRENT_DOCUMENTS = f"({current_documents(BRONZE_THEN_BATCHES)})"
 
 
+@pytest.fixture
+def small_partitions(monkeypatch):
+    monkeypatch.setattr("instar.sinks.tables.PARTITION_BYTES", 8000)
+
+
 def shuffled_stream(spark, folder, table, increments=3):
     rows = awkward.tables()[table]
     random.Random(0).shuffle(rows)
@@ -34,16 +44,16 @@ def shuffled_stream(spark, folder, table, increments=3):
 @contextmanager
 def stopped_after(commits: int):
     """Expect the stream in the block to die right after it has committed this many table changes."""
-    add, done = Table.add, []
+    commit, done = Table.commit, []
 
-    def add_then_stop(table, *arguments):
-        add(table, *arguments)
+    def commit_then_stop(table, *arguments):
+        commit(table, *arguments)
         done.append(table)
         if len(done) == commits:
             raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(Table, "add", add_then_stop)
+        patch.setattr(Table, "commit", commit_then_stop)
         yield
 
 
@@ -51,7 +61,7 @@ def unusable_rows(folder) -> int:
     return sum(line[2] for line in tuples(run_sql(folder, bronze_sql.PARSE_GATE)))
 
 
-def test_bronze_counts_each_delivery_once(spark, awkward_dir, tmp_path):
+def test_bronze_counts_each_delivery_once(spark, awkward_dir, tmp_path, small_partitions):
     def job():
         return BronzeStream(spark, str(tmp_path / "job"), table_path(awkward_dir, "raw_entities"))
 
@@ -60,7 +70,7 @@ def test_bronze_counts_each_delivery_once(spark, awkward_dir, tmp_path):
         job().consume(stream)
     for _ in range(2):
         job().consume(stream)
-    assert bag(job().entities.read()) == bag(run_sql(awkward_dir, streams_sql.STREAM_BRONZE_UPSERT))
+    assert bag(job().current()) == bag(run_sql(awkward_dir, streams_sql.STREAM_BRONZE_UPSERT))
 
 
 def test_silver_equals_a_full_rebuild_after_a_stop_at_every_commit(spark, awkward_dir, tmp_path):
@@ -84,6 +94,51 @@ def test_silver_equals_a_full_rebuild_after_a_stop_at_every_commit(spark, awkwar
     assert sum(row[-1] for row in tuples(job().quarantine.read())) == unusable_rows(awkward_dir)
 
 
+def test_gold_equals_a_full_rebuild_after_stops_in_silver_in_gold_and_between(
+    spark, awkward_dir, tmp_path, small_partitions
+):
+    level_ranks = read_table(spark, awkward_dir, "level_ranks")
+
+    def job():
+        return GoldStream(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", level_ranks)
+
+    job().seed(read_table(spark, awkward_dir, "raw_entities"))
+    stream = shuffled_stream(spark, tmp_path, "staged_entities")
+    for commits in (2, 4, 1, 4):
+        with stopped_after(commits):
+            job().consume(stream)
+    job().consume(stream)
+    run_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/rebuilt", level_ranks)
+    for name in GOLD_TABLES:
+        assert bag(job().gold.read(name)) == bag(Layer(spark, f"{tmp_path}/rebuilt").read(name)), name
+
+
+def test_a_changed_document_reaches_the_gold_rows_of_other_entities(spark, tmp_path):
+    job = GoldStream(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", default_level_ranks(spark))
+
+    def neighbors_after(increment, *texts):
+        job.apply(frame(spark, "staged_entities", [(0, text, at(0), increment) for text in texts]), increment)
+        return bag(job.gold.read("neighbors").select("entity_id", "direction", "related_name", "related_levels"))
+
+    assert neighbors_after(0, document(1, "Child", [2, 9])) == bag([(n, "prior", "E1", ("Child",)) for n in (2, 9)])
+    second_spelling = document(3, levels=[{"id": 3, "level": "Kid"}])
+    assert neighbors_after(1, document(2, "Adult", name="Late"), second_spelling) == bag(
+        [(1, "next", "Late", ("Adult",)), *[(n, "prior", "E1", ("Child", "Kid")) for n in (2, 9)]]
+    )
+    assert not neighbors_after(2, document(1, "Child"))
+
+
+@pytest.mark.parametrize("set_up_first", [False, True])
+def test_silver_is_built_from_the_greatest_batch_even_if_an_earlier_one_was_loaded_later(spark, tmp_path, set_up_first):
+    if set_up_first:
+        run_setup(spark, str(tmp_path))
+    for batch_no, name in ((9, "new"), (2, "old")):
+        land(frame(spark, "staged_entities", [(1, document(1, name=name), at(0), batch_no)]), f"{tmp_path}/landing")
+        FileLoader(spark, f"{tmp_path}/bronze").load(f"{tmp_path}/landing")
+    run_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
+    assert tuples(Layer(spark, f"{tmp_path}/silver").read("dim_entity").select("name")) == [("new",)]
+
+
 def test_distributions_take_labels_back_across_stops(spark, awkward_dir, tmp_path):
     def job():
         return DistributionStream(spark, str(tmp_path / "job"))
@@ -119,7 +174,7 @@ def test_a_backfill_delivers_every_row_once_in_several_increments(spark, tmp_pat
     folder = write_tables(tmp_path / "tables", staged_entities=[(n, "{}", at(0), 1) for n in range(size)])
     job = BronzeStream(spark, str(tmp_path / "job"))
     job.consume(backfill_table(spark, folder, "staged_entities"))
-    assert len(job.entities.folders()) == 3
+    assert job.entities.has_applied(2) and not job.entities.has_applied(3)
     assert bag(job.entities.read().select("entity_id", "deliveries")) == bag([(n, 1) for n in range(size)])
 
 

@@ -11,8 +11,8 @@ from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import materialize, save, scratch_location, scratch_scope
 from instar.sinks import tables
 from instar.sinks.bronze import Bronze
-from instar.sinks.layers import Layer
-from instar.sinks.tables import MAX_CHANGE_FOLDERS, KeyedTable, Table, unused_folders
+from instar.sinks.layers import Layer, name_lake
+from instar.sinks.tables import KeyedTable, Table, unused_folders
 from tests.helpers import at, bag, files_under, frame, tuples, write_file
 
 
@@ -104,47 +104,67 @@ def test_create_only_if_absent_and_drop(spark, tmp_path):
     assert table.create_as(spark.range(5))
 
 
-def test_files_from_elsewhere_are_never_touched(spark, tmp_path):
+def test_files_from_elsewhere_and_from_earlier_runs_are_never_touched(spark, tmp_path):
     write_file(tmp_path / "given" / "raw.parquet", "raw_entities", [(1, "a", at(0))])
     given = files_under(tmp_path / "given")
-    earlier_run = Bronze(spark, str(tmp_path / "bronze"))
+    earlier_run = Bronze(spark, str(tmp_path / "earlier"))
     earlier_run.create_if_absent(str(tmp_path / "given"))
     earlier_run.upsert(frame(spark, "staged_entities", [(2, "b", at(0), 1)]))
-    inherited = earlier_run.entities.folders()
+    shutil.copytree(tmp_path / "earlier", tmp_path / "bronze")
 
-    table = Bronze(spark, str(tmp_path / "bronze")).entities
-    table.compact()
-    assert bag(table.read().select("raw_json")) == bag([("a",), ("b",)])
-    table.drop()
+    bronze = Bronze(spark, str(tmp_path / "bronze"))
+    inherited = bronze.entities.folders()
+    bronze.upsert(frame(spark, "staged_entities", [(3, "c", at(0), 1)]))
+    assert bag(bronze.entities.read().select("raw_json")) == bag([("a",), ("b",), ("c",)])
+    bronze.entities.drop()
     assert files_under(tmp_path / "given") == given
     assert all(exists(spark, folder) for folder in inherited)
 
 
 @pytest.mark.parametrize("base_size", [3, 40_000])
-def test_upserts_match_a_dictionary_through_compactions(spark, tmp_path, base_size):
+def test_upserts_match_a_dictionary(spark, tmp_path, monkeypatch, base_size):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 20_000)
     dice = random.Random(base_size)
     table = KeyedTable(spark, str(tmp_path), "key")
     table.upsert(spark.range(base_size, numPartitions=1).selectExpr("id AS key", "-1 AS value"))
     expected = {key: [-1] for key in range(base_size)}
-    for step in range(MAX_CHANGE_FOLDERS + 3):
+    for step in range(11):
         change = {key: [step] * dice.randint(0, 2) for key in dice.sample(range(-3, 9), 3)}
         rows = frame(spark, "key bigint, value int", [(key, value) for key in change for value in change[key]])
-        table.upsert(table.clearing(rows, frame(spark, "key bigint", zip(change))).coalesce(1))
+        table.upsert(rows, keys=frame(spark, "key int", zip(change)))
         expected |= change
-    assert len(table.folders()) <= 4
-    assert bag(table.read()) == bag([(key, value) for key in expected for value in expected[key]])
+    assert bag(Table(spark, table.path).read()) == bag([(key, value) for key in expected for value in expected[key]])
 
 
-def test_a_compacted_base_is_not_shuffled_to_meet_its_changes(spark, tmp_path, large_data_plans):
+def test_a_small_change_touches_only_its_partitions_and_a_read_is_a_plain_scan(
+    spark, tmp_path, monkeypatch, large_data_plans
+):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 500)
     table = KeyedTable(spark, str(tmp_path / "it's here"), "key")
     table.upsert(spark.range(1000).selectExpr("id AS key", "'old' AS payload"))
-    table.compact()
-    table.upsert(spark.range(990, 1010).selectExpr("id AS key", "'new' AS payload"))
-    merged = KeyedTable(spark, table.path, "key").read()
-    assert bag(merged) == bag([(key, "old" if key < 990 else "new") for key in range(1010)])
-    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
-    assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
+    before, change = set(table.folders()), spark.range(999, 1001).selectExpr("id AS key", "'new' AS payload")
+    assert len(before) == 16 and len(table.rows_of(change).inputFiles()) <= 2
+    table.upsert(change)
+    replaced = before - set(table.folders())
+    assert 1 <= len(replaced) <= 2 and set(unused_folders(spark, table.path)) == replaced
+
+    stored = Table(spark, table.path).read()
+    assert bag(stored) == bag([(key, "old" if key < 999 else "new") for key in range(1001)])
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_name_follows_its_table_through_every_kind_of_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 200)
+    lake, other_session = str(tmp_path / "it's a lake"), spark.newSession()
+    table = KeyedTable(spark, f"{lake}/bronze/things", "key")
+    table.create_if_absent("key bigint")
+    name_lake(spark, lake, "changing")
+    assert other_session.table("changing_bronze.things").dtypes == [("key", "bigint")]
+    for rows in (spark.range(100).toDF("key"), spark.range(1).selectExpr("id AS key", "'x' AS added")):
+        table.upsert(rows)
+        assert bag(other_session.table("changing_bronze.things")) == bag(table.read())
+    table.drop()
+    assert not other_session.catalog.tableExists("changing_bronze.things")
 
 
 class TestBronze:
