@@ -136,7 +136,8 @@ def _is_object(text: str) -> str:
 
 def _is_list(text: str) -> str:
     marked = f"""concat('[', {text}, ',["{_MARKER}"]]')"""
-    return f"slice(from_json({marked}, 'array<array<string>>', {_STRICT}), 2, 2) <=> array(array('{_MARKER}'))"
+    following = f"slice(from_json({marked}, 'array<array<string>>', {_STRICT}), 2, 2)"
+    return rf"({text} RLIKE r'\A\s*\[' AND {following} <=> array(array('{_MARKER}')))"
 
 
 def _text_lists(value: str, kind: DataType) -> list[str]:

@@ -78,7 +78,7 @@ def test_an_unknown_target_has_a_prior_row_but_is_nobody_s_next(gold):
 
 
 def test_gold_can_be_queried_with_sql(spark, gold):
-    gold.register_views("gold", ["stats_by_type"])
+    gold.register_views("gold")
     assert dict(tuples(spark.sql("SELECT * FROM gold_stats_by_type"))) == {"Beast": 4, "Reptile": 3, "Slime": 3}
 
 
