@@ -72,8 +72,7 @@ def fit_language_model(
 
     with scratch_scope(docs.sparkSession):
         sample = balanced_sample(docs, docs.selectExpr("doc_id", "string(lang)"), max_rows)
-        hashed = sample.where(sample["text"].rlike(_HAS_LETTER)).mapInArrow(featurize, _EXAMPLES).toArrow()
-    examples = _Examples(hashed.sort_by([("doc_id", "ascending"), ("part", "ascending")]))
+        examples = _Examples(sample.where(sample["text"].rlike(_HAS_LETTER)).mapInArrow(featurize, _EXAMPLES).toArrow())
     held_back = examples.held_back()
     weights = _descend(examples, np.flatnonzero(~held_back), dimensions, epochs, learning_rate)
     return _calibrated(LanguageModel(examples.languages, examples.buckets, *weights), examples, held_back)
@@ -132,22 +131,27 @@ def _subword_counts(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 
 class _Examples:
-    """The hashed sample. An example is the rows of its subwords in the embedding table, with their shares."""
+    """The hashed sample, by id. An example is the rows of its subwords in the embedding table, with their shares.
+
+    The subwords stay in the buffers in which they arrived, so the sample is held only once.
+    """
 
     def __init__(self, table: pa.Table):
-        languages, self.labels = np.unique(table["label"].to_numpy(), return_inverse=True)
-        self.languages, self.doc_ids = languages.tolist(), table["doc_id"].to_numpy()
-        self.is_whole = table["part"].to_numpy() == 0
-        buckets, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "counts"))
-        met = np.bincount(buckets) > 0
-        self.buckets, self._rows = np.flatnonzero(met), (np.cumsum(met, dtype=np.int32) - 1)[buckets]
-        sizes = pc.list_value_length(table["buckets"]).to_numpy()
-        self.totals, self._offsets = reduce_lists(np.add, counts, sizes), offsets_of(sizes)
-        self._shares = counts / np.repeat(self.totals, sizes)
+        order = pc.sort_indices(table, [("doc_id", "ascending"), ("part", "ascending")]).to_numpy()
+        languages, self.labels = np.unique(table["label"].to_numpy()[order], return_inverse=True)
+        self.languages, self.doc_ids = languages.tolist(), table["doc_id"].to_numpy()[order]
+        self.is_whole = table["part"].to_numpy()[order] == 0
+        self._buckets, self._counts = (
+            [lists[row].values.to_numpy() for row in order] for lists in (table["buckets"], table["counts"])
+        )
+        self.totals = np.array([counts.sum() for counts in self._counts])
+        met = np.zeros(2**BUCKET_BITS, bool)
+        for buckets in self._buckets:
+            met[buckets] = True
+        self.buckets, self._rows = np.flatnonzero(met), np.cumsum(met, dtype=np.int32) - 1
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        stretch = slice(self._offsets[number], self._offsets[number + 1])
-        return self._rows[stretch], self._shares[stretch]
+        return self._rows[self._buckets[number]], self._counts[number] / self.totals[number]
 
     def held_back(self) -> np.ndarray:
         """Whether each example is for calibration. A language with very few documents keeps them all for training."""
