@@ -60,7 +60,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
     basis, steady_prices, pull = _greedy_basis(widths, demand, capacity), widths / capacity, _PULL
     for pricing in range(MAX_PRICINGS):
         if pricing % _PRICINGS_PER_INVERSION == 0:
-            inverse = np.linalg.inv(basis.T)
+            inverse = _inverse(basis)
         amounts = np.maximum(inverse @ demand, 0)
         prices = pull * steady_prices + (1 - pull) * inverse.sum(axis=0)
         offers = best_patterns(widths, prices, capacity)
@@ -69,7 +69,7 @@ def solve_relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int) -> t
             break
         pull = _PULL if (offers @ inverse.sum(axis=0)).max() > 1 + _TOLERANCE else 0
         _pivot_in(offers, basis, inverse, amounts)
-    return basis.astype(np.int64), np.maximum(np.linalg.solve(basis.T, demand), 0)
+    return basis.astype(np.int64), np.maximum(_inverse(basis) @ demand, 0)
 
 
 def _greedy_basis(widths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
@@ -96,10 +96,31 @@ def _pivot_in(offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, amount
         direction = inverse[:, entering > 0] @ entering[entering > 0]
         shrinking = np.flatnonzero(direction > 1e-7)
         leaving = shrinking[np.argmin((amounts[shrinking] + _TOLERANCE) / direction[shrinking])]
-        step, pivot_row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        step = amounts[leaving] / direction[leaving]
         np.maximum(amounts - step * direction, 0, out=amounts)
-        inverse -= np.outer(direction, pivot_row)
-        basis[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, step
+        _exchange(inverse, direction, leaving)
+        basis[leaving], amounts[leaving] = entering, step
+
+
+def _inverse(basis: np.ndarray) -> np.ndarray:
+    """The inverse of the matrix with these patterns as its columns, by pivoting them into the identity one by one.
+
+    With several BLAS threads, `np.linalg.inv` can hang in a process that has forked, as one must to start Spark.
+    """
+    inverse, places, unused = np.eye(len(basis)), [], np.ones(len(basis), bool)
+    for pattern in basis:
+        direction = inverse[:, pattern > 0] @ pattern[pattern > 0]
+        places.append(np.argmax(np.abs(direction) * unused))
+        unused[places[-1]] = False
+        _exchange(inverse, direction, places[-1])
+    return inverse[places]
+
+
+def _exchange(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse in place for a pattern that it maps to `direction` and that takes the place `leaving`."""
+    pivot_row, changed = inverse[leaving] / direction[leaving], np.flatnonzero(direction)
+    inverse[changed] -= np.outer(direction[changed], pivot_row)
+    inverse[leaving] = pivot_row
 
 
 def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -2,7 +2,10 @@
 
 import itertools
 import math
+import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -66,6 +69,16 @@ def test_no_pattern_can_improve_the_solved_program(seed):
     assert is_full or (all_patterns(widths, 60) @ prices).max() <= 1 + 1e-4
 
 
+def test_planning_ends_in_a_process_that_has_forked_with_several_blas_threads():
+    script = """if True:
+        import subprocess, sys
+        from instar.llm.cutting_stock import cutting_plan
+        subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+        assert cutting_plan(dict.fromkeys(range(1, 400), 5), 512)"""
+    settings = os.environ | {"OMP_NUM_THREADS": "4", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=settings, timeout=60, check=True)
+
+
 @pytest.mark.parametrize("most", [1, 30, 10**10])
 def test_a_plan_uses_every_piece_once_with_little_padding(most):
     dice = random.Random(most)
