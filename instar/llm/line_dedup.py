@@ -215,7 +215,10 @@ def _all_candidates(undecided: DataFrame, suspects: DataFrame, threshold: Thresh
 
 
 def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
-    """Keep the lines at the `places` that stay, and those without a token."""
+    """Keep the lines at the `places` that stay, and those without a token.
+
+    The split is pinned, or a caller's filter would be pushed below it and split the whole text again for every line.
+    """
     row = F.struct(*map(column, carried(docs.columns, ["n_lines", "n_removed"])))
     places = F.sequence(F.lit(0), F.array_size("lines") - 1)
     blank = F.filter(places, lambda place: ~F.get("lines", place).rlike(_TOKEN))
@@ -224,7 +227,7 @@ def _rewritten(docs: DataFrame, staying: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", _first_line(), row.alias("row"))
         .join(staying, ["doc_id", "first_line"], "left")
-        .withColumn("lines", F.split("row.text", "\n"))
+        .withColumn("lines", once(F.split("row.text", "\n")))
         .withColumn("blank", blank)
         .withColumn("kept", F.when(F.col("doc_id").isNull(), places).otherwise(kept))
         .select(

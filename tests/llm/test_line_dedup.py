@@ -73,3 +73,8 @@ def test_an_empty_table_keeps_its_columns(spark):
 
 def test_the_query_on_sample_documents(spark, sample_dir):
     assert bag(queries.deduplicated_lines(spark, sample_dir)) == bag(run_corpus_sql(sample_dir, DEDUPLICATED_LINES))
+
+
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
+    cleaned = remove_similar_lines(documents(spark, [(1, "a b\na b")])).where("n_removed < n_lines")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
