@@ -213,7 +213,8 @@ class KeyedTable(Table):
         stored = self._scan(contents.schema, touched)
         rows = merge(stored)
         untouched = sorted(set(contents.folders) - set(touched))
-        fitting = math.ceil((input_bytes(stored) + input_bytes(keys, unknown=0)) / PARTITION_BYTES)
+        stored_bytes = input_bytes(stored) if touched else 0
+        fitting = math.ceil((stored_bytes + input_bytes(keys, unknown=0)) / PARTITION_BYTES)
         partitions = contents.partitions if untouched else max(fitting, 1)
         return Contents(rows.schema, untouched + self._write(rows, partitions), partitions, contents.increment)
 
