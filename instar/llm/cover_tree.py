@@ -45,13 +45,15 @@ class CoverTree(NamedTuple):
     def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
         return self.stop[nodes] - self.start[nodes] == 1
 
-    def to_bytes(self) -> bytes:
-        np.savez(buffer := io.BytesIO(), **self._asdict())
+    def to_bytes(self, vectors: np.ndarray) -> bytes:
+        """The tree with the `vectors` that it was built from in place of its points, which are often twice as wide."""
+        np.savez(buffer := io.BytesIO(), **self._replace(points=vectors[self.rows])._asdict())
         return buffer.getvalue()
 
     @staticmethod
     def from_bytes(content: bytes) -> "CoverTree":
-        return CoverTree(**np.load(io.BytesIO(content)))
+        stored = CoverTree(**np.load(io.BytesIO(content)))
+        return stored._replace(points=_directions(stored.points))
 
 
 def distance_for(cosine: float) -> float:
@@ -61,8 +63,7 @@ def distance_for(cosine: float) -> float:
 
 def build(vectors: np.ndarray) -> CoverTree:
     """The tree of the directions of finite vectors that are not zero, built level by level."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    points = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    points = _directions(vectors)
     rows, spans, radii, first_child = np.arange(len(points)), [(0, len(points))], [], []
     for start, stop in spans:
         first_child.append(len(spans))
@@ -110,6 +111,13 @@ def _used(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.nd
     return left[in_left], right[in_right], pairs[in_left][:, in_right]
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in double precision. Scaling first keeps the squares of huge and tiny components in range."""
+    wide = vectors.astype(float)
+    scaled = wide / np.abs(wide).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 

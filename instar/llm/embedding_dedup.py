@@ -2,18 +2,20 @@
 
 Equal vectors become one. The distinct vectors of a label are ordered so that similar ones lie together, and cut into
 blocks of bounded size, each of which gets a cover tree. Spark makes the first step of the traversal: it drops the pairs
-of blocks whose root balls are too far apart, and deals the others out to tasks that descend their two trees.
+of blocks whose root balls are too far apart, and deals the others out to tasks that descend their two trees. A run of
+blocks is a shelf, and a task takes the near pairs of two shelves, so a block travels once per shelf that it meets.
 
 Vectors that fill a space of many dimensions evenly leave the balls nothing to prune. An exact answer then takes work
-that grows with the square of a label's size, although no task ever holds more than two blocks.
+that grows with the square of a label's size, although no task ever holds more than two shelves.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from instar.llm.batches import batch_maker, stored_steps
@@ -22,9 +24,14 @@ from instar.operators.components import connected_components, with_component
 from instar.operators.ordering import number_rows
 from instar.operators.skew import join_lookup
 from instar.runtime.scratch import materialize, save
-from instar.runtime.sizes import shuffle_partitions
 
 BLOCK_SIZE = 2048
+# A shelf of several blocks holds at most this many components of vectors.
+SHELF_VALUES = 2**22
+# Shelves are made narrower where there would otherwise be fewer pairs of them than this for each core.
+MEETINGS_PER_CORE = 2
+
+_MEETING = ["space", "shelf", "other_shelf"]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -51,8 +58,8 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, block_si
                 yield make([space] * len(rows), own["positions"][rows], counts, own["ids"][rows], lowest[rows])
 
     with stored_steps(embeddings.sparkSession) as outside:
-        members, block_pairs = _plan(embeddings, cosine, block_size)
-        found = materialize(block_pairs.mapInArrow(summarize, schema))
+        members, meetings = _plan(embeddings, cosine, block_size)
+        found = materialize(meetings.applyInArrow(summarize, schema))
         components = connected_components(found.select("id", "other_id").union(members.select("vec_id", "id")))
         counts = found.groupBy("space", "position").agg(F.sum("n_links").alias("n_links"))
         counted = join_lookup(members, counts, ["space", "position"], "left")
@@ -80,12 +87,12 @@ def similar_pairs(embeddings: DataFrame, cosine: float = 0.98, block_size: int =
             yield make(np.minimum(*ends), np.maximum(*ends))
 
     with stored_steps(embeddings.sparkSession) as outside:
-        members, block_pairs = _plan(embeddings, cosine, block_size)
+        members, meetings = _plan(embeddings, cosine, block_size)
         copies = members.where("id != vec_id").select("id", "vec_id")
-        return save(block_pairs.mapInArrow(pairs, schema).union(copies), outside).rows
+        return save(meetings.applyInArrow(pairs, schema).union(copies), outside).rows
 
 
-def _plan(embeddings: DataFrame, cosine: float, block_size: int) -> tuple[DataFrame, DataFrame]:
+def _plan(embeddings: DataFrame, cosine: float, block_size: int) -> tuple[DataFrame, GroupedData]:
     """Every row with the `space`, `position`, `id` and `copies` of its distinct vector, and the blocks to compare."""
     if not -1 <= cosine <= 1 or block_size < 1:
         raise ValueError("the cosine must be from -1 to 1, and a block must hold at least one vector")
@@ -100,7 +107,7 @@ def _plan(embeddings: DataFrame, cosine: float, block_size: int) -> tuple[DataFr
     numbered = materialize(number_rows(distinct, ["space"], ["rises", "id"]).drop("rises"))
     members = materialize(join_lookup(rows, numbered, ["space", "embedding"], "left").drop("embedding"))
     blocks = materialize(_trees(numbered.withColumn("block", F.expr(f"(position - 1) DIV {block_size}"))))
-    return members, _block_pairs(blocks, cosine)
+    return members, _meetings(blocks, cosine, block_size)
 
 
 def _trees(vectors: DataFrame) -> DataFrame:
@@ -110,47 +117,58 @@ def _trees(vectors: DataFrame) -> DataFrame:
 
     def plant(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
-        tree = build(pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1))
-        content = (tree.to_bytes(), *(rows[name].to_numpy() for name in ("position", "id", "copies")))
+        values = pc.list_flatten(rows["embedding"]).to_numpy()
+        matrix = (values if values.dtype == np.float32 else values.astype(float)).reshape(len(rows), -1)
+        tree = build(matrix)
+        content = (tree.to_bytes(matrix), *(rows[name].to_numpy() for name in ("position", "id", "copies")))
         key = [[rows[name][0].as_py()] for name in ("space", "block")]
         return pa.table(make(*key, [tree.points[0]], tree.radius[:1], [content]))
 
     return vectors.groupBy("space", "block").applyInArrow(plant, schema)
 
 
-def _block_pairs(blocks: DataFrame, cosine: float) -> DataFrame:
-    """The contents of every two blocks, and of each block with itself, whose root balls come within the threshold."""
-    roots, contents = blocks.drop("content"), blocks.select("space", "block", "content")
+def _near_blocks(roots: DataFrame, cosine: float) -> DataFrame:
+    """Every two blocks, and each block with itself, whose root balls come within the threshold."""
     others = roots.toDF("space", "other_block", "other_center", "other_radius")
     apart = "sqrt(aggregate(zip_with(center, other_center, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"
-    near = join_lookup(roots, others, ["space"]).where(
-        f"block <= other_block AND {apart} <= radius + other_radius + {distance_for(cosine)}"
+    return (
+        join_lookup(roots, others, ["space"])
+        .where(f"block <= other_block AND {apart} <= radius + other_radius + {distance_for(cosine)}")
+        .selectExpr("space", "block", "other_block", "size(center) AS dimensions")
+    )
+
+
+def _meetings(blocks: DataFrame, cosine: float, block_size: int) -> GroupedData:
+    """One group per pair of shelves: each block that is needed there, with its `content` and its `partners`."""
+    pairs = save(_near_blocks(blocks.drop("content"), cosine))
+    wanted = MEETINGS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
+    width = f"greatest(1, least({SHELF_VALUES // block_size} DIV dimensions, {math.isqrt(pairs.row_count // wanted)}))"
+    seats = materialize(
+        pairs.rows.selectExpr("*", f"block DIV {width} AS shelf", f"other_block DIV {width} AS other_shelf")
+        .selectExpr(*_MEETING, "stack(2, block, other_block, other_block, NULL) AS (block, partner)")
+        .groupBy(*_MEETING, "block")
+        .agg(F.collect_list("partner").alias("partners"))
     )
-    pairs = save(near.select("space", "block", "other_block"))
-    tasks = max(1, min(pairs.row_count, shuffle_partitions(blocks.sparkSession)))
-    with_own = join_lookup(pairs.rows, contents, ["space", "block"])
-    other_contents = contents.toDF("space", "other_block", "other_content")
-    with_both = join_lookup(with_own, other_contents, ["space", "other_block"], keys_like=pairs.rows)
-    return with_both.repartition(tasks, "space", "block", "other_block")
+    return join_lookup(seats, blocks.select("space", "block", "content"), ["space", "block"]).groupBy(*_MEETING)
 
 
-def _traversals(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[tuple[str, dict, dict, np.ndarray]]:
-    """For each pair of blocks: their space, both contents, and which of their different vectors are linked."""
+def _traversals(meeting: Iterator[pa.RecordBatch], cosine: float) -> Iterator[tuple[str, dict, dict, np.ndarray]]:
+    """For each pair of blocks in a meeting: their space, both contents, and which different vectors are linked."""
 
     def unpacked(content: pa.StructScalar) -> dict:
         lists = {name: content[name].values.to_numpy() for name in ("positions", "ids", "copies")}
         return lists | {"tree": CoverTree.from_bytes(content["tree"].as_py())}
 
-    for batch in batches:
-        for row in range(batch.num_rows):
-            one = unpacked(batch["content"][row])
-            same = batch["block"][row] == batch["other_block"][row]
-            other = one if same else unpacked(batch["other_content"][row])
+    seats = pa.Table.from_batches(meeting)
+    contents = dict(zip(seats["block"].to_pylist(), map(unpacked, seats["content"]), strict=True))
+    space = seats["space"][0].as_py()
+    for one, partners in zip(contents.values(), seats["partners"].to_pylist(), strict=True):
+        for other in map(contents.get, partners):
             links = linked(one["tree"], other["tree"], cosine)
-            if same:
+            if one is other:
                 links = np.triu(links, 1)
                 links |= links.T
-            yield batch["space"][row].as_py(), one, other, links
+            yield space, one, other, links
 
 
 def _lowest_connected(links: np.ndarray, ids: np.ndarray, other_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

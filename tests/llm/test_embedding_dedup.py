@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from instar.llm import cover_tree, embedding_dedup, queries
 from instar.llm.queries_sql import EMBEDDING_DUPLICATES
@@ -21,6 +22,13 @@ def clustered(seed, count, dimensions):
     return points * dice.uniform(0.1, 9, (count, 1))
 
 
+def meeting_sizes(embeddings, cosine, block_size):
+    """Per pair of shelves, the blocks that travel there and the pairs of blocks that are compared."""
+    _, meetings = embedding_dedup._plan(embeddings, cosine, block_size)
+    sizes = meetings.agg(F.count("*").alias("blocks"), F.sum(F.size("partners")).alias("pairs"))
+    return tuples(sizes.select("blocks", "pairs"))
+
+
 def test_children_nest_cover_and_halve():
     tree = cover_tree.build(clustered(0, 400, 5))
     assert sorted(tree.rows) == list(range(400))
@@ -40,11 +48,20 @@ def test_children_nest_cover_and_halve():
 def test_the_traversal_equals_comparing_all_pairs(dimensions, cosine):
     points = clustered(dimensions, 700, dimensions)
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    one, other = cover_tree.build(points[:300]), cover_tree.CoverTree.from_bytes(cover_tree.build(points).to_bytes())
+    one = cover_tree.build(points[:300])
+    other = cover_tree.CoverTree.from_bytes(cover_tree.build(points).to_bytes(points))
     assert (cover_tree.linked(one, other, cosine) == (units[:300] @ units.T >= cosine)).all()
 
 
-@pytest.mark.parametrize("block_size", [16, 2048])
+def test_a_tree_stored_in_single_precision_gets_the_same_points_back():
+    vectors = clustered(2, 300, 64).astype(np.float32)
+    tree = cover_tree.build(vectors)
+    stored = tree.to_bytes(vectors)
+    assert len(stored) < tree.points.nbytes
+    assert all(map(np.array_equal, cover_tree.CoverTree.from_bytes(stored), tree))
+
+
+@pytest.mark.parametrize("block_size", [4, 16, 2048])
 def test_links_and_components_equal_those_of_all_pairs(spark, block_size, large_data_plans):
     vectors = clustered(1, 300, 4).astype(np.float32).tolist()
     vectors += [vectors[0]] * 150 + UNUSABLE * 2 + [[1.0, 0.0], [2.0, -0.0], [1.0, 0.0, 0.0]] * 3
@@ -58,8 +75,15 @@ def test_pairs_along_a_chain_and_pruned_blocks(spark):
     rows = [(n, [math.cos(n / 20), math.sin(n / 20)], 0) for n in range(100)]
     embeddings = frame(spark, EMBEDDINGS.replace("float", "double"), rows)
     assert bag(embedding_dedup.similar_pairs(embeddings, 0.98, block_size=5)) == bag(vector_links(rows, 0.98))
-    _, block_pairs = embedding_dedup._plan(embeddings, 0.98, block_size=5)
-    assert block_pairs.count() < 20 * 21 / 2 / 2
+    assert sum(pairs for _, pairs in meeting_sizes(embeddings, 0.98, block_size=5)) < 20 * 21 / 2 / 2
+
+
+def test_blocks_travel_once_per_shelf_and_meetings_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SHELF_VALUES", 5 * 2 * 4)
+    rows = [(n, vector, 0) for n, vector in enumerate(np.random.default_rng(3).normal(size=(400, 4)).tolist())]
+    blocks, pairs = np.array(meeting_sizes(frame(spark, EMBEDDINGS, rows), -1, block_size=2)).T
+    assert pairs.sum() == 200 * 201 / 2
+    assert (blocks.max(), blocks.sum()) == (2 * 5, 200 * 200 / 5)
 
 
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
