@@ -100,22 +100,29 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add `rank`, which counts the pieces of each length from 0.
 
-    A length is split by hash into as many groups as its count needs, and only the sizes of the groups meet. Both
-    broadcasts have at most one row per length plus RANKING_GROUPS.
+    A length is split by hash into as many groups as its count needs, and only the sizes of the groups are collected.
+    They, and both broadcasts, have at most one row per length plus RANKING_GROUPS.
     """
     share = math.ceil(sum(histogram.values()) / RANKING_GROUPS)
     splits = [(length, math.ceil(count / share)) for length, count in histogram.items()]
     groups = F.broadcast(_small_table(stored.sparkSession, splits, "length bigint, groups bigint"))
     salted = stored.join(groups, "length").selectExpr("*", "pmod(xxhash64(piece.doc_id, piece.start), groups) AS salt")
-    up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    sizes = salted.groupBy("length", "salt").count()
-    earlier = sizes.select("length", "salt", (up_to_here - F.col("count")).alias("earlier"))
+    sizes = salted.groupBy("length", "salt").count().collect()
+    earlier = _small_table(stored.sparkSession, list(_first_ranks(sizes)), "length bigint, salt bigint, earlier bigint")
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
     return salted.join(F.broadcast(earlier), ["length", "salt"]).select(
         "piece", "length", (F.col("earlier") + place - 1).alias("rank")
     )
 
 
+def _first_ranks(sizes: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Per length and salt: how many pieces of that length have a lower salt."""
+    taken = Counter()
+    for length, salt, count in sorted(sizes):
+        yield length, salt, taken[length]
+        taken[length] += count
+
+
 def _slots(plan: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """Per pattern and length: the ranks that it takes, how many in each sequence, and where the first one goes."""
     taken, sequence = Counter(), 0
