@@ -21,6 +21,7 @@ class Symbol(IntEnum):
     TARGET = auto()
     NEGATOR = auto()
     REPORTING = auto()
+    SPEAKER = auto()
     FILLER = auto()
     INSULT = auto()
     AIMED_INSULT = auto()
@@ -41,6 +42,7 @@ WORDS = {
     Symbol.NEGATOR: "ain't aren't isn't never no not wasn't won't kein keine nicht nie niemals jamais pas jamás nunca",
     Symbol.REPORTING: """called claimed quoted said says shouted told wrote nannte sagte schrieb dit écrit traité dijo
         escribió llamó""",
+    Symbol.SPEAKER: "i i've we we've ich wir j'ai je yo",
     Symbol.FILLER: """a absolute all an are complete is really so such to total utter very bist ein eine seid es êtes
         un une vraiment muy tan una""",
 }
@@ -99,13 +101,13 @@ def insults() -> Transducer:
 def threats() -> Transducer:
     """An intent, then a violent verb and a target in either order: "will hurt you", "werde dich töten".
 
-    The target may also come first, as in "te voy a matar".
+    The target may also come first, as in "te voy a matar", and the speaker later, as in "dann werde ich dich töten".
     """
     idle, intent, needs_target, needs_verb, addressed = range(5)
     threat = Arc(idle, Symbol.THREAT, THREAT_WEIGHT)
 
     def staying(state: int) -> dict[Symbol, int]:
-        return dict.fromkeys([Symbol.FILLER, Symbol.NEGATOR, Symbol.INTENT], state)
+        return dict.fromkeys([Symbol.FILLER, Symbol.NEGATOR, Symbol.INTENT, Symbol.SPEAKER], state)
 
     return Transducer(
         [
@@ -126,16 +128,38 @@ def targets() -> Transducer:
 
 
 def negations() -> Transducer:
-    """A negator takes back the attack that follows it, unless an ordinary word comes between: "not an idiot"."""
-    staying = dict.fromkeys([Symbol.NEGATOR, Symbol.FILLER, Symbol.INTENT, Symbol.VIOLENCE], 1)
-    negated = dict.fromkeys(_ATTACKS, Arc(1, Symbol.NEGATED, NEGATED_WEIGHT))
-    return Transducer([_state({Symbol.NEGATOR: 1}), _state(staying, negated)])
+    """A negator takes back the attack that follows it, unless an ordinary word comes between: "not an idiot".
+
+    A negated intent also reaches past the speaker and the target to its threat: "nie werde ich dich töten".
+    """
+    idle, open_scope, intent, negated_intent = range(4)
+    staying = dict.fromkeys([Symbol.NEGATOR, Symbol.FILLER, Symbol.VIOLENCE], open_scope)
+    reaching = dict.fromkeys([*staying, Symbol.INTENT, Symbol.SPEAKER, Symbol.TARGET], negated_intent)
+    negated = Arc(open_scope, Symbol.NEGATED, NEGATED_WEIGHT)
+    return Transducer(
+        [
+            _state({Symbol.NEGATOR: open_scope, Symbol.INTENT: intent}),
+            _state(staying | {Symbol.INTENT: negated_intent}, dict.fromkeys(_ATTACKS, negated)),
+            _state({Symbol.NEGATOR: negated_intent, Symbol.INTENT: intent}),
+            _state(reaching, {Symbol.THREAT: negated._replace(state=idle)}),
+        ]
+    )
 
 
 def reported_speech() -> Transducer:
-    """After a verb of saying, the attacks in the rest of the clause are someone else's: "he called me an idiot"."""
-    reported = dict.fromkeys(_ATTACKS, Arc(1, Symbol.REPORTED, REPORTED_WEIGHT))
-    return Transducer([_state({Symbol.REPORTING: 1}), _state({}, reported, otherwise=1)])
+    """After a verb of saying, the attacks in the rest of the clause are someone else's: "he called me an idiot".
+
+    What speakers report of themselves stays their own: "I said you are an idiot".
+    """
+    _, quoting, own = range(3)
+    reported = dict.fromkeys(_ATTACKS, Arc(quoting, Symbol.REPORTED, REPORTED_WEIGHT))
+    return Transducer(
+        [
+            _state({Symbol.REPORTING: quoting, Symbol.SPEAKER: own}),
+            _state({}, reported, otherwise=quoting),
+            _state({Symbol.SPEAKER: own, Symbol.FILLER: own}),
+        ]
+    )
 
 
 def cascade() -> list[Transducer]:

@@ -20,10 +20,19 @@ SENTENCES = {
     "You are not an idiot.": (["negated"], False),
     "He said you are an idiot.": (["reported"], False),
     "He said so. You idiot.": (["aimed_insult"], True),
+    "I said you are an idiot.": (["aimed_insult"], True),
+    "I never said you are an idiot.": (["reported"], False),
+    "She claimed I said you are an idiot.": (["reported"], False),
     "Not now; you idiot": (["aimed_insult"], True),
     "I will kill you.": (["threat"], True),
     "I will never hurt you.": (["negated"], False),
     "Ich werde dich töten.": (["threat"], True),
+    "Dann werde ich dich töten.": (["threat"], True),
+    "Nie werde ich dich töten.": (["negated"], False),
+    "Je vais te tuer.": (["threat"], True),
+    "Je ne vais pas te tuer.": (["negated"], False),
+    "I will not hurt you, idiot": (["insult"], True),
+    "I will not, you idiot": (["aimed_insult"], True),
     "¡Te voy a matar!": (["threat"], True),
     "This will kill the process, as you know.": ([], False),
     "Is it you? Idiot. No. Moron.": (["insult", "insult"], True),
