@@ -93,9 +93,9 @@ def vector_groups(rows: list[tuple], cosine: float) -> list[tuple]:
     return [(vec_id, degrees[vec_id], component, component == vec_id) for vec_id, component in lowest.items()]
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in BASE_SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
