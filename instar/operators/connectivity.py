@@ -15,6 +15,13 @@ from instar.operators.stages import with_chain_rank
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import materialize, read_saved, save, scratch_scope
 
+# The share of the ids, the busiest ones, from which the search for large groups starts.
+PIVOT_SHARE = 1 / 512
+
+# The search is repeated while it leaves less than MOST_LEFT of the links it got, yet more than SMALL_REST of all links.
+MOST_LEFT = 7 / 8
+SMALL_REST = 1 / 8
+
 
 def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
     """The connected components of the catalog, ignoring direction, each named by its lowest id."""
@@ -28,14 +35,22 @@ def families(entities: DataFrame, edges: DataFrame) -> DataFrame:
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """The strongly connected components of at least two ids, each named by its lowest id.
 
-    A dense graph has one huge group. Two breadth-first searches from the busiest id find most of it, and that core is
-    contracted to a single id before the rest of the graph is split up.
+    Most links of a dense graph lie within its large groups. Two breadth-first searches find most of all those groups at
+    once, and each such core is contracted to a single id before the rest of the graph is split up.
     """
     with scratch_scope(edges.sparkSession) as outside:
-        links = materialize(_links(edges))
-        core = _busiest_core(links)
-        groups = _split_into_groups(_contracted(links, core).distinct())
-        members = save(_follow(core, groups).unionByName(groups).distinct(), outside).rows
+        graphs, contractions = [save(_links(edges))], []
+        while True:
+            links = graphs[-1].rows
+            contractions.append(_cores(links, _pivots(links, contractions)))
+            graphs.append(save(_contracted(links, contractions[-1]).distinct()))
+            if not SMALL_REST * graphs[0].row_count < graphs[-1].row_count < MOST_LEFT * graphs[-2].row_count:
+                break
+        members = _split_into_groups(graphs[-1].rows)
+        for cores in reversed(contractions):
+            groups = materialize(members)
+            members = _follow(cores, groups).unionByName(groups).distinct()
+        members = save(members, outside).rows
     return _named_groups(members).where("group_size > 1")
 
 
@@ -94,13 +109,31 @@ def _passable_ids(links: DataFrame) -> DataFrame:
     return ends.groupBy("entity_id").agg(traffic).where("traffic > 0")
 
 
-def _busiest_core(links: DataFrame) -> DataFrame:
-    """The ids that a broad search finds both ahead of and behind the busiest id, which leads them."""
-    busiest = materialize(_passable_ids(links).orderBy(F.desc("traffic"), "entity_id").limit(1))
+def _pivots(links: DataFrame, contractions: list[DataFrame]) -> DataFrame:
+    """The busiest ids outside the cores found so far: the likeliest to lie in large groups. A hash settles ties."""
+    ids = _passable_ids(links)
+    for cores in contractions:
+        ids = ids.join(cores.where("entity_id = leader"), "entity_id", "left_anti")
+    scored = ids.selectExpr("entity_id", "traffic + pmod(hash(entity_id), 65536) / 65536 AS score")
+    stored = save(scored, bar=f"percentile_approx(score, {1 - PIVOT_SHARE})")
+    return stored.rows.where(F.col("score") >= F.lit(stored.measures["bar"]))
+
+
+def _cores(links: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Most ids of every large group. The pivots only steer how much is found here, never the groups themselves.
+
+    Each id is claimed once by the nearest pivot ahead of it and once by the nearest one behind it, and so proves a path
+    between the two. Where such paths put both pivots on one cycle, the id is in their group.
+    """
     ahead, behind = map_concurrently(
-        links.sparkSession, lambda way: read_saved(broad_layers(way, busiest)), [links, _reversed(links)]
+        links.sparkSession, lambda way: read_saved(broad_layers(way, pivots)).drop("hops"), [links, _reversed(links)]
     )
-    return materialize(ahead.join(behind, "entity_id", "left_semi").selectExpr("entity_id", "target_id AS leader"))
+    between = behind.toDF("entity_id", "src_id").join(ahead.toDF("entity_id", "dst_id").hint("merge"), "entity_id")
+    between = materialize(between)
+    pivot_groups = materialize(_split_into_groups(materialize(_links(between).distinct())))
+    led = _with_both_ends(between, pivot_groups, "leader")
+    closed = led.where("coalesce(src_leader, src_id) = coalesce(dst_leader, dst_id)")
+    return materialize(closed.selectExpr("entity_id", "coalesce(src_leader, src_id) AS leader"))
 
 
 def _split_into_groups(links: DataFrame) -> DataFrame:
@@ -110,7 +143,6 @@ def _split_into_groups(links: DataFrame) -> DataFrame:
     cycle with that priority's owner. A link between ids that learn different pairs lies on no cycle and is dropped.
     All parts are split at once, and random priorities cut a chain of groups in a logarithmic number of passes.
     """
-    links = materialize(links)
     found = [links.toDF("entity_id", "leader").where("false")]
     while (inner := save(known_edges(links, _passable_ids(links)))).row_count:
         learned = _lowest_both_ways(inner.rows, seed=len(found))
@@ -119,7 +151,7 @@ def _split_into_groups(links: DataFrame) -> DataFrame:
         pairs = learned.where("ahead != behind").selectExpr("entity_id", "struct(ahead, behind) AS pair")
         within = _with_both_ends(inner.rows, pairs, "pair").where("src_pair = dst_pair")
         links = materialize(within.select("src_id", "dst_id"))
-    return materialize(union_all(found))
+    return union_all(found)
 
 
 def _lowest_both_ways(links: DataFrame, seed: int) -> DataFrame:

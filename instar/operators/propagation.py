@@ -8,7 +8,7 @@ instead of shuffling the links or the known routes, and a lost executor costs pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instar.operators.skew import join_lookup, prefiltered, sized
+from instar.operators.skew import join_lookup, prefiltered, repeated_join, sized
 from instar.runtime.parallel import map_concurrently
 from instar.runtime.scratch import Saved, read_saved, save
 
@@ -30,11 +30,18 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def broad_layers(links: DataFrame, targets: DataFrame) -> list[Saved]:
-    """The routes of 0, 1, 2, ... hops by breadth-first search, up to the first layer that is thin or empty."""
+    """The routes of 0, 1, 2, ... hops by breadth-first search, up to the first layer that is thin or empty.
+
+    The links are shuffled once for all layers, and each carries one offer at most.
+    """
     layers = [save(targets.selectExpr("entity_id", "0L AS hops", "entity_id AS target_id"))]
-    steps = links.selectExpr("src_id", "dst_id", "1L AS length")
-    while layers[-1].row_count > THIN_FRONTIER * sum(layer.row_count for layer in layers):
-        layers.append(save(_improved(layers, steps, steps)))
+    least = [F.expr(f"min({column}) AS {column}") for column in ("hops", "target_id")]
+    with repeated_join(links.select("src_id", "dst_id"), ["dst_id"]) as links_into:
+        while layers[-1].row_count > THIN_FRONTIER * sum(layer.row_count for layer in layers):
+            carried = links_into(layers[-1].rows.withColumnRenamed("entity_id", "dst_id"))
+            offers = carried.selectExpr("src_id AS entity_id", "hops + 1 AS hops", "target_id")
+            reached = read_saved(layers).unionByName(offers).groupBy("entity_id").agg(*least)
+            layers.append(save(reached.where(F.col("hops") == len(layers))))
     return layers
 
 

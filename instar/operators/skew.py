@@ -6,13 +6,15 @@ sample only steers the partitioning; every row is joined either way.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from instar.runtime.scratch import materialize
-from instar.runtime.sizes import fits_broadcast, has_small_inputs, shuffle_partitions
+from instar.runtime.sizes import fits_broadcast, has_small_inputs, partitions_for, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -97,6 +99,22 @@ def join_many(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
     return left.join(right, [*on, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, on: list[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function for the inner join of these rows with a lookup. However often it runs, they are shuffled once.
+
+    They stay cached for the block, salted and in order of their keys, so only the lookups travel.
+    """
+    hot, keys = hot_keys(rows, on), [*on, "_salt"]
+    held = _salted(rows, on, hot, "_salt").repartition(partitions_for(rows), *keys).sortWithinPartitions(*keys).cache()
+    try:
+        # A join knows how cached rows are partitioned only once they have been computed.
+        held.count()
+        yield lambda lookup: held.join(_copied(lookup, on, hot, "_salt").hint("merge"), keys).drop("_salt")
+    finally:
+        held.unpersist()
+
+
 def _salted(rows: DataFrame, on: list[str], hot: HotKeys, salt: str) -> DataFrame:
     return rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_pieces(on, hot)}) AS {salt}")
 

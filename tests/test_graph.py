@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from instar.operators import chains, connectivity, paths
+from instar.operators import chains, connectivity, paths, propagation
 from instar.operators.components import connected_components
 from instar.queries import graph, graph_sql
 from tests.graphs import assorted_graph, distances_from, numbered, simple_paths, successors_of
@@ -64,6 +65,27 @@ def test_a_group_that_reaches_beyond_the_core_stays_whole(spark):
     assert bag(connectivity.cycle_groups(frame(spark, "edges", edges))) == bag(expected_cycle_groups(edges))
 
 
+def test_every_large_group_is_contracted_before_the_graph_is_split(spark, monkeypatch):
+    dice, size, handed = random.Random(5), 400, []
+    firsts = range(0, 4 * size, size)
+    members = [(first + step, first, size) for first in firsts for step in range(size)]
+    within = [(node, first + dice.randrange(size)) for node, first, _ in members for _ in range(20)]
+    edges = numbered(rings(4, size) + within + [(first - 1, first) for first in firsts[1:]])
+    split = connectivity._split_into_groups
+    monkeypatch.setattr(connectivity, "_split_into_groups", lambda links: handed.append(links.count()) or split(links))
+    assert bag(connectivity.cycle_groups(frame(spark, "edges", edges))) == bag(members)
+    assert sum(handed) < len(edges) / 10
+
+
+def test_a_broad_search_reads_its_links_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    parent = F.udf(lambda node: reads.add(1) or node // 3, "bigint")
+    tree = spark.range(1, 81).select(F.col("id").alias("src_id"), parent("id").alias("dst_id"))
+    layers = propagation.broad_layers(tree, frame(spark, "entity_id bigint", [(0,)]))
+    assert [layer.row_count for layer in layers] == [1, 2, 6, 18, 54, 0]
+    assert reads.value == 80
+
+
 def test_families_with_a_long_line_and_ring(spark):
     edges = assorted_graph(seed=2, line_length=300)
     entities = {*ids_in(edges)[5:], 7}
