@@ -21,14 +21,14 @@ MAX_TOP_CHAINS = 50
 RANKS_PER_PLAN = 8
 
 
-def advancing_edges(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def advancing_edges(edges: DataFrame, ranks: DataFrame, broadcast: bool = True) -> DataFrame:
     """The edges whose target outranks their source, given `stages.chain_ranks`. They form no cycle."""
     ranks = sized(ranks)
     targets = ranks.selectExpr("entity_id AS dst_id", "stage_rank AS dst_rank")
     sources = ranks.selectExpr("entity_id AS src_id", "stage_rank AS src_rank")
-    ranked = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), targets, ["dst_id"])
+    ranked = join_lookup(edges.select("src_id", "edge_pos", "dst_id"), targets, ["dst_id"], broadcast=broadcast)
     return (
-        join_lookup(ranked, sources, ["src_id"], "left", keys_like=edges)
+        join_lookup(ranked, sources, ["src_id"], "left", keys_like=edges, broadcast=broadcast)
         .selectExpr("src_id", "edge_pos", "dst_id", "coalesce(src_rank, 0) AS src_rank", "dst_rank")
         .where("dst_rank > src_rank")
     )
@@ -137,14 +137,14 @@ def chain_counts(advancing: DataFrame) -> DataFrame:
     return totals.selectExpr("entity_id AS root_id", "answer.*")
 
 
-def named_chains(chains: DataFrame, entities: DataFrame) -> DataFrame:
+def named_chains(chains: DataFrame, entities: DataFrame, broadcast: bool = True) -> DataFrame:
     """The chains that start and end at entities, with both names.
 
     Many chains can share a leaf, and many documents can claim the id of a root or of a leaf.
     """
     leaves = entities.selectExpr("entity_id AS leaf_id", "name AS leaf_name")
     roots = entities.selectExpr("entity_id AS root_id", "name AS root_name")
-    named = join_many(join_many(chains, leaves, ["leaf_id"]), roots, ["root_id"])
+    named = join_many(join_many(chains, leaves, ["leaf_id"], broadcast), roots, ["root_id"], broadcast)
     return named.select("root_id", "root_name", "leaf_name", "depth", "path")
 
 

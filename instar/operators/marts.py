@@ -70,7 +70,7 @@ def edge_ends(edges: DataFrame) -> DataFrame:
     )
 
 
-def with_related(ends: DataFrame, summary: DataFrame, shared_ids: bool = False) -> DataFrame:
+def with_related(ends: DataFrame, summary: DataFrame, shared_ids: bool = False, broadcast: bool = True) -> DataFrame:
     """Keep the `edge_ends` whose other end is an entity, and add its name, image and levels.
 
     Set `shared_ids` for a summary of documents, any number of which may claim the same id.
@@ -81,13 +81,13 @@ def with_related(ends: DataFrame, summary: DataFrame, shared_ids: bool = False)
         "image_url AS related_image_url",
         "levels AS related_levels",
     )
-    return (join_many if shared_ids else join_lookup)(ends, related, ["related_id"])
+    return (join_many if shared_ids else join_lookup)(ends, related, ["related_id"], broadcast=broadcast)
 
 
-def neighbors(edges: DataFrame, summary: DataFrame, shared_ids: bool = False) -> DataFrame:
+def neighbors(edges: DataFrame, summary: DataFrame, shared_ids: bool = False, broadcast: bool = True) -> DataFrame:
     """The two-way neighbor table. Both directions share one scan of the edges and one join."""
     ends = edge_ends(edges.select("src_id", "dst_id", "edge_pos", "condition"))
-    return with_related(ends, summary, shared_ids).select(*NEIGHBOR_COLUMNS)
+    return with_related(ends, summary, shared_ids, broadcast).select(*NEIGHBOR_COLUMNS)
 
 
 def known_edges(edges: DataFrame, entities: DataFrame) -> DataFrame:

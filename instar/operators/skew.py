@@ -56,15 +56,22 @@ def _sample_hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup with few rows per key, no larger than its inputs.
 
     `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the broadcast threshold needs no shuffle;
     any other is joined with its hot keys salted. Pass `keys_like` where a table that is cheaper to sample than `rows`
-    has the same hot keys.
+    has the same hot keys. Without `broadcast`, neither side passes through the driver, however small its files are.
     """
-    if fits_broadcast(lookup):
+    if not broadcast:
+        lookup = lookup.hint("merge")
+    elif fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     return salted_join(rows, lookup, on, how, hot_keys(rows if keys_like is None else keys_like, on))
 
@@ -84,12 +91,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot
     return joined.drop("_salt", "_has_row")
 
 
-def join_many(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+def join_many(rows: DataFrame, others: DataFrame, on: list[str], broadcast: bool = True) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
     Each side's rows of a hot key are cut into pieces, and every piece meets every piece of the other side once.
+    `broadcast` is as in `join_lookup`.
     """
-    if fits_broadcast(others):
+    if not broadcast:
+        others = others.hint("merge")
+    elif fits_broadcast(others):
         return rows.join(F.broadcast(others), on)
     hot, other_hot = hot_keys(rows, on), hot_keys(others, on)
     if not other_hot:

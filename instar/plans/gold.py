@@ -32,22 +32,26 @@ def run_gold(spark: SparkSession, silver_location: str, gold_location: str, leve
     build_gold(spark, read_catalog(spark, silver_location), gold_location, level_ranks)
 
 
-def build_gold(spark: SparkSession, catalog: Catalog, gold_location: str, level_ranks: DataFrame) -> None:
-    """`run_gold` for any catalog."""
+def build_gold(
+    spark: SparkSession, catalog: Catalog, gold_location: str, level_ranks: DataFrame, broadcast: bool = True
+) -> None:
+    """`run_gold` for any catalog. Without `broadcast`, the entities' ranks, names and summaries are always shuffled."""
     with scratch_scope(spark), Layer(spark, gold_location).rebuilding() as write:
         labels = sized(facets.resolve_labels(catalog.entity_facets, catalog.facet_labels))
         run_concurrently(
             spark,
-            lambda: write_chains(write, catalog, labels, level_ranks),
-            lambda: _write_entities(write, catalog, labels),
+            lambda: write_chains(write, catalog, labels, level_ranks, broadcast),
+            lambda: _write_entities(write, catalog, labels, broadcast),
             lambda: write_distributions(write, labels),
         )
 
 
-def write_chains(write: Write, catalog: Catalog, labels: DataFrame, level_ranks: DataFrame) -> None:
-    advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks))
+def write_chains(
+    write: Write, catalog: Catalog, labels: DataFrame, level_ranks: DataFrame, broadcast: bool = True
+) -> None:
+    advancing = chains.advancing_edges(catalog.edges, chain_ranks(labels, level_ranks), broadcast)
     longest = write("chains", chains.longest_chains(advancing))
-    write("named_chains", chains.named_chains(longest, catalog.entities))
+    write("named_chains", chains.named_chains(longest, catalog.entities, broadcast))
 
 
 def write_distributions(write: Write, labels: DataFrame) -> None:
@@ -56,10 +60,11 @@ def write_distributions(write: Write, labels: DataFrame) -> None:
         write(f"stats_by_{facet}", counts.where(f"facet = '{facet}'").drop("facet"))
 
 
-def _write_entities(write: Write, catalog: Catalog, labels: DataFrame) -> None:
+def _write_entities(write: Write, catalog: Catalog, labels: DataFrame, broadcast: bool) -> None:
     summary = marts.document_summary(catalog.entities, labels, catalog.edges)
     stored = write("summary", laid_out_by(summary, "entity_id"))
-    write("neighbors", laid_out_by(marts.neighbors(catalog.edges, stored, shared_ids=True), "entity_id"))
+    neighbors = marts.neighbors(catalog.edges, stored, shared_ids=True, broadcast=broadcast)
+    write("neighbors", laid_out_by(neighbors, "entity_id"))
 
 
 def gold_report(spark: SparkSession, gold_location: str) -> DataFrame:

@@ -101,7 +101,8 @@ class DocumentStream(StreamJob):
     def _beaten(self, best: Saved) -> DataFrame:
         """The ids whose stored winner is at least as good as the increment's."""
         version = f"struct({', '.join(PRECEDENCE)})"
-        rivals = self.winners.rows_of(best.rows)
+        # Both sides hold whole texts, which are far larger than their compressed files lead Spark to expect.
+        rivals = self.winners.rows_of(best.rows).hint("merge")
         return (
             best.rows.selectExpr("entity_id", f"{version} AS offered")
             .join(rivals.selectExpr("entity_id", f"{version} AS stored"), "entity_id")

@@ -22,6 +22,9 @@ class GoldStream(SilverStream):
     The two wide tables, summary and neighbors, get new rows only for the entities that the increment can have changed.
     Distributions and chains are computed afresh from silver's id columns, because one renamed level or one changed hub
     can alter nearly all of them. Every step can be repeated, so a stop anywhere is mended by replaying the increment.
+
+    The entities' ranks, names and summaries are joined by shuffles. Broadcasting them would send the whole catalog
+    through the driver again for every increment, however small that is.
     """
 
     def __init__(
@@ -51,7 +54,7 @@ class GoldStream(SilverStream):
             if self._labels_in_gold.has_applied(increment - 1):
                 self._update(catalog, self._affected(rows, catalog))
             else:
-                build_gold(self.spark, catalog, self.gold.location, self._level_ranks)
+                build_gold(self.spark, catalog, self.gold.location, self._level_ranks, broadcast=False)
         self._labels_in_gold.swap_in(dimension, increment)
 
     def _affected(self, rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -70,7 +73,7 @@ class GoldStream(SilverStream):
             run_concurrently(
                 self.spark,
                 lambda: self._update_entities(catalog, affected),
-                lambda: write_chains(write, catalog, labels, self._level_ranks),
+                lambda: write_chains(write, catalog, labels, self._level_ranks, broadcast=False),
                 lambda: write_distributions(write, labels),
             )
 
@@ -82,7 +85,7 @@ class GoldStream(SilverStream):
         ends = marts.edge_ends(catalog.edges.select("src_id", "dst_id", "edge_pos", "condition"))
         ends = materialize(_marked(ends, affected).where("is_affected").drop("is_affected"))
         related = self._summary.rows_of(ends.selectExpr("related_id AS entity_id"))
-        renewed = marts.with_related(ends, related).select(*marts.NEIGHBOR_COLUMNS)
+        renewed = marts.with_related(ends, related, broadcast=False).select(*marts.NEIGHBOR_COLUMNS)
         stale = _marked(self._neighbors.read().select("entity_id", "direction", "related_id"), affected)
         owners = materialize(stale.where("is_affected").select("entity_id").union(ends.select("entity_id")).distinct())
 

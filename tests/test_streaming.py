@@ -1,10 +1,12 @@
 """Stream jobs end up with the batch result, whatever the order of the rows and wherever they are stopped."""
 
 import random
+import re
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from instar.operators.versions import before_all_batches
 from instar.plans.chain_updates import ChainStore
@@ -128,6 +130,25 @@ def test_a_changed_document_reaches_the_gold_rows_of_other_entities(spark, tmp_p
     assert not neighbors_after(2, document(1, "Child"))
 
 
+def test_the_gold_stream_broadcasts_no_texts_names_or_ranks(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    write_tables(tmp_path, raw_entities=[(n, document(n, "Child", [2]), at(0)) for n in (1, 2)])
+    write_file(tmp_path / "staged_entities.parquet", "staged_entities", [(2, document(2, "Adult"), at(1), 1)])
+    job = GoldStream(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", default_level_ranks(spark))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    job.seed(read_table(spark, tmp_path, "raw_entities"))
+    job.apply(read_table(spark, tmp_path, "staged_entities"), 0)
+    sent = set(re.findall(r"(\w+)#", "".join(re.findall(r"\) BroadcastExchange\nInput (.*)", capsys.readouterr().out))))
+    assert "label" in sent
+    assert not sent & {"stored", "offered", "related_name", "root_name", "leaf_name", "src_rank", "dst_rank"}
+    assert tuples(job.gold.read("named_chains")) == [(1, "E1", "E2", 2, (1, 2))]
+
+
 @pytest.mark.parametrize("set_up_first", [False, True])
 def test_silver_is_built_from_the_greatest_batch_even_if_an_earlier_one_was_loaded_later(spark, tmp_path, set_up_first):
     if set_up_first:
